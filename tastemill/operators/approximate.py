@@ -1,0 +1,182 @@
+"""Nearly exact search for catalogues in which comparing every pair costs too much.
+
+Both methods only choose which pairs meet in a tile. Scores are exact and nothing false is
+returned; a stated share of the true pairs may be missing.
+"""
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tastemill.functions.vectors import is_nonzero
+from tastemill.operators.arrays import from_matrix, locate, to_lists, to_matrix, unit_rows
+from tastemill.operators.model import FactorModel
+from tastemill.operators.recommend import LIST_LENGTH, POSITIVE_SCORES, as_recs, recommend
+from tastemill.operators.search import best_across_tiles, best_per_tile, top_matches
+from tastemill.operators.similarity import (
+    SIMILARITY_THRESHOLD,
+    both_directions,
+    close_pairs_per_tile,
+    similar_pairs,
+    triangle,
+)
+from tastemill.operators.skew import skew_join
+from tastemill.operators.tiles import Grid, Vectors, block_numbers
+from tastemill.session import map_concurrently, materialise, task_slots
+
+DEFAULT_RECALL = 0.96
+
+_SAMPLE_ROWS = 16_384
+_PROBES = 512
+_USERS_PER_CELL = 256
+_MAX_CELLS = 512
+_CENTRE_ITERATIONS = 6
+
+
+def hashed_similar_pairs(
+    items: Vectors,
+    threshold: float = SIMILARITY_THRESHOLD,
+    recall: float = DEFAULT_RECALL,
+    bucket_rows: int = 4096,
+    seed: int = 42,
+) -> DataFrame:
+    """Most pairs with a cosine above ``threshold``, by random hyperplanes (Charikar, 2002).
+
+    There are as many hyperplanes per table as it takes to get buckets of ``bucket_rows``, and as
+    many tables as it takes for a pair right at the threshold to share a bucket with probability
+    ``recall``. At 0.6 the work grows with the power 1.5 of the catalogue. A bucket that comes out
+    too large is tiled, not cut off.
+    """
+    bits = math.ceil(math.log2(max(1, items.rows / bucket_rows)))
+    if bits == 0:
+        return similar_pairs(items, threshold)
+    collision = (1 - math.acos(threshold) / math.pi) ** bits
+    tables = math.ceil(math.log(1 - recall) / math.log(1 - collision))
+    planes = np.random.default_rng(seed).standard_normal((tables, items.width, bits))
+
+    @F.arrow_udf("array<long>")
+    def buckets_of(features: pa.Array) -> pa.Array:
+        matrix, place_values = to_matrix(features), 1 << np.arange(bits)
+        codes = np.stack([(matrix @ table > 0) @ place_values for table in planes], axis=1)
+        return from_matrix(codes + (np.arange(tables) << bits))
+
+    directed = items.frame.where(is_nonzero(F.col("features")))
+    hashed = materialise(directed.select("id", "features", buckets_of("features").alias("buckets")))
+    placed = hashed.select("id", "features", F.explode("buckets").alias("bucket"))
+    crowded = placed.groupBy("bucket").count().where(F.col("count") > 2 * bucket_rows)
+    blocks = F.coalesce(F.ceil(F.col("count") / bucket_rows), F.lit(1))
+    origin = F.shiftrightunsigned(F.xxhash64("bucket"), 2)
+    tiled = triangle(skew_join(placed, crowded, "bucket", how="left"), blocks, origin)
+    tasks = max(2 * task_slots(hashed.sparkSession), tables * items.blocks)
+    return both_directions(close_pairs_per_tile(tiled, tasks, threshold).distinct())
+
+
+def _sample(vectors: Vectors) -> pa.Table:
+    """The ``_SAMPLE_ROWS`` non-zero vectors whose ids hash lowest, whatever the row order."""
+    draw = F.xxhash64(F.lit("sample"), "id") / 2.0**64 + 0.5
+    likely = vectors.frame.where(draw * vectors.rows <= 2 * _SAMPLE_ROWS)
+    return likely.where(is_nonzero(F.col("features"))).orderBy(draw).limit(_SAMPLE_ROWS).toArrow()
+
+
+def _taste_centres(users: np.ndarray, cells: int) -> np.ndarray:
+    """Spherical k-means over a sample that is in random order."""
+    directions = unit_rows(users)
+    centres = directions[:cells]
+    for _ in range(_CENTRE_ITERATIONS):
+        sums = np.zeros_like(centres)
+        np.add.at(sums, (directions @ centres.T).argmax(axis=1), directions)
+        centres = np.where(sums.any(axis=1, keepdims=True), unit_rows(sums), centres)
+    return centres
+
+
+@dataclass(frozen=True)
+class _Shortlists:
+    """Cells of like-minded users. An item is on a cell's shortlist if it reaches the cell's bar."""
+
+    centres: np.ndarray
+    bars: np.ndarray
+
+    def cell_of(self, users: np.ndarray) -> np.ndarray:
+        return (users @ self.centres.T).argmax(axis=1)
+
+    def listed(self, items: np.ndarray) -> np.ndarray:
+        return items @ self.centres.T >= self.bars
+
+
+def _calibrate(
+    model: FactorModel, users: pa.Table, items: np.ndarray, k: int, recall: float
+) -> _Shortlists:
+    """Set the bars so that ``recall`` of the true lists of some probe users is shortlisted.
+
+    A bar is the same number of standard deviations above the mean item in every cell.
+    """
+    probes = users.slice(0, _PROBES)
+    others = users.slice(_PROBES) if len(users) >= 2 * _PROBES else users
+    cells = min(_MAX_CELLS, math.ceil(model.users.rows / _USERS_PER_CELL))
+    centres = _taste_centres(to_matrix(others["features"]), cells)
+
+    frame = model.users.frame.sparkSession.createDataFrame(probes.select(["id", "features"]))
+    probe_vectors = Vectors(frame, len(probes), model.users.width)
+    truth = top_matches(probe_vectors, model.items, k, POSITIVE_SCORES)
+    truth = truth.join(model.items.frame.withColumnRenamed("id", "match_id"), "match_id").toArrow()
+    if not len(truth):
+        return _Shortlists(centres, np.full(len(centres), -np.inf))
+
+    typical = items @ centres.T
+    mean, spread = typical.mean(axis=0), typical.std(axis=0) + 1e-6 * np.abs(items).max()
+    cell = (to_matrix(probes["features"]) @ centres.T).argmax(axis=1)
+    cell = cell[locate(truth["id"], probes["id"])]
+    reached = np.einsum("ij,ij->i", to_matrix(truth["features"]), centres[cell])
+    level = np.quantile((reached - mean[cell]) / spread[cell], 1 - recall, method="lower")
+    return _Shortlists(centres, mean + (level - 1e-6) * spread)
+
+
+def shortlisted_recommendations(
+    model: FactorModel, k: int = LIST_LENGTH, recall: float = DEFAULT_RECALL
+) -> DataFrame:
+    """Nearly each user's ``k`` best items, scoring users only against their cell's shortlist.
+
+    Samples of a fixed size place the cells and size the shortlists for the wanted ``recall``;
+    then every user and every item is assigned. Each cell gets a grid of tiles to fit its size.
+    """
+    spark = model.users.frame.sparkSession
+    users, items = map_concurrently(spark, _sample, [model.users, model.items])
+    if not len(users) or not len(items):
+        return recommend(model, k)
+    user_sample, item_sample = to_matrix(users["features"]), to_matrix(items["features"])
+    shortlists = _calibrate(model, users, item_sample, k, recall)
+
+    def blocks(shares: np.ndarray, side: Vectors) -> np.ndarray:
+        return np.floor(shares * side.rows * side.width / block_numbers(spark)).astype(np.int64) + 1
+
+    residents = np.bincount(shortlists.cell_of(user_sample), minlength=len(shortlists.bars))
+    heights = blocks((residents + 1) / len(users), model.users)
+    widths = blocks((shortlists.listed(item_sample).sum(axis=0) + 1) / len(items), model.items)
+    origins = np.cumsum(heights * widths) - heights * widths
+    grid = Grid(*(F.lit(numbers)[F.col("cell")] for numbers in (heights, widths, origins)))
+
+    @F.arrow_udf("int")
+    def cell_of(features: pa.Array) -> pa.Array:
+        return pa.array(shortlists.cell_of(to_matrix(features)), pa.int32())
+
+    @F.arrow_udf("array<int>")
+    def cells_listing(features: pa.Array) -> pa.Array:
+        listed = shortlists.listed(to_matrix(features))
+        return to_lists(np.nonzero(listed)[1].astype(np.int32), listed.sum(axis=1))
+
+    def tiled(side: Vectors, cell: Column, tile: Column) -> DataFrame:
+        return side.frame.withColumn("cell", cell).select(tile.alias("tile"), "id", "features")
+
+    tasks = min(int(heights @ widths), max(task_slots(spark), model.users.blocks * int(widths.max())))
+    matches = best_per_tile(
+        k,
+        POSITIVE_SCORES,
+        tasks,
+        queries=tiled(model.users, cell_of("features"), grid.tiles_of_left()),
+        candidates=tiled(model.items, F.explode(cells_listing("features")), grid.tiles_of_right()),
+    )
+    return as_recs(matches if widths.max() == 1 else best_across_tiles(matches, k, POSITIVE_SCORES))

@@ -1,0 +1,67 @@
+"""Moving between Arrow and NumPy inside a task."""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+_PAIRS_PER_STEP = 1024
+
+
+def values(table: pa.Table, column: str) -> np.ndarray:
+    """A column without nulls as a flat array."""
+    return table[column].to_numpy(zero_copy_only=False)
+
+
+def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """One or more lists of equal length as the rows of a matrix."""
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+
+
+def to_lists(flat: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    """Cut ``flat`` into consecutive lists of the given lengths."""
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, flat)
+
+
+def from_matrix(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as lists."""
+    return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+
+
+def locate(wanted: pa.ChunkedArray, ids: pa.ChunkedArray) -> np.ndarray:
+    """The index of each wanted id in ``ids``, or -1."""
+    return pc.index_in(wanted, ids.combine_chunks()).fill_null(-1).to_numpy()
+
+
+def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the length of each run of equal keys."""
+    starts = np.flatnonzero(np.concatenate([[len(keys) > 0], keys[1:] != keys[:-1]]))
+    return starts, np.diff(starts, append=len(keys))
+
+
+def place_in_run(keys: np.ndarray) -> np.ndarray:
+    """Each element's place from 0 in its run of equal keys."""
+    return np.arange(len(keys)) - np.repeat(*runs(keys))
+
+
+def rescaled(matrix: np.ndarray) -> np.ndarray:
+    """Each row times a power of two, which is exact, so that its squares stay in range."""
+    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+
+
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    """Each row scaled to length 1; zero rows stay zero."""
+    matrix = rescaled(matrix)
+    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix / np.where(lengths > 0, lengths, 1)
+
+
+def pair_dots(
+    left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray
+) -> np.ndarray:
+    """The dot products of the listed pairs of rows. Equal rows give bitwise equal results."""
+    dots = np.empty(len(left_rows))
+    for start in range(0, len(dots), _PAIRS_PER_STEP):
+        step = slice(start, start + _PAIRS_PER_STEP)
+        dots[step] = np.einsum("ij,ij->i", left[left_rows[step]], right[right_rows[step]])
+    return dots

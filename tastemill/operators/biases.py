@@ -1,0 +1,58 @@
+"""Separating the quality of items from the generosity of their raters."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tastemill.functions.ratings import is_score
+from tastemill.operators.als import ITEM, OTHER_SIDE, USER, rating_pairs
+from tastemill.operators.skew import skew_join
+from tastemill.session import materialise
+
+_CHECKPOINT_EVERY = 3
+
+
+@dataclass(frozen=True)
+class Biases:
+    """The overall ``mean`` score, and ``n_scores`` and ``bias`` per user and per item."""
+
+    mean: float
+    users: DataFrame
+    items: DataFrame
+
+    def with_baseline(self, pairs: DataFrame) -> DataFrame:
+        """Add ``baseline``, the mean plus both biases, to the pairs whose two ids are known."""
+        for side, biases in ((USER, self.users), (ITEM, self.items)):
+            pairs = skew_join(pairs, biases.select(side, F.col("bias").alias(f"{side}_bias")), side)
+        baseline = self.mean + F.col(f"{USER}_bias") + F.col(f"{ITEM}_bias")
+        return pairs.withColumn("baseline", baseline).drop(f"{USER}_bias", f"{ITEM}_bias")
+
+
+def fit_biases(ratings: DataFrame, iterations: int = 10, damping: float = 10.0) -> Biases:
+    """Fit ``score = mean + user bias + item bias`` to the real scores, items and users in turn.
+
+    A bias is the mean of what the other two terms leave unexplained, as if the id had ``damping``
+    more scores that need no explaining.
+    """
+    pairs = materialise(rating_pairs(ratings.where(is_score())))
+    weight = F.col("weight")
+    mean = pairs.agg(F.try_divide(F.sum(weight * F.col("target")), F.sum(weight))).first()[0] or 0.0
+
+    def fit(side: str, other: DataFrame | None) -> DataFrame:
+        if other is None:
+            known = pairs.withColumn("bias", F.lit(0.0))
+        else:
+            known = skew_join(pairs, other.drop("n_scores"), OTHER_SIDE[side])
+        unexplained = F.sum(weight * (F.col("target") - mean - F.col("bias")))
+        return known.groupBy(side).agg(
+            F.sum(weight).alias("n_scores"), (unexplained / (F.sum(weight) + damping)).alias("bias")
+        )
+
+    users = None
+    for iteration in range(1, iterations):
+        users = fit(USER, fit(ITEM, users))
+        if iteration % _CHECKPOINT_EVERY == 0:
+            users = materialise(users)
+    items = materialise(fit(ITEM, users))
+    return Biases(mean, materialise(fit(USER, items)), items)

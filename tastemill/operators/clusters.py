@@ -1,0 +1,46 @@
+"""Shelves of items that the same people like, found by k-means on the directions of vectors."""
+
+import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tastemill.functions.vectors import is_nonzero, squared_distance
+from tastemill.operators.arrays import from_matrix, to_matrix, unit_rows
+from tastemill.operators.skew import skew_join
+from tastemill.session import materialise
+
+
+def item_clusters(
+    item_vectors: DataFrame, clusters: int = 20, iterations: int = 20, seed: int = 42
+) -> DataFrame:
+    """Each item's ``cluster``, and the squared ``distance`` of its unit vector from their mean.
+
+    Items with a zero vector have no direction and no row.
+    """
+
+    @F.arrow_udf("array<double>")
+    def unit(features: pa.Array) -> pa.Array:
+        return from_matrix(unit_rows(to_matrix(features)))
+
+    # k-means draws its start by partition, so the layout must not depend on the input's order.
+    directions = materialise(
+        item_vectors.where(is_nonzero(F.col("features")))
+        .repartition("item_id")
+        .sortWithinPartitions("item_id")
+        .select("item_id", unit("features").alias("direction"))
+    ).withColumn("point", array_to_vector("direction"))
+
+    if directions.isEmpty():
+        labelled = directions.withColumn("cluster", F.lit(0))
+    else:
+        means = KMeans(
+            featuresCol="point", predictionCol="cluster", k=clusters, maxIter=iterations, seed=seed
+        )
+        labelled = means.fit(directions).transform(directions)
+    centre = vector_to_array(Summarizer.mean(F.col("point"))).alias("centre")
+    placed = skew_join(labelled, labelled.groupBy("cluster").agg(centre), "cluster")
+    distance = squared_distance(F.col("direction"), F.col("centre"))
+    return placed.select("item_id", "cluster", distance.alias("distance"))

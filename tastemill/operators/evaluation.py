@@ -1,0 +1,163 @@
+"""How good a model is: its errors, its lists against later likes, and whom its lists leave out."""
+
+import math
+from collections.abc import Sequence
+from datetime import date
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tastemill.functions.dates import epoch_seconds
+from tastemill.functions.ratings import is_liked, is_score
+from tastemill.operators import als
+from tastemill.operators.als import AlsSettings
+from tastemill.operators.biases import fit_biases
+from tastemill.operators.model import FactorModel, predict
+from tastemill.operators.recommend import LIST_LENGTH, recommend
+from tastemill.operators.skew import skew_join
+from tastemill.operators.statistics import with_month
+from tastemill.schemas import PAIR
+from tastemill.session import materialise
+
+RESIDUAL_MODEL = AlsSettings(factors=16, iterations=4, reg=0.15)
+RESIDUAL_BIAS_DAMPING = 3.0
+
+TUNING_GRID = (
+    *(AlsSettings(factors, reg=reg) for factors in (10, 50) for reg in (0.01, 0.1, 1.0)),
+    AlsSettings(),
+)
+
+
+def _errors(model: FactorModel, ratings: DataFrame, by: str) -> DataFrame:
+    repeats = ratings.groupBy(*dict.fromkeys([*PAIR, by, "rating"])).count()
+    count, error = F.col("count"), F.col("score") - F.col("rating")
+    n_predicted = F.sum(F.when(error.isNotNull(), count).otherwise(0))
+    return (
+        predict(model, repeats)
+        .groupBy(by)
+        .agg(
+            F.sum(count).alias("n_scores"),
+            n_predicted.alias("n_predicted"),
+            F.sqrt(F.try_divide(F.sum(count * error * error), n_predicted)).alias("rmse"),
+            F.try_divide(F.sum(count * F.abs(error)), n_predicted).alias("mae"),
+        )
+    )
+
+
+def monthly_error(model: FactorModel, ratings: DataFrame) -> DataFrame:
+    """Per month: the real scores, how many of them the model can predict, and its error."""
+    return _errors(model, with_month(ratings.where(is_score())), "yearmonth")
+
+
+def item_error(model: FactorModel, ratings: DataFrame) -> DataFrame:
+    """The same per item, over all that training sees: the watched-only mark counts as -1."""
+    return _errors(model, ratings.where(F.col("rating").isNotNull()), "item_id")
+
+
+def ranking_quality(
+    model: FactorModel, ratings: DataFrame, later_ratings: DataFrame, k: int = LIST_LENGTH
+) -> DataFrame:
+    """Recall and NDCG of each user's list of unseen items against what the user later liked.
+
+    Only users who went on to like something new are scored at all.
+    """
+    model = model.active_in(ratings)
+    seen = ratings.select(*PAIR).distinct()
+    new_likes = later_ratings.where(is_liked()).select(*PAIR).distinct()
+    new_likes = new_likes.join(seen, list(PAIR), "left_anti")
+    relevant = materialise(skew_join(new_likes, model.users.ids("user_id"), "user_id"))
+    judged = FactorModel(model.users.among(relevant, "user_id"), model.items)
+
+    ideal_gains = F.lit(list(accumulate(1 / math.log2(place + 1) for place in range(1, k + 1))))
+    ideal = F.element_at(ideal_gains, F.least(F.count("*"), F.lit(k)).cast("int"))
+    gain = F.coalesce(F.sum(1 / F.log2(F.col("rank") + 1)), F.lit(0.0))
+    return (
+        relevant.join(recommend(judged, k, seen), list(PAIR), "left")
+        .groupBy("user_id")
+        .agg(
+            F.count("*").alias("n_relevant"),
+            F.count("rank").alias("hits"),
+            (F.count("rank") / F.count("*")).alias("recall"),
+            (gain / ideal).alias("ndcg"),
+        )
+    )
+
+
+def exposure(recs: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per rated item: its audience, the number of lists that hold it, and its mean place there."""
+    audiences = ratings.groupBy("item_id").agg(F.count_distinct("user_id").alias("n_raters"))
+    listings = recs.groupBy("item_id").agg(
+        F.count("*").alias("n_lists"), F.avg("rank").alias("mean_rank")
+    )
+    return audiences.join(listings, "item_id", "left").fillna({"n_lists": 0})
+
+
+def split_by_time(ratings: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
+    """The rows before ``cutoff`` and those from it on; rows without a time are in neither."""
+    is_earlier = F.col("ts") < epoch_seconds(cutoff)
+    return ratings.where(is_earlier), ratings.where(~is_earlier)
+
+
+def holdout_predictions(
+    ratings: DataFrame, cutoff: date, settings: AlsSettings = RESIDUAL_MODEL
+) -> DataFrame:
+    """Predict the scores from ``cutoff`` on, for known users and items, from those before it.
+
+    The prediction is the mean, a user bias and an item bias, plus a factor model of the rest.
+    """
+    earlier, later = split_by_time(ratings.where(is_score()), cutoff)
+    biases = fit_biases(earlier, iterations=1, damping=RESIDUAL_BIAS_DAMPING)
+    residual = F.col("rating") - F.col("baseline")
+    model = als.train(biases.with_baseline(earlier).withColumn("rating", residual), settings)
+    return predict(model, biases.with_baseline(als.rating_pairs(later))).select(
+        *PAIR,
+        F.col("weight").alias("n_rows"),
+        F.col("target").alias("actual"),
+        (F.col("baseline") + F.col("score")).alias("prediction"),
+    )
+
+
+def compare_settings(
+    ratings: DataFrame, cutoff: date, grid: Sequence[AlsSettings] = TUNING_GRID
+) -> DataFrame:
+    """Train on the scores before ``cutoff`` with every setting; give the errors before and after.
+
+    ``best`` marks the lowest later error, with ties to fewer factors and then to a smaller penalty.
+    """
+    scores = ratings.where(is_score() & F.col("ts").isNotNull())
+    models = als.train_side_by_side(split_by_time(scores, cutoff)[0], grid)
+    parts = {f"score_{at}": span for at, span in enumerate(als.feature_spans(grid))}
+    is_later = (F.col("ts") >= epoch_seconds(cutoff)).alias("is_later")
+    predicted = predict(models, scores.groupBy(*PAIR, is_later, "rating").count(), parts).dropna()
+
+    def total(value: Column, later: bool) -> Column:
+        return F.sum(F.when(F.col("is_later") == later, value * F.col("count")))
+
+    def rmse(score: str, later: bool) -> Column:
+        error = F.col(score) - F.col("rating")
+        return F.sqrt(total(error * error, later) / total(F.lit(1), later))
+
+    results = [
+        F.struct(
+            rmse(score, later=True).alias("test_rmse"),
+            F.lit(settings.factors).alias("factors"),
+            F.lit(float(settings.reg)).alias("reg"),
+            rmse(score, later=False).alias("train_rmse"),
+        )
+        for score, settings in zip(parts, grid)
+    ]
+    summary = predicted.agg(
+        F.coalesce(total(F.lit(1), later=False), F.lit(0)).alias("n_train"),
+        F.coalesce(total(F.lit(1), later=True), F.lit(0)).alias("n_test"),
+        F.sort_array(F.array(*results)).alias("results"),
+    )
+    return summary.select("*", F.posexplode("results").alias("place", "result")).select(
+        "result.factors",
+        "result.reg",
+        "n_train",
+        "n_test",
+        "result.train_rmse",
+        "result.test_rmse",
+        (F.col("place") == 0).alias("best"),
+    )

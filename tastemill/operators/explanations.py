@@ -1,0 +1,68 @@
+"""The "because you liked ..." that goes with a recommendation."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tastemill.functions.ratings import is_liked
+from tastemill.operators.arrays import locate, runs, to_matrix, unit_rows, values
+from tastemill.operators.model import FactorModel
+from tastemill.operators.ranking import TIE_DECIMALS, best_first, first_per_key
+from tastemill.operators.search import without_zero_vectors
+from tastemill.operators.tiles import Grid, apply_per_tile
+from tastemill.schemas import PAIR
+from tastemill.session import materialise
+
+
+def _with_vectors(pairs: pa.Table, items: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The indices of the pairs whose item has a vector, and the indices of those vectors."""
+    vectors = locate(pairs["item_id"], items["id"])
+    return np.flatnonzero(vectors >= 0), vectors[vectors >= 0]
+
+
+def _explain_tile(recs: pa.Table, likes: pa.Table, items: pa.Table) -> Iterator[pa.RecordBatch]:
+    items = without_zero_vectors(items)
+    recs = recs.sort_by("user_id")
+    likes = likes.sort_by([("user_id", "ascending"), ("item_id", "ascending")])
+    rec_rows, rec_vectors = _with_vectors(recs, items)
+    like_rows, like_vectors = _with_vectors(likes, items)
+    rec_users, like_users = values(recs, "user_id")[rec_rows], values(likes, "user_id")[like_rows]
+    liked_ids = values(likes, "item_id")[like_rows]
+
+    because, similarity = np.zeros(len(recs), np.int64), np.full(len(recs), np.nan)
+    directions = unit_rows(to_matrix(items["features"])) if len(items) else None
+    starts, lengths = runs(like_users)
+    firsts, ends = (np.searchsorted(rec_users, like_users[starts], at) for at in ("left", "right"))
+    for start, length, first, end in zip(starts, lengths, firsts, ends):
+        liked = directions[like_vectors[start : start + length]]
+        cosines = directions[rec_vectors[first:end]] @ liked.T
+        closest = cosines.round(TIE_DECIMALS).argmax(axis=1)
+        because[rec_rows[first:end]] = liked_ids[start + closest]
+        similarity[rec_rows[first:end]] = cosines[np.arange(end - first), closest]
+
+    unexplained = np.isnan(similarity)
+    recs = recs.append_column("because_id", pa.array(because, mask=unexplained))
+    yield from recs.append_column("similarity", pa.array(similarity, mask=unexplained)).to_batches()
+
+
+def explain(model: FactorModel, recs: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Add to each recommendation the most similar item that the user liked, if there is one.
+
+    A user's likes are cut by item block, and the closest of each block compete afterwards.
+    """
+    grid = Grid.over(model.users, model.items)
+    recs = materialise(recs.select("user_id", "rank", "item_id"))
+    recs = recs.withColumn("tile", grid.tiles_of_left("user_id"))
+    likes = ratings.where(is_liked()).select(*PAIR).distinct()
+    likes = likes.withColumn("tile", grid.tile_of(*PAIR))
+    items = model.items.needed_by(recs.drop("rank").unionByName(likes), "item_id")
+
+    schema = "user_id long, rank int, item_id long, because_id long, similarity double"
+    closest = apply_per_tile(_explain_tile, schema, grid.tiles, recs=recs, likes=likes, items=items)
+    if grid.width == 1:
+        return closest
+    order = best_first("similarity", "because_id", rounded=True)
+    return first_per_key(closest, ["user_id", "rank"], order)

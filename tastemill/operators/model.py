@@ -1,0 +1,79 @@
+"""A factor model, and its predictions for given pairs of user and item."""
+
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import DoubleType, StructField, StructType
+
+from tastemill.operators.arrays import locate, pair_dots, to_matrix
+from tastemill.operators.tiles import Grid, Vectors, apply_per_tile
+from tastemill.schemas import PAIR
+from tastemill.session import materialise
+
+
+@dataclass(frozen=True)
+class FactorModel:
+    """User and item vectors whose dot product is a predicted rating."""
+
+    users: Vectors
+    items: Vectors
+
+    def __post_init__(self):
+        if self.users.rows and self.items.rows and self.users.width != self.items.width:
+            raise ValueError(f"users have {self.users.width} features, items {self.items.width}")
+
+    @classmethod
+    def of(cls, user_vectors: DataFrame, item_vectors: DataFrame) -> "FactorModel":
+        """The model held by two stored tables."""
+        return cls(Vectors.of(user_vectors, "user_id"), Vectors.of(item_vectors, "item_id"))
+
+    def active_in(self, ratings: DataFrame) -> "FactorModel":
+        """Only the users and the items that have a row in ``ratings``."""
+        return FactorModel(self.users.among(ratings, "user_id"), self.items.among(ratings, "item_id"))
+
+
+def _predict_tile(
+    parts: Mapping[str, slice], pairs: pa.Table, users: pa.Table, items: pa.Table
+) -> Iterator[pa.RecordBatch]:
+    user_rows = locate(pairs["user_id"], users["id"])
+    item_rows = locate(pairs["item_id"], items["id"])
+    known = (user_rows >= 0) & (item_rows >= 0)
+    scores = np.zeros((len(parts), len(pairs)))
+    if known.any():
+        left, right = to_matrix(users["features"]), to_matrix(items["features"])
+        for row, span in zip(scores, parts.values()):
+            row[known] = pair_dots(left[:, span], user_rows[known], right[:, span], item_rows[known])
+    for name, row in zip(parts, scores):
+        pairs = pairs.append_column(name, pa.array(row, mask=~known))
+    yield from pairs.to_batches()
+
+
+def predict(
+    model: FactorModel, pairs: DataFrame, parts: Mapping[str, slice] | None = None
+) -> DataFrame:
+    """Add ``score`` to rows of ``user_id`` and ``item_id``; null where a vector is missing.
+
+    The narrow pairs travel to the vectors, instead of two vectors travelling with every pair.
+    Aggregate repeats first: the rows of one pair share a tile. With ``parts``, there is a column
+    per entry instead, holding the dot product over that slice of the features.
+    """
+    parts = parts or {"score": slice(None)}
+    columns = [StructField(field.name, field.dataType) for field in pairs.schema]
+    schema = StructType(columns + [StructField(name, DoubleType()) for name in parts])
+
+    grid = Grid.over(model.users, model.items)
+    pairs = pairs.withColumn("tile", grid.tile_of(*PAIR))
+    if grid.width == 1:
+        users = model.users.sent_to(grid.tiles_of_left())
+        items = model.items.sent_to(grid.tiles_of_right())
+    else:
+        # In a large grid, most tiles need few of their blocks' vectors.
+        pairs = materialise(pairs)
+        users = model.users.needed_by(pairs, "user_id")
+        items = model.items.needed_by(pairs, "item_id")
+    kernel = partial(_predict_tile, parts)
+    return apply_per_tile(kernel, schema, grid.tiles, pairs=pairs, users=users, items=items)

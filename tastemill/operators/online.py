@@ -1,0 +1,77 @@
+"""Nudging a factor model with new ratings between full trainings."""
+
+from dataclasses import dataclass, replace
+
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tastemill.operators.als import ITEM, OTHER_SIDE, USER, RatingBlocks, rating_pairs
+from tastemill.operators.model import FactorModel, predict
+from tastemill.operators.ridge import Ridge
+from tastemill.operators.tiles import Vectors
+from tastemill.schemas import PAIR
+from tastemill.session import map_concurrently, materialise
+
+DEFAULT_INERTIA = 0.5
+
+
+@dataclass(frozen=True)
+class Typical:
+    """One side's ``mean`` vector, where newcomers start, and its mean ``squared_length``."""
+
+    mean: np.ndarray
+    squared_length: float
+
+    @classmethod
+    def of(cls, vectors: Vectors) -> "Typical":
+        """Summarise a side of a trained model."""
+        if not vectors.rows:
+            raise ValueError("a model without vectors has to be trained, not nudged")
+        metrics = Summarizer.metrics("mean", "normL2", "count")
+        summary = vectors.frame.select(metrics.summary(array_to_vector("features"))).first()[0]
+        return cls(summary["mean"].toArray(), summary["normL2"].norm(2) ** 2 / summary["count"])
+
+
+def nudge(
+    user_vectors: DataFrame,
+    item_vectors: DataFrame,
+    ratings: DataFrame,
+    typical_user: Typical,
+    typical_item: Typical,
+    inertia: float = DEFAULT_INERTIA,
+) -> FactorModel:
+    """New vectors for just the users and items in ``ratings``; no earlier rating is read.
+
+    Each side moves to explain half of the prediction errors, by a ridge regression that pulls it
+    back to where it was with the force of ``inertia`` ratings in every direction.
+    """
+    spark = ratings.sparkSession
+    pairs = materialise(rating_pairs(ratings))
+    stored = {USER: user_vectors, ITEM: item_vectors}
+    typical = {USER: typical_user, ITEM: typical_item}
+    width = len(typical_item.mean)
+
+    def starting_point(side: str) -> Vectors:
+        ids = pairs.select(side).distinct()
+        features = F.coalesce("features", F.lit(typical[side].mean)).alias("features")
+        start = materialise(ids.join(stored[side], side, "left").select(side, features))
+        return Vectors.of(start, side)
+
+    before = dict(zip(PAIR, map_concurrently(spark, starting_point, PAIR)))
+    predicted = predict(FactorModel(before[USER], before[ITEM]), pairs)
+    errors = predicted.withColumn("target", (F.col("target") - F.col("score")) / 2).drop("score")
+    blocks = RatingBlocks(errors, width)
+
+    def moved(side: str) -> Vectors:
+        other = OTHER_SIDE[side]
+        ridge = Ridge([(slice(0, width), 0.0)], inertia * typical[other].squared_length)
+        steps = blocks.solve(side, blocks.deliver(side, before[other]), ridge)
+        steps = steps.select("id", F.col("features").alias("step"))
+        features = F.zip_with("features", "step", lambda old, step: old + step).alias("features")
+        after = before[side].frame.join(steps, "id").select("id", features)
+        return replace(before[side], frame=materialise(after))
+
+    return FactorModel(*map_concurrently(spark, moved, PAIR))

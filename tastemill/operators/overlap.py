@@ -1,0 +1,198 @@
+"""Items that share raters or tags: the cosine between sets, exactly and without a model.
+
+The score of two sets is the number of shared elements over the square root of the product of
+their sizes.
+"""
+
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tastemill.operators.arrays import locate, runs, values
+from tastemill.operators.genres import folded_tags
+from tastemill.operators.ranking import TIE_DECIMALS, best_first, top_k
+from tastemill.operators.similarity import SIMILARITY_THRESHOLD
+from tastemill.operators.skew import hash_block, salted_block, skew_join
+from tastemill.operators.tiles import Grid, apply_per_tile, block_numbers, blocks_for
+from tastemill.session import materialise, task_slots
+
+MAX_ENUMERATED_TAGS = 8
+
+_MIN_TILE_WORK = 200_000
+_WORK_PER_BLOCK_NUMBER = 8
+_NUMBERS_PER_RIGHT_ITEM = 64
+_ITEMS_PER_BATCH = 1024
+_CANDIDATE_SCHEMA = "item_id long, size long, other_id long, other_size long, shared long"
+
+
+def _set_cosine() -> Column:
+    return F.col("shared") / F.sqrt(F.col("size").cast("double") * F.col("other_size"))
+
+
+def _leaders(scores: np.ndarray, k: int) -> np.ndarray:
+    """The indices of the ``k`` best scores after rounding, ties to the smaller index."""
+    rounded = np.trunc(scores * 10.0**TIE_DECIMALS + 0.5)
+    if len(rounded) <= k:
+        return np.arange(len(rounded))
+    contenders = np.flatnonzero(rounded >= np.partition(rounded, -k)[-k])
+    return contenders[np.argsort(-rounded[contenders], kind="stable")[:k]]
+
+
+def _tally(indices: np.ndarray, bound: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct indices in ascending order, and how often each occurs."""
+    if len(indices) * 4 < bound:
+        return np.unique(indices, return_counts=True)
+    counts = np.bincount(indices)
+    present = np.flatnonzero(counts > 0)
+    return present, counts[present]
+
+
+def _overlaps_in_tile(k: int, baskets: pa.Table, others: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Count, for one left item at a time, the right items that its elements' baskets hold."""
+    if not len(baskets):
+        return
+    others = others.sort_by("item_id")
+    other_ids, other_sizes = values(others, "item_id"), values(others, "size")
+    ends = np.cumsum(pc.list_value_length(baskets["right"]).to_numpy())
+    contents = np.split(locate(pc.list_flatten(baskets["right"]), others["item_id"]), ends[:-1])
+
+    entries = pa.Table.from_struct_array(pc.list_flatten(baskets["left"]))
+    entries = entries.append_column("basket", pc.list_parent_indices(baskets["left"]))
+    entries = entries.sort_by("item_id")
+    ids, sizes, sliced, basket = (values(entries, name) for name in entries.column_names)
+
+    def candidates(start: int, length: int) -> np.ndarray:
+        met = np.concatenate([contents[at] for at in basket[start : start + length].tolist()])
+        partners, shared = _tally(met, len(others))
+        if not sliced[start]:
+            best = _leaders(shared / np.sqrt(float(sizes[start]) * other_sizes[partners]), k)
+            partners, shared = partners[best], shared[best]
+        columns = ids[start], sizes[start], other_ids[partners], other_sizes[partners], shared
+        return np.stack(np.broadcast_arrays(*columns))
+
+    items = list(zip(*runs(ids)))
+    for first in range(0, len(items), _ITEMS_PER_BATCH):
+        found = np.hstack([candidates(*item) for item in items[first : first + _ITEMS_PER_BATCH]])
+        yield pa.record_batch(list(found), ["item_id", "size", "other_id", "other_size", "shared"])
+
+
+def _overlap_candidates(left: DataFrame, right: DataFrame, k: int) -> DataFrame:
+    """Pairs and their ``shared`` elements, among them each left item's ``k`` best right items.
+
+    Both sides have one row per ``item_id`` and ``element``, with the item's ``size``. An element
+    brings its items to a tile as two lists, so pairs exist only as counters inside the task. Long
+    lists are cut by the grid. An item with very many elements is cut into slices, whose counts
+    are added up afterwards.
+    """
+    spark = left.sparkSession
+    per_element = left.groupBy("element").agg(F.count("*").alias("n_left"))
+    per_element = per_element.join(right.groupBy("element").count(), "element")
+    work, n_entries, n_others = per_element.agg(
+        F.sum(F.col("n_left").cast("double") * F.col("count")),
+        F.sum("n_left"),
+        right.agg(F.approx_count_distinct("item_id")).scalar(),
+    ).first()
+    width = blocks_for(n_others * _NUMBERS_PER_RIGHT_ITEM, block_numbers(spark))
+    needed = blocks_for(work or 0, _WORK_PER_BLOCK_NUMBER * block_numbers(spark))
+    useful = min(task_slots(spark), blocks_for(work or 0, _MIN_TILE_WORK))
+    grid = Grid(blocks_for(max(needed, useful), width), width)
+
+    slices = F.ceil(F.col("size") * 2 * grid.height / (n_entries or 1))
+    entry = F.struct("item_id", "size", (slices > 1).alias("sliced"))
+    left_block = salted_block("item_id", grid.height, "element", slices).alias("left_block")
+    right_block = hash_block("item_id", grid.width).alias("right_block")
+    baskets = skew_join(
+        left.groupBy("element", left_block).agg(F.collect_list(entry).alias("left")),
+        right.groupBy("element", right_block).agg(F.collect_list("item_id").alias("right")),
+        "element",
+    )
+    tile = F.col("left_block") * grid.width + F.col("right_block")
+    others = right.select("item_id", "size").distinct()
+    counts = apply_per_tile(
+        partial(_overlaps_in_tile, k + 1),
+        _CANDIDATE_SCHEMA,
+        grid.tiles,
+        baskets=baskets.select(tile.alias("tile"), "left", "right"),
+        others=others.withColumn("tile", grid.tiles_of_right("item_id")),
+    )
+    return (
+        counts.where(F.col("item_id") != F.col("other_id"))
+        .groupBy("item_id", "size", "other_id", "other_size")
+        .agg(F.sum("shared").alias("shared"))
+    )
+
+
+def _with_sizes(elements: DataFrame) -> DataFrame:
+    sizes = elements.groupBy("item_id").agg(F.count("*").alias("size"))
+    return materialise(skew_join(elements, sizes, "item_id"))
+
+
+def co_rated_items(ratings: DataFrame, k: int = 20) -> DataFrame:
+    """For each item, the ``k`` others whose audience overlaps most with its own."""
+    audiences = _with_sizes(ratings.select("item_id", F.col("user_id").alias("element")).distinct())
+    scored = _overlap_candidates(audiences, audiences, k).withColumn("score", _set_cosine())
+    best = top_k(scored, ["item_id"], best_first("score", "other_id", rounded=True), k)
+    return best.select("item_id", "rank", "other_id", F.col("shared").alias("n_both"), "score")
+
+
+def _small_set_candidates(small: DataFrame, k: int, threshold: float) -> DataFrame:
+    """Candidates among items with few tags, at a cost that ignores how common the tags are.
+
+    Of all items that contain a given subset of an item's tags, those with the fewest tags score
+    best. So each subset keeps only its ``k + 1`` smallest holders (one may be the item itself),
+    and an item's best partners are among the holders kept for its subsets. Such a partner is
+    found under the full intersection; under a smaller subset, ``shared`` is merely too low.
+    """
+    sets = small.groupBy("item_id", "size").agg(F.sort_array(F.collect_list("tag")).alias("tags"))
+    mask = F.col("mask")
+    subsets = (
+        sets.withColumn("mask", F.explode(F.expr("sequence(1, shiftleft(1, size(tags)) - 1)")))
+        .where(F.sqrt(F.bit_count(mask) / F.col("size")) >= threshold - 10.0**-TIE_DECIMALS)
+        .select(
+            "item_id", "size", F.filter("tags", lambda _, at: F.getbit(mask, at) == 1).alias("subset")
+        )
+    )
+    holder = F.struct(F.col("item_id").alias("other_id"), F.col("size").alias("other_size"))
+    holders = top_k(subsets, ["subset"], [F.asc("size"), F.asc("item_id")], k + 1)
+    holders = holders.groupBy("subset").agg(F.collect_list(holder).alias("holders"))
+    return (
+        skew_join(subsets, holders.where(F.size("holders") > 1), "subset")
+        .select("item_id", "size", F.inline("holders"), F.size("subset").alias("shared"))
+        .where(F.col("item_id") != F.col("other_id"))
+    )
+
+
+def _large_set_candidates(sized: DataFrame, k: int, threshold: float) -> DataFrame:
+    """Candidates for the pairs in which at least one item has too many tags to enumerate."""
+    is_large = F.col("size") > MAX_ENUMERATED_TAGS
+    in_reach = sized.where(F.col("size") > threshold**2 * MAX_ENUMERATED_TAGS)
+
+    def elements(rows: DataFrame, asked_by_large: Column) -> DataFrame:
+        element = F.struct("tag", asked_by_large.alias("asked_by_large"))
+        return rows.select("item_id", "size", element.alias("element"))
+
+    # Large items are matched against everyone, small items against the large ones only.
+    offered = elements(in_reach, F.lit(True)).union(elements(sized.where(is_large), F.lit(False)))
+    return _overlap_candidates(elements(in_reach, is_large), offered, k)
+
+
+def tag_similar_items(
+    tags: DataFrame, k: int = 10, threshold: float = SIMILARITY_THRESHOLD
+) -> DataFrame:
+    """For each item, the ``k`` others with the most similar tags, of those above ``threshold``."""
+    sized = _with_sizes(folded_tags(tags))
+    small = sized.where(F.col("size") <= MAX_ENUMERATED_TAGS)
+    scored = (
+        _small_set_candidates(small, k, threshold)
+        .unionByName(_large_set_candidates(sized, k, threshold))
+        .where(_set_cosine() > threshold)
+        .groupBy("item_id", "other_id")
+        .agg(F.max(_set_cosine()).alias("score"))
+    )
+    best = top_k(scored, ["item_id"], best_first("score", "other_id", rounded=True), k)
+    return best.select("item_id", "rank", "other_id", "score")

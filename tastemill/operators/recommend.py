@@ -1,0 +1,170 @@
+"""Personal lists of ``user_id``, ``rank``, ``item_id`` and ``score``. Ties go to the smaller id."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tastemill.functions.ratings import score_only
+from tastemill.operators import als, statistics
+from tastemill.operators.catalogue import with_score
+from tastemill.operators.model import FactorModel
+from tastemill.operators.ranking import best_first, first_per_key, number_rows, number_within, top_k
+from tastemill.operators.search import Scoring, top_matches
+from tastemill.operators.similarity import NeighbourGraph
+from tastemill.operators.skew import skew_join
+from tastemill.schemas import PAIR
+from tastemill.session import materialise
+
+LIST_LENGTH = 20
+POSITIVE_SCORES = Scoring(positive_only=True)
+WATCH_HISTORY_MODEL = als.AlsSettings(factors=16, iterations=4, reg=0.3)
+WATCH_CONFIDENCE = 4.0
+
+_POSITIONS_PER_PAGE = 4096
+
+
+def as_recs(matches: DataFrame) -> DataFrame:
+    """Name the columns of a search in which users were the queries."""
+    return matches.toDF("user_id", "rank", "item_id", "score")
+
+
+def recommend(
+    model: FactorModel,
+    k: int = LIST_LENGTH,
+    seen: DataFrame | None = None,
+    scoring: Scoring = POSITIVE_SCORES,
+) -> DataFrame:
+    """Each user's ``k`` best items with a score above 0, leaving out the pairs in ``seen``."""
+    exclude = None if seen is None else seen.select(*PAIR)
+    return as_recs(top_matches(model.users, model.items, k, scoring, exclude))
+
+
+def recommend_unseen(model: FactorModel, ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """For each user in ``ratings``, the best of the items there that the user has no row for."""
+    return recommend(model.active_in(ratings), k, seen=ratings)
+
+
+def likely_audience(model: FactorModel, seen: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """For each item, the ``k`` users with the highest positive score who haven't seen it."""
+    exclude = seen.select("item_id", "user_id")
+    matches = top_matches(model.items, model.users, k, POSITIVE_SCORES, exclude)
+    return matches.toDF("item_id", "rank", "user_id", "score")
+
+
+def recommend_to_new_users(
+    model: FactorModel, ratings: DataFrame, k: int = LIST_LENGTH, reg: float = als.AlsSettings.reg
+) -> DataFrame:
+    """Lists for users whom the model doesn't know, from vectors fitted to their ratings."""
+    known = model.users.ids("user_id").withColumn("known", F.lit(True))
+    newcomers = skew_join(ratings, known, "user_id", how="left").where(F.col("known").isNull())
+    users = als.fit_side(als.USER, als.rating_pairs(newcomers), model.items, reg)
+    scoring = Scoring(positive_only=True, rounded=True)
+    return recommend(FactorModel(users, model.items), k, scoring=scoring)
+
+
+def recommend_from_watch_history(
+    watched: DataFrame,
+    k: int = LIST_LENGTH,
+    settings: als.AlsSettings = WATCH_HISTORY_MODEL,
+    confidence: float = WATCH_CONFIDENCE,
+) -> DataFrame:
+    """Unwatched items from a model in which every row counts as interest, whatever its rating."""
+    model = als.train_implicit(watched, settings, confidence)
+    return recommend(model, k, seen=watched, scoring=Scoring())
+
+
+def unseen_entries(requests: DataFrame, lists: DataFrame, seen: DataFrame, *key: str) -> DataFrame:
+    """The entries of shared, ranked lists that each requesting user hasn't seen.
+
+    ``lists`` has the ``key`` of a list, ``position`` and ``item_id``. A request has ``user_id``,
+    a ``key`` and the ``depth`` to which that list is read. Someone who has seen ``n`` of a list's
+    items finds ``k`` unseen ones within depth ``k + n``, so the work follows the number of
+    ratings, not users times items. Deep requests are spread over tasks page by page.
+    """
+    page, depth = F.col("page"), F.col("depth").cast("long")
+    pages = F.sequence(F.lit(1), depth, F.lit(_POSITIONS_PER_PAGE))
+    positions = F.sequence(page, F.least(depth, page + _POSITIONS_PER_PAGE - 1))
+    wanted = (
+        requests.withColumn("page", F.explode(pages))
+        .repartition("user_id", *key, "page")
+        .withColumn("position", F.explode(positions))
+        .drop("page", "depth")
+    )
+    entries = skew_join(wanted, lists, *key, "position")
+    return entries.join(seen.select(*PAIR).distinct(), list(PAIR), "left_anti")
+
+
+def recommend_with_fallback(
+    model: FactorModel, ratings: DataFrame, k: int = LIST_LENGTH
+) -> DataFrame:
+    """``k`` unseen items for every user: the model's, then the most rated ones, by ``source``."""
+    from_model = materialise(recommend_unseen(model, ratings, k))
+    n_model = F.coalesce("n_model", F.lit(0))
+    short_lists = (
+        ratings.groupBy("user_id")
+        .agg(F.count_distinct("item_id").alias("n_seen"))
+        .join(from_model.groupBy("user_id").agg(F.max("rank").alias("n_model")), "user_id", "left")
+        .where(n_model < k)
+        .select("user_id", n_model.alias("n_model"), (F.col("n_seen") + k).alias("depth"))
+    )
+    chart = number_rows(statistics.popularity(ratings), best_first("count", "item_id"))
+    taken = ratings.select(*PAIR).union(from_model.select(*PAIR))
+    fillers = top_k(unseen_entries(short_lists, chart, taken), ["user_id"], [F.asc("position")], k)
+    fillers = fillers.select(
+        "user_id",
+        (F.col("rank") + F.col("n_model")).alias("rank"),
+        "item_id",
+        F.lit(None).cast("double").alias("score"),
+        F.lit("popular").alias("source"),
+    )
+    return from_model.withColumn("source", F.lit("model")).union(fillers.where(F.col("rank") <= k))
+
+
+def recommend_by_genre(members: DataFrame, ratings: DataFrame, k: int = 10) -> DataFrame:
+    """The best rated unseen items of the ``genre`` of which each user has seen most items."""
+    seen = ratings.select(*PAIR).distinct()
+    seen_per_genre = skew_join(seen, members, "item_id").groupBy("user_id", "genre").count()
+    favourites = first_per_key(seen_per_genre, ["user_id"], best_first("count", "genre"))
+    requests = favourites.select("user_id", "genre", (F.col("count") + k).alias("depth"))
+    scored = with_score(members, statistics.mean_rating(ratings))
+    charts = number_within(scored, "genre", best_first("score", "item_id"))
+    best = top_k(unseen_entries(requests, charts, seen, "genre"), ["user_id"], [F.asc("position")], k)
+    return best.select("user_id", "genre", "rank", "item_id", "score")
+
+
+def recommend_by_neighbours(
+    graph: NeighbourGraph, ratings: DataFrame, k: int = LIST_LENGTH
+) -> DataFrame:
+    """Unseen neighbours of what a user has scored.
+
+    An item's score is the mean of the user's marks for its ``n_sources`` neighbours, weighted by
+    cosine. Copies of a vector share their score, so it is computed once per family.
+    """
+    marks = ratings.groupBy(*PAIR).agg(F.avg(score_only()).alias("mark"))
+    marks = materialise(skew_join(marks, graph.members, "item_id"))
+    mark, cosine = F.col("mark"), F.col("cosine")
+    families = (
+        skew_join(marks.drop("family_size"), graph.links, "family")
+        .groupBy("user_id", "other_family")
+        .agg(
+            F.try_divide(F.sum(cosine * mark), F.sum(F.when(mark.isNotNull(), cosine))).alias("score"),
+            F.count(mark).alias("n_sources"),
+            F.count_if(F.col("family") == F.col("other_family")).alias("n_seen"),
+            F.max("family_size").alias("family_size"),
+        )
+        .where((F.col("n_sources") > 0) & (F.col("n_seen") < F.col("family_size")))
+        .withColumnRenamed("other_family", "family")
+    )
+
+    has_copies = F.col("family_size") > 1
+    depth = F.least("family_size", F.col("n_seen") + k)
+    copies = unseen_entries(
+        families.where(has_copies).withColumn("depth", depth).drop("family_size"),
+        number_within(graph.members.where(has_copies), "family", [F.asc("item_id")]),
+        marks.where(has_copies),
+        "family",
+    )
+    singles = families.where(~has_copies).withColumnRenamed("family", "item_id")
+    columns = ["user_id", "item_id", "score", "n_sources"]
+    candidates = singles.select(*columns).union(copies.select(*columns))
+    best = top_k(candidates, ["user_id"], best_first("score", "item_id", rounded=True), k)
+    return best.select("user_id", "rank", "item_id", "score", "n_sources")

@@ -1,0 +1,160 @@
+"""The arithmetic of one block of alternating least squares: a small ridge regression per id."""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from tastemill.operators.arrays import from_matrix, locate, runs, to_lists, to_matrix, values
+
+# `equations` is null once `features` is solved; `readers` are the other side's tiles that need it.
+SOLUTION_SCHEMA = (
+    "tile long, id long, n_ratings long, features array<double>, equations binary, "
+    "readers array<long>"
+)
+
+_BATCH_CELLS = 1 << 18
+
+
+@dataclass(frozen=True)
+class Ridge:
+    """What a vector minimises: its weighted squared errors plus a penalty on its squared length.
+
+    Each of ``terms`` is a slice of the features that is fitted on its own, with its penalty per
+    rating. ``damping`` is a penalty that doesn't depend on the number of ratings. ``background``
+    is the Gram matrix of all partners, for implicit feedback, where unrated pairs count as zeros.
+    """
+
+    terms: Sequence[tuple[slice, float]]
+    damping: float = 0.0
+    background: np.ndarray | None = None
+
+    @property
+    def width(self) -> int:
+        """The number of features over all terms."""
+        return self.terms[-1][0].stop
+
+    def _solve(self, matrix: np.ndarray, side: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+        diagonal = np.arange(matrix.shape[-1])
+        matrix[:, diagonal, diagonal] += (penalty + self.damping)[:, None]
+        return np.linalg.solve(matrix if self.background is None else matrix + self.background, side)
+
+    def fit(self, design: np.ndarray, target: np.ndarray, n_ratings: np.ndarray) -> np.ndarray:
+        """Solve a stack of equally shaped problems.
+
+        Most ids have fewer ratings than features. Their dual system, which has one unknown per
+        rating, gives the same vector far more cheaply.
+        """
+        solutions = []
+        for span, reg in self.terms:
+            part = design[:, :, span]
+            if part.shape[1] < part.shape[2] and self.background is None:
+                solutions.append(part.mT @ self._solve(part @ part.mT, target, reg * n_ratings))
+            else:
+                solutions.append(self._solve(part.mT @ part, part.mT @ target, reg * n_ratings))
+        return np.concatenate(solutions, axis=1)[:, :, 0]
+
+    def equations(self, design: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """The normal equations of some of one id's ratings; those of its slices add up."""
+        parts = [design[:, span] for span, _ in self.terms]
+        return np.concatenate([np.hstack([p.T @ p, p.T @ target]).ravel() for p in parts])
+
+    def fit_equations(self, equations: np.ndarray, n_ratings: int) -> np.ndarray:
+        """Solve one id's summed :meth:`equations`."""
+        solutions = []
+        for span, reg in self.terms:
+            size = span.stop - span.start
+            system, equations = np.split(equations, [size * (size + 1)])
+            matrix, side = np.split(system.reshape(1, size, size + 1), [size], axis=2)
+            solutions.append(self._solve(matrix, side, np.array([reg * n_ratings])).ravel())
+        return np.concatenate(solutions)
+
+
+def _equally_long(lengths: np.ndarray, chosen: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """The ``chosen`` indices in batches of equal length that fit the processor's cache."""
+    chosen = chosen[np.argsort(lengths[chosen], kind="stable")]
+    for start, count in zip(*runs(lengths[chosen])):
+        step = max(1, _BATCH_CELLS // (lengths[chosen[start]] * width))
+        yield from np.split(chosen[start : start + count], range(step, count, step))
+
+
+def _distinct_per_owner(owners: np.ndarray, tiles: np.ndarray) -> pa.ListArray:
+    bound = tiles.max() + 1
+    owners, tiles = np.divmod(np.unique(owners * bound + tiles), bound)
+    return to_lists(tiles, np.bincount(owners))
+
+
+def solve_block(ridge: Ridge, pairs: pa.Table, partners: pa.Table) -> pa.Table:
+    """Fit the ids of a block to their partners' vectors; a sliced id gets its equations only."""
+    pairs = pairs.sort_by([("id", "ascending"), ("partner", "ascending")])
+    starts, lengths = runs(values(pairs, "id"))
+    weight = values(pairs, "weight")
+    n_ratings = np.add.reduceat(weight, starts)
+    scale = np.sqrt(weight * values(pairs, "confidence"))[:, None]
+    target = values(pairs, "target")[:, None] * scale
+    vectors = to_matrix(partners["features"])
+    partner_rows = locate(pairs["partner"], partners["id"])
+    if (partner_rows < 0).any():
+        raise ValueError("a rating refers to an id that has no vector")
+
+    sliced = values(pairs, "sliced")[starts]
+    features = np.zeros((len(starts), ridge.width))
+    for batch in _equally_long(lengths, np.flatnonzero(~sliced), ridge.width):
+        rows = starts[batch, None] + np.arange(lengths[batch[0]])
+        design = vectors[partner_rows[rows]]
+        design *= scale[rows]
+        features[batch] = ridge.fit(design, target[rows], n_ratings[batch])
+    equations = [None] * len(starts)
+    for at in np.flatnonzero(sliced):
+        rows = slice(starts[at], starts[at] + lengths[at])
+        design = vectors[partner_rows[rows]] * scale[rows]
+        equations[at] = ridge.equations(design, target[rows]).tobytes()
+
+    owners = np.repeat(np.arange(len(starts)), lengths)
+    readers = _distinct_per_owner(owners, values(pairs, "partner_tile"))
+    return _solutions(pairs, starts, n_ratings, features, equations, readers)
+
+
+def merge_slices(ridge: Ridge, complete: bool, parts: pa.Table) -> pa.Table:
+    """Add up the equations of each sliced id, and solve them if they are now ``complete``."""
+    parts = parts.sort_by([("id", "ascending"), ("origin", "ascending")])
+    starts, lengths = runs(values(parts, "id"))
+    n_ratings = np.add.reduceat(values(parts, "n_ratings"), starts)
+    features = to_matrix(parts["features"])[starts]
+    equations = [None] * len(starts)
+    for at in np.flatnonzero(parts["equations"].is_valid().to_numpy()[starts]):
+        slices = parts["equations"].slice(starts[at], lengths[at])
+        total = sum(np.frombuffer(each.as_buffer()) for each in slices)
+        if complete:
+            features[at] = ridge.fit_equations(total, n_ratings[at])
+        else:
+            equations[at] = total.tobytes()
+
+    owners = np.repeat(np.arange(len(starts)), lengths)
+    readers = _distinct_per_owner(
+        np.repeat(owners, pc.list_value_length(parts["readers"]).to_numpy()),
+        pc.list_flatten(parts["readers"]).to_numpy(),
+    )
+    return _solutions(parts, starts, n_ratings, features, equations, readers)
+
+
+def _solutions(
+    rows: pa.Table,
+    starts: np.ndarray,
+    n_ratings: np.ndarray,
+    features: np.ndarray,
+    equations: list[bytes | None],
+    readers: pa.ListArray,
+) -> pa.Table:
+    return pa.table(
+        {
+            "tile": rows["tile"].take(starts),
+            "id": rows["id"].take(starts),
+            "n_ratings": n_ratings,
+            "features": from_matrix(features),
+            "equations": pa.array(equations, pa.binary()),
+            "readers": readers,
+        }
+    )

@@ -1,0 +1,201 @@
+"""Exact search for each vector's best matches in another table of vectors.
+
+Inside a tile, a single-precision matrix product rules out nearly all pairs, with a margin that
+covers its rounding error. The rest are scored in double precision, so the result is the one that
+scoring every pair exactly would give, ties included.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from tastemill.operators.arrays import (
+    locate,
+    pair_dots,
+    place_in_run,
+    rescaled,
+    to_matrix,
+    unit_rows,
+    values,
+)
+from tastemill.operators.ranking import TIE_DECIMALS, best_first, top_k
+from tastemill.operators.tiles import Grid, Vectors, apply_per_tile
+
+_SLAB_CELLS = 4 << 20
+_STRIPES_PER_PLACE = 12
+
+
+@dataclass(frozen=True)
+class Scoring:
+    """How pairs are scored (dot product or ``cosine``), filtered and compared."""
+
+    cosine: bool = False
+    positive_only: bool = False
+    rounded: bool = False
+
+
+class Comparison:
+    """The rows of two matrices, with rough scores for all pairs and exact ones on demand.
+
+    A rough score lies between -1 and 1. Times its left row's ``unit`` it is the exact score, to
+    within ``error`` units.
+    """
+
+    def __init__(self, left: np.ndarray, right: np.ndarray, cosine: bool):
+        self._cosine = cosine
+        self._left, self._right = (rescaled(left), rescaled(right)) if cosine else (left, right)
+        self._left_lengths = np.linalg.norm(self._left, axis=1)
+        self._right_lengths = np.linalg.norm(self._right, axis=1)
+        longest = self._right_lengths.max() or 1.0
+        self._rough_left = unit_rows(left).astype(np.float32)
+        self._rough_right = (unit_rows(right) if cosine else right / longest).astype(np.float32)
+        self.unit = np.ones(len(left)) if cosine else self._left_lengths * longest
+        self.error = (left.shape[1] + 4) * float(np.finfo(np.float32).eps)
+
+    def slabs(self) -> Iterator[tuple[int, np.ndarray]]:
+        """The rough scores, a few left rows at a time, with the index of the first of them."""
+        step = max(1, _SLAB_CELLS // len(self._right))
+        for start in range(0, len(self._left), step):
+            yield start, self._rough_left[start : start + step] @ self._rough_right.T
+
+    def exact(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """The scores of the listed pairs."""
+        dots = pair_dots(self._left, rows, self._right, columns)
+        if self._cosine:
+            return dots / (self._left_lengths[rows] * self._right_lengths[columns])
+        return dots
+
+
+def without_zero_vectors(vectors: pa.Table) -> pa.Table:
+    """The rows whose ``features`` have a direction."""
+    return vectors.filter(to_matrix(vectors["features"]).any(axis=1)) if len(vectors) else vectors
+
+
+def cells_where(mask: np.ndarray, first_row: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of a slab's true cells."""
+    rows, columns = np.divmod(np.flatnonzero(mask), mask.shape[1])
+    return rows + first_row, columns
+
+
+def _kth_best_at_least(rough: np.ndarray, k: int) -> np.ndarray:
+    """A tight lower bound on each row's k-th best score, from the maxima of column stripes."""
+    if rough.shape[1] < k:
+        return np.full(len(rough), -np.inf)
+    stripes = min(_STRIPES_PER_PLACE * k, rough.shape[1])
+    covered = rough[:, : rough.shape[1] // stripes * stripes]
+    maxima = covered.reshape(len(rough), -1, stripes).max(axis=1)
+    return np.partition(maxima, -k, axis=1)[:, -k]
+
+
+def _earlier_copies(matrix: np.ndarray) -> np.ndarray:
+    """For each row, how many rows before it are equal to it."""
+    whole_rows = matrix.view(f"V{matrix.strides[0]}").ravel()
+    order = np.argsort(whole_rows, kind="stable")
+    counts = np.empty(len(matrix), np.int64)
+    counts[order] = place_in_run(whole_rows[order])
+    return counts
+
+
+def _banned_cells(
+    excluded: pa.Table | None, queries: pa.Table, candidates: pa.Table
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of the excluded pairs, in row order."""
+    if excluded is None:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    rows = locate(excluded["id"], queries["id"])
+    columns = locate(excluded["match_id"], candidates["id"])
+    present = np.flatnonzero((rows >= 0) & (columns >= 0))
+    order = present[np.argsort(rows[present])]
+    return rows[order], columns[order]
+
+
+def _best_in_tile(
+    k: int,
+    scoring: Scoring,
+    queries: pa.Table,
+    candidates: pa.Table,
+    excluded: pa.Table | None = None,
+) -> Iterator[pa.RecordBatch]:
+    if scoring.cosine or scoring.positive_only:
+        queries, candidates = without_zero_vectors(queries), without_zero_vectors(candidates)
+    if not len(queries) or not len(candidates):
+        return
+    candidates = candidates.sort_by("id")
+    query_ids, candidate_ids = values(queries, "id"), values(candidates, "id")
+    right = to_matrix(candidates["features"])
+    comparison = Comparison(to_matrix(queries["features"]), right, scoring.cosine)
+
+    banned_rows, banned_columns = _banned_cells(excluded, queries, candidates)
+    copies_before = _earlier_copies(right)
+    copies_in_reach = k + np.bincount(banned_rows, minlength=len(queries))
+    margin = np.full(len(queries), 2 * comparison.error)
+    if scoring.rounded:
+        margin += 10.0**-TIE_DECIMALS / np.maximum(comparison.unit, 10.0**-TIE_DECIMALS / 2)
+    lowest = (0 if scoring.positive_only else -1) - comparison.error
+
+    for start, rough in comparison.slabs():
+        stop = start + len(rough)
+        banned = slice(*np.searchsorted(banned_rows, [start, stop]))
+        rough[banned_rows[banned] - start, banned_columns[banned]] = -np.inf
+        bar = np.maximum(_kth_best_at_least(rough, k) - margin[start:stop], lowest)
+        rows, columns = cells_where(rough >= bar.astype(np.float32)[:, None], start)
+        in_reach = copies_before[columns] < copies_in_reach[rows]
+        rows, columns = rows[in_reach], columns[in_reach]
+
+        scores = comparison.exact(rows, columns)
+        compared = scores
+        if scoring.rounded:
+            compared = np.trunc(scores * 10.0**TIE_DECIMALS + np.copysign(0.5, scores))
+        order = np.lexsort((-compared, rows))
+        if scoring.positive_only:
+            order = order[compared[order] > 0]
+        ranks = place_in_run(rows[order]).astype(np.int32) + 1
+        best = order[ranks <= k]
+        yield pa.record_batch(
+            {
+                "id": query_ids[rows[best]],
+                "rank": ranks[ranks <= k],
+                "match_id": candidate_ids[columns[best]],
+                "score": scores[best],
+            }
+        )
+
+
+def best_per_tile(k: int, scoring: Scoring, tiles: int, **sides: DataFrame) -> DataFrame:
+    """The ``k`` best ``candidates`` of each of the ``queries`` within each tile."""
+    schema = "id long, rank int, match_id long, score double"
+    return apply_per_tile(partial(_best_in_tile, k, scoring), schema, tiles, **sides)
+
+
+def best_across_tiles(matches: DataFrame, k: int, scoring: Scoring) -> DataFrame:
+    """Merge the lists that a query got from several tiles."""
+    return top_k(matches, ["id"], best_first("score", "match_id", scoring.rounded), k)
+
+
+def top_matches(
+    queries: Vectors,
+    candidates: Vectors,
+    k: int,
+    scoring: Scoring,
+    exclude: DataFrame | None = None,
+) -> DataFrame:
+    """``id``, ``rank``, ``match_id`` and ``score`` of each query's ``k`` best candidates.
+
+    Ties go to the smaller id. ``exclude`` has two columns, a query's id and a candidate's; these
+    pairs are removed before choosing. Each goes to one tile only, so a query that excludes most
+    candidates is spread over its whole row of tiles.
+    """
+    grid = Grid.over(queries, candidates)
+    sides = {
+        "queries": queries.sent_to(grid.tiles_of_left()),
+        "candidates": candidates.sent_to(grid.tiles_of_right()),
+    }
+    if exclude is not None:
+        pairs = exclude.toDF("id", "match_id").distinct()
+        sides["excluded"] = pairs.withColumn("tile", grid.tile_of("id", "match_id"))
+    matches = best_per_tile(k, scoring, grid.tiles, **sides)
+    return matches if grid.width == 1 else best_across_tiles(matches, k, scoring)

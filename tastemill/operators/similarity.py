@@ -1,0 +1,188 @@
+"""Items whose vectors point the same way. A zero vector resembles nothing."""
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tastemill.functions.vectors import is_nonzero
+from tastemill.operators.arrays import to_matrix, values
+from tastemill.operators.components import connected_components
+from tastemill.operators.ranking import best_first, number_within
+from tastemill.operators.search import (
+    Comparison,
+    Scoring,
+    cells_where,
+    top_matches,
+    without_zero_vectors,
+)
+from tastemill.operators.skew import hash_block, skew_join
+from tastemill.operators.tiles import Kernel, Vectors, apply_per_tile
+from tastemill.session import materialise, task_slots
+
+SIMILARITY_THRESHOLD = 0.6
+
+
+def triangle(vectors: DataFrame, blocks: int | Column, origin: int | Column = 0) -> DataFrame:
+    """Copy vectors to tiles so that every unordered pair of them meets in exactly one.
+
+    ``half`` is -1 or 1 in a tile that compares two blocks, and 0 where a block meets itself.
+    """
+    own, other = F.col("own"), F.col("other")
+    low, high = F.least(own, other), F.greatest(own, other)
+    return (
+        vectors.withColumn("own", hash_block("id", blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks) - 1)))
+        .select(
+            (F.shiftright(high * (high + 1), 1) + low + origin).alias("tile"),
+            F.signum(own - other).cast("int").alias("half"),
+            "id",
+            "features",
+        )
+    )
+
+
+def _close_pairs(
+    vectors: pa.Table, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Batches of two row indices and a cosine, once for each pair above the threshold."""
+    half = values(vectors, "half")
+    left, right = np.flatnonzero(half <= 0), np.flatnonzero(half >= 0)
+    if not len(left) or not len(right):
+        return
+    matrix = to_matrix(vectors["features"])
+    comparison = Comparison(matrix[left], matrix[right], cosine=True)
+    for start, rough in comparison.slabs():
+        rows, columns = cells_where(rough > threshold - comparison.error, start)
+        if half[0] == 0:
+            rows, columns = rows[rows < columns], columns[rows < columns]
+        scores = comparison.exact(rows, columns)
+        close = scores > threshold
+        yield left[rows[close]], right[columns[close]], scores[close]
+
+
+def _pairs_in_tile(threshold: float, vectors: pa.Table) -> Iterator[pa.RecordBatch]:
+    vectors = without_zero_vectors(vectors)
+    ids = values(vectors, "id")
+    for left, right, scores in _close_pairs(vectors, threshold):
+        low, high = np.minimum(ids[left], ids[right]), np.maximum(ids[left], ids[right])
+        yield pa.record_batch({"item_id": low, "other_id": high, "score": scores})
+
+
+def _forest_in_tile(threshold: float, vectors: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Connect the tile's items as its close pairs do, with at most one link per item."""
+    vectors = without_zero_vectors(vectors).sort_by("id")
+    roots = np.arange(len(vectors))
+    for left, right, _ in _close_pairs(vectors, threshold):
+        while (apart := roots[left] != roots[right]).any():
+            left, right = roots[left[apart]], roots[right[apart]]
+            np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+    links = pa.table({"item_id": vectors["id"], "other_id": vectors["id"].take(roots)})
+    yield from links.filter(pc.not_equal(links["item_id"], links["other_id"])).to_batches()
+
+
+def close_pairs_per_tile(tiled: DataFrame, tiles: int, threshold: float) -> DataFrame:
+    """``item_id``, a larger ``other_id`` and ``score`` for the close pairs of a :func:`triangle`."""
+    kernel: Kernel = partial(_pairs_in_tile, threshold)
+    return apply_per_tile(kernel, "item_id long, other_id long, score double", tiles, vectors=tiled)
+
+
+def both_directions(pairs: DataFrame) -> DataFrame:
+    """Each pair as it is and with its two ids swapped."""
+    directions = [
+        F.struct(F.col(first).alias("item_id"), F.col(second).alias("other_id"))
+        for first, second in (("item_id", "other_id"), ("other_id", "item_id"))
+    ]
+    return pairs.select(F.inline(F.array(*directions)), "score")
+
+
+def _whole_triangle(items: Vectors) -> tuple[DataFrame, int]:
+    filling = math.ceil(math.sqrt(2 * task_slots(items.frame.sparkSession)))
+    blocks = max(items.blocks, min(filling, items.useful_blocks))
+    return triangle(items.frame, blocks), blocks * (blocks + 1) // 2
+
+
+def similar_pairs(items: Vectors, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
+    """All ordered pairs of different items whose cosine, the ``score``, is above ``threshold``."""
+    return both_directions(close_pairs_per_tile(*_whole_triangle(items), threshold))
+
+
+def neighbours(items: Vectors, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
+    """:func:`similar_pairs` with each neighbour's ``rank``; there is no cap per item."""
+    order = Window.partitionBy("item_id").orderBy(*best_first("score", "other_id", rounded=True))
+    rank = F.row_number().over(order).alias("rank")
+    return similar_pairs(items, threshold).select("item_id", rank, "other_id", "score")
+
+
+def nearest(items: Vectors, k: int = 10) -> DataFrame:
+    """Each item's ``k`` most similar other items, however low their cosine."""
+    itself = items.frame.select("id", F.col("id").alias("same_id"))
+    matches = top_matches(items, items, k, Scoring(cosine=True, rounded=True), exclude=itself)
+    return matches.toDF("item_id", "rank", "other_id", "score")
+
+
+def similarity_groups(items: Vectors, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
+    """Each item's group, that is all it reaches over chains of neighbours, and the group's size.
+
+    Tiles hand over a spanning forest, so a crowd of near copies costs a link per item.
+    """
+    tiled, tiles = _whole_triangle(items)
+    kernel = partial(_forest_in_tile, threshold)
+    links = apply_per_tile(kernel, "item_id long, other_id long", tiles, vectors=tiled)
+    roots = connected_components(links).withColumnRenamed("node", "item_id")
+    groups = items.ids("item_id").join(roots, "item_id", "left")
+    groups = groups.select("item_id", F.coalesce("root", "item_id").alias("group_id"))
+    others = roots.groupBy(F.col("root").alias("group_id")).count()
+    size = F.coalesce("count", F.lit(0)) + 1
+    sized = skew_join(groups, others, "group_id", how="left")
+    return sized.select("item_id", "group_id", size.alias("group_size"))
+
+
+@dataclass(frozen=True)
+class NeighbourGraph:
+    """Who neighbours whom, with all items that share a vector standing as one *family*.
+
+    ``n`` copies of a vector would otherwise mean ``n * n`` links. ``members`` has ``item_id``,
+    ``family`` (the smallest id among the copies) and ``family_size``. ``links`` has ``family``,
+    ``other_family``, its ``family_size`` and their ``cosine``; each family is linked to itself.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+    @classmethod
+    def of(cls, items: Vectors, threshold: float = SIMILARITY_THRESHOLD) -> "NeighbourGraph":
+        """Compute the graph of the items that have a direction."""
+        directed = items.frame.where(is_nonzero(F.col("features")))
+        families = materialise(
+            directed.groupBy("features").agg(
+                F.min("id").alias("family"), F.count("*").alias("family_size")
+            )
+        )
+        members = skew_join(directed, families, "features")
+        distinct = replace(items, frame=families.select(F.col("family").alias("id"), "features"))
+        links = (
+            similar_pairs(distinct, threshold)
+            .toDF("family", "other_family", "cosine")
+            .union(families.select("family", "family", F.lit(1.0)))
+            .join(families.select(F.col("family").alias("other_family"), "family_size"), "other_family")
+        )
+        members = members.select(F.col("id").alias("item_id"), "family", "family_size")
+        return cls(materialise(members), materialise(links))
+
+    @cached_property
+    def ranked_lists(self) -> DataFrame:
+        """Per ``family``: its own and all neighbouring items by ``position``, and their ``length``."""
+        others = self.members.select("item_id", F.col("family").alias("other_family"))
+        entries = skew_join(others, self.links, "other_family")
+        entries = entries.select("family", "item_id", F.col("cosine").alias("score"))
+        order = best_first("score", "item_id", rounded=True)
+        return materialise(number_within(entries, "family", order))

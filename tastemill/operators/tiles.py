@@ -1,0 +1,154 @@
+"""Cutting work on two large tables into tiles that each fit one task.
+
+Both tables are hashed into blocks of a bounded size, and a tile is one block of each. Spark
+shuffles the blocks to their tiles; NumPy reduces a tile to the few rows that matter. Pairs never
+become Spark rows, and no table is broadcast or collected.
+"""
+
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from functools import reduce
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tastemill.operators.skew import hash_block
+from tastemill.session import task_slots
+
+BLOCK_BYTES_SETTING = "spark.tastemill.blockBytes"
+DEFAULT_BLOCK_BYTES = 32 << 20
+
+_MAX_TASKS = 100_000
+_MIN_BLOCK_ROWS = 256
+
+Kernel = Callable[..., Iterator[pa.RecordBatch]]
+
+
+def block_numbers(spark: SparkSession) -> int:
+    """How many 8-byte numbers a block may hold. Task memory is a small multiple of a block."""
+    return int(spark.conf.get(BLOCK_BYTES_SETTING, str(DEFAULT_BLOCK_BYTES))) // 8
+
+
+def blocks_for(amount: float, per_block: float) -> int:
+    """The number of blocks, at least one, that ``amount`` fills."""
+    return max(1, math.ceil(amount / per_block))
+
+
+@dataclass(frozen=True)
+class Vectors:
+    """Rows of ``id`` and ``features``, of which there are at most ``rows``, each ``width`` long."""
+
+    frame: DataFrame
+    rows: int
+    width: int
+
+    @classmethod
+    def of(cls, table: DataFrame, id_column: str) -> "Vectors":
+        """Measure a table of vectors, refusing one whose vectors differ in length."""
+        length = F.size("features")
+        rows, shortest, longest = table.agg(F.count("*"), F.min(length), F.max(length)).first()
+        if shortest != longest:
+            raise ValueError(f"vectors by {id_column} have {shortest} to {longest} features")
+        return cls(table.select(F.col(id_column).alias("id"), "features"), rows, longest or 0)
+
+    @property
+    def blocks(self) -> int:
+        """The number of blocks needed to hold the vectors."""
+        return blocks_for(self.rows * self.width, block_numbers(self.frame.sparkSession))
+
+    @property
+    def useful_blocks(self) -> int:
+        """The number of blocks beyond which a task would cost more than its work."""
+        return blocks_for(self.rows, _MIN_BLOCK_ROWS)
+
+    def ids(self, name: str) -> DataFrame:
+        """The ids, in a column called ``name``."""
+        return self.frame.select(F.col("id").alias(name))
+
+    def among(self, table: DataFrame, id_column: str) -> "Vectors":
+        """Only the vectors whose id occurs in ``table``."""
+        wanted = table.select(F.col(id_column).alias("id")).distinct()
+        return replace(self, frame=self.frame.join(wanted, "id", "left_semi"))
+
+    def sent_to(self, tile: Column) -> DataFrame:
+        """``tile``, ``id`` and ``features``: a copy of each vector for each of its tiles."""
+        return self.frame.select(tile.alias("tile"), "id", "features")
+
+    def needed_by(self, rows: DataFrame, id_column: str) -> DataFrame:
+        """Like :meth:`sent_to`, for just the tiles in which one of ``rows`` names the vector."""
+        needs = rows.select("tile", F.col(id_column).alias("id")).distinct()
+        return needs.join(self.frame, "id").select("tile", "id", "features")
+
+
+@dataclass(frozen=True)
+class Grid:
+    """``height`` left blocks by ``width`` right blocks, with tiles numbered from ``origin``."""
+
+    height: int | Column
+    width: int | Column
+    origin: int | Column = 0
+
+    @classmethod
+    def over(cls, left: Vectors, right: Vectors) -> "Grid":
+        """The fewest right blocks that fit, and enough left blocks to fill the last task wave."""
+        slots = task_slots(left.frame.sparkSession)
+        waves = blocks_for(left.blocks * right.blocks, slots)
+        filling = min(waves * slots // right.blocks, left.useful_blocks)
+        return cls(max(left.blocks, filling), right.blocks)
+
+    @property
+    def tiles(self) -> int:
+        """The number of tiles."""
+        return self.height * self.width
+
+    def _row_start(self, left_id: str) -> Column:
+        return hash_block(left_id, self.height) * self.width + self.origin
+
+    def tile_of(self, left_id: str, right_id: str) -> Column:
+        """The one tile in which two ids meet."""
+        return self._row_start(left_id) + hash_block(right_id, self.width)
+
+    def tiles_of_left(self, left_id: str = "id") -> Column:
+        """One row for each tile that a left id takes part in."""
+        first = self._row_start(left_id)
+        return F.explode(F.sequence(first, first + self.width - 1))
+
+    def tiles_of_right(self, right_id: str = "id") -> Column:
+        """One row for each tile that a right id takes part in."""
+        first, stride = hash_block(right_id, self.width) + self.origin, F.lit(self.width).cast("long")
+        return F.explode(F.sequence(first, first + stride * (self.height - 1), stride))
+
+
+def group_by_tile(rows: DataFrame, tiles: int) -> GroupedData:
+    """Group by ``tile``, dealing the tiles out to tasks in turn.
+
+    Tiles are light to move and heavy to compute. Hash partitioning would leave some tasks with
+    several and others idle, and adaptive execution would merge them for being small.
+    """
+    tasks = min(tiles, _MAX_TASKS)
+    dealt = rows.withColumn("task", F.pmod("tile", F.lit(tasks)).cast("int"))
+    return dealt.repartitionById(tasks, "task").groupBy("task", "tile")
+
+
+def apply_per_tile(
+    kernel: Kernel, schema: str | StructType, tiles: int, /, **sides: DataFrame
+) -> DataFrame:
+    """Call ``kernel`` once per tile, with that tile's rows of each side as a keyword argument."""
+    layout = {name: side.drop("tile").columns for name, side in sides.items()}
+    numbered = [side.withColumn("_side", F.lit(at)) for at, side in enumerate(sides.values())]
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), numbered)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(batches)
+        yield from kernel(
+            **{
+                name: tile.select(columns).filter(pc.equal(tile["_side"], at))
+                for at, (name, columns) in enumerate(layout.items())
+            }
+        )
+
+    return group_by_tile(together, tiles).applyInArrow(run, schema)
