@@ -4,38 +4,28 @@ The method is that of Zhou et al. (2008) for ratings and of Hu, Koren and Volins
 implicit feedback. ``pyspark.ml``'s estimator isn't used because these jobs need what it lacks:
 64-bit ids, a start from stored vectors, fitting one side alone, and a way to split an item that
 a third of all users have rated.
-
-Ratings are hashed into blocks by user and by item. Half an iteration is one shuffle: each vector
-goes once to every block that has a rating for it. An id too large for a block is cut into
-slices, whose normal equations are added up afterwards.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.operators.arrays import to_matrix, values
+from tastemill.operators.blocks import RatingBlocks, forward
 from tastemill.operators.model import FactorModel
-from tastemill.operators.ridge import SOLUTION_SCHEMA, Ridge, merge_slices, solve_block
-from tastemill.operators.skew import hash_block, salted_block, skew_join
-from tastemill.operators.tiles import Vectors, block_numbers, blocks_for, group_by_tile
-from tastemill.schemas import PAIR
-from tastemill.session import materialise, task_slots
-
-USER, ITEM = PAIR
-OTHER_SIDE = {USER: ITEM, ITEM: USER}
+from tastemill.operators.ridge import Ridge
+from tastemill.operators.skew import skew_join
+from tastemill.operators.tiles import Vectors
+from tastemill.schemas import ITEM, OTHER_SIDE, PAIR, USER
+from tastemill.session import materialise
 
 _CHECKPOINT_EVERY = 5
-_MIN_BLOCK_PAIRS = 5_000
-_VECTOR_BLOCKS_PER_BLOCK = 16
-_SLICES_PER_BLOCK = 4
-_SLICES_PER_MERGE = 256
 
 
 @dataclass(frozen=True)
@@ -64,107 +54,20 @@ def rating_pairs(ratings: DataFrame) -> DataFrame:
     )
 
 
-class RatingBlocks:
-    """Weighted pairs, each assigned to one block by its user and to one by its item."""
-
-    def __init__(self, pairs: DataFrame, width: int, confidence: float = 1.0):
-        spark = pairs.sparkSession
-        self._width, self._confidence = width, confidence
-        self._pairs = stored = materialise(pairs)
-        sizes = stored.unpivot([], list(PAIR), "side", "id").groupBy("side", "id").count()
-        summary = sizes.groupBy("side").agg(F.count("*"), F.sum("count"), F.max("count")).collect()
-        self._n_ids = {side: n_ids for side, n_ids, _, _ in summary}
-        n_pairs = summary[0][2] if summary else 0
-
-        # A block is sized for the worst case, in which each of its pairs needs its own vector.
-        needed = blocks_for(n_pairs * (width + 8), _VECTOR_BLOCKS_PER_BLOCK * block_numbers(spark))
-        full_waves = blocks_for(needed, task_slots(spark)) * task_slots(spark)
-        self.blocks = max(needed, min(full_waves, blocks_for(n_pairs, _MIN_BLOCK_PAIRS)))
-        fair_share = n_pairs / self.blocks
-        self.most_slices = {
-            side: min(self.blocks, math.ceil(largest * _SLICES_PER_BLOCK / fair_share))
-            for side, _, _, largest in summary
-            if largest > fair_share
-        }
-
-        for side in PAIR:
-            slices = F.lit(1)
-            if side in self.most_slices:
-                hot = stored.groupBy(side).count().where(F.col("count") > fair_share)
-                self._pairs = skew_join(self._pairs, hot, side, how="left")
-                slices = F.coalesce(F.ceil(F.col("count") * _SLICES_PER_BLOCK / fair_share), slices)
-            tile = salted_block(side, self.blocks, OTHER_SIDE[side], slices)
-            layout = {f"{side}_tile": tile, f"{side}_sliced": slices > 1}
-            self._pairs = self._pairs.withColumns(layout).drop("count")
-        if self.most_slices:
-            self._pairs = materialise(self._pairs)
-
-    def _by(self, side: str) -> DataFrame:
-        return self._pairs.select(
-            F.col(f"{side}_tile").alias("tile"),
-            F.col(side).alias("id"),
-            F.col(f"{side}_sliced").alias("sliced"),
-            F.col(OTHER_SIDE[side]).alias("partner"),
-            F.col(f"{OTHER_SIDE[side]}_tile").alias("partner_tile"),
-            "weight",
-            F.lit(self._confidence).alias("confidence"),
-            "target",
-        )
-
-    def ids(self, side: str) -> DataFrame:
-        """The distinct ``id`` of a side."""
-        return self._pairs.select(F.col(side).alias("id")).distinct()
-
-    def as_vectors(self, side: str, frame: DataFrame) -> Vectors:
-        """Wrap a frame that has one row per id of a side."""
-        return Vectors(frame.drop("readers"), self._n_ids.get(side, 0), self._width)
-
-    def deliver(self, side: str, partners: Vectors) -> DataFrame:
-        """The first input of :meth:`solve`: the other side's vectors in the blocks that need them."""
-        return partners.needed_by(self._by(side), "partner")
-
-    def solve(self, side: str, partners: DataFrame, ridge: Ridge) -> DataFrame:
-        """``id``, ``n_ratings``, best ``features`` and ``readers`` for every id of a side."""
-        solved = (
-            group_by_tile(self._by(side), self.blocks)
-            .cogroup(group_by_tile(partners.toDF(*partners.columns), self.blocks))
-            .applyInArrow(lambda pairs, vectors: solve_block(ridge, pairs, vectors), SOLUTION_SCHEMA)
-        )
-        remaining = self.most_slices.get(side, 1)
-        while remaining > 1:
-            remaining = math.ceil(remaining / _SLICES_PER_MERGE)
-            solved = self._merge(solved, ridge, remaining)
-        return solved.select("id", "n_ratings", "features", "readers")
-
-    def _merge(self, solved: DataFrame, ridge: Ridge, remaining: int) -> DataFrame:
-        """Add up the slices of each id until at most ``remaining`` are left."""
-        meeting_point = (hash_block("id", self.blocks) + F.col("origin") % remaining) % self.blocks
-        parts = solved.withColumnRenamed("tile", "origin").withColumn("tile", meeting_point)
-        return group_by_tile(parts, self.blocks).applyInArrow(
-            lambda rows: merge_slices(ridge, remaining == 1, rows), SOLUTION_SCHEMA
-        )
-
-
-def _forward(solved: DataFrame) -> DataFrame:
-    """One side's solutions as the partners of the other side."""
-    return solved.select(F.explode("readers").alias("tile"), "id", "features")
-
-
 def feature_spans(models: Sequence[AlsSettings]) -> list[slice]:
     """Where each model's factors lie in the vectors of :func:`train_side_by_side`."""
     bounds = accumulate((model.factors for model in models), initial=0)
     return [slice(start, stop) for start, stop in pairwise(bounds)]
 
 
-def _ridge(models: Sequence[AlsSettings], background: np.ndarray | None = None) -> Ridge:
-    terms = [(span, model.reg) for span, model in zip(feature_spans(models), models)]
-    return Ridge(terms, background=background)
+def _ridge(models: Sequence[AlsSettings]) -> Ridge:
+    return Ridge([(span, model.reg) for span, model in zip(feature_spans(models), models)])
 
 
 def _random_items(blocks: RatingBlocks, models: Sequence[AlsSettings]) -> Vectors:
     """Vectors of about unit length that depend on nothing but the item's id and the seed."""
 
-    def draws(model: AlsSettings):
+    def draws(model: AlsSettings) -> Column:
         scale = math.sqrt(3 / model.factors) / 2.0**63
         factors = F.sequence(F.lit(1), F.lit(model.factors))
         return F.transform(factors, lambda at: F.xxhash64(F.lit(model.seed), "id", at) * scale)
@@ -179,10 +82,10 @@ def _alternate(blocks: RatingBlocks, start: Vectors, ridge: Ridge, iterations: i
         users = blocks.solve(USER, partners, ridge)
         if iteration == iterations:
             users = materialise(users)
-        items = blocks.solve(ITEM, _forward(users), ridge)
+        items = blocks.solve(ITEM, forward(users), ridge)
         if iteration == iterations or iteration % _CHECKPOINT_EVERY == 0:
             items = materialise(items)
-        partners = _forward(items)
+        partners = forward(items)
     return FactorModel(blocks.as_vectors(USER, users), blocks.as_vectors(ITEM, items))
 
 
@@ -196,7 +99,7 @@ def train_side_by_side(ratings: DataFrame, models: Sequence[AlsSettings]) -> Fac
     if len({model.iterations for model in models}) != 1:
         raise ValueError("models that are trained together need the same number of iterations")
     ridge = _ridge(models)
-    blocks = RatingBlocks(rating_pairs(ratings), ridge.width)
+    blocks = RatingBlocks(rating_pairs(ratings), ridge.width, single_precision=True)
     return _alternate(blocks, _random_items(blocks, models), ridge, models[0].iterations)
 
 
@@ -215,7 +118,7 @@ def retrain(
 def fit_side(side: str, pairs: DataFrame, partners: Vectors, reg: float) -> Vectors:
     """Fit one side to :func:`rating_pairs` while the other side's vectors stay as they are."""
     other = OTHER_SIDE[side]
-    blocks = RatingBlocks(skew_join(pairs, partners.ids(other), other), partners.width)
+    blocks = RatingBlocks(skew_join(pairs, partners.ids(other), other), partners.width, [side])
     ridge = Ridge([(slice(0, partners.width), reg)])
     return blocks.as_vectors(side, blocks.solve(side, blocks.deliver(side, partners), ridge))
 
@@ -223,7 +126,7 @@ def fit_side(side: str, pairs: DataFrame, partners: Vectors, reg: float) -> Vect
 def gram_matrix(vectors: DataFrame, width: int) -> np.ndarray:
     """The sum of the outer products of all ``features``: ``width`` squared numbers in all."""
 
-    def partial_sums(batches):
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((width, width))
         for batch in batches:
             matrix = to_matrix(batch["features"])
@@ -245,13 +148,14 @@ def train_implicit(watched: DataFrame, settings: AlsSettings, confidence: float)
     pairs = watched.select(*PAIR).distinct()
     target = (1 + confidence) / confidence
     pairs = pairs.withColumns({"weight": F.lit(1).cast("long"), "target": F.lit(target)})
-    blocks = RatingBlocks(pairs, settings.factors, confidence)
+    blocks = RatingBlocks(pairs, settings.factors)
 
     start = _random_items(blocks, [settings])
     solved = {ITEM: start.frame}
     partners = blocks.deliver(USER, start)
     for side in PAIR * settings.iterations:
         background = gram_matrix(solved[OTHER_SIDE[side]], settings.factors)
-        solved[side] = materialise(blocks.solve(side, partners, _ridge([settings], background)))
-        partners = _forward(solved[side])
+        ridge = replace(_ridge([settings]), background=background, confidence=confidence)
+        solved[side] = materialise(blocks.solve(side, partners, ridge))
+        partners = forward(solved[side])
     return FactorModel(*(blocks.as_vectors(side, solved[side]) for side in PAIR))

@@ -12,9 +12,14 @@ def values(table: pa.Table, column: str) -> np.ndarray:
     return table[column].to_numpy(zero_copy_only=False)
 
 
+def flattened(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The elements of all lists, end to end."""
+    return pc.list_flatten(lists).to_numpy()
+
+
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One or more lists of equal length as the rows of a matrix."""
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+    return flattened(lists).reshape(len(lists), -1)
 
 
 def to_lists(flat: np.ndarray, lengths: np.ndarray) -> pa.ListArray:

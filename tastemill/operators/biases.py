@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.ratings import is_score
-from tastemill.operators.als import ITEM, OTHER_SIDE, USER, rating_pairs
+from tastemill.operators.als import rating_pairs
 from tastemill.operators.skew import skew_join
+from tastemill.schemas import ITEM, OTHER_SIDE, USER
 from tastemill.session import materialise
 
 _CHECKPOINT_EVERY = 3

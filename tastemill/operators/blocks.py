@@ -1,0 +1,175 @@
+"""The ratings laid out for alternating least squares.
+
+Rated pairs are hashed into blocks, once by user and once by item. Fitting a side is then a single
+shuffle: each vector of the other side goes once to every block that has a rating for it. An id
+with more than a block's share of the pairs is cut into slices, whose normal equations are added
+up afterwards.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from tastemill.operators.ridge import Ridge, merge_slices, solve_block
+from tastemill.operators.skew import hash_block, salted_block, skew_join
+from tastemill.operators.tiles import Vectors, block_numbers, blocks_for, group_by_tile
+from tastemill.schemas import OTHER_SIDE, PAIR
+from tastemill.session import map_concurrently, materialise, task_slots
+
+SLICES_PER_MERGE = 256
+
+_MIN_BLOCK_PAIRS = 5_000
+_NUMBERS_PER_PAIR = 4
+_PARTNER_BLOCKS_PER_BLOCK = 16
+_SLICES_PER_SHARE = 4
+
+
+@dataclass(frozen=True)
+class _Cut:
+    """How one side is cut into blocks; ``largest`` is the most pairs that one id has."""
+
+    n_ids: int = 0
+    n_pairs: int = 0
+    largest: int = 0
+    blocks: int = 1
+
+    @property
+    def fair_share(self) -> float:
+        return self.n_pairs / self.blocks
+
+    @property
+    def most_slices(self) -> int:
+        if self.largest <= self.fair_share:
+            return 1
+        return min(self.blocks, math.ceil(self.largest * _SLICES_PER_SHARE / self.fair_share))
+
+
+def _plan_cuts(pairs: DataFrame, numbers_per_vector: float) -> dict[str, _Cut]:
+    """Enough blocks that the pairs and the partner vectors of one fit a task, in whole waves."""
+    budget, slots = block_numbers(pairs.sparkSession), task_slots(pairs.sparkSession)
+    sizes = pairs.unpivot([], list(PAIR), "side", "id").groupBy("side", "id").count()
+    summary = sizes.groupBy("side").agg(F.count("*"), F.sum("count"), F.max("count")).collect()
+    figures = {side: numbers for side, *numbers in summary}
+
+    cuts = dict.fromkeys(PAIR, _Cut())
+    for side, (n_ids, n_pairs, largest) in figures.items():
+        needed = blocks_for(n_pairs * _NUMBERS_PER_PAIR, budget)
+        room_for_partners = _PARTNER_BLOCKS_PER_BLOCK * budget / numbers_per_vector
+        if figures[OTHER_SIDE[side]][0] > room_for_partners:
+            needed = max(needed, blocks_for(n_pairs, room_for_partners))
+        wanted = min(blocks_for(needed, slots) * slots, blocks_for(n_pairs, _MIN_BLOCK_PAIRS))
+        cuts[side] = _Cut(n_ids, n_pairs, largest, max(needed, wanted))
+    return cuts
+
+
+def _assign_tiles(pairs: DataFrame, cuts: dict[str, _Cut]) -> DataFrame:
+    """Add each pair's block on either side, and whether its id is sliced there."""
+    assigned = pairs
+    for side, cut in cuts.items():
+        slices = F.lit(1)
+        if cut.most_slices > 1:
+            hot = materialise(pairs.groupBy(side).count().where(F.col("count") > cut.fair_share))
+            assigned = skew_join(assigned, hot, side, how="left")
+            slices = F.coalesce(F.ceil(F.col("count") * _SLICES_PER_SHARE / cut.fair_share), slices)
+        tile = salted_block(side, cut.blocks, OTHER_SIDE[side], slices)
+        layout = {f"{side}_tile": tile, f"{side}_sliced": slices > 1}
+        assigned = assigned.withColumns(layout).drop("count")
+    return assigned
+
+
+def _rows_per_id(assigned: DataFrame, side: str) -> DataFrame:
+    """One row per id, or per slice of it, so no list is longer than a block's share of pairs."""
+    other = OTHER_SIDE[side]
+    keys = [f"{side}_tile AS tile", f"{side} AS id", f"{side}_sliced AS sliced"]
+    return (
+        assigned.selectExpr(*keys, f"struct({other}, weight, target, {other}_tile) AS pair")
+        .repartition("tile", "id")
+        .groupBy("tile", "id", "sliced")
+        .agg(
+            F.sum("pair.weight").alias("n_ratings"),
+            F.sort_array(F.collect_list("pair")).alias("pairs"),
+        )
+        .selectExpr(
+            "* EXCEPT (pairs)",
+            f"pairs.{other} AS partners",
+            "pairs.weight AS weights",
+            "pairs.target AS targets",
+            f"array_distinct(pairs.{other}_tile) AS readers",
+        )
+    )
+
+
+class RatingBlocks:
+    """Pairs with a ``weight`` and a ``target``, stored in blocks for the ``sides`` to be fitted.
+
+    With ``single_precision`` the vectors travel as floats, which halves every shuffle. The
+    arithmetic is in double precision either way.
+    """
+
+    def __init__(
+        self,
+        pairs: DataFrame,
+        width: int,
+        sides: Sequence[str] = PAIR,
+        single_precision: bool = False,
+    ):
+        self._width = width
+        self._features = "array<float>" if single_precision else "array<double>"
+        pairs = materialise(pairs)
+        self._cuts = _plan_cuts(pairs, width / 2 if single_precision else width)
+        assigned = _assign_tiles(pairs, self._cuts)
+        layouts = [_rows_per_id(assigned, side) for side in sides]
+        self._rated = dict(zip(sides, map_concurrently(pairs.sparkSession, materialise, layouts)))
+        self._blocks = {side: self._by_tile(side, rows) for side, rows in self._rated.items()}
+
+    def _by_tile(self, side: str, rows: DataFrame) -> GroupedData:
+        return group_by_tile(rows, self._cuts[side].blocks)
+
+    def ids(self, side: str) -> DataFrame:
+        """The distinct ``id`` of a side."""
+        return self._rated[side].select("id").distinct()
+
+    def as_vectors(self, side: str, frame: DataFrame) -> Vectors:
+        """Wrap a frame that has one row per id of a side."""
+        frame = frame.drop("readers").withColumn("features", F.col("features").cast("array<double>"))
+        return Vectors(frame, self._cuts[side].n_ids, self._width)
+
+    def deliver(self, side: str, partners: Vectors) -> DataFrame:
+        """The first input of :meth:`solve`: the other side's vectors in the blocks that need them."""
+        mentions = self._rated[side].select("tile", F.explode("partners").alias("partner"))
+        delivered = partners.needed_by(mentions, "partner")
+        return delivered.withColumn("features", F.col("features").cast(self._features))
+
+    def solve(self, side: str, partners: DataFrame, ridge: Ridge) -> DataFrame:
+        """``id``, ``n_ratings``, best ``features`` and ``readers`` for every id of a side.
+
+        ``readers`` are the other side's blocks that need the vector; see :func:`forward`.
+        """
+        schema = (
+            "tile long, id long, n_ratings long, readers array<long>, "
+            f"features {self._features}, equations binary"
+        )
+        together = self._blocks[side].cogroup(self._by_tile(side, partners.toDF(*partners.columns)))
+        solved = together.applyInArrow(lambda rated, known: solve_block(ridge, rated, known), schema)
+        remaining = self._cuts[side].most_slices
+        while remaining > 1:
+            remaining = math.ceil(remaining / SLICES_PER_MERGE)
+            solved = self._merge(side, solved, ridge, remaining)
+        return solved.drop("tile", "equations")
+
+    def _merge(self, side: str, solved: DataFrame, ridge: Ridge, remaining: int) -> DataFrame:
+        """Add up the slices of each id until at most ``remaining`` are left."""
+        blocks = self._cuts[side].blocks
+        meeting_point = (hash_block("id", blocks) + F.col("origin") % remaining) % blocks
+        parts = solved.withColumnRenamed("tile", "origin").withColumn("tile", meeting_point)
+        return self._by_tile(side, parts).applyInArrow(
+            lambda rows: merge_slices(ridge, remaining == 1, rows), solved.schema
+        )
+
+
+def forward(solved: DataFrame) -> DataFrame:
+    """One side's solutions as the partners of the other side."""
+    return solved.selectExpr("explode(readers) AS tile", "id", "features")

@@ -8,11 +8,12 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.operators.als import ITEM, OTHER_SIDE, USER, RatingBlocks, rating_pairs
+from tastemill.operators.als import rating_pairs
+from tastemill.operators.blocks import RatingBlocks
 from tastemill.operators.model import FactorModel, predict
 from tastemill.operators.ridge import Ridge
 from tastemill.operators.tiles import Vectors
-from tastemill.schemas import PAIR
+from tastemill.schemas import ITEM, OTHER_SIDE, PAIR, USER
 from tastemill.session import map_concurrently, materialise
 
 DEFAULT_INERTIA = 0.5

@@ -11,7 +11,7 @@ from tastemill.operators.ranking import best_first, first_per_key, number_rows,
 from tastemill.operators.search import Scoring, top_matches
 from tastemill.operators.similarity import NeighbourGraph
 from tastemill.operators.skew import skew_join
-from tastemill.schemas import PAIR
+from tastemill.schemas import PAIR, USER
 from tastemill.session import materialise
 
 LIST_LENGTH = 20
@@ -56,7 +56,7 @@ def recommend_to_new_users(
     """Lists for users whom the model doesn't know, from vectors fitted to their ratings."""
     known = model.users.ids("user_id").withColumn("known", F.lit(True))
     newcomers = skew_join(ratings, known, "user_id", how="left").where(F.col("known").isNull())
-    users = als.fit_side(als.USER, als.rating_pairs(newcomers), model.items, reg)
+    users = als.fit_side(USER, als.rating_pairs(newcomers), model.items, reg)
     scoring = Scoring(positive_only=True, rounded=True)
     return recommend(FactorModel(users, model.items), k, scoring=scoring)
 

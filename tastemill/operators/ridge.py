@@ -7,13 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tastemill.operators.arrays import from_matrix, locate, runs, to_lists, to_matrix, values
-
-# `equations` is null once `features` is solved; `readers` are the other side's tiles that need it.
-SOLUTION_SCHEMA = (
-    "tile long, id long, n_ratings long, features array<double>, equations binary, "
-    "readers array<long>"
-)
+from tastemill.operators.arrays import flattened, from_matrix, locate, runs, to_matrix, values
 
 _BATCH_CELLS = 1 << 18
 
@@ -23,13 +17,15 @@ class Ridge:
     """What a vector minimises: its weighted squared errors plus a penalty on its squared length.
 
     Each of ``terms`` is a slice of the features that is fitted on its own, with its penalty per
-    rating. ``damping`` is a penalty that doesn't depend on the number of ratings. ``background``
-    is the Gram matrix of all partners, for implicit feedback, where unrated pairs count as zeros.
+    rating. ``damping`` is a penalty that doesn't depend on the number of ratings. For implicit
+    feedback, ``background`` is the Gram matrix of all partners, which counts every pair as a
+    zero, and ``confidence`` scales the weights of the pairs that did occur.
     """
 
     terms: Sequence[tuple[slice, float]]
     damping: float = 0.0
     background: np.ndarray | None = None
+    confidence: float = 1.0
 
     @property
     def width(self) -> int:
@@ -80,81 +76,54 @@ def _equally_long(lengths: np.ndarray, chosen: np.ndarray, width: int) -> Iterat
         yield from np.split(chosen[start : start + count], range(step, count, step))
 
 
-def _distinct_per_owner(owners: np.ndarray, tiles: np.ndarray) -> pa.ListArray:
-    bound = tiles.max() + 1
-    owners, tiles = np.divmod(np.unique(owners * bound + tiles), bound)
-    return to_lists(tiles, np.bincount(owners))
-
+def solve_block(ridge: Ridge, rated: pa.Table, partners: pa.Table) -> pa.Table:
+    """Fit each id of a block to its partners' vectors, in the precision that those have.
 
-def solve_block(ridge: Ridge, pairs: pa.Table, partners: pa.Table) -> pa.Table:
-    """Fit the ids of a block to their partners' vectors; a sliced id gets its equations only."""
-    pairs = pairs.sort_by([("id", "ascending"), ("partner", "ascending")])
-    starts, lengths = runs(values(pairs, "id"))
-    weight = values(pairs, "weight")
-    n_ratings = np.add.reduceat(weight, starts)
-    scale = np.sqrt(weight * values(pairs, "confidence"))[:, None]
-    target = values(pairs, "target")[:, None] * scale
+    ``rated`` has a row of ``partners``, ``weights`` and ``targets`` per id. A row that is only a
+    slice of its id's ratings gets its ``equations`` instead of its ``features``.
+    """
+    lengths = pc.list_value_length(rated["partners"]).to_numpy().astype(np.int64)
+    starts = np.cumsum(lengths) - lengths
+    scale = np.sqrt(flattened(rated["weights"]) * ridge.confidence)[:, None]
+    target = flattened(rated["targets"])[:, None] * scale
     vectors = to_matrix(partners["features"])
-    partner_rows = locate(pairs["partner"], partners["id"])
+    partner_rows = locate(pc.list_flatten(rated["partners"]), partners["id"])
     if (partner_rows < 0).any():
         raise ValueError("a rating refers to an id that has no vector")
 
-    sliced = values(pairs, "sliced")[starts]
-    features = np.zeros((len(starts), ridge.width))
+    sliced, n_ratings = values(rated, "sliced"), values(rated, "n_ratings")
+    features = np.zeros((len(rated), ridge.width), vectors.dtype)
     for batch in _equally_long(lengths, np.flatnonzero(~sliced), ridge.width):
         rows = starts[batch, None] + np.arange(lengths[batch[0]])
-        design = vectors[partner_rows[rows]]
-        design *= scale[rows]
+        design = vectors[partner_rows[rows]] * scale[rows]
         features[batch] = ridge.fit(design, target[rows], n_ratings[batch])
-    equations = [None] * len(starts)
+    equations = [None] * len(rated)
     for at in np.flatnonzero(sliced):
         rows = slice(starts[at], starts[at] + lengths[at])
         design = vectors[partner_rows[rows]] * scale[rows]
         equations[at] = ridge.equations(design, target[rows]).tobytes()
 
-    owners = np.repeat(np.arange(len(starts)), lengths)
-    readers = _distinct_per_owner(owners, values(pairs, "partner_tile"))
-    return _solutions(pairs, starts, n_ratings, features, equations, readers)
+    return (
+        rated.select(["tile", "id", "n_ratings", "readers"])
+        .append_column("features", from_matrix(features))
+        .append_column("equations", pa.array(equations, pa.binary()))
+    )
 
 
-def merge_slices(ridge: Ridge, complete: bool, parts: pa.Table) -> pa.Table:
+def merge_slices(ridge: Ridge, complete: bool, solved: pa.Table) -> pa.Table:
     """Add up the equations of each sliced id, and solve them if they are now ``complete``."""
-    parts = parts.sort_by([("id", "ascending"), ("origin", "ascending")])
-    starts, lengths = runs(values(parts, "id"))
-    n_ratings = np.add.reduceat(values(parts, "n_ratings"), starts)
-    features = to_matrix(parts["features"])[starts]
-    equations = [None] * len(starts)
-    for at in np.flatnonzero(parts["equations"].is_valid().to_numpy()[starts]):
-        slices = parts["equations"].slice(starts[at], lengths[at])
-        total = sum(np.frombuffer(each.as_buffer()) for each in slices)
+    is_slice = pc.field("equations").is_valid()
+    slices = solved.filter(is_slice).sort_by([("id", "ascending"), ("origin", "ascending")])
+    merged = []
+    for start, length in zip(*runs(values(slices, "id"))):
+        parts = slices.slice(start, length)
+        equations = sum(np.frombuffer(each.as_buffer()) for each in parts["equations"])
+        [row] = parts.slice(0, 1).to_pylist()
+        row["n_ratings"] = values(parts, "n_ratings").sum()
+        row["readers"] = np.unique(flattened(parts["readers"]))
+        row["equations"] = None if complete else equations.tobytes()
         if complete:
-            features[at] = ridge.fit_equations(total, n_ratings[at])
-        else:
-            equations[at] = total.tobytes()
-
-    owners = np.repeat(np.arange(len(starts)), lengths)
-    readers = _distinct_per_owner(
-        np.repeat(owners, pc.list_value_length(parts["readers"]).to_numpy()),
-        pc.list_flatten(parts["readers"]).to_numpy(),
-    )
-    return _solutions(parts, starts, n_ratings, features, equations, readers)
-
-
-def _solutions(
-    rows: pa.Table,
-    starts: np.ndarray,
-    n_ratings: np.ndarray,
-    features: np.ndarray,
-    equations: list[bytes | None],
-    readers: pa.ListArray,
-) -> pa.Table:
-    return pa.table(
-        {
-            "tile": rows["tile"].take(starts),
-            "id": rows["id"].take(starts),
-            "n_ratings": n_ratings,
-            "features": from_matrix(features),
-            "equations": pa.array(equations, pa.binary()),
-            "readers": readers,
-        }
-    )
+            row["features"] = ridge.fit_equations(equations, row["n_ratings"]).tolist()
+        merged.append(row)
+    tables = [solved.filter(~is_slice), pa.Table.from_pylist(merged, solved.schema)]
+    return pa.concat_tables(tables).drop_columns("origin")

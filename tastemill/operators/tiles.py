@@ -6,7 +6,7 @@ become Spark rows, and no table is broadcast or collected.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from tastemill.operators.skew import hash_block
 from tastemill.session import task_slots
@@ -134,13 +134,28 @@ def group_by_tile(rows: DataFrame, tiles: int) -> GroupedData:
     return dealt.repartitionById(tasks, "task").groupBy("task", "tile")
 
 
+def _stack(sides: Sequence[DataFrame]) -> DataFrame:
+    """All rows under all columns, with the index of their ``_side``."""
+    kinds = {field.name: field.dataType for side in sides for field in side.schema}
+
+    def column(side: DataFrame, name: str) -> str:
+        # Spark converts a run of null arrays to Arrow in quadratic time, but not empty ones.
+        filler = "array()" if isinstance(kinds[name], ArrayType) else "NULL"
+        return name if name in side.columns else f"{filler} AS {name}"
+
+    padded = [
+        side.selectExpr(*(column(side, name) for name in kinds), f"{at} AS _side")
+        for at, side in enumerate(sides)
+    ]
+    return reduce(DataFrame.union, padded)
+
+
 def apply_per_tile(
     kernel: Kernel, schema: str | StructType, tiles: int, /, **sides: DataFrame
 ) -> DataFrame:
     """Call ``kernel`` once per tile, with that tile's rows of each side as a keyword argument."""
     layout = {name: side.drop("tile").columns for name, side in sides.items()}
-    numbered = [side.withColumn("_side", F.lit(at)) for at, side in enumerate(sides.values())]
-    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), numbered)
+    together = _stack(list(sides.values()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = pa.Table.from_batches(batches)

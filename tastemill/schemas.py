@@ -22,7 +22,8 @@ def _schema(**columns: DataType) -> StructType:
 
 
 ITEM_FIELDS = ("name", "item_type", "episodes", "rating", "members")
-PAIR = ("user_id", "item_id")
+PAIR = USER, ITEM = "user_id", "item_id"
+OTHER_SIDE = {USER: ITEM, ITEM: USER}
 
 CATALOGUE = _schema(item_id=LongType(), **dict.fromkeys(ITEM_FIELDS, StringType()))
 RATINGS = _schema(user_id=LongType(), item_id=LongType(), rating=DoubleType(), ts=IntegerType())
