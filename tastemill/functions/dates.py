@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 SECONDS_PER_DAY = 86_400
 
 
-def utc_day(ts: Column) -> Column:
-    """The calendar day of ``ts``; negative times lie before 1970."""
-    return F.date_from_unix_date(F.floor(ts / SECONDS_PER_DAY).cast("int"))
+def epoch_day(ts: Column) -> Column:
+    """The calendar day of ``ts``, counted from 1970-01-01; negative times lie before it."""
+    return F.floor(ts / SECONDS_PER_DAY).cast("int")
 
 
 def year_month(ts: Column) -> Column:
     """The calendar month of ``ts`` as the integer ``yyyyMM``."""
-    day = utc_day(ts)
+    day = F.date_from_unix_date(epoch_day(ts))
     return F.year(day) * 100 + F.month(day)
 
 

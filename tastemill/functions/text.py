@@ -3,9 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Padding is the space and every control character before it, and no other white space.
 _PADDING = "".join(map(chr, range(ord(" ") + 1)))
-_INTEGER = r"[+-]?[0-9]+"
-_DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+_ANY_PADDING = r"[\x00-\x20]*+"
+
+# The quantifiers are possessive, so a long run of junk is rejected without backtracking.
+INTEGER = r"[+-]?[0-9]++"
+_DECIMAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+PADDED_DECIMAL = f"{_ANY_PADDING}{_DECIMAL}{_ANY_PADDING}"
 
 
 def split_fields(line: Column) -> Column:
@@ -28,17 +33,6 @@ def cast_if(text: Column, pattern: str, to: str) -> Column:
     return F.when(matches(text, pattern), text.try_cast(to))
 
 
-def to_integer(text: Column, to: str = "bigint") -> Column:
-    """An optional sign and ASCII digits, without padding, as an integer."""
-    return cast_if(text, _INTEGER, to)
-
-
-def to_number(text: Column) -> Column:
-    """A finite decimal number, possibly padded, as a double."""
-    number = cast_if(strip(text), _DECIMAL, "double")
-    return F.when(F.abs(number) < float("inf"), number)
-
-
 def unquote(text: Column) -> Column:
     """Remove enclosing double quotes, if there are any, and undouble the quotes inside them."""
     quoted = (F.length(text) >= 2) & text.startswith('"') & text.endswith('"')

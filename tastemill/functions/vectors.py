@@ -1,6 +1,6 @@
 """Arithmetic on ``array<double>`` columns, for one result per row.
 
-Comparing many vectors with many others is the job of :mod:`tastemill.operators.search`.
+Comparing many vectors with many others is the job of :mod:`tastemill.vectors.search`.
 """
 
 from pyspark.sql import Column

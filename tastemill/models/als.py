@@ -3,7 +3,7 @@
 The method is that of Zhou et al. (2008) for ratings and of Hu, Koren and Volinsky (2008) for
 implicit feedback. ``pyspark.ml``'s estimator isn't used because these jobs need what it lacks:
 64-bit ids, a start from stored vectors, fitting one side alone, and a way to split an item that
-a third of all users have rated.
+holds a third of all ratings.
 """
 
 import math
@@ -13,17 +13,17 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.operators.arrays import to_matrix, values
-from tastemill.operators.blocks import RatingBlocks, forward
-from tastemill.operators.model import FactorModel
-from tastemill.operators.ridge import Ridge
+from tastemill.models.blocks import RatingBlocks
+from tastemill.models.factors import FactorModel
+from tastemill.models.ridge import Ridge
 from tastemill.operators.skew import skew_join
-from tastemill.operators.tiles import Vectors
 from tastemill.schemas import ITEM, OTHER_SIDE, PAIR, USER
-from tastemill.session import materialise
+from tastemill.scratch import materialise
+from tastemill.vectors.arrays import unpack, values
+from tastemill.vectors.tiles import Vectors
 
 _CHECKPOINT_EVERY = 5
 
@@ -48,7 +48,7 @@ def rating_pairs(ratings: DataFrame) -> DataFrame:
     Least squares over these weighted pairs has the same solution as over the single ratings.
     """
     return (
-        ratings.where(F.col("rating").isNotNull())
+        ratings.where("rating IS NOT NULL")
         .groupBy(*PAIR)
         .agg(F.count("*").alias("weight"), F.avg("rating").alias("target"))
     )
@@ -64,29 +64,28 @@ def _ridge(models: Sequence[AlsSettings]) -> Ridge:
     return Ridge([(span, model.reg) for span, model in zip(feature_spans(models), models)])
 
 
-def _random_items(blocks: RatingBlocks, models: Sequence[AlsSettings]) -> Vectors:
+def _random_items(blocks: RatingBlocks, models: Sequence[AlsSettings]) -> DataFrame:
     """Vectors of about unit length that depend on nothing but the item's id and the seed."""
 
-    def draws(model: AlsSettings) -> Column:
-        scale = math.sqrt(3 / model.factors) / 2.0**63
-        factors = F.sequence(F.lit(1), F.lit(model.factors))
-        return F.transform(factors, lambda at: F.xxhash64(F.lit(model.seed), "id", at) * scale)
+    def draws(model: AlsSettings) -> str:
+        uniform = f"xxhash64({model.seed}L, id, factor) / {2.0**63}D"
+        scale = math.sqrt(3 / model.factors)
+        return f"transform(sequence(1, {model.factors}), factor -> {uniform} * {scale}D)"
 
-    features = F.concat(*map(draws, models))
-    return blocks.as_vectors(ITEM, blocks.ids(ITEM).withColumn("features", features))
+    return blocks.drawn(ITEM, F.expr(f"concat({', '.join(map(draws, models))})"))
 
 
-def _alternate(blocks: RatingBlocks, start: Vectors, ridge: Ridge, iterations: int) -> FactorModel:
-    partners = blocks.deliver(USER, start)
-    for iteration in range(1, iterations + 1):
-        users = blocks.solve(USER, partners, ridge)
-        if iteration == iterations:
-            users = materialise(users)
-        items = blocks.solve(ITEM, forward(users), ridge)
-        if iteration == iterations or iteration % _CHECKPOINT_EVERY == 0:
+def _alternate(
+    blocks: RatingBlocks, items: DataFrame, ridge: Ridge, iterations: int
+) -> FactorModel:
+    """Fit users and items in turn. Up to five iterations form one plan and share its shuffles."""
+    for iteration in range(1, iterations):
+        items = blocks.solve(ITEM, blocks.solve(USER, items, ridge), ridge)
+        if iteration % _CHECKPOINT_EVERY == 0:
             items = materialise(items)
-        partners = forward(items)
-    return FactorModel(blocks.as_vectors(USER, users), blocks.as_vectors(ITEM, items))
+    users = materialise(blocks.solve(USER, items, ridge))
+    items = materialise(blocks.solve(ITEM, users, ridge))
+    return FactorModel(blocks.unpacked(USER, users), blocks.unpacked(ITEM, items))
 
 
 def train(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
@@ -99,7 +98,7 @@ def train_side_by_side(ratings: DataFrame, models: Sequence[AlsSettings]) -> Fac
     if len({model.iterations for model in models}) != 1:
         raise ValueError("models that are trained together need the same number of iterations")
     ridge = _ridge(models)
-    blocks = RatingBlocks(rating_pairs(ratings), ridge.width, single_precision=True)
+    blocks = RatingBlocks(rating_pairs(ratings), ridge.width, np.float32)
     return _alternate(blocks, _random_items(blocks, models), ridge, models[0].iterations)
 
 
@@ -112,28 +111,37 @@ def retrain(
     """Continue from stored item vectors. Ratings of items that have none are left out."""
     settings = AlsSettings(max(items.width, 1), iterations, reg)
     blocks = RatingBlocks(skew_join(rating_pairs(ratings), items.ids(ITEM), ITEM), items.width)
-    return _alternate(blocks, items, _ridge([settings]), iterations)
+    return _alternate(blocks, blocks.given(ITEM, items), _ridge([settings]), iterations)
+
 
+def fit_newcomers(
+    model: FactorModel, side: str, ratings: DataFrame, reg: float = AlsSettings.reg
+) -> Vectors:
+    """Vectors for the ids of one side that the model lacks; the other side stays as it is.
 
-def fit_side(side: str, pairs: DataFrame, partners: Vectors, reg: float) -> Vectors:
-    """Fit one side to :func:`rating_pairs` while the other side's vectors stay as they are."""
+    Only ratings whose partner has a vector count, and an id without any gets none.
+    """
     other = OTHER_SIDE[side]
-    blocks = RatingBlocks(skew_join(pairs, partners.ids(other), other), partners.width, [side])
+    partners = model.side(other)
+    known = model.side(side).ids(side).withColumn("known", F.lit(True))
+    newcomers = skew_join(ratings, known, side, how="left").where("known IS NULL")
+    pairs = skew_join(rating_pairs(newcomers), partners.ids(other), other)
+    blocks = RatingBlocks(pairs, partners.width)
     ridge = Ridge([(slice(0, partners.width), reg)])
-    return blocks.as_vectors(side, blocks.solve(side, blocks.deliver(side, partners), ridge))
+    return blocks.unpacked(side, blocks.solve(side, blocks.given(other, partners), ridge))
 
 
-def gram_matrix(vectors: DataFrame, width: int) -> np.ndarray:
-    """The sum of the outer products of all ``features``: ``width`` squared numbers in all."""
+def _gram_matrix(solved: DataFrame, width: int, dtype: type) -> np.ndarray:
+    """The sum of the outer products of a side's vectors: ``width`` squared numbers in all."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((width, width))
         for batch in batches:
-            matrix = to_matrix(batch["features"])
+            matrix = unpack(batch["packed"], dtype).astype(np.float64)
             total += matrix.T @ matrix
         yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
 
-    partials = vectors.select("features").mapInArrow(partial_sums, "cell long, value double")
+    partials = solved.select("packed").mapInArrow(partial_sums, "cell long, value double")
     cells = partials.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     flat = np.bincount(values(cells, "cell"), values(cells, "value"), width * width)
     return flat.reshape(width, width)
@@ -145,17 +153,19 @@ def train_implicit(watched: DataFrame, settings: AlsSettings, confidence: float)
     A watched pair counts as a 1 with weight ``1 + confidence``, any other as a 0 with weight 1.
     The zeros are never listed: the Gram matrix of the fixed side stands in for all of them.
     """
-    pairs = watched.select(*PAIR).distinct()
     target = (1 + confidence) / confidence
-    pairs = pairs.withColumns({"weight": F.lit(1).cast("long"), "target": F.lit(target)})
-    blocks = RatingBlocks(pairs, settings.factors)
-
-    start = _random_items(blocks, [settings])
-    solved = {ITEM: start.frame}
-    partners = blocks.deliver(USER, start)
-    for side in PAIR * settings.iterations:
-        background = gram_matrix(solved[OTHER_SIDE[side]], settings.factors)
-        ridge = replace(_ridge([settings]), background=background, confidence=confidence)
-        solved[side] = materialise(blocks.solve(side, partners, ridge))
-        partners = forward(solved[side])
-    return FactorModel(*(blocks.as_vectors(side, solved[side]) for side in PAIR))
+    pairs = watched.select(*PAIR).distinct()
+    pairs = pairs.selectExpr(*PAIR, "1L AS weight", f"{target}D AS target")
+    blocks = RatingBlocks(pairs, settings.factors, np.float32)
+    ridge = replace(_ridge([settings]), confidence=confidence)
+
+    solved = {ITEM: _random_items(blocks, [settings])}
+    for step, side in enumerate(PAIR * settings.iterations):
+        partners = solved[OTHER_SIDE[side]]
+        if step == 0:
+            # Random vectors of unit length spread evenly over all directions.
+            gram = np.eye(blocks.width) * blocks.count(ITEM) / blocks.width
+        else:
+            gram = _gram_matrix(partners, blocks.width, blocks.dtype)
+        solved[side] = materialise(blocks.solve(side, partners, replace(ridge, background=gram)))
+    return FactorModel(*(blocks.unpacked(side, solved[side]) for side in PAIR))

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.ratings import is_score
-from tastemill.operators.als import rating_pairs
+from tastemill.models.als import rating_pairs
 from tastemill.operators.skew import skew_join
 from tastemill.schemas import ITEM, OTHER_SIDE, USER
-from tastemill.session import materialise
+from tastemill.scratch import materialise
 
 _CHECKPOINT_EVERY = 3
 
@@ -24,31 +24,31 @@ class Biases:
 
     def with_baseline(self, pairs: DataFrame) -> DataFrame:
         """Add ``baseline``, the mean plus both biases, to the pairs whose two ids are known."""
-        for side, biases in ((USER, self.users), (ITEM, self.items)):
-            pairs = skew_join(pairs, biases.select(side, F.col("bias").alias(f"{side}_bias")), side)
-        baseline = self.mean + F.col(f"{USER}_bias") + F.col(f"{ITEM}_bias")
-        return pairs.withColumn("baseline", baseline).drop(f"{USER}_bias", f"{ITEM}_bias")
+        pairs = skew_join(pairs, self.users.selectExpr(USER, "bias AS user_bias"), USER)
+        pairs = skew_join(pairs, self.items.selectExpr(ITEM, "bias AS item_bias"), ITEM)
+        baseline = F.expr("user_bias + item_bias") + self.mean
+        return pairs.withColumn("baseline", baseline).drop("user_bias", "item_bias")
 
 
 def fit_biases(ratings: DataFrame, iterations: int = 10, damping: float = 10.0) -> Biases:
     """Fit ``score = mean + user bias + item bias`` to the real scores, items and users in turn.
 
     A bias is the mean of what the other two terms leave unexplained, as if the id had ``damping``
-    more scores that need no explaining.
+    more scores that need no explaining. All biases start at 0.
     """
     pairs = materialise(rating_pairs(ratings.where(is_score())))
-    weight = F.col("weight")
-    mean = pairs.agg(F.try_divide(F.sum(weight * F.col("target")), F.sum(weight))).first()[0] or 0.0
-
-    def fit(side: str, other: DataFrame | None) -> DataFrame:
-        if other is None:
+    mean = pairs.selectExpr("try_divide(sum(weight * target), sum(weight))").first()[0] or 0.0
+    figures = [
+        F.expr("sum(weight) AS n_scores"),
+        F.expr(f"sum(weight * (target - {mean}D - bias)) / (sum(weight) + {damping}D) AS bias"),
+    ]
+
+    def fit(side: str, others: DataFrame | None) -> DataFrame:
+        if others is None:
             known = pairs.withColumn("bias", F.lit(0.0))
         else:
-            known = skew_join(pairs, other.drop("n_scores"), OTHER_SIDE[side])
-        unexplained = F.sum(weight * (F.col("target") - mean - F.col("bias")))
-        return known.groupBy(side).agg(
-            F.sum(weight).alias("n_scores"), (unexplained / (F.sum(weight) + damping)).alias("bias")
-        )
+            known = skew_join(pairs, others.drop("n_scores"), OTHER_SIDE[side])
+        return known.groupBy(side).agg(*figures)
 
     users = None
     for iteration in range(1, iterations):

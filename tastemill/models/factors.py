@@ -9,10 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tastemill.operators.arrays import locate, pair_dots, to_matrix
-from tastemill.operators.tiles import Grid, Vectors, apply_per_tile
-from tastemill.schemas import PAIR
-from tastemill.session import materialise
+from tastemill.schemas import ITEM, PAIR, USER
+from tastemill.scratch import materialise
+from tastemill.session import map_concurrently
+from tastemill.vectors.arrays import locate, pair_dots, to_matrix
+from tastemill.vectors.tiles import Grid, Vectors, apply_per_tile
 
 
 @dataclass(frozen=True)
@@ -29,24 +30,29 @@ class FactorModel:
     @classmethod
     def of(cls, user_vectors: DataFrame, item_vectors: DataFrame) -> "FactorModel":
         """The model held by two stored tables."""
-        return cls(Vectors.of(user_vectors, "user_id"), Vectors.of(item_vectors, "item_id"))
+        spark, tables = user_vectors.sparkSession, [(user_vectors, USER), (item_vectors, ITEM)]
+        return cls(*map_concurrently(spark, lambda table: Vectors.of(*table), tables))
+
+    def side(self, side: str) -> Vectors:
+        """The users for ``user_id``, the items for ``item_id``."""
+        return self.users if side == USER else self.items
 
     def active_in(self, ratings: DataFrame) -> "FactorModel":
         """Only the users and the items that have a row in ``ratings``."""
-        return FactorModel(self.users.among(ratings, "user_id"), self.items.among(ratings, "item_id"))
+        return FactorModel(self.users.among(ratings, USER), self.items.among(ratings, ITEM))
 
 
 def _predict_tile(
     parts: Mapping[str, slice], pairs: pa.Table, users: pa.Table, items: pa.Table
 ) -> Iterator[pa.RecordBatch]:
-    user_rows = locate(pairs["user_id"], users["id"])
-    item_rows = locate(pairs["item_id"], items["id"])
+    user_rows, item_rows = locate(pairs[USER], users["id"]), locate(pairs[ITEM], items["id"])
     known = (user_rows >= 0) & (item_rows >= 0)
+    user_rows, item_rows = user_rows[known], item_rows[known]
     scores = np.zeros((len(parts), len(pairs)))
     if known.any():
         left, right = to_matrix(users["features"]), to_matrix(items["features"])
         for row, span in zip(scores, parts.values()):
-            row[known] = pair_dots(left[:, span], user_rows[known], right[:, span], item_rows[known])
+            row[known] = pair_dots(left[:, span], user_rows, right[:, span], item_rows)
     for name, row in zip(parts, scores):
         pairs = pairs.append_column(name, pa.array(row, mask=~known))
     yield from pairs.to_batches()
@@ -58,8 +64,9 @@ def predict(
     """Add ``score`` to rows of ``user_id`` and ``item_id``; null where a vector is missing.
 
     The narrow pairs travel to the vectors, instead of two vectors travelling with every pair.
-    Aggregate repeats first: the rows of one pair share a tile. With ``parts``, there is a column
-    per entry instead, holding the dot product over that slice of the features.
+    Aggregate to a row or two per pair first; then a hot user or item puts no more rows in a tile
+    than its block has vectors. With ``parts``, there is a column per entry instead of ``score``,
+    holding the dot product over that slice of the features.
     """
     parts = parts or {"score": slice(None)}
     columns = [StructField(field.name, field.dataType) for field in pairs.schema]
@@ -73,7 +80,6 @@ def predict(
     else:
         # In a large grid, most tiles need few of their blocks' vectors.
         pairs = materialise(pairs)
-        users = model.users.needed_by(pairs, "user_id")
-        items = model.items.needed_by(pairs, "item_id")
+        users, items = model.users.needed_by(pairs, USER), model.items.needed_by(pairs, ITEM)
     kernel = partial(_predict_tile, parts)
     return apply_per_tile(kernel, schema, grid.tiles, pairs=pairs, users=users, items=items)

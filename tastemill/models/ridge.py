@@ -7,9 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tastemill.operators.arrays import flattened, from_matrix, locate, runs, to_matrix, values
+from tastemill.vectors.arrays import flattened, list_lengths, locate, pack, runs, unpack, values
 
-_BATCH_CELLS = 1 << 18
+SOLVED_COLUMNS = ["tile", "id", "n_ratings", "readers", "packed", "equations"]
+PAIRS_PER_PIECE = 2048
+
+_BATCH_CELLS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -32,10 +35,12 @@ class Ridge:
         """The number of features over all terms."""
         return self.terms[-1][0].stop
 
-    def _solve(self, matrix: np.ndarray, side: np.ndarray, penalty: np.ndarray) -> np.ndarray:
-        diagonal = np.arange(matrix.shape[-1])
-        matrix[:, diagonal, diagonal] += (penalty + self.damping)[:, None]
-        return np.linalg.solve(matrix if self.background is None else matrix + self.background, side)
+    def _solve(self, matrices: np.ndarray, sides: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+        diagonal = np.arange(matrices.shape[-1])
+        matrices[:, diagonal, diagonal] += (penalty + self.damping)[:, None]
+        if self.background is not None:
+            matrices += self.background
+        return np.linalg.solve(matrices, sides)
 
     def fit(self, design: np.ndarray, target: np.ndarray, n_ratings: np.ndarray) -> np.ndarray:
         """Solve a stack of equally shaped problems.
@@ -55,7 +60,8 @@ class Ridge:
     def equations(self, design: np.ndarray, target: np.ndarray) -> np.ndarray:
         """The normal equations of some of one id's ratings; those of its slices add up."""
         parts = [design[:, span] for span, _ in self.terms]
-        return np.concatenate([np.hstack([p.T @ p, p.T @ target]).ravel() for p in parts])
+        systems = [np.hstack([part.T @ part, part.T @ target]) for part in parts]
+        return np.concatenate([system.ravel() for system in systems])
 
     def fit_equations(self, equations: np.ndarray, n_ratings: int) -> np.ndarray:
         """Solve one id's summed :meth:`equations`."""
@@ -76,54 +82,66 @@ def _equally_long(lengths: np.ndarray, chosen: np.ndarray, width: int) -> Iterat
         yield from np.split(chosen[start : start + count], range(step, count, step))
 
 
-def solve_block(ridge: Ridge, rated: pa.Table, partners: pa.Table) -> pa.Table:
-    """Fit each id of a block to its partners' vectors, in the precision that those have.
+def solve_block(ridge: Ridge, dtype: type, rated: pa.Table, partners: pa.Table) -> pa.Table:
+    """Fit each id of a block to the ``packed`` vectors of its partners.
 
     ``rated`` has a row of ``partners``, ``weights`` and ``targets`` per id. A row that is only a
-    slice of its id's ratings gets its ``equations`` instead of its ``features``.
+    slice of its id's ratings gets its ``equations`` instead of a vector. Long rows are worked
+    off in pieces, so that their partners' vectors are never all copied at once.
     """
-    lengths = pc.list_value_length(rated["partners"]).to_numpy().astype(np.int64)
-    starts = np.cumsum(lengths) - lengths
-    scale = np.sqrt(flattened(rated["weights"]) * ridge.confidence)[:, None]
-    target = flattened(rated["targets"])[:, None] * scale
-    vectors = to_matrix(partners["features"])
     partner_rows = locate(pc.list_flatten(rated["partners"]), partners["id"])
     if (partner_rows < 0).any():
         raise ValueError("a rating refers to an id that has no vector")
+    vectors = unpack(partners["packed"], dtype)
+    scale = np.sqrt(flattened(rated["weights"]) * ridge.confidence)[:, None]
+    target = flattened(rated["targets"])[:, None] * scale
 
+    def problem(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        design = vectors[partner_rows[pairs]].astype(np.float64, copy=False)
+        design *= scale[pairs]
+        return design, target[pairs]
+
+    lengths = list_lengths(rated["partners"])
+    starts = np.cumsum(lengths) - lengths
     sliced, n_ratings = values(rated, "sliced"), values(rated, "n_ratings")
-    features = np.zeros((len(rated), ridge.width), vectors.dtype)
-    for batch in _equally_long(lengths, np.flatnonzero(~sliced), ridge.width):
-        rows = starts[batch, None] + np.arange(lengths[batch[0]])
-        design = vectors[partner_rows[rows]] * scale[rows]
-        features[batch] = ridge.fit(design, target[rows], n_ratings[batch])
+    piecewise = sliced | (lengths > PAIRS_PER_PIECE)
+    features = np.zeros((len(rated), ridge.width), dtype)
     equations = [None] * len(rated)
-    for at in np.flatnonzero(sliced):
-        rows = slice(starts[at], starts[at] + lengths[at])
-        design = vectors[partner_rows[rows]] * scale[rows]
-        equations[at] = ridge.equations(design, target[rows]).tobytes()
 
-    return (
-        rated.select(["tile", "id", "n_ratings", "readers"])
-        .append_column("features", from_matrix(features))
-        .append_column("equations", pa.array(equations, pa.binary()))
-    )
+    for batch in _equally_long(lengths, np.flatnonzero(~piecewise), ridge.width):
+        pairs = starts[batch, None] + np.arange(lengths[batch[0]])
+        features[batch] = ridge.fit(*problem(pairs), n_ratings[batch])
+    for at in np.flatnonzero(piecewise):
+        pairs = starts[at] + np.arange(lengths[at])
+        pieces = np.split(pairs, range(PAIRS_PER_PIECE, len(pairs), PAIRS_PER_PIECE))
+        summed = sum(ridge.equations(*problem(piece)) for piece in pieces)
+        if sliced[at]:
+            equations[at] = summed.tobytes()
+        else:
+            features[at] = ridge.fit_equations(summed, n_ratings[at])
+
+    solved = rated.append_column("packed", pack(features))
+    solved = solved.append_column("equations", pa.array(equations, pa.binary()))
+    return solved.select(SOLVED_COLUMNS)
 
 
-def merge_slices(ridge: Ridge, complete: bool, solved: pa.Table) -> pa.Table:
-    """Add up the equations of each sliced id, and solve them if they are now ``complete``."""
+def merge_slices(ridge: Ridge, dtype: type, complete: bool, solved: pa.Table) -> pa.Table:
+    """Add up the equations of each sliced id, and solve them if they are now ``complete``.
+
+    Slices are added in the order of their ``origin``, so a repeated task gives the same bits.
+    """
     is_slice = pc.field("equations").is_valid()
+    whole = solved.filter(~is_slice).select(SOLVED_COLUMNS)
     slices = solved.filter(is_slice).sort_by([("id", "ascending"), ("origin", "ascending")])
     merged = []
     for start, length in zip(*runs(values(slices, "id"))):
         parts = slices.slice(start, length)
-        equations = sum(np.frombuffer(each.as_buffer()) for each in parts["equations"])
+        equations = unpack(parts["equations"], np.float64).sum(axis=0)
         [row] = parts.slice(0, 1).to_pylist()
         row["n_ratings"] = values(parts, "n_ratings").sum()
         row["readers"] = np.unique(flattened(parts["readers"]))
         row["equations"] = None if complete else equations.tobytes()
         if complete:
-            row["features"] = ridge.fit_equations(equations, row["n_ratings"]).tolist()
+            row["packed"] = ridge.fit_equations(equations, row["n_ratings"]).astype(dtype).tobytes()
         merged.append(row)
-    tables = [solved.filter(~is_slice), pa.Table.from_pylist(merged, solved.schema)]
-    return pa.concat_tables(tables).drop_columns("origin")
+    return pa.concat_tables([whole, pa.Table.from_pylist(merged, whole.schema)])

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. None of them publishes anything."""
+"""Parsing, catalogue work, statistics and ranking, from DataFrames to DataFrames."""

@@ -1,27 +1,37 @@
 """Data quality counts, to be looked at before statistics and training run."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill import schemas
 from tastemill.functions.ratings import HIGHEST_SCORE, LOWEST_SCORE, is_score
 
-
-def _total(value: str, only_if: Column | None = None) -> Column:
-    counted = F.col(value) if only_if is None else F.when(only_if, F.col(value))
-    return F.coalesce(F.sum(counted), F.lit(0))
+# Each check: the per-item column that counts the checked table's rows, and its failing rows.
+_CHECKS = {
+    "rating_null": ("ratings", "rating_null"),
+    "ts_null": ("ratings", "ts_null"),
+    "rating_off_scale": ("ratings", "off_scale"),
+    "rating_repeated": ("ratings", "ratings - distinct_ratings"),
+    "pair_repeated": ("ratings", "ratings - raters"),
+    "rating_unknown_item": ("ratings", "if(entries IS NULL, ratings, 0)"),
+    "tag_blank": ("tags", "blank_tags"),
+    "tag_unknown_item": ("tags", "if(entries IS NULL, tags, 0)"),
+    "item_repeated": ("entries", "entries - 1"),
+    "item_unrated": ("entries", "if(ratings IS NULL, entries, 0)"),
+    "item_untagged": ("entries", "if(tags IS NULL, entries, 0)"),
+}
 
 
 def _ratings_per_item(ratings: DataFrame) -> DataFrame:
     off_scale = is_score() & ~F.col("rating").between(LOWEST_SCORE, HIGHEST_SCORE)
-    distinct_rows = ratings.groupBy(*schemas.RATINGS.names).count()
+    distinct_rows = ratings.groupBy(*schemas.RATINGS.names).agg(F.count("*").alias("copies"))
     return distinct_rows.groupBy("item_id").agg(
-        _total("count").alias("ratings"),
-        _total("count", F.col("rating").isNull()).alias("rating_null"),
-        _total("count", F.col("ts").isNull()).alias("ts_null"),
-        _total("count", off_scale).alias("rating_off_scale"),
-        (_total("count") - F.count("*")).alias("rating_repeated"),
-        (_total("count") - F.count_distinct("user_id")).alias("pair_repeated"),
+        F.expr("sum(copies) AS ratings"),
+        F.expr("count(*) AS distinct_ratings"),
+        F.expr("count(DISTINCT user_id) AS raters"),
+        F.expr("sum(if(rating IS NULL, copies, 0)) AS rating_null"),
+        F.expr("sum(if(ts IS NULL, copies, 0)) AS ts_null"),
+        F.sum(F.when(off_scale, F.col("copies"))).alias("off_scale"),
     )
 
 
@@ -30,35 +40,18 @@ def audit_collections(ratings: DataFrame, catalogue: DataFrame, tags: DataFrame)
 
     Each table is read once and reduced to a row per item before the three are compared.
     """
-    blank = F.col("tag").isNull() | (F.col("tag") == "")
     tags_per_item = tags.groupBy("item_id").agg(
-        F.count("*").alias("tags"), F.count_if(blank).alias("tag_blank")
+        F.expr("count(*) AS tags"), F.expr("count_if(tag IS NULL OR tag = '') AS blank_tags")
     )
-    entries_per_item = catalogue.groupBy("item_id").agg(F.count("*").alias("entries"))
+    entries_per_item = catalogue.groupBy("item_id").agg(F.expr("count(*) AS entries"))
     items = (
         _ratings_per_item(ratings)
         .join(tags_per_item, "item_id", "full")
         .join(entries_per_item, "item_id", "full")
     )
-
-    unknown = F.col("entries").isNull()
-    checks = [
-        ("rating_null", "ratings", _total("rating_null")),
-        ("ts_null", "ratings", _total("ts_null")),
-        ("rating_off_scale", "ratings", _total("rating_off_scale")),
-        ("rating_repeated", "ratings", _total("rating_repeated")),
-        ("pair_repeated", "ratings", _total("pair_repeated")),
-        ("rating_unknown_item", "ratings", _total("ratings", unknown)),
-        ("tag_blank", "tags", _total("tag_blank")),
-        ("tag_unknown_item", "tags", _total("tags", unknown)),
-        ("item_repeated", "entries", _total("entries") - F.count("entries")),
-        ("item_unrated", "entries", _total("entries", F.col("ratings").isNull())),
-        ("item_untagged", "entries", _total("entries", F.col("tags").isNull())),
-    ]
-    rows = [
-        F.struct(
-            F.lit(name).alias("check_name"), _total(table).alias("n_rows"), failed.alias("n_failed")
-        )
-        for name, table, failed in checks
-    ]
-    return items.agg(F.array(*rows).alias("checks")).select(F.inline("checks"))
+    results = ", ".join(
+        f"struct('{name}' AS check_name, coalesce(sum({rows}), 0) AS n_rows, "
+        f"coalesce(sum({failed}), 0) AS n_failed)"
+        for name, (rows, failed) in _CHECKS.items()
+    )
+    return items.agg(F.expr(f"array({results}) AS checks")).select(F.inline("checks"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.operators.skew import skew_join
-from tastemill.session import materialise
+from tastemill.scratch import materialise
 
 
 def _lowest_parents(links: DataFrame) -> DataFrame:

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tastemill.functions.ratings import score_only
 from tastemill.operators import statistics
 from tastemill.operators.catalogue import TAG_SEPARATOR, UNTAGGED_GENRE, tag_rollup, with_score
-from tastemill.operators.ranking import best_first, top_k
+from tastemill.operators.ranking import best_first, number_rows, top_k
 from tastemill.operators.skew import skew_join
 from tastemill.operators.statistics import CHART_LENGTH, add_totals, mean_of_totals, totals
 from tastemill.schemas import PAIR
+from tastemill.scratch import materialise
 
 MAX_INLINED_GENRES = 200
 CHART_PRIOR_WEIGHT = 25
@@ -21,35 +22,58 @@ CHART_PRIOR_WEIGHT = 25
 _ANCHOR_LENGTH = 3
 
 
-def _match(texts: DataFrame, genres: DataFrame) -> DataFrame:
-    """The distinct ``item_id`` and ``genre`` for which one of the item's ``text`` has the name.
+class GenreMatcher:
+    """Finds the names of a ``genres`` table in texts.
 
-    A short list of names becomes part of the expression and needs no join. A long one is joined
-    on the first letters of each name against every run of letters in the text, then verified.
+    A list of up to ``MAX_INLINED_GENRES`` names becomes part of the plan and needs no join. A
+    longer one stays distributed: it is joined on the first letters of each name against every
+    run of as many letters in the text, and the candidates are verified.
     """
-    texts = texts.select("item_id", F.lower("text").alias("text"))
-    names = genres.select("genre", F.lower("genre").alias("needle"))
-    text = F.col("text")
 
-    few = names.limit(MAX_INLINED_GENRES + 1).collect()
-    if 0 < len(few) <= MAX_INLINED_GENRES:
-        spellings, needles = (F.lit(list(column)) for column in zip(*few))
-        found = F.filter(spellings, lambda _, at: text.contains(needles[at]))
-        return texts.select("item_id", F.explode(found).alias("genre")).distinct()
-
-    def runs_of(length: int) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
-        return F.transform(starts, lambda start: text.substr(start, F.lit(length)))
-
-    runs = F.array_distinct(F.concat(*map(runs_of, range(_ANCHOR_LENGTH + 1))))
-    anchored = names.withColumn("anchor", F.substring("needle", 1, _ANCHOR_LENGTH))
-    candidates = skew_join(texts.withColumn("anchor", F.explode(runs)), anchored, "anchor")
-    return candidates.where(text.contains(F.col("needle"))).select("item_id", "genre").distinct()
+    def __init__(self, genres: DataFrame):
+        self._names = genres.select("genre", F.lower("genre").alias("needle"))
+        few = self._names.limit(MAX_INLINED_GENRES + 1).collect()
+        self._inlined = sorted(few) if 0 < len(few) <= MAX_INLINED_GENRES else None
+
+    def any_name_contains(self, text: str) -> bool:
+        """Whether ``text`` is part of a name."""
+        if self._inlined:
+            return any(text in name.genre for name in self._inlined)
+        return not self._names.where(F.col("genre").contains(text)).isEmpty()
+
+    def matches(self, texts: DataFrame) -> DataFrame:
+        """One row per ``item_id`` and ``genre`` whose name occurs in a ``text`` of the item.
+
+        ``genre_no`` numbers the names from 0.
+        """
+        texts = texts.select("item_id", F.lower("text").alias("text"))
+        candidates = self._with_inlined(texts) if self._inlined else self._with_anchored(texts)
+        found = candidates.where("contains(text, needle)")
+        return found.select("item_id", "genre", "genre_no").distinct()
+
+    def _with_inlined(self, texts: DataFrame) -> DataFrame:
+        spellings, needles = (F.lit(list(column)) for column in zip(*self._inlined))
+        tried = texts.select("*", F.posexplode(needles).alias("genre_no", "needle"))
+        return tried.withColumn("genre", F.get(spellings, "genre_no"))
+
+    def _with_anchored(self, texts: DataFrame) -> DataFrame:
+        def runs_of(length: int) -> Column:
+            starts = F.expr("sequence(1, greatest(length(text), 1))")
+            return F.transform(starts, lambda start: F.substring("text", start, length))
+
+        runs = F.array_distinct(F.concat(*map(runs_of, range(_ANCHOR_LENGTH + 1))))
+        anchored = number_rows(self._names, [F.asc("genre")]).selectExpr(
+            "genre",
+            "needle",
+            "int(position - 1) AS genre_no",
+            f"left(needle, {_ANCHOR_LENGTH}) AS anchor",
+        )
+        return skew_join(texts.withColumn("anchor", F.explode(runs)), anchored, "anchor")
 
 
 def genre_members(tags: DataFrame, genres: DataFrame) -> DataFrame:
-    """One row per ``item_id`` and ``genre`` whose name occurs in one of the item's tags."""
-    return _match(tags.select("item_id", F.col("tag").alias("text")), genres)
+    """``item_id``, ``genre`` and ``genre_no`` wherever a name occurs in one of an item's tags."""
+    return GenreMatcher(genres).matches(tags.selectExpr("item_id", "tag AS text"))
 
 
 def chart_entries(catalogue: DataFrame, tags: DataFrame, genres: DataFrame) -> DataFrame:
@@ -58,14 +82,15 @@ def chart_entries(catalogue: DataFrame, tags: DataFrame, genres: DataFrame) -> D
     The name has to occur in the item's genre string. Only a name that holds the separator can
     match across two tags, so without one the tags are searched and the strings never built.
     """
-    entries = catalogue.groupBy("item_id").agg(F.count("*").alias("n_entries"))
-    if genres.where(F.col("genre").contains(TAG_SEPARATOR)).isEmpty():
-        tagged = tags.select("item_id", F.coalesce("tag", F.lit("")).alias("text"))
+    matcher = GenreMatcher(genres)
+    if matcher.any_name_contains(TAG_SEPARATOR):
+        tagged = tag_rollup(tags).selectExpr("item_id", "genre AS text")
     else:
-        tagged = tag_rollup(tags).select("item_id", F.col("genre").alias("text"))
+        tagged = tags.selectExpr("item_id", "coalesce(tag, '') AS text")
+    entries = catalogue.groupBy("item_id").agg(F.count("*").alias("n_entries"))
     untagged = entries.join(tags.select("item_id").distinct(), "item_id", "left_anti")
-    texts = tagged.unionByName(untagged.select("item_id", F.lit(UNTAGGED_GENRE).alias("text")))
-    return _match(texts, genres).join(entries, "item_id")
+    texts = tagged.union(untagged.select("item_id", F.lit(UNTAGGED_GENRE)))
+    return matcher.matches(texts).drop("genre_no").join(entries, "item_id")
 
 
 def genre_charts(entries: DataFrame, means: DataFrame, k: int = CHART_LENGTH) -> DataFrame:
@@ -73,12 +98,50 @@ def genre_charts(entries: DataFrame, means: DataFrame, k: int = CHART_LENGTH) ->
 
     An item that the catalogue lists several times takes as many places.
     """
-    places = F.array_repeat("item_id", F.least("n_entries", F.lit(k)).cast("int"))
-    rivals = with_score(entries, means).select("genre", F.explode(places).alias("item_id"), "score")
+    places = f"explode(array_repeat(item_id, int(least(n_entries, {k})))) AS item_id"
+    rivals = with_score(entries, means).selectExpr("genre", places, "score")
     charts = top_k(rivals, ["genre"], best_first("score", "item_id"), k)
     return charts.select("genre", "rank", "item_id", "score")
 
 
+def unscored_mark_effect(
+    entries: DataFrame, ratings: DataFrame, k: int = CHART_LENGTH
+) -> DataFrame:
+    """The charts with the watched-only mark counted as -1 next to those with it left out.
+
+    There is one row per genre and item in either chart, and an item competes once however often
+    the catalogue lists it. Rank and score are null on the side where it misses the chart.
+    """
+    once = entries.withColumn("n_entries", F.lit(1))
+    means = ratings.groupBy("item_id").agg(
+        F.avg("rating").alias("with_mark"), F.avg(score_only()).alias("without_mark")
+    )
+    means = materialise(means)
+
+    def chart(variant: str) -> DataFrame:
+        ranked = genre_charts(once, means.withColumnRenamed(variant, "avg"), k)
+        return ranked.toDF("genre", f"rank_{variant}", "item_id", f"score_{variant}")
+
+    return chart("with_mark").join(chart("without_mark"), ["genre", "item_id"], "full")
+
+
+def genre_name_audit(tags: DataFrame, genres: DataFrame) -> DataFrame:
+    """For every name, the items it matches, and how many of them have it as a whole tag.
+
+    A name that matches nothing is probably misspelt. One with few whole tags owes its chart to
+    longer words, as ``War`` does to ``Dwarves``.
+    """
+    matched = genre_members(tags, genres).groupBy("genre").agg(F.count("*").alias("n_items"))
+    whole = folded_tags(tags).groupBy("tag").agg(F.count("*").alias("n_whole_tag"))
+    return (
+        genres.selectExpr("genre", "lower(genre) AS tag")
+        .join(matched, "genre", "left")
+        .join(whole, "tag", "left")
+        .select("genre", "n_items", "n_whole_tag")
+        .fillna(0)
+    )
+
+
 def _in_catalogue(items: DataFrame, catalogue: DataFrame) -> DataFrame:
     return items.join(catalogue.select("item_id").distinct(), "item_id")
 
@@ -99,7 +162,7 @@ def weighted_genre_charts(
 
 def folded_tags(tags: DataFrame) -> DataFrame:
     """The distinct ``item_id`` and lower-cased ``tag``, without null and empty tags."""
-    return tags.where(F.col("tag") != "").select("item_id", F.lower("tag").alias("tag")).distinct()
+    return tags.where("tag <> ''").selectExpr("item_id", "lower(tag) AS tag").distinct()
 
 
 def tag_charts(
@@ -112,12 +175,35 @@ def tag_charts(
     return charts.select("tag", "rank", "item_id", "score")
 
 
+def _monthly_audiences(members: DataFrame, dated: DataFrame) -> DataFrame:
+    """``n_users`` per ``genre_no`` and ``yearmonth``.
+
+    An item's genres are the bits of a mask, 64 to a ``word``, and a user's masks of a month are
+    merged before the shuffle. A hot item in forty genres thus doesn't multiply its ratings.
+    """
+    masks = members.groupBy("item_id", F.expr("genre_no >> 6").alias("word")).agg(
+        F.expr("bit_or(1L << (genre_no & 63))").alias("mask")
+    )
+    return (
+        skew_join(dated, masks, "item_id")
+        .groupBy("user_id", "yearmonth", "word")
+        .agg(F.bit_or("mask").alias("mask"))
+        .selectExpr("yearmonth", "word", "mask", "explode(sequence(0, 63)) AS bit")
+        .where("getbit(mask, bit) = 1")
+        .groupBy(F.expr("word * 64 + bit").alias("genre_no"), "yearmonth")
+        .agg(F.count("*").alias("n_users"))
+    )
+
+
 def monthly_genre_popularity(members: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per genre and month: the rows, the exact number of distinct users and the mean rating."""
-    dated = statistics.with_month(ratings.where(F.col("ts").isNotNull()))
-    per_user = totals(skew_join(dated, members, "item_id"), ["genre", "yearmonth", "user_id"])
-    months = add_totals(per_user, ["genre", "yearmonth"], F.count("*").alias("n_users"))
-    return months.select("genre", "yearmonth", "count", "n_users", mean_of_totals().alias("avg"))
+    dated = statistics.with_month(ratings.where("ts IS NOT NULL"))
+    item_months = totals(dated, ["item_id", "yearmonth"]).join(members, "item_id")
+    return (
+        add_totals(item_months, ["genre", "genre_no", "yearmonth"])
+        .join(_monthly_audiences(members, dated), ["genre_no", "yearmonth"])
+        .select("genre", "yearmonth", "count", "n_users", mean_of_totals().alias("avg"))
+    )
 
 
 def user_genre_profiles(members: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -125,7 +211,7 @@ def user_genre_profiles(members: DataFrame, ratings: DataFrame) -> DataFrame:
     seen = totals(ratings.withColumn("rating", score_only()), PAIR)
     genres_of_item = members.groupBy("item_id").agg(F.collect_list("genre").alias("genres"))
     # Every item also counts under a null genre, which yields the user's total in the same pass.
-    genre_or_any = F.explode(F.array_append(F.coalesce("genres", F.array()), None))
+    genre_or_any = F.expr("explode(array_append(coalesce(genres, array()), NULL))")
     per_genre = add_totals(
         skew_join(seen, genres_of_item, "item_id", how="left").withColumn("genre", genre_or_any),
         ["user_id", "genre"],
@@ -134,4 +220,4 @@ def user_genre_profiles(members: DataFrame, ratings: DataFrame) -> DataFrame:
     share = F.col("n_items") / F.max("n_items").over(Window.partitionBy("user_id"))
     return per_genre.select(
         "user_id", "genre", "n_items", share.alias("share"), mean_of_totals().alias("avg")
-    ).where(F.col("genre").isNotNull())
+    ).where("genre IS NOT NULL")

@@ -1,11 +1,16 @@
 """Turning comma-separated lines into typed rows.
 
 A line is split at every comma, quotes mean nothing, trailing empty fields are dropped and extra
-fields are ignored. Everything here works on streams as well as on tables.
+fields are ignored. It is *well-formed* if it then has all its fields, each of its kind:
+
+* an integer is an optional sign and ASCII digits, unpadded and within its type's range;
+* a number is a finite decimal, which may be padded;
+* text is anything, and is trimmed.
+
+Everything here works on streams as well as on tables.
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +22,18 @@ from tastemill.functions import text
 _REASONS = {"user_id": "bad_id", "item_id": "bad_id", "rating": "bad_rating", "ts": "bad_ts"}
 
 
-def _typed(value: Column, field: StructField) -> Column:
+def _pattern_of(field: StructField) -> str:
     if field.dataType == StringType():
-        return text.strip(value)
-    if field.dataType == DoubleType():
-        return text.to_number(value)
-    return text.to_integer(value, field.dataType.simpleString())
+        return "[^,]*+"
+    return text.PADDED_DECIMAL if field.dataType == DoubleType() else text.INTEGER
+
+
+def _value_of(raw: Column, field: StructField) -> Column:
+    """A field that fits its pattern, in its type; null if it is out of that type's range."""
+    if field.dataType == StringType():
+        return text.strip(raw)
+    value = raw.try_cast(field.dataType.simpleString())
+    return F.when(F.abs(value) < float("inf"), value) if field.dataType == DoubleType() else value
 
 
 @dataclass(frozen=True)
@@ -32,36 +43,51 @@ class LineFormat:
     file: str
     schema: StructType
 
+    @property
+    def _line_pattern(self) -> str:
+        *leading, last = map(_pattern_of, self.schema)
+        not_a_trailing_empty = "(?=,*+[^,])"
+        return rf"\A{','.join(leading)},{not_a_trailing_empty}{last}(?:,|\z)"
+
     def inspect(self, lines: DataFrame) -> DataFrame:
-        """Every line with its typed fields and the ``reason`` to reject it, null if none."""
-        fields = F.col("fields")
-        typed = [_typed(F.get(fields, at), f).alias(f.name) for at, f in enumerate(self.schema)]
-        reason = F.when(F.size(fields) < len(self.schema), "too_few_fields")
-        for field in self.schema:
-            if field.dataType != StringType():
-                reason = reason.when(F.col(field.name).isNull(), _REASONS[field.name])
-        # Filters aren't pushed through inline(), so each line is split and matched only once.
+        """Every line with its typed fields, and whether it is ``well_formed``."""
+        line = F.col("value")
+        fields = F.when(line.rlike(self._line_pattern), F.split(line, ",", len(self.schema) + 1))
+        typed = [
+            _value_of(F.get("fields", at), field).alias(field.name)
+            for at, field in enumerate(self.schema)
+        ]
+        complete = " AND ".join(f"{name} IS NOT NULL" for name in self.schema.names)
+        # Filters aren't pushed through inline(), so each line is matched and split only once.
         return (
-            lines.select("line_no", "value", text.split_fields(F.col("value")).alias("fields"))
-            .select("*", F.inline(F.array(F.struct(*typed))))
-            .withColumns({"file": F.lit(self.file), "reason": reason})
+            lines.select("line_no", "value", fields.alias("fields"))
+            .select("line_no", "value", F.inline(F.array(F.struct(*typed))))
+            .withColumn("well_formed", F.expr(complete))
         )
 
     def accepted(self, inspected: DataFrame) -> DataFrame:
         """``line_no`` and the typed fields of the well-formed rows of :meth:`inspect`."""
-        return inspected.where(F.col("reason").isNull()).select("line_no", *self.schema.names)
+        return inspected.where("well_formed").select("line_no", *self.schema.names)
+
+    def rejected(self, inspected: DataFrame) -> DataFrame:
+        """``file``, ``line_no``, ``value`` and the first ``reason`` of each malformed line."""
+        reason = F.when(F.size("fields") < len(self.schema), "too_few_fields")
+        for at, field in enumerate(self.schema):
+            if field.dataType != StringType():
+                raw = F.get("fields", at)
+                faulty = ~text.matches(raw, _pattern_of(field)) | _value_of(raw, field).isNull()
+                reason = reason.when(faulty, _REASONS[field.name])
+        return (
+            inspected.where("NOT well_formed")
+            .withColumn("fields", text.split_fields(F.col("value")))
+            .select(F.lit(self.file).alias("file"), "line_no", "value", reason.alias("reason"))
+        )
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """``line_no`` and the typed fields of each well-formed line."""
         return self.accepted(self.inspect(lines))
 
 
-def rejected(*inspected: DataFrame) -> DataFrame:
-    """``file``, ``line_no``, ``value`` and ``reason`` of the malformed lines of inspected files."""
-    lines = [each.select("file", "line_no", "value", "reason") for each in inspected]
-    return reduce(DataFrame.unionByName, lines).where(F.col("reason").isNotNull())
-
-
 ITEM_LINES = LineFormat("items", schemas.CATALOGUE)
 RATING_LINES = LineFormat("ratings", schemas.RATINGS)
 TAG_LINES = LineFormat("tags", schemas.ITEM_TAGS)
@@ -73,19 +99,21 @@ def repair_comma_names(item_lines: DataFrame) -> DataFrame:
     A line with too many fields that ends in an audience size is read from both ends: the id from
     the left, four fields from the right, and all that lies between is the name.
     """
-    fields = F.col("fields")
     after_name = schemas.ITEM_FIELDS[1:]
-    from_the_right = {
-        column: text.strip(F.element_at(fields, at - len(after_name)))
-        for at, column in enumerate(after_name)
-    }
-    name_parts = F.slice(fields, 2, F.size(fields) - 1 - len(after_name))
-    mended = {"name": text.unquote(text.strip(F.array_join(name_parts, ","))), **from_the_right}
-    repaired = (F.size(fields) > len(schemas.CATALOGUE)) & text.matches(mended["members"], "[0-9]+")
-    well_formed = ITEM_LINES.inspect(item_lines).where(F.col("reason").isNull())
-    return well_formed.select(
-        "line_no",
-        "item_id",
-        *(F.when(repaired, new).otherwise(F.col(old)).alias(old) for old, new in mended.items()),
-        repaired.alias("repaired"),
+    name_parts = F.slice("fields", 2, F.size("fields") - 1 - len(after_name))
+    mended = {"name": text.unquote(text.strip(F.array_join(name_parts, ",")))}
+    for at, column in enumerate(after_name):
+        mended[column] = text.strip(F.try_element_at("fields", F.lit(at - len(after_name))))
+    too_long = F.size("fields") > len(schemas.CATALOGUE)
+
+    lines = (
+        ITEM_LINES.inspect(item_lines)
+        .where("well_formed")
+        .withColumn("fields", text.split_fields(F.col("value")))
+        .withColumn("repaired", too_long & text.matches(mended["members"], "[0-9]+"))
     )
+    columns = [
+        F.when(F.col("repaired"), value).otherwise(F.col(column)).alias(column)
+        for column, value in mended.items()
+    ]
+    return lines.select("line_no", "item_id", *columns, "repaired")

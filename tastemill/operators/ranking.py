@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.operators.skew import skew_join
-from tastemill.session import materialise
+from tastemill.scratch import materialise
 
 TIE_DECIMALS = 9
 
-# monotonically_increasing_id() holds a row's number within its partition in these low bits.
+# monotonically_increasing_id() holds a row's number within its partition in these low bits, and
+# the partition's number above them.
 _ROW_BITS = 33
 
 
@@ -21,8 +22,7 @@ def best_first(score: str, tie_break: str, rounded: bool = False) -> list[Column
 
     With ``rounded``, scores that differ only by floating-point noise count as equal.
     """
-    value = F.round(score, TIE_DECIMALS) if rounded else F.col(score)
-    return [value.desc(), F.col(tie_break).asc()]
+    return [F.desc(F.round(score, TIE_DECIMALS) if rounded else score), F.asc(tie_break)]
 
 
 def top_k(rows: DataFrame, group: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
@@ -32,13 +32,13 @@ def top_k(rows: DataFrame, group: Sequence[str], order: Sequence[Column], k: int
     rows from each input partition.
     """
     rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+    return rows.withColumn("rank", rank).where(f"rank <= {k}")
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """The one row of each key that comes first in ``order``."""
+    """The one row of each key that comes first in ``order``; limited like :func:`top_k`."""
     place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
@@ -47,13 +47,14 @@ def number_rows(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     The sort is range-partitioned and written once; only the partition sizes are collected.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    ordered = materialise(ordered.withColumn("_serial", F.monotonically_increasing_id()))
-    partition = F.shiftright("_serial", _ROW_BITS).cast("int")
+    ordered = materialise(ordered.withColumn("_row_id", F.monotonically_increasing_id()))
+    partition = F.expr(f"int(_row_id >> {_ROW_BITS})")
+    place_in_partition = F.expr(f"(_row_id & {(1 << _ROW_BITS) - 1}) + 1")
+
     sizes = dict(ordered.groupBy(partition).count().collect())
-    before = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=0)
-    rows_before = F.get(F.lit(np.fromiter(before, np.int64)), partition)
-    within = F.col("_serial").bitwiseAND((1 << _ROW_BITS) - 1)
-    return ordered.withColumn("position", rows_before + within + 1).drop("_serial")
+    starts = accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=0)
+    rows_before = F.get(F.lit(np.fromiter(starts, np.int64)), partition)
+    return ordered.withColumn("position", rows_before + place_in_partition).drop("_row_id")
 
 
 def number_within(rows: DataFrame, group: str, order: Sequence[Column]) -> DataFrame:
@@ -65,7 +66,7 @@ def number_within(rows: DataFrame, group: str, order: Sequence[Column]) -> DataF
     groups = numbered.groupBy(group).agg(
         F.min("position").alias("_first"), F.count("*").alias("length")
     )
-    position = F.col("position") - F.col("_first") + 1
+    position = F.expr("position - _first + 1")
     return skew_join(numbered, groups, group).withColumn("position", position).drop("_first")
 
 
@@ -81,4 +82,4 @@ def unnest(lists: DataFrame) -> DataFrame:
     """The inverse of :func:`nest`: one row per entry of ``recs``, with its ``rank``."""
     group = [column for column in lists.columns if column != "recs"]
     entries = lists.select(*group, F.posexplode("recs").alias("index", "entry"))
-    return entries.select(*group, (F.col("index") + 1).alias("rank"), "entry.*")
+    return entries.selectExpr(*group, "index + 1 AS rank", "entry.*")

@@ -70,8 +70,8 @@ def mean_rating(ratings: DataFrame) -> DataFrame:
 
 def mean_score(ratings: DataFrame) -> DataFrame:
     """``n_scores`` and ``avg`` over each item's real scores; items without any have no row."""
-    scores = ratings.where(is_score())
-    return scores.groupBy("item_id").agg(F.count("*").alias("n_scores"), F.avg("rating").alias("avg"))
+    items = ratings.where(is_score()).groupBy("item_id")
+    return items.agg(F.count("*").alias("n_scores"), F.avg("rating").alias("avg"))
 
 
 def damped_mean_score(ratings: DataFrame, prior_weight: float) -> DataFrame:
@@ -87,26 +87,27 @@ def rating_distribution(ratings: DataFrame) -> DataFrame:
 
     The median is read off the counts per distinct value, so no item's ratings are gathered.
     """
-    rating, n_scores = F.col("rating"), F.col("n_scores")
     per_value = ratings.groupBy("item_id", "rating").agg(
         F.count_if(is_unscored()).alias("n_unscored"), F.count_if(is_score()).alias("n_scores")
     )
     item = Window.partitionBy("item_id")
-    up_to_here = F.sum(n_scores).over(item.orderBy("rating"))
-    half = F.sum(n_scores).over(item) / 2
-    in_the_middle = (n_scores > 0) & (up_to_here >= half) & (up_to_here - n_scores <= half)
-    bins = [
-        F.sum(F.when((rating >= low) & (rating < low + 1), n_scores).otherwise(0))
+    running = {
+        "up_to_here": F.sum("n_scores").over(item.orderBy("rating")),
+        "half": F.sum("n_scores").over(item) / 2,
+    }
+    in_the_middle = "n_scores > 0 AND half BETWEEN up_to_here - n_scores AND up_to_here"
+    bins = ", ".join(
+        f"sum(if(rating >= {low} AND rating < {low + 1}, n_scores, 0))"
         for low in range(LOWEST_SCORE, HIGHEST_SCORE + 1)
-    ]
+    )
     return (
-        per_value.withColumn("middle", F.when(in_the_middle, rating))
+        per_value.withColumns(running)
         .groupBy("item_id")
         .agg(
-            F.sum("n_unscored").alias("n_unscored"),
-            F.sum(n_scores).alias("n_scores"),
-            F.array(*bins).alias("histogram"),
-            F.avg("middle").alias("median"),
+            F.expr("sum(n_unscored) AS n_unscored"),
+            F.expr("sum(n_scores) AS n_scores"),
+            F.expr(f"array({bins}) AS histogram"),
+            F.expr(f"avg(rating) FILTER (WHERE {in_the_middle}) AS median"),
         )
     )
 

@@ -7,7 +7,11 @@ from tastemill.plans.load import CATALOGUE, ITEM_TAGS, RATINGS, SEARCH_INDEX
 from tastemill.sources.external import DocumentDatabase, SearchIndex
 from tastemill.sources.store import Replace, Store
 
-COLLECTIONS = {CATALOGUE: schemas.CATALOGUE, RATINGS: schemas.RATINGS, ITEM_TAGS: schemas.ITEM_TAGS}
+COLLECTIONS = {
+    CATALOGUE: schemas.CATALOGUE,
+    RATINGS: schemas.RATINGS,
+    ITEM_TAGS: schemas.ITEM_TAGS,
+}
 LOOKUP_INDEXES = (
     (CATALOGUE, "item_id"),
     (RATINGS, "user_id"),

@@ -6,15 +6,16 @@ from dataclasses import asdict, replace
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.operators import als
-from tastemill.operators.als import AlsSettings
-from tastemill.operators.model import FactorModel
+from tastemill.models import als
+from tastemill.models.als import AlsSettings
+from tastemill.models.factors import FactorModel
 from tastemill.operators.ranking import nest
-from tastemill.operators.recommend import LIST_LENGTH, recommend
-from tastemill.operators.similarity import SIMILARITY_THRESHOLD, neighbours
-from tastemill.operators.tiles import Vectors
+from tastemill.recommenders.by_model import recommend
+from tastemill.recommenders.lists import LIST_LENGTH
 from tastemill.sources.store import Mark, Replace, Store
 from tastemill.sources.tables import Tables
+from tastemill.vectors.similarity import SIMILARITY_THRESHOLD, neighbours
+from tastemill.vectors.tiles import Vectors
 
 USER_RECS, SIMILAR_ITEMS = "user_recs", "similar_items"
 USER_VECTORS, ITEM_VECTORS, MODEL_SETTINGS = "user_vectors", "item_vectors", "model_settings"
@@ -39,12 +40,11 @@ def similar_items_table(
 
 def model_tables(model: FactorModel, settings: AlsSettings) -> dict[str, Replace]:
     """Both sides of a trained model, and the settings that it was trained with."""
-    spark = model.users.frame.sparkSession
     recorded = [F.lit(value).alias(name) for name, value in asdict(settings).items()]
     return {
-        USER_VECTORS: Replace(model.users.frame.withColumnRenamed("id", "user_id")),
-        ITEM_VECTORS: Replace(model.items.frame.withColumnRenamed("id", "item_id")),
-        MODEL_SETTINGS: Replace(spark.range(1, numPartitions=1).select(*recorded)),
+        USER_VECTORS: Replace(model.users.named("user_id")),
+        ITEM_VECTORS: Replace(model.items.named("item_id")),
+        MODEL_SETTINGS: Replace(model.users.spark.range(1, numPartitions=1).select(*recorded)),
     }
 
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.operators import genres
 from tastemill.operators.ranking import nest
-from tastemill.operators.recommend import recommend_by_genre
 from tastemill.operators.statistics import mean_rating
 from tastemill.queries import fragments as sql
+from tastemill.recommenders.by_history import recommend_by_genre
 from tastemill.sources.tables import Tables
 
 
@@ -14,11 +14,14 @@ def _members(tables: Tables) -> DataFrame:
     return genres.genre_members(tables.item_tags, tables.genres)
 
 
+def _entries(tables: Tables) -> DataFrame:
+    return genres.chart_entries(tables.catalogue, tables.item_tags, tables.genres)
+
+
 def genre_top10(spark: SparkSession, location: str) -> DataFrame:
     """For each genre, the list of its ten catalogue entries with the highest mean rating."""
     tables = Tables(spark, location)
-    entries = genres.chart_entries(tables.catalogue, tables.item_tags, tables.genres)
-    return nest(genres.genre_charts(entries, mean_rating(tables.ratings)), ["genre"])
+    return nest(genres.genre_charts(_entries(tables), mean_rating(tables.ratings)), ["genre"])
 
 
 GENRE_TOP10_SQL = f"""
@@ -26,6 +29,41 @@ SELECT genre, list(struct_pack(item_id, score) ORDER BY rank) AS recs
 FROM {sql.GENRE_CHARTS} GROUP BY genre"""
 
 
+def unscored_mark_effect(spark: SparkSession, location: str) -> DataFrame:
+    """The genre charts with the watched-only mark counted as -1, next to those without it."""
+    tables = Tables(spark, location)
+    return genres.unscored_mark_effect(_entries(tables), tables.ratings)
+
+
+UNSCORED_MARK_EFFECT_SQL = f"""
+WITH rivals AS (
+    SELECT DISTINCT g.genre, item_id, score AS with_mark, coalesce(avg, 0.0) AS without_mark
+    FROM genres g JOIN {sql.SCORED_ITEMS} i ON contains(lower(i.genre), lower(g.genre))
+    LEFT JOIN {sql.ITEM_SCORES} USING (item_id)),
+places AS (
+    SELECT *, row_number() OVER (PARTITION BY genre ORDER BY with_mark DESC, item_id) AS a,
+           row_number() OVER (PARTITION BY genre ORDER BY without_mark DESC, item_id) AS b
+    FROM rivals)
+SELECT genre, item_id,
+       if(a <= 10, a, NULL)::INTEGER AS rank_with_mark,
+       if(a <= 10, with_mark, NULL) AS score_with_mark,
+       if(b <= 10, b, NULL)::INTEGER AS rank_without_mark,
+       if(b <= 10, without_mark, NULL) AS score_without_mark
+FROM places WHERE least(a, b) <= 10"""
+
+
+def genre_name_audit(spark: SparkSession, location: str) -> DataFrame:
+    """For every genre name, how many items it matches, and how many of them by a whole tag."""
+    tables = Tables(spark, location)
+    return genres.genre_name_audit(tables.item_tags, tables.genres)
+
+
+GENRE_NAME_AUDIT_SQL = """
+SELECT genre, count(DISTINCT item_id) AS n_items,
+       count(DISTINCT item_id) FILTER (lower(tag) = lower(genre) AND tag <> '') AS n_whole_tag
+FROM genres LEFT JOIN item_tags ON contains(lower(tag), lower(genre)) GROUP BY genre"""
+
+
 def weighted_genre_top10(spark: SparkSession, location: str) -> DataFrame:
     """Each genre's ten best items by a mean score that is damped towards the overall mean."""
     tables = Tables(spark, location)

@@ -7,7 +7,7 @@ from tastemill.operators import parsing
 from tastemill.operators.parsing import ITEM_LINES, RATING_LINES, TAG_LINES
 from tastemill.plans import load, merge
 from tastemill.queries import fragments as sql
-from tastemill.session import scratch_path
+from tastemill.scratch import scratch_path
 from tastemill.sources.delivery import Delivery, read_lines
 from tastemill.sources.documents import read_rating_documents, write_rating_documents
 from tastemill.sources.store import Store
@@ -101,7 +101,8 @@ QUALIFY line_no = max(line_no) OVER (PARTITION BY item_id)"""
 def rating_lookup_tables(spark: SparkSession, location: str) -> DataFrame:
     """Store the ratings for lookup by user and by item, and sum up what each copy holds per id."""
     store = Store(spark, scratch_path(spark, "store"))
-    store.commit(load.rating_lookup_tables(Tables(spark, location).ratings))
+    ratings = Tables(spark, location).ratings
+    store.commit(load.rating_lookup_tables(ratings, ratings.count()))
 
     def contents(table: str, side: str) -> DataFrame:
         keys = F.lit(side).alias("lookup"), F.col(f"{side}_id").alias("id")

@@ -11,7 +11,7 @@ from tastemill.operators import sketches, statistics
 from tastemill.operators.ranking import unnest
 from tastemill.plans import statistics as job
 from tastemill.queries import fragments as sql
-from tastemill.session import scratch_path
+from tastemill.scratch import scratch_path
 from tastemill.sources.tables import Tables
 
 REPORTING_DATE = date(2024, 1, 1)

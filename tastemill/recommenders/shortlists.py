@@ -1,0 +1,157 @@
+"""Nearly each user's best items, where scoring every user against every item costs too much.
+
+Users are sorted into *cells* of similar taste, and each is scored only against the items that
+the centre of the cell likes well enough. Scores are exact and nothing false is returned; a stated
+share of the true lists may be missing.
+"""
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tastemill.functions.vectors import is_nonzero
+from tastemill.models.factors import FactorModel
+from tastemill.recommenders.by_model import POSITIVE_SCORES, as_recs, recommend
+from tastemill.recommenders.lists import LIST_LENGTH
+from tastemill.session import map_concurrently, task_slots
+from tastemill.vectors.arrays import locate, to_lists, to_matrix, unit_rows
+from tastemill.vectors.search import best_across_tiles, best_per_tile, top_matches
+from tastemill.vectors.tiles import Grid, Vectors, block_bytes
+
+LIST_RECALL = 0.96
+USERS_PER_CELL = 2048
+
+_MAX_CELLS = 128
+_SAMPLED_USERS, _SAMPLED_ITEMS, _PROBES = 4096, 1024, 256
+_CENTRE_ITERATIONS = 6
+
+
+@dataclass(frozen=True)
+class _Shortlists:
+    """Cells of like-minded users. An item is on a cell's shortlist if it reaches the cell's bar."""
+
+    centres: np.ndarray
+    bars: np.ndarray
+
+    def cell_of(self, users: np.ndarray) -> np.ndarray:
+        return (users @ self.centres.T).argmax(axis=1)
+
+    def listed(self, items: np.ndarray) -> np.ndarray:
+        return items @ self.centres.T >= self.bars
+
+
+def _sample(vectors: Vectors, size: int) -> pa.Table:
+    """Up to ``size`` non-zero vectors: those whose ids hash lowest, whatever the row order."""
+    draw = F.expr("xxhash64('sample', id) / pow(2, 64) + 0.5")
+    likely = vectors.frame.select("id", "features").where(draw * vectors.rows <= 2 * size)
+    return likely.where(is_nonzero(F.col("features"))).orderBy(draw).limit(size).toArrow()
+
+
+def _taste_centres(users: np.ndarray, cells: int) -> np.ndarray:
+    """Spherical k-means over a sample that is in random order."""
+    directions = unit_rows(users)
+    centres = directions[:cells]
+    for _ in range(_CENTRE_ITERATIONS):
+        sums = np.zeros_like(centres)
+        np.add.at(sums, (directions @ centres.T).argmax(axis=1), directions)
+        centres = np.where(sums.any(axis=1, keepdims=True), unit_rows(sums), centres)
+    return centres
+
+
+def _true_lists(model: FactorModel, probes: pa.Table, k: int) -> pa.Table:
+    """For each probe user's ``id``, the ``features`` of the user's exact ``k`` best items."""
+    users = Vectors(model.users.spark.createDataFrame(probes), len(probes), model.users.width)
+    best = top_matches(users, model.items, k, POSITIVE_SCORES)
+    return best.join(model.items.named("match_id"), "match_id").select("id", "features").toArrow()
+
+
+def _calibrate(
+    model: FactorModel, users: pa.Table, items: np.ndarray, cells: int, k: int, recall: float
+) -> _Shortlists:
+    """Place the cells, and set their bars so that ``recall`` of some true lists is shortlisted.
+
+    A bar is the same number of standard deviations above the mean item in every cell. The probe
+    users take no part in placing the cells, which would flatter the estimate.
+    """
+    probes = users.slice(0, _PROBES)
+    others = users.slice(_PROBES) if len(users) >= 2 * _PROBES else users
+    centres = _taste_centres(to_matrix(others["features"]), cells)
+    no_bars = _Shortlists(centres, np.full(len(centres), -np.inf))
+    truth = _true_lists(model, probes, k)
+    if not len(truth):
+        return no_bars
+
+    typical = items @ centres.T
+    mean, spread = typical.mean(axis=0), typical.std(axis=0) + 1e-6 * np.abs(items).max()
+    cell = no_bars.cell_of(to_matrix(probes["features"]))[locate(truth["id"], probes["id"])]
+    reached = np.einsum("ij,ij->i", to_matrix(truth["features"]), centres[cell])
+    level = np.quantile((reached - mean[cell]) / spread[cell], 1 - recall, method="lower")
+    return _Shortlists(centres, mean + (level - 1e-6) * spread)
+
+
+def _grid_shapes(
+    model: FactorModel, user_shares: np.ndarray, item_shares: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each cell's height and width: its blocks fit a task, and no tile has much of the work."""
+    spark = model.users.spark
+
+    def blocks(shares: np.ndarray, side: Vectors) -> np.ndarray:
+        return np.floor(shares * side.rows * side.width * 8 / block_bytes(spark)) + 1
+
+    widths = blocks(item_shares, model.items)
+    work = user_shares * item_shares / (user_shares @ item_shares)
+    tiles = min(2 * task_slots(spark), model.users.useful_blocks)
+    heights = np.maximum(blocks(user_shares, model.users), np.ceil(work * tiles / widths))
+    return heights.astype(np.int64), widths.astype(np.int64)
+
+
+def shortlisted_recommendations(
+    model: FactorModel,
+    k: int = LIST_LENGTH,
+    recall: float = LIST_RECALL,
+    users_per_cell: int = USERS_PER_CELL,
+) -> DataFrame:
+    """About ``recall`` of each user's ``k`` best items with a positive score.
+
+    Samples of a fixed size place the cells and size the shortlists; then every user and every
+    item is assigned. Each cell gets a grid of tiles to fit its size, so a cell that holds a third
+    of all users is spread like any other work.
+    """
+    wanted = [(model.users, _SAMPLED_USERS), (model.items, _SAMPLED_ITEMS)]
+    users, items = map_concurrently(model.users.spark, lambda each: _sample(*each), wanted)
+    if not len(users) or not len(items):
+        return recommend(model, k)
+    user_sample, item_sample = to_matrix(users["features"]), to_matrix(items["features"])
+    cells = min(_MAX_CELLS, math.ceil(model.users.rows / users_per_cell))
+    shortlists = _calibrate(model, users, item_sample, cells, k, recall)
+
+    residents = np.bincount(shortlists.cell_of(user_sample), minlength=len(shortlists.bars))
+    listed = shortlists.listed(item_sample).sum(axis=0)
+    heights, widths = _grid_shapes(model, (residents + 1) / len(users), (listed + 1) / len(items))
+    origins = np.cumsum(heights * widths) - heights * widths
+    grid = Grid(*(F.get(F.lit(numbers), "cell") for numbers in (heights, widths, origins)))
+
+    @F.arrow_udf("int")
+    def cell_of(features: pa.Array) -> pa.Array:
+        return pa.array(shortlists.cell_of(to_matrix(features)), pa.int32())
+
+    @F.arrow_udf("array<int>")
+    def cells_listing(features: pa.Array) -> pa.Array:
+        listing = shortlists.listed(to_matrix(features))
+        return to_lists(np.nonzero(listing)[1].astype(np.int32), listing.sum(axis=1))
+
+    def tiled(side: Vectors, cell: Column, tile: Column) -> DataFrame:
+        return side.frame.withColumn("cell", cell).select(tile.alias("tile"), "id", "features")
+
+    matches = best_per_tile(
+        k,
+        POSITIVE_SCORES,
+        int(heights @ widths),
+        queries=tiled(model.users, cell_of("features"), grid.tiles_of_left()),
+        candidates=tiled(model.items, F.explode(cells_listing("features")), grid.tiles_of_right()),
+    )
+    return as_recs(matches if widths.max() == 1 else best_across_tiles(matches, k, POSITIVE_SCORES))

@@ -1,36 +1,31 @@
-"""The Spark session, and the shared folder that holds intermediate results."""
+"""The Spark session that the jobs are tuned for, and running actions side by side on it."""
 
-import tempfile
-import threading
-import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-
-from tastemill.sources.files import Folder
+from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 R = TypeVar("R")
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Joins on a hot key rely on adaptive execution to split it.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Streams keep state per item or per pair for good, which would outgrow the JVM heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording a Python call site costs milliseconds per column expression, in every micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_scratch_by_application: dict[str, Folder] = {}
-_scratch_lock = threading.Lock()
-
 
 def build_session(
     name: str = "tastemill", settings: Mapping[str, str] | None = None
@@ -45,41 +40,14 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def shared_root(spark: SparkSession) -> str:
-    """The folder that every executor can reach; only a local session may do without one."""
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if context.master.split("[")[0] != "local":
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return f"file://{tempfile.gettempdir()}"
-
-
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in shared storage whose content lasts until this application ends."""
-    application = spark.sparkContext.applicationId
-    with _scratch_lock:
-        if application not in _scratch_by_application:
-            root = Folder(spark, shared_root(spark))
-            _scratch_by_application[application] = root.temporary_subfolder("tastemill")
-    return _scratch_by_application[application].path_of(f"{purpose}-{uuid.uuid4().hex}")
-
-
-def materialise(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into a table in shared storage and return that table.
+def map_concurrently(spark: SparkSession, action: Callable[[T], R], inputs: Iterable[T]) -> list[R]:
+    """Run independent Spark actions side by side, so one's last tasks don't idle the cluster.
 
-    This cuts the lineage, survives the loss of any executor, and gives the optimiser the true
-    size of the result instead of an estimate.
+    The actions inherit the caller's job group, so they are cancelled together with it.
     """
-    spark = frame.sparkSession
-    path = scratch_path(spark, "table")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
-def map_concurrently(spark: SparkSession, action: Callable[[T], R], inputs: Iterable[T]) -> list[R]:
-    """Run independent Spark actions side by side, so one's last tasks don't idle the cluster."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), each) for each in inputs]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), each)
+            for each in inputs
+        ]
         return [future.result() for future in running]

@@ -9,38 +9,44 @@ from pyspark.sql import functions as F
 
 from tastemill import schemas
 
+_MAX_BROADCAST_BYTES = 256 << 20
+
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """A text file as ``line_no`` (from 1) and ``value``.
 
     A folder is read as one file made of its parts in the order of their names. The splits of a
     large file are still read in parallel: a first pass counts the lines of each, and only these
-    counts, one per split, are collected.
+    counts, one per split, are collected. They turn Spark's row ids, which are consecutive within
+    a split, into line numbers.
     """
-    lines = spark.read.text(path).select(
+    lines = spark.read.text(path).selectExpr(
         "value",
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("serial"),
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS row_id",
     )
     splits = (
         lines.groupBy("file", "split")
-        .agg(F.max("serial").alias("last_serial"), F.count("*").alias("n_lines"))
+        .agg(F.max("row_id").alias("last_row_id"), F.count("*").alias("n_lines"))
         .toArrow()
         .sort_by([("file", "ascending"), ("split", "ascending")])
     )
-    shift = pc.subtract(pc.cumulative_sum(splits["n_lines"]), splits["last_serial"])
-    shifts = pa.table({"file": splits["file"], "split": splits["split"], "shift": shift})
-    return lines.join(spark.createDataFrame(shifts), ["file", "split"], "left").select(
-        (F.col("serial") + F.col("shift")).alias("line_no"), "value"
-    )
+    shift = pc.subtract(pc.cumulative_sum(splits["n_lines"]), splits["last_row_id"])
+    known = pa.table({"file": splits["file"], "split": splits["split"], "shift": shift})
+    shifts = spark.createDataFrame(known)
+    if known.nbytes <= _MAX_BROADCAST_BYTES:
+        shifts = F.broadcast(shifts)
+    numbered = lines.join(shifts, ["file", "split"], "left")
+    return numbered.selectExpr("row_id + shift AS line_no", "value")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_no`` (larger is later) and ``value`` of a text file or of a ``.parquet`` table."""
-    if str(path).rstrip("/").endswith(".parquet"):
-        return schemas.require_columns(spark.read.parquet(str(path)), schemas.LINES, str(path))
-    return read_text_lines(spark, str(path))
+    path = str(path)
+    if path.rstrip("/").endswith(".parquet"):
+        return schemas.require_columns(spark.read.parquet(path), schemas.LINES, path)
+    return read_text_lines(spark, path)
 
 
 @dataclass(frozen=True)

@@ -37,7 +37,7 @@ class DocumentDatabase:
         try:
             from pymongo import MongoClient
         except ImportError as missing:
-            raise RuntimeError("creating indexes needs: pip install tastemill[mongodb]") from missing
+            raise RuntimeError("creating indexes needs the 'mongodb' extra") from missing
         with MongoClient(self.uri) as client:
             for collection, column in indexes:
                 client[self.database][collection].create_index(column)

@@ -1,5 +1,6 @@
 """Small control files on whatever file system Spark is configured for (HDFS, S3, local, ...)."""
 
+import copy
 import uuid
 
 from pyspark.sql import SparkSession
@@ -9,19 +10,23 @@ class Folder:
     """A folder reached through Hadoop's file system API; it need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         given = self._hadoop_path(str(path))
         self._files = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self._root = self._files.makeQualified(given)
-        self.path = self._root.toString()
+        self.path = self._files.makeQualified(given).toString()
 
     def path_of(self, name: str) -> str:
         """The full path of an entry."""
         return f"{self.path}/{name}"
 
     def _entry(self, name: str):
-        return self._hadoop_path(self._root, name)
+        return self._hadoop_path(self.path_of(name))
+
+    def subfolder(self, name: str) -> "Folder":
+        """The folder of that name inside this one."""
+        inner = copy.copy(self)
+        inner.path = self.path_of(name)
+        return inner
 
     def has(self, name: str) -> bool:
         """Whether the entry exists."""
@@ -29,9 +34,10 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of all entries, sorted."""
-        if not self._files.exists(self._root):
+        own = self._hadoop_path(self.path)
+        if not self._files.exists(own):
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._root))
+        return sorted(status.getPath().getName() for status in self._files.listStatus(own))
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -51,9 +57,20 @@ class Folder:
             stream.close()
         return not self.has(name) and self._files.rename(draft, self._entry(name))
 
-    def temporary_subfolder(self, prefix: str) -> "Folder":
-        """Make a new, uniquely named subfolder that is removed when the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self._files.mkdirs(self._entry(name))
-        self._files.deleteOnExit(self._entry(name))
-        return Folder(self._spark, self.path_of(name))
+
+class TemporaryFolder(Folder):
+    """A uniquely named folder made below ``parent``: the only kind that is ever removed.
+
+    If :meth:`remove` isn't called, it goes when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/tastemill-{uuid.uuid4().hex}")
+        self._made = self._hadoop_path(self.path)
+        self._files.mkdirs(self._made)
+        self._files.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        self._files.delete(self._made, True)
+        self._files.cancelDeleteOnExit(self._made)

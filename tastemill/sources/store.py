@@ -1,19 +1,22 @@
-"""Publishing tables so that a job which stops midway changes nothing.
+"""Publishing a job's tables together, so that a job which stops midway changes nothing.
 
-Spark writes every change to a fresh folder. One small JSON file in ``_commits`` then names the
-folders that make up each table, together with progress marks such as the last stream batch.
-Readers therefore see all tables of a job change at once, and a job that is run again can tell
-what it has already done. Nothing is overwritten or deleted; :meth:`Store.superseded` lists what
-a retention policy may remove. A table has one writer at a time.
+Spark writes each change to a fresh folder of ordinary Parquet or JSON files. A small JSON
+manifest in ``_commits`` then names the folders of every table, and holds progress marks such as
+the last batch of a stream. Readers see all tables of a job change at once, and a job that is run
+again can tell what it has already done.
+
+Nothing is overwritten or deleted; :meth:`Store.superseded` lists what a retention policy may
+remove. A table has one writer at a time.
 """
 
 import json
+import math
 import threading
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,7 +24,8 @@ from tastemill.operators.ranking import first_per_key
 from tastemill.session import map_concurrently
 from tastemill.sources.files import Folder
 
-LOOKUP_BUCKETS = 16
+MIN_LOOKUP_BUCKETS = 16
+ROWS_PER_LOOKUP_BUCKET = 50_000_000
 MERGE_EVERY = 8
 
 _BUCKET, _VERSION, _REMOVED = "lookup_bucket", "_version", "_removed"
@@ -30,14 +34,36 @@ _commit_lock = threading.Lock()
 Mark = int | str
 
 
+@dataclass(frozen=True)
+class LookupLayout:
+    """Rows partitioned by a hash of an id ``column`` and sorted by it within each file."""
+
+    column: str
+    buckets: int = MIN_LOOKUP_BUCKETS
+
+    @classmethod
+    def sized(cls, column: str, n_rows: int) -> "LookupLayout":
+        """Enough buckets that a lookup reads about as much however large the table is."""
+        return cls(column, max(MIN_LOOKUP_BUCKETS, math.ceil(n_rows / ROWS_PER_LOOKUP_BUCKET)))
+
+    def bucket_of(self, key: Column) -> Column:
+        """The bucket that holds an id."""
+        return F.pmod(F.xxhash64(key.cast("bigint")), F.lit(self.buckets)).cast("int")
+
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Rebalancing lets adaptive execution spread a hot id's bucket over many tasks."""
+        bucketed = rows.withColumn(_BUCKET, self.bucket_of(F.col(self.column)))
+        ordered = bucketed.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, self.column)
+        return ordered.write.partitionBy(_BUCKET)
+
+
 @dataclass(frozen=True)
 class Replace:
-    """Make ``rows`` the whole table, laid out for :meth:`Store.lookup` if ``lookup_by`` is set."""
+    """Make ``rows`` the whole table; with a ``layout`` it serves :meth:`Store.lookup`."""
 
     rows: DataFrame
+    layout: LookupLayout | None = None
     format: str = "parquet"
-    lookup_by: str | None = None
-    buckets: int = LOOKUP_BUCKETS
 
 
 @dataclass(frozen=True)
@@ -49,7 +75,10 @@ class Append:
 
 @dataclass(frozen=True)
 class Upsert:
-    """Let each row replace the stored row with its key, or remove it where ``remove_if`` holds."""
+    """Let each row replace the stored row with its key, or remove it where ``remove_if`` holds.
+
+    Only ``rows`` are written. Reading the table picks the newest row of each key.
+    """
 
     rows: DataFrame
     key: Sequence[str]
@@ -61,22 +90,18 @@ Change = Replace | Append | Upsert
 
 @dataclass(frozen=True)
 class _Table:
-    """A table's entry in a commit. ``version`` counts the changes since it was last replaced."""
+    """A table's entry in the manifest. ``version`` counts the changes since it was replaced."""
 
     schema: dict
     format: str = "parquet"
+    layout: dict | None = None
+    key: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
     version: int = 0
-    key: list[str] = field(default_factory=list)
-    lookup_by: str | None = None
-    buckets: int = LOOKUP_BUCKETS
 
     @property
-    def columns(self) -> list[str]:
-        return StructType.fromJson(self.schema).names
-
-    def bucket_of(self, key: Column) -> Column:
-        return F.pmod(F.xxhash64(key.cast("bigint")), F.lit(self.buckets)).cast("int")
+    def struct(self) -> StructType:
+        return StructType.fromJson(self.schema)
 
 
 class Store:
@@ -85,21 +110,27 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root)
-        self._commits = Folder(spark, self.root.path_of("_commits"))
-        self._newest_seen: int | None = None
+        self._commits = self.root.subfolder("_commits")
+        self._last_read: dict | None = None
 
     def tables(self) -> list[str]:
         """The names of all published tables."""
-        return sorted(self._latest()["tables"])
+        return sorted(self._manifest()["tables"])
 
     def mark(self, name: str, default: Mark | None = None) -> Mark | None:
         """The value last committed for a progress mark."""
-        return self._latest()["marks"].get(name, default)
+        return self._manifest()["marks"].get(name, default)
 
     def paths(self, name: str) -> list[str]:
         """The folders that hold a table's current files."""
         return [self.root.path_of(folder) for folder in self._table(name).folders]
 
+    def superseded(self) -> list[str]:
+        """Folders that no table uses now. A running job's unfinished output is among them."""
+        homes = [self.root.subfolder(name) for name in self.tables()]
+        present = {home.path_of(entry) for home in homes for entry in home.names()}
+        return sorted(present.difference(*map(self.paths, self.tables())))
+
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
         """A table as it is now; later commits don't affect the returned frame.
 
@@ -109,118 +140,105 @@ class Store:
         rows = self._scan(table, table.folders)
         if matching is not None:
             wanted = matching.toDF(*(f"_wanted_{column}" for column in matching.columns))
-            same = [F.col(column).eqNullSafe(F.col(f"_wanted_{column}")) for column in matching.columns]
+            same = [F.expr(f"{column} <=> _wanted_{column}") for column in matching.columns]
             rows = rows.join(wanted, same, "left_semi")
         if table.key:
             rows = _newest_per_key(rows, table) if len(table.folders) > 1 else rows
-            rows = rows.where(~F.col(_REMOVED).eqNullSafe(True))
-        return rows.select(*table.columns)
+            rows = rows.where(f"{_REMOVED} IS NOT TRUE")
+        return rows.select(*table.struct.names)
 
     def lookup(self, name: str, key: int) -> DataFrame:
-        """The rows of one id, read from one bucket, whose files are sorted by id."""
+        """The rows of one id. Only its bucket is read, and of that only the pages with the id."""
         table = self._table(name)
-        if table.lookup_by is None:
+        if table.layout is None:
             raise ValueError(f"table '{name}' isn't laid out for lookups")
-        wanted = (F.col(_BUCKET) == table.bucket_of(F.lit(key))) & (F.col(table.lookup_by) == key)
-        return self._scan(table, table.folders).where(wanted).select(*table.columns)
-
-    def superseded(self) -> list[str]:
-        """Folders that no table uses now. A running job's unfinished output is among them."""
-        current = {path for name in self.tables() for path in self.paths(name)}
-        homes = [Folder(self.spark, self.root.path_of(name)) for name in self.tables()]
-        present = [home.path_of(entry) for home in homes for entry in home.names()]
-        return [path for path in present if path not in current]
+        layout = LookupLayout(**table.layout)
+        wanted = (F.col(_BUCKET) == layout.bucket_of(F.lit(key))) & (F.col(layout.column) == key)
+        return self._scan(table, table.folders).where(wanted).select(*table.struct.names)
 
     def commit(
         self, changes: Mapping[str, Change], marks: Mapping[str, Mark] | None = None
     ) -> None:
         """Write all changes, then make them and the progress marks visible in one step."""
-        written = map_concurrently(self.spark, lambda name: self._write(name, changes[name]), changes)
+        written = map_concurrently(self.spark, lambda each: self._write(*each), changes.items())
+        tables = dict(zip(changes, map(asdict, written)))
         with _commit_lock:
             while True:
-                commit = self._latest()
-                commit["number"] += 1
-                commit["tables"].update(zip(changes, map(asdict, written)))
-                commit["marks"].update(marks or {})
-                name = _commit_name(commit["number"])
-                if self._commits.create_text(name, json.dumps(commit)):
+                latest = self._manifest()
+                manifest = {
+                    "number": latest["number"] + 1,
+                    "tables": {**latest["tables"], **tables},
+                    "marks": {**latest["marks"], **(marks or {})},
+                }
+                name = _commit_name(manifest["number"])
+                if self._commits.create_text(name, json.dumps(manifest)):
                     return
                 if not self._commits.has(name):
                     raise OSError(f"could not create {self._commits.path_of(name)}")
 
-    def _latest(self) -> dict:
-        number = self._newest_seen
-        if number is None:
+    def _manifest(self) -> dict:
+        """The newest manifest. The folder is listed once; later ones are found by counting on."""
+        known = self._last_read or {"number": 0, "tables": {}, "marks": {}}
+        number = known["number"]
+        if self._last_read is None:
             stems = (name.removesuffix(".json") for name in self._commits.names())
             number = max((int(stem) for stem in stems if stem.isdigit()), default=0)
         while self._commits.has(_commit_name(number + 1)):
             number += 1
-        self._newest_seen = number
-        if number == 0:
-            return {"number": 0, "tables": {}, "marks": {}}
-        return json.loads(self._commits.read_text(_commit_name(number)))
+        if number > known["number"]:
+            known = json.loads(self._commits.read_text(_commit_name(number)))
+        self._last_read = known
+        return known
 
     def _table(self, name: str) -> _Table:
-        entry = self._latest()["tables"].get(name)
+        entry = self._manifest()["tables"].get(name)
         if entry is None:
             raise LookupError(f"{self.root.path} holds no table '{name}'")
         return _Table(**entry)
 
     def _scan(self, table: _Table, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(table.schema)
+        schema = table.struct
         if table.key:
             schema = schema.add(_VERSION, "long").add(_REMOVED, "boolean")
-        if table.lookup_by:
+        if table.layout:
             schema = schema.add(_BUCKET, "integer")
         paths = [self.root.path_of(folder) for folder in folders]
         return self.spark.read.load(paths, format=table.format, schema=schema, mode="FAILFAST")
 
     def _write(self, name: str, change: Change) -> _Table:
+        """Write a change to a new folder and return the table's next entry."""
         if isinstance(change, Replace):
-            rows = change.rows
-            table = _Table(
-                rows.schema.jsonValue(),
-                change.format,
-                lookup_by=change.lookup_by,
-                buckets=change.buckets,
-            )
+            layout, rows = change.layout, change.rows
+            table = _Table(rows.schema.jsonValue(), change.format, layout and asdict(layout))
+            writer = layout.writer(rows) if layout else rows.write
         else:
-            table, rows = self._merge_recent(*self._extend(name, change))
-
-        writer = rows.write
-        if table.lookup_by:
-            # Rebalancing lets adaptive execution spread a hot id's bucket over many tasks.
-            writer = (
-                rows.withColumn(_BUCKET, table.bucket_of(F.col(table.lookup_by)))
-                .hint("rebalance", _BUCKET)
-                .sortWithinPartitions(_BUCKET, table.lookup_by)
-                .write.partitionBy(_BUCKET)
-            )
+            table, rows = self._with_small_folders(*self._next_version(name, change))
+            writer = rows.write
         folder = f"{name}/{uuid.uuid4().hex}"
         writer.save(self.root.path_of(folder), format=table.format)
         return replace(table, folders=[*table.folders, folder])
 
-    def _extend(self, name: str, change: Append | Upsert) -> tuple[_Table, DataFrame]:
-        """The next version of a table, and the rows to write for it."""
+    def _next_version(self, name: str, change: Append | Upsert) -> tuple[_Table, DataFrame]:
         rows = change.rows
         key = list(change.key) if isinstance(change, Upsert) else []
         table = self._table(name) if name in self.tables() else _Table(rows.schema.jsonValue())
-        if table.lookup_by or (table.key and table.key != key):
+        if table.layout or (table.key and table.key != key):
             raise ValueError(f"this change doesn't fit the key or the layout of table '{name}'")
-        if rows.schema.simpleString() != StructType.fromJson(table.schema).simpleString():
+        if rows.schema.simpleString() != table.struct.simpleString():
             raise ValueError(f"{rows.schema.simpleString()} isn't the schema of table '{name}'")
 
         table = replace(table, key=key, version=table.version + 1)
         if key:
+            version = F.lit(table.version).cast("long")
             removed = F.lit(False) if change.remove_if is None else change.remove_if
-            rows = rows.withColumns({_VERSION: F.lit(table.version).cast("long"), _REMOVED: removed})
+            rows = rows.withColumns({_VERSION: version, _REMOVED: removed})
         return table, rows
 
-    def _merge_recent(self, table: _Table, rows: DataFrame) -> tuple[_Table, DataFrame]:
-        """Fold recent folders into the new one, the way a counter carries its digits.
+    def _with_small_folders(self, table: _Table, rows: DataFrame) -> tuple[_Table, DataFrame]:
+        """Let a change take in the folders before it, so that a stream doesn't pile them up.
 
-        Every 8th change takes in the 7 before it, every 64th also the 7 merged folders before
-        those, and so on. Folders per table and rewrites per row both grow logarithmically.
+        Every 8th change takes in 7 folders, every 64th also the 7 merged ones before those, and
+        so on. A million batches thus leave under 50 folders and rewrite no row more than 6 times.
         """
         count, version = 0, table.version
         while version % MERGE_EVERY == 0:

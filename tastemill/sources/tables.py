@@ -2,21 +2,23 @@
 
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastemill import schemas
 from tastemill.sources.store import Store
 
-# The genres that get a chart where no `genres` table is given, spelt as existing charts have them.
-DEFAULT_GENRES = (
-    "Action, Adventure, Cars, Comedy, Dementia, Demons, Drama, Ecchi, Fantasy, Game, Harem, "
-    "Hentai, Historical, Horror, Josei, Kids, Magic, Martial Arts, Mecha, Military, Music, "
-    "Mystery, Parody, Police, Psychological, Romance, Samurai, School, Sci-Fi, Seinen, Shoujo, "
-    "Shoujo Ai, Shounen, Shounen Ai, Slice of Life, Spacel, Sports, Super Power, Supernatural, "
-    "Thriller, Vampire, Yaoi, Yuri"
-).split(", ")
+# The genre names that get a chart where no `genres` table is given. "Spacel" is kept as it is
+# spelt in existing charts.
+DEFAULT_GENRES = [
+    "Action", "Adventure", "Cars", "Comedy", "Dementia", "Demons", "Drama", "Ecchi", "Fantasy",
+    "Game", "Harem", "Hentai", "Historical", "Horror", "Josei", "Kids", "Magic", "Martial Arts",
+    "Mecha", "Military", "Music", "Mystery", "Parody", "Police", "Psychological", "Romance",
+    "Samurai", "School", "Sci-Fi", "Seinen", "Shoujo", "Shoujo Ai", "Shounen", "Shounen Ai",
+    "Slice of Life", "Spacel", "Sports", "Super Power", "Supernatural", "Thriller", "Vampire",
+    "Yaoi", "Yuri",
+]
 
 
 class Tables:
@@ -58,7 +60,7 @@ class Tables:
         """The names that get a chart: the ``genres`` table, or else the default list."""
         if self.has("genres"):
             return self.read("genres", schemas.GENRES)
-        return self.spark.range(1).select(F.explode(F.lit(DEFAULT_GENRES)).alias("genre"))
+        return self.spark.createDataFrame(pa.table({"genre": DEFAULT_GENRES}))
 
     @cached_property
     def user_vectors(self) -> DataFrame:

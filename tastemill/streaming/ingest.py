@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tastemill.operators.catalogue import genre_string, tag_list
-from tastemill.operators.parsing import ITEM_LINES, RATING_LINES, TAG_LINES, rejected
+from tastemill.operators.parsing import ITEM_LINES, RATING_LINES, TAG_LINES
 from tastemill.schemas import ITEM_FIELDS, PAIR
 from tastemill.sources.store import Append, Store
 from tastemill.streaming.runner import start, start_upserts
@@ -21,7 +21,7 @@ def load_ratings(rating_lines: DataFrame, store: Store, every: str | None = None
         inspected = RATING_LINES.inspect(lines)
         return {
             LIVE_RATINGS: Append(RATING_LINES.accepted(inspected)),
-            LIVE_QUARANTINE: Append(rejected(inspected)),
+            LIVE_QUARANTINE: Append(RATING_LINES.rejected(inspected)),
         }
 
     return start(LIVE_RATINGS, rating_lines, store, changes, every)

@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tastemill.functions.ratings import is_liked, is_score
-from tastemill.operators.model import FactorModel
-from tastemill.operators.online import DEFAULT_INERTIA, Typical, nudge
+from tastemill.models.factors import FactorModel
+from tastemill.models.online import DEFAULT_INERTIA, OnlineLearner
 from tastemill.operators.ranking import best_first, first_per_key, nest, top_k
-from tastemill.operators.recommend import LIST_LENGTH, recommend, unseen_entries
-from tastemill.operators.similarity import NeighbourGraph
 from tastemill.operators.skew import skew_join
-from tastemill.operators.tiles import Vectors
-from tastemill.schemas import PAIR
-from tastemill.session import materialise
+from tastemill.recommenders.by_model import recommend
+from tastemill.recommenders.lists import LIST_LENGTH, first_unseen
+from tastemill.schemas import ITEM, PAIR, USER
+from tastemill.scratch import materialise
 from tastemill.sources.store import Append, Change, Replace, Store, Upsert
 from tastemill.streaming.runner import start, with_stored
+from tastemill.vectors.similarity import NeighbourGraph
+from tastemill.vectors.tiles import Vectors
 
 LIVE_RECENT_ITEMS, LIVE_LIKED_RECS = "live_recent_items", "live_liked_recs"
 LIVE_USER_VECTORS, LIVE_ITEM_VECTORS = "live_user_vectors", "live_item_vectors"
@@ -30,7 +31,7 @@ _SEEN, _LAST_LIKES = "live_liked_recs_seen", "live_liked_recs_likes"
 
 def _replace_lists(users: DataFrame, lists: DataFrame) -> Upsert:
     """Give each of ``users`` their row of ``lists``, and remove the stored row if there is none."""
-    return Upsert(users.join(lists, "user_id", "left"), ["user_id"], F.col("recs").isNull())
+    return Upsert(users.join(lists, USER, "left"), [USER], remove_if=F.isnull("recs"))
 
 
 def keep_recent_items(
@@ -43,12 +44,12 @@ def keep_recent_items(
     """
 
     def changes(batch: DataFrame) -> dict[str, Change]:
-        dated = batch.where(F.col("ts").isNotNull()).select(*PAIR, F.col("ts").alias("last_ts"))
-        known = with_stored(store, LIVE_RECENT_ITEMS, dated, dated.select("user_id").distinct())
+        dated = batch.where("ts IS NOT NULL").selectExpr(*PAIR, "ts AS last_ts")
+        known = with_stored(store, LIVE_RECENT_ITEMS, dated, dated.select(USER).distinct())
         latest = known.groupBy(*PAIR).agg(F.max("last_ts").alias("last_ts"))
-        lists = top_k(latest, ["user_id"], best_first("last_ts", "item_id"), k)
-        lists = lists.select("user_id", "rank", "item_id", "last_ts")
-        return {LIVE_RECENT_ITEMS: Upsert(lists, ["user_id", "rank"])}
+        lists = top_k(latest, [USER], best_first("last_ts", ITEM), k)
+        lists = lists.select(USER, "rank", ITEM, "last_ts")
+        return {LIVE_RECENT_ITEMS: Upsert(lists, [USER, "rank"])}
 
     return start(LIVE_RECENT_ITEMS, ratings, store, changes, every)
 
@@ -60,29 +61,32 @@ def keep_liked_recs(
     every: str | None = None,
     k: int = LIST_LENGTH,
 ) -> StreamingQuery:
-    """Keep in ``live_liked_recs`` the unseen neighbours of the item that each user last liked."""
+    """Keep in ``live_liked_recs`` the unseen neighbours of the item that each user last liked.
+
+    The state is two tables: what each user has seen, and each user's newest like among the items
+    of the static ``graph``. A user whose candidates run out loses the stored list.
+    """
     neighbour_lists = graph.ranked_lists
-    lengths = neighbour_lists.where(F.col("position") == 1).select("family", "length")
-    likeable = skew_join(graph.members.select("item_id", "family"), lengths, "family")
+    lengths = neighbour_lists.where("position = 1").select("family", "length")
+    likeable = skew_join(graph.members.select(ITEM, "family"), lengths, "family")
 
     def changes(batch: DataFrame) -> dict[str, Change]:
         liked_at = F.max(F.when(is_liked(), F.col("ts"))).alias("ts")
         pairs = materialise(batch.groupBy(*PAIR).agg(liked_at))
-        users = pairs.select("user_id").distinct()
+        users = pairs.select(USER).distinct()
         seen = with_stored(store, _SEEN, pairs.select(*PAIR), users)
-        likes = skew_join(pairs.where(F.col("ts").isNotNull()), likeable, "item_id")
-        likes = with_stored(store, _LAST_LIKES, likes.withColumnRenamed("item_id", "liked_id"), users)
-        last_likes = materialise(first_per_key(likes, ["user_id"], best_first("ts", "liked_id")))
-
-        depth = F.least("length", F.col("count") + k).alias("depth")
-        requests = last_likes.join(seen.groupBy("user_id").count(), "user_id")
-        requests = requests.select("user_id", "liked_id", "family", depth)
-        unseen = unseen_entries(requests, neighbour_lists, seen, "family")
-        lists = nest(top_k(unseen, ["user_id"], [F.asc("position")], k), ["user_id", "liked_id"])
+        likes = skew_join(pairs.where("ts IS NOT NULL"), likeable, ITEM)
+        likes = with_stored(store, _LAST_LIKES, likes.withColumnRenamed(ITEM, "liked_id"), users)
+        last_likes = materialise(first_per_key(likes, [USER], best_first("ts", "liked_id")))
+
+        requests = last_likes.join(seen.groupBy(USER).count(), USER).selectExpr(
+            USER, "liked_id", "family", f"least(length, count + {k}) AS depth"
+        )
+        best = first_unseen(requests, neighbour_lists, seen, "family", k=k)
         return {
             _SEEN: Append(pairs.select(*PAIR)),
-            _LAST_LIKES: Upsert(last_likes, ["user_id"]),
-            LIVE_LIKED_RECS: _replace_lists(users, lists),
+            _LAST_LIKES: Upsert(last_likes, [USER]),
+            LIVE_LIKED_RECS: _replace_lists(users, nest(best, [USER, "liked_id"])),
         }
 
     return start(LIVE_LIKED_RECS, ratings, store, changes, every)
@@ -101,31 +105,27 @@ def keep_model(
     Each batch moves the vectors of its users and items in ``live_user_vectors`` and
     ``live_item_vectors``, and republishes these users' ``k`` best items in ``live_model_recs``.
     """
-    typical = Typical.of(trained.users), Typical.of(trained.items)
-
-    def table(vectors: Vectors, id_column: str) -> DataFrame:
-        return vectors.frame.select(F.col("id").alias(id_column), "features")
-
+    learner = OnlineLearner.for_model(trained, inertia)
     if LIVE_USER_VECTORS not in store.tables():
         store.commit(
             {
-                LIVE_USER_VECTORS: Replace(table(trained.users, "user_id")),
-                LIVE_ITEM_VECTORS: Replace(table(trained.items, "item_id")),
+                LIVE_USER_VECTORS: Replace(trained.users.named(USER).select(USER, "features")),
+                LIVE_ITEM_VECTORS: Replace(trained.items.named(ITEM).select(ITEM, "features")),
             }
         )
 
     def changes(batch: DataFrame) -> dict[str, Change]:
         scores = batch.where(is_score())
-        users = store.read(LIVE_USER_VECTORS, matching=scores.select("user_id").distinct())
+        users = store.read(LIVE_USER_VECTORS, matching=scores.select(USER).distinct())
         items = store.read(LIVE_ITEM_VECTORS)
-        moved = nudge(users, items, scores, *typical, inertia)
-        moved_items = table(moved.items, "item_id")
-        all_items = items.join(moved_items, "item_id", "left_anti").unionByName(moved_items)
-        recs = recommend(FactorModel(moved.users, Vectors.of(all_items, "item_id")), k)
+        moved = learner.learn(users, items, scores)
+        moved_items = moved.items.named(ITEM)
+        all_items = items.join(moved_items, ITEM, "left_anti").unionByName(moved_items)
+        recs = recommend(FactorModel(moved.users, Vectors.of(all_items, ITEM)), k)
         return {
-            LIVE_USER_VECTORS: Upsert(table(moved.users, "user_id"), ["user_id"]),
-            LIVE_ITEM_VECTORS: Upsert(moved_items, ["item_id"]),
-            LIVE_MODEL_RECS: _replace_lists(moved.users.ids("user_id"), nest(recs, ["user_id"])),
+            LIVE_USER_VECTORS: Upsert(moved.users.named(USER), [USER]),
+            LIVE_ITEM_VECTORS: Upsert(moved_items, [ITEM]),
+            LIVE_MODEL_RECS: _replace_lists(moved.users.ids(USER), nest(recs, [USER])),
         }
 
     return start(LIVE_MODEL_RECS, ratings, store, changes, every)

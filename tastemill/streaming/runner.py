@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tastemill.scratch import scratch_scope
 from tastemill.sources.store import Change, Store, Upsert
 
 
@@ -39,7 +40,8 @@ def start(
 
     def commit(batch: DataFrame, number: int) -> None:
         if number > store.mark(mark, default=-1):
-            store.commit(changes_for(batch), {mark: number})
+            with scratch_scope(store.spark):
+                store.commit(changes_for(batch), {mark: number})
         else:
             # Spark advances the state of an aggregation only when its batch is consumed.
             batch.write.save(format="noop", mode="append")

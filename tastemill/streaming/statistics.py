@@ -1,10 +1,10 @@
 """Streams that keep counts, means and charts current. Each starts and returns its query."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tastemill.functions.dates import utc_day
+from tastemill.functions.dates import epoch_day
 from tastemill.operators.genres import genre_charts
 from tastemill.operators.ranking import best_first, top_k
 from tastemill.operators.statistics import (
@@ -14,7 +14,7 @@ from tastemill.operators.statistics import (
     monthly_popularity,
     totals,
 )
-from tastemill.session import materialise
+from tastemill.scratch import materialise
 from tastemill.sources.store import Append, Change, Replace, Store, Upsert
 from tastemill.streaming.runner import start, start_upserts, with_stored
 
@@ -67,8 +67,8 @@ def keep_genre_charts(
     return start(LIVE_GENRE_CHARTS, ratings, store, changes, every)
 
 
-def _days_from(day: str, first: int, last: int) -> Column:
-    return F.explode(F.array(*(F.date_add(day, offset) for offset in range(first, last + 1))))
+def _any_of(column: str, days: set[int]) -> str:
+    return f"{column} IN ({', '.join(map(str, sorted(days)))})" if days else "false"
 
 
 def keep_trending(
@@ -81,27 +81,30 @@ def keep_trending(
     """Keep, per ``chart_day``, the most rated items of the ``days`` up to it in ``live_trending``.
 
     Batches append their counts per day and item to a table. Only the charts that span one of a
-    batch's days are drawn again. Counts only grow, so no place ever has to be removed.
+    batch's days are drawn again, and only their days are read from that table. Counts only grow,
+    so no place ever has to be removed.
     """
 
     def changes(batch: DataFrame) -> dict[str, Change]:
-        dated = batch.where(F.col("ts").isNotNull())
-        added = materialise(dated.groupBy(utc_day(F.col("ts")).alias("day"), "item_id").count())
-        # 32-bit seconds span fewer than 50,000 days, which bounds both broadcasts.
-        touched = added.select("day").distinct()
-        due = touched.select(_days_from("day", 0, days - 1).alias("chart_day")).distinct()
-        needed = touched.select(_days_from("day", 1 - days, days - 1).alias("day")).distinct()
+        dated = batch.where("ts IS NOT NULL")
+        added = materialise(dated.groupBy(epoch_day(F.col("ts")).alias("day"), "item_id").count())
+        # 32-bit seconds span fewer than 50,000 days, which bounds what is collected here.
+        touched = [row.day for row in added.select("day").distinct().collect()]
+        due = {day + later for day in touched for later in range(days)}
+        needed = {day - earlier for day in due for earlier in range(days)}
         spans = (
-            with_stored(store, _DAILY_COUNTS, added, matching=F.broadcast(needed))
-            .withColumn("chart_day", _days_from("day", 0, days - 1))
-            .join(F.broadcast(due), "chart_day", "left_semi")
-            .groupBy("chart_day", "item_id")
+            with_stored(store, _DAILY_COUNTS, added)
+            .where(_any_of("day", needed))
+            .selectExpr(f"explode(sequence(day, day + {days - 1})) AS last_day", "item_id", "count")
+            .where(_any_of("last_day", due))
+            .groupBy("last_day", "item_id")
             .agg(F.sum("count").alias("count"))
         )
-        charts = top_k(spans, ["chart_day"], best_first("count", "item_id"), k)
-        charts = charts.select("chart_day", "rank", "item_id", "count")
+        charts = top_k(spans, ["last_day"], best_first("count", "item_id"), k).selectExpr(
+            "date_from_unix_date(last_day) AS chart_day", "rank", "item_id", "count"
+        )
         return {
-            _DAILY_COUNTS: Append(added),
+            _DAILY_COUNTS: Append(added.sortWithinPartitions("day")),
             LIVE_TRENDING: Upsert(charts, ["chart_day", "rank"]),
         }
 

@@ -1,10 +1,12 @@
-"""Moving between Arrow and NumPy inside a task."""
+"""Moving between Arrow and NumPy inside a task, and a few row-wise helpers for matrices."""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_PAIRS_PER_STEP = 1024
+_PAIRS_PER_STEP = 512
+
+ArrowColumn = pa.Array | pa.ChunkedArray
 
 
 def values(table: pa.Table, column: str) -> np.ndarray:
@@ -12,12 +14,17 @@ def values(table: pa.Table, column: str) -> np.ndarray:
     return table[column].to_numpy(zero_copy_only=False)
 
 
-def flattened(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def flattened(lists: ArrowColumn) -> np.ndarray:
     """The elements of all lists, end to end."""
     return pc.list_flatten(lists).to_numpy()
 
 
-def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def list_lengths(lists: ArrowColumn) -> np.ndarray:
+    """The length of each list."""
+    return pc.list_value_length(lists).to_numpy().astype(np.int64)
+
+
+def to_matrix(lists: ArrowColumn) -> np.ndarray:
     """One or more lists of equal length as the rows of a matrix."""
     return flattened(lists).reshape(len(lists), -1)
 
@@ -33,7 +40,23 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
-def locate(wanted: pa.ChunkedArray, ids: pa.ChunkedArray) -> np.ndarray:
+def pack(matrix: np.ndarray) -> pa.BinaryArray:
+    """Each row as one binary value, which Spark copies at once instead of number by number."""
+    row = pa.binary(matrix.shape[1] * matrix.itemsize)
+    data = pa.py_buffer(np.ascontiguousarray(matrix))
+    return pa.Array.from_buffers(row, len(matrix), [None, data]).cast(pa.binary())
+
+
+def unpack(packed: ArrowColumn, dtype: type) -> np.ndarray:
+    """The inverse of :func:`pack`, for one or more rows."""
+    row_bytes = len(packed[0].as_py())
+    rows = packed.cast(pa.binary(row_bytes))
+    rows = rows.combine_chunks() if isinstance(rows, pa.ChunkedArray) else rows
+    data = rows.buffers()[1].slice(rows.offset * row_bytes, len(rows) * row_bytes)
+    return np.frombuffer(data, dtype).reshape(len(rows), -1)
+
+
+def locate(wanted: ArrowColumn, ids: pa.ChunkedArray) -> np.ndarray:
     """The index of each wanted id in ``ids``, or -1."""
     return pc.index_in(wanted, ids.combine_chunks()).fill_null(-1).to_numpy()
 
@@ -49,6 +72,18 @@ def place_in_run(keys: np.ndarray) -> np.ndarray:
     return np.arange(len(keys)) - np.repeat(*runs(keys))
 
 
+def first_copies(matrix: np.ndarray) -> np.ndarray:
+    """For each row, the index of the first row that is equal to it, which may be its own."""
+    whole_rows = np.ascontiguousarray(matrix).view(f"V{matrix.shape[1] * matrix.itemsize}")
+    _, first, which = np.unique(whole_rows.ravel(), return_index=True, return_inverse=True)
+    return first[which]
+
+
+def without_zero_vectors(vectors: pa.Table) -> pa.Table:
+    """The rows whose ``features`` have a direction."""
+    return vectors.filter(to_matrix(vectors["features"]).any(axis=1)) if len(vectors) else vectors
+
+
 def rescaled(matrix: np.ndarray) -> np.ndarray:
     """Each row times a power of two, which is exact, so that its squares stay in range."""
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
@@ -70,3 +105,8 @@ def pair_dots(
         step = slice(start, start + _PAIRS_PER_STEP)
         dots[step] = np.einsum("ij,ij->i", left[left_rows[step]], right[right_rows[step]])
     return dots
+
+
+def tie_keys(scores: np.ndarray, decimals: int) -> np.ndarray:
+    """Whole numbers that compare as the scores do after Spark's ``round`` to ``decimals``."""
+    return np.trunc(scores * 10.0**decimals + np.copysign(0.5, scores))

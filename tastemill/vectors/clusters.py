@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.vectors import is_nonzero, squared_distance
-from tastemill.operators.arrays import from_matrix, to_matrix, unit_rows
+from tastemill.vectors.arrays import from_matrix, to_matrix, unit_rows
 from tastemill.operators.skew import skew_join
-from tastemill.session import materialise
+from tastemill.scratch import materialise
 
 
 def item_clusters(

@@ -1,0 +1,69 @@
+"""Nearly all similar pairs of a catalogue in which comparing every pair costs too much.
+
+Hashing only chooses which pairs meet in a tile. Scores are exact and nothing false is returned;
+a stated share of the true pairs may be missing.
+"""
+
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tastemill.functions.vectors import is_nonzero
+from tastemill.operators.skew import skew_join
+from tastemill.scratch import materialise
+from tastemill.session import task_slots
+from tastemill.vectors.arrays import from_matrix, to_matrix
+from tastemill.vectors.similarity import (
+    SIMILARITY_THRESHOLD,
+    both_directions,
+    close_pairs_per_tile,
+    similar_pairs,
+    triangle,
+)
+from tastemill.vectors.tiles import Vectors
+
+PAIR_RECALL = 0.96
+BUCKET_ROWS = 4096
+
+
+def hashed_similar_pairs(
+    items: Vectors,
+    threshold: float = SIMILARITY_THRESHOLD,
+    recall: float = PAIR_RECALL,
+    bucket_rows: int = BUCKET_ROWS,
+    seed: int = 42,
+) -> DataFrame:
+    """Most pairs with a cosine above ``threshold``, by random hyperplanes (Charikar, 2002).
+
+    There are as many hyperplanes per table as it takes to get buckets of ``bucket_rows``, and as
+    many tables as it takes for a pair right at the threshold to share a bucket with probability
+    ``recall``. At 0.6 the work grows with the power 1.5 of the catalogue. A catalogue that fits
+    one bucket is searched exactly, and a bucket that comes out too large is tiled, not cut off.
+    """
+    bits = math.ceil(math.log2(max(1, items.rows / bucket_rows)))
+    if bits == 0:
+        return similar_pairs(items, threshold)
+    collision = (1 - math.acos(threshold) / math.pi) ** bits
+    tables = math.ceil(math.log(1 - recall) / math.log(1 - collision))
+    planes = np.random.default_rng(seed).standard_normal((tables, items.width, bits))
+
+    @F.arrow_udf("array<long>")
+    def buckets_of(features: pa.Array) -> pa.Array:
+        matrix, place_values = to_matrix(features), 1 << np.arange(bits)
+        codes = np.stack([(matrix @ table > 0) @ place_values for table in planes], axis=1)
+        return from_matrix(codes + (np.arange(tables) << bits))
+
+    directed = items.frame.where(is_nonzero(F.col("features")))
+    hashed = materialise(directed.select("id", "features", buckets_of("features").alias("buckets")))
+    placed = hashed.selectExpr("id", "features", "explode(buckets) AS bucket")
+    crowded = placed.groupBy("bucket").count().where(f"count > {2 * bucket_rows}")
+    tiled = triangle(
+        skew_join(placed, crowded, "bucket", how="left"),
+        blocks=F.expr(f"coalesce(ceil(count / {bucket_rows}), 1)"),
+        origin=F.expr("xxhash64(bucket) >>> 2"),
+    )
+    tasks = max(2 * task_slots(items.spark), tables * items.blocks)
+    return both_directions(close_pairs_per_tile(tiled, tasks, threshold).distinct())

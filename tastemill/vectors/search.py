@@ -13,25 +13,35 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tastemill.operators.arrays import (
+from tastemill.operators.ranking import TIE_DECIMALS, best_first, top_k
+from tastemill.vectors.arrays import (
+    first_copies,
     locate,
     pair_dots,
     place_in_run,
     rescaled,
+    tie_keys,
     to_matrix,
     unit_rows,
     values,
+    without_zero_vectors,
 )
-from tastemill.operators.ranking import TIE_DECIMALS, best_first, top_k
-from tastemill.operators.tiles import Grid, Vectors, apply_per_tile
+from tastemill.vectors.tiles import Grid, Vectors, apply_per_tile
 
 _SLAB_CELLS = 4 << 20
+_MAX_SLAB_ROWS = 256
 _STRIPES_PER_PLACE = 12
 
+Cells = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Scoring:
-    """How pairs are scored (dot product or ``cosine``), filtered and compared."""
+    """How pairs are scored, filtered and compared.
+
+    The score is the dot product, or the ``cosine``. With ``rounded``, scores that agree to nine
+    decimals count as a tie.
+    """
 
     cosine: bool = False
     positive_only: bool = False
@@ -57,10 +67,15 @@ class Comparison:
         self.error = (left.shape[1] + 4) * float(np.finfo(np.float32).eps)
 
     def slabs(self) -> Iterator[tuple[int, np.ndarray]]:
-        """The rough scores, a few left rows at a time, with the index of the first of them."""
-        step = max(1, _SLAB_CELLS // len(self._right))
+        """The rough scores of a few left rows at a time, with the index of the first of them.
+
+        All slabs share one buffer, so each is valid only until the next is asked for.
+        """
+        step = min(_MAX_SLAB_ROWS, max(1, _SLAB_CELLS // len(self._right)))
+        buffer = np.empty((step, len(self._right)), np.float32)
         for start in range(0, len(self._left), step):
-            yield start, self._rough_left[start : start + step] @ self._rough_right.T
+            rows = self._rough_left[start : start + step]
+            yield start, np.matmul(rows, self._rough_right.T, out=buffer[: len(rows)])
 
     def exact(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         """The scores of the listed pairs."""
@@ -70,13 +85,8 @@ class Comparison:
         return dots
 
 
-def without_zero_vectors(vectors: pa.Table) -> pa.Table:
-    """The rows whose ``features`` have a direction."""
-    return vectors.filter(to_matrix(vectors["features"]).any(axis=1)) if len(vectors) else vectors
-
-
-def cells_where(mask: np.ndarray, first_row: int) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and columns of a slab's true cells."""
+def cells_where(mask: np.ndarray, first_row: int) -> Cells:
+    """The rows and columns of a slab's true cells, in row order."""
     rows, columns = np.divmod(np.flatnonzero(mask), mask.shape[1])
     return rows + first_row, columns
 
@@ -93,16 +103,14 @@ def _kth_best_at_least(rough: np.ndarray, k: int) -> np.ndarray:
 
 def _earlier_copies(matrix: np.ndarray) -> np.ndarray:
     """For each row, how many rows before it are equal to it."""
-    whole_rows = matrix.view(f"V{matrix.strides[0]}").ravel()
-    order = np.argsort(whole_rows, kind="stable")
+    originals = first_copies(matrix)
+    order = np.argsort(originals, kind="stable")
     counts = np.empty(len(matrix), np.int64)
-    counts[order] = place_in_run(whole_rows[order])
+    counts[order] = place_in_run(originals[order])
     return counts
 
 
-def _banned_cells(
-    excluded: pa.Table | None, queries: pa.Table, candidates: pa.Table
-) -> tuple[np.ndarray, np.ndarray]:
+def _banned_cells(excluded: pa.Table | None, queries: pa.Table, candidates: pa.Table) -> Cells:
     """The rows and columns of the excluded pairs, in row order."""
     if excluded is None:
         return np.empty(0, np.int64), np.empty(0, np.int64)
@@ -113,6 +121,25 @@ def _banned_cells(
     return rows[order], columns[order]
 
 
+def _contenders(
+    comparison: Comparison, banned: Cells, k: int, scoring: Scoring
+) -> Iterator[Cells]:
+    """Slab by slab, the cells whose rough score is too close to their row's best to rule out."""
+    banned_rows, banned_columns = banned
+    margin = np.full(len(comparison.unit), 2 * comparison.error)
+    if scoring.rounded:
+        tie = 10.0**-TIE_DECIMALS
+        margin += tie / np.maximum(comparison.unit, tie / 2)
+    lowest = (0 if scoring.positive_only else -1) - comparison.error
+
+    for start, rough in comparison.slabs():
+        stop = start + len(rough)
+        here = slice(*np.searchsorted(banned_rows, [start, stop]))
+        rough[banned_rows[here] - start, banned_columns[here]] = -np.inf
+        bar = np.maximum(_kth_best_at_least(rough, k) - margin[start:stop], lowest)
+        yield cells_where(rough >= bar.astype(np.float32)[:, None], start)
+
+
 def _best_in_tile(
     k: int,
     scoring: Scoring,
@@ -125,31 +152,24 @@ def _best_in_tile(
     if not len(queries) or not len(candidates):
         return
     candidates = candidates.sort_by("id")
-    query_ids, candidate_ids = values(queries, "id"), values(candidates, "id")
-    right = to_matrix(candidates["features"])
-    comparison = Comparison(to_matrix(queries["features"]), right, scoring.cosine)
 
-    banned_rows, banned_columns = _banned_cells(excluded, queries, candidates)
-    copies_before = _earlier_copies(right)
-    copies_in_reach = k + np.bincount(banned_rows, minlength=len(queries))
-    margin = np.full(len(queries), 2 * comparison.error)
-    if scoring.rounded:
-        margin += 10.0**-TIE_DECIMALS / np.maximum(comparison.unit, 10.0**-TIE_DECIMALS / 2)
-    lowest = (0 if scoring.positive_only else -1) - comparison.error
+    # Copies of a vector tie, so a query can only ever list its first k that it hasn't excluded.
+    # This keeps a large group of copies from costing an exact score each.
+    n_banned = np.bincount(_banned_cells(excluded, queries, candidates)[0], minlength=len(queries))
+    copies_before = _earlier_copies(to_matrix(candidates["features"]))
+    listable = copies_before < k + n_banned.max()
+    candidates, copies_before = candidates.filter(listable), copies_before[listable]
 
-    for start, rough in comparison.slabs():
-        stop = start + len(rough)
-        banned = slice(*np.searchsorted(banned_rows, [start, stop]))
-        rough[banned_rows[banned] - start, banned_columns[banned]] = -np.inf
-        bar = np.maximum(_kth_best_at_least(rough, k) - margin[start:stop], lowest)
-        rows, columns = cells_where(rough >= bar.astype(np.float32)[:, None], start)
-        in_reach = copies_before[columns] < copies_in_reach[rows]
+    query_ids, candidate_ids = values(queries, "id"), values(candidates, "id")
+    left, right = to_matrix(queries["features"]), to_matrix(candidates["features"])
+    comparison = Comparison(left, right, scoring.cosine)
+    banned = _banned_cells(excluded, queries, candidates)
+    for rows, columns in _contenders(comparison, banned, k, scoring):
+        in_reach = copies_before[columns] < k + n_banned[rows]
         rows, columns = rows[in_reach], columns[in_reach]
-
         scores = comparison.exact(rows, columns)
-        compared = scores
-        if scoring.rounded:
-            compared = np.trunc(scores * 10.0**TIE_DECIMALS + np.copysign(0.5, scores))
+        compared = tie_keys(scores, TIE_DECIMALS) if scoring.rounded else scores
+        # The sort is stable and the columns are in id order, so ties go to the smaller id.
         order = np.lexsort((-compared, rows))
         if scoring.positive_only:
             order = order[compared[order] > 0]

@@ -12,21 +12,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.functions.vectors import is_nonzero
-from tastemill.operators.arrays import to_matrix, values
 from tastemill.operators.components import connected_components
 from tastemill.operators.ranking import best_first, number_within
-from tastemill.operators.search import (
-    Comparison,
-    Scoring,
-    cells_where,
-    top_matches,
-    without_zero_vectors,
-)
 from tastemill.operators.skew import hash_block, skew_join
-from tastemill.operators.tiles import Kernel, Vectors, apply_per_tile
-from tastemill.session import materialise, task_slots
+from tastemill.scratch import materialise
+from tastemill.session import map_concurrently, task_slots
+from tastemill.vectors.arrays import first_copies, to_matrix, values, without_zero_vectors
+from tastemill.vectors.search import Comparison, Scoring, cells_where, top_matches
+from tastemill.vectors.tiles import Vectors, apply_per_tile
 
 SIMILARITY_THRESHOLD = 0.6
+NEAREST_ITEMS = 10
 
 
 def triangle(vectors: DataFrame, blocks: int | Column, origin: int | Column = 0) -> DataFrame:
@@ -34,29 +30,28 @@ def triangle(vectors: DataFrame, blocks: int | Column, origin: int | Column = 0)
 
     ``half`` is -1 or 1 in a tile that compares two blocks, and 0 where a block meets itself.
     """
-    own, other = F.col("own"), F.col("other")
-    low, high = F.least(own, other), F.greatest(own, other)
+    index = F.expr("(greatest(own, other) * (greatest(own, other) + 1) >> 1) + least(own, other)")
     return (
         vectors.withColumn("own", hash_block("id", blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks) - 1)))
-        .select(
-            (F.shiftright(high * (high + 1), 1) + low + origin).alias("tile"),
-            F.signum(own - other).cast("int").alias("half"),
-            "id",
-            "features",
-        )
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .withColumn("tile", index + origin)
+        .selectExpr("tile", "int(sign(own - other)) AS half", "id", "features")
     )
 
 
+def _whole_triangle(items: Vectors) -> tuple[DataFrame, int]:
+    filling = math.ceil(math.sqrt(2 * task_slots(items.spark)))
+    blocks = max(items.blocks, min(filling, items.useful_blocks))
+    return triangle(items.frame, blocks), blocks * (blocks + 1) // 2
+
+
 def _close_pairs(
-    vectors: pa.Table, threshold: float
+    matrix: np.ndarray, half: np.ndarray, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Batches of two row indices and a cosine, once for each pair above the threshold."""
-    half = values(vectors, "half")
     left, right = np.flatnonzero(half <= 0), np.flatnonzero(half >= 0)
     if not len(left) or not len(right):
         return
-    matrix = to_matrix(vectors["features"])
     comparison = Comparison(matrix[left], matrix[right], cosine=True)
     for start, rough in comparison.slabs():
         rows, columns = cells_where(rough > threshold - comparison.error, start)
@@ -69,45 +64,24 @@ def _close_pairs(
 
 def _pairs_in_tile(threshold: float, vectors: pa.Table) -> Iterator[pa.RecordBatch]:
     vectors = without_zero_vectors(vectors)
-    ids = values(vectors, "id")
-    for left, right, scores in _close_pairs(vectors, threshold):
+    if not len(vectors):
+        return
+    ids, half = values(vectors, "id"), values(vectors, "half")
+    for left, right, scores in _close_pairs(to_matrix(vectors["features"]), half, threshold):
         low, high = np.minimum(ids[left], ids[right]), np.maximum(ids[left], ids[right])
         yield pa.record_batch({"item_id": low, "other_id": high, "score": scores})
 
 
-def _forest_in_tile(threshold: float, vectors: pa.Table) -> Iterator[pa.RecordBatch]:
-    """Connect the tile's items as its close pairs do, with at most one link per item."""
-    vectors = without_zero_vectors(vectors).sort_by("id")
-    roots = np.arange(len(vectors))
-    for left, right, _ in _close_pairs(vectors, threshold):
-        while (apart := roots[left] != roots[right]).any():
-            left, right = roots[left[apart]], roots[right[apart]]
-            np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-            while (roots != roots[roots]).any():
-                roots = roots[roots]
-    links = pa.table({"item_id": vectors["id"], "other_id": vectors["id"].take(roots)})
-    yield from links.filter(pc.not_equal(links["item_id"], links["other_id"])).to_batches()
-
-
 def close_pairs_per_tile(tiled: DataFrame, tiles: int, threshold: float) -> DataFrame:
-    """``item_id``, a larger ``other_id`` and ``score`` for the close pairs of a :func:`triangle`."""
-    kernel: Kernel = partial(_pairs_in_tile, threshold)
-    return apply_per_tile(kernel, "item_id long, other_id long, score double", tiles, vectors=tiled)
+    """``item_id``, a larger ``other_id`` and ``score`` of the close pairs of a :func:`triangle`."""
+    schema = "item_id long, other_id long, score double"
+    return apply_per_tile(partial(_pairs_in_tile, threshold), schema, tiles, vectors=tiled)
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:
     """Each pair as it is and with its two ids swapped."""
-    directions = [
-        F.struct(F.col(first).alias("item_id"), F.col(second).alias("other_id"))
-        for first, second in (("item_id", "other_id"), ("other_id", "item_id"))
-    ]
-    return pairs.select(F.inline(F.array(*directions)), "score")
-
-
-def _whole_triangle(items: Vectors) -> tuple[DataFrame, int]:
-    filling = math.ceil(math.sqrt(2 * task_slots(items.frame.sparkSession)))
-    blocks = max(items.blocks, min(filling, items.useful_blocks))
-    return triangle(items.frame, blocks), blocks * (blocks + 1) // 2
+    swapped = "stack(2, item_id, other_id, other_id, item_id) AS (item_id, other_id)"
+    return pairs.selectExpr(swapped, "score")
 
 
 def similar_pairs(items: Vectors, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
@@ -122,13 +96,38 @@ def neighbours(items: Vectors, threshold: float = SIMILARITY_THRESHOLD) -> DataF
     return similar_pairs(items, threshold).select("item_id", rank, "other_id", "score")
 
 
-def nearest(items: Vectors, k: int = 10) -> DataFrame:
+def nearest(items: Vectors, k: int = NEAREST_ITEMS) -> DataFrame:
     """Each item's ``k`` most similar other items, however low their cosine."""
-    itself = items.frame.select("id", F.col("id").alias("same_id"))
+    itself = items.frame.selectExpr("id", "id AS same_id")
     matches = top_matches(items, items, k, Scoring(cosine=True, rounded=True), exclude=itself)
     return matches.toDF("item_id", "rank", "other_id", "score")
 
 
+def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Merge the trees of each pair of rows; every row points straight at its smallest."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
+def _forest_in_tile(threshold: float, vectors: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Connect the tile's items as its close pairs do, with at most one link per item."""
+    vectors = without_zero_vectors(vectors).sort_by("id")
+    if not len(vectors):
+        return
+    matrix, half = to_matrix(vectors["features"]), values(vectors, "half")
+    # Copies are linked outright, and one of them per half is compared for all.
+    roots = first_copies(matrix)
+    compared = np.unique(roots * 3 + half, return_index=True)[1]
+    for left, right, _ in _close_pairs(matrix[compared], half[compared], threshold):
+        roots = _unite(roots, compared[left], compared[right])
+    links = pa.table({"item_id": vectors["id"], "other_id": vectors["id"].take(roots)})
+    yield from links.filter(pc.field("item_id") != pc.field("other_id")).to_batches()
+
+
 def similarity_groups(items: Vectors, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
     """Each item's group, that is all it reaches over chains of neighbours, and the group's size.
 
@@ -137,13 +136,13 @@ def similarity_groups(items: Vectors, threshold: float = SIMILARITY_THRESHOLD) -
     tiled, tiles = _whole_triangle(items)
     kernel = partial(_forest_in_tile, threshold)
     links = apply_per_tile(kernel, "item_id long, other_id long", tiles, vectors=tiled)
-    roots = connected_components(links).withColumnRenamed("node", "item_id")
+    roots = connected_components(links).toDF("item_id", "group_id")
+    followers = roots.groupBy("group_id").agg(F.count("*").alias("n_followers"))
     groups = items.ids("item_id").join(roots, "item_id", "left")
-    groups = groups.select("item_id", F.coalesce("root", "item_id").alias("group_id"))
-    others = roots.groupBy(F.col("root").alias("group_id")).count()
-    size = F.coalesce("count", F.lit(0)) + 1
-    sized = skew_join(groups, others, "group_id", how="left")
-    return sized.select("item_id", "group_id", size.alias("group_size"))
+    groups = groups.withColumn("group_id", F.coalesce("group_id", "item_id"))
+    return skew_join(groups, followers, "group_id", how="left").selectExpr(
+        "item_id", "group_id", "coalesce(n_followers, 0) + 1 AS group_size"
+    )
 
 
 @dataclass(frozen=True)
@@ -152,7 +151,8 @@ class NeighbourGraph:
 
     ``n`` copies of a vector would otherwise mean ``n * n`` links. ``members`` has ``item_id``,
     ``family`` (the smallest id among the copies) and ``family_size``. ``links`` has ``family``,
-    ``other_family``, its ``family_size`` and their ``cosine``; each family is linked to itself.
+    ``other_family``, the latter's ``family_size`` and their ``cosine``; each family is also
+    linked to itself.
     """
 
     members: DataFrame
@@ -168,21 +168,21 @@ class NeighbourGraph:
             )
         )
         members = skew_join(directed, families, "features")
-        distinct = replace(items, frame=families.select(F.col("family").alias("id"), "features"))
+        distinct = replace(items, frame=families.selectExpr("family AS id", "features"))
         links = (
             similar_pairs(distinct, threshold)
             .toDF("family", "other_family", "cosine")
-            .union(families.select("family", "family", F.lit(1.0)))
-            .join(families.select(F.col("family").alias("other_family"), "family_size"), "other_family")
+            .union(families.selectExpr("family", "family", "1D"))
+            .join(families.selectExpr("family AS other_family", "family_size"), "other_family")
         )
-        members = members.select(F.col("id").alias("item_id"), "family", "family_size")
-        return cls(materialise(members), materialise(links))
+        parts = [members.selectExpr("id AS item_id", "family", "family_size"), links]
+        return cls(*map_concurrently(items.spark, materialise, parts))
 
     @cached_property
     def ranked_lists(self) -> DataFrame:
-        """Per ``family``: its own and all neighbouring items by ``position``, and their ``length``."""
-        others = self.members.select("item_id", F.col("family").alias("other_family"))
+        """Per ``family``: its own and all neighbouring items by ``position``, and how many."""
+        others = self.members.selectExpr("item_id", "family AS other_family")
         entries = skew_join(others, self.links, "other_family")
-        entries = entries.select("family", "item_id", F.col("cosine").alias("score"))
+        entries = entries.selectExpr("family", "item_id", "cosine AS score")
         order = best_first("score", "item_id", rounded=True)
         return materialise(number_within(entries, "family", order))

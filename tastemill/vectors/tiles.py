@@ -28,9 +28,9 @@ _MIN_BLOCK_ROWS = 256
 Kernel = Callable[..., Iterator[pa.RecordBatch]]
 
 
-def block_numbers(spark: SparkSession) -> int:
-    """How many 8-byte numbers a block may hold. Task memory is a small multiple of a block."""
-    return int(spark.conf.get(BLOCK_BYTES_SETTING, str(DEFAULT_BLOCK_BYTES))) // 8
+def block_bytes(spark: SparkSession) -> int:
+    """The size of a block. A Python worker needs up to about twenty times as much memory."""
+    return int(spark.conf.get(BLOCK_BYTES_SETTING, str(DEFAULT_BLOCK_BYTES)))
 
 
 def blocks_for(amount: float, per_block: float) -> int:
@@ -49,16 +49,21 @@ class Vectors:
     @classmethod
     def of(cls, table: DataFrame, id_column: str) -> "Vectors":
         """Measure a table of vectors, refusing one whose vectors differ in length."""
-        length = F.size("features")
-        rows, shortest, longest = table.agg(F.count("*"), F.min(length), F.max(length)).first()
+        figures = table.selectExpr("count(*)", "min(size(features))", "max(size(features))")
+        rows, shortest, longest = figures.first()
         if shortest != longest:
             raise ValueError(f"vectors by {id_column} have {shortest} to {longest} features")
-        return cls(table.select(F.col(id_column).alias("id"), "features"), rows, longest or 0)
+        return cls(table.selectExpr(f"{id_column} AS id", "features"), rows, longest or 0)
+
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the rows belong to."""
+        return self.frame.sparkSession
 
     @property
     def blocks(self) -> int:
         """The number of blocks needed to hold the vectors."""
-        return blocks_for(self.rows * self.width, block_numbers(self.frame.sparkSession))
+        return blocks_for(self.rows * self.width * 8, block_bytes(self.spark))
 
     @property
     def useful_blocks(self) -> int:
@@ -67,11 +72,15 @@ class Vectors:
 
     def ids(self, name: str) -> DataFrame:
         """The ids, in a column called ``name``."""
-        return self.frame.select(F.col("id").alias(name))
+        return self.frame.selectExpr(f"id AS {name}")
+
+    def named(self, id_column: str) -> DataFrame:
+        """The rows as a table by ``id_column``, the way :meth:`of` takes them."""
+        return self.frame.withColumnRenamed("id", id_column)
 
     def among(self, table: DataFrame, id_column: str) -> "Vectors":
         """Only the vectors whose id occurs in ``table``."""
-        wanted = table.select(F.col(id_column).alias("id")).distinct()
+        wanted = table.selectExpr(f"{id_column} AS id").distinct()
         return replace(self, frame=self.frame.join(wanted, "id", "left_semi"))
 
     def sent_to(self, tile: Column) -> DataFrame:
@@ -80,13 +89,16 @@ class Vectors:
 
     def needed_by(self, rows: DataFrame, id_column: str) -> DataFrame:
         """Like :meth:`sent_to`, for just the tiles in which one of ``rows`` names the vector."""
-        needs = rows.select("tile", F.col(id_column).alias("id")).distinct()
+        needs = rows.selectExpr("tile", f"{id_column} AS id").distinct()
         return needs.join(self.frame, "id").select("tile", "id", "features")
 
 
 @dataclass(frozen=True)
 class Grid:
-    """``height`` left blocks by ``width`` right blocks, with tiles numbered from ``origin``."""
+    """``height`` left blocks by ``width`` right blocks, with tiles numbered from ``origin``.
+
+    The three are columns where each group of rows has a grid of its own.
+    """
 
     height: int | Column
     width: int | Column
@@ -95,7 +107,7 @@ class Grid:
     @classmethod
     def over(cls, left: Vectors, right: Vectors) -> "Grid":
         """The fewest right blocks that fit, and enough left blocks to fill the last task wave."""
-        slots = task_slots(left.frame.sparkSession)
+        slots = task_slots(left.spark)
         waves = blocks_for(left.blocks * right.blocks, slots)
         filling = min(waves * slots // right.blocks, left.useful_blocks)
         return cls(max(left.blocks, filling), right.blocks)
@@ -105,32 +117,34 @@ class Grid:
         """The number of tiles."""
         return self.height * self.width
 
-    def _row_start(self, left_id: str) -> Column:
+    def row_start(self, left_id: str) -> Column:
+        """The first of the consecutive tiles that a left id takes part in."""
         return hash_block(left_id, self.height) * self.width + self.origin
 
     def tile_of(self, left_id: str, right_id: str) -> Column:
         """The one tile in which two ids meet."""
-        return self._row_start(left_id) + hash_block(right_id, self.width)
+        return self.row_start(left_id) + hash_block(right_id, self.width)
 
     def tiles_of_left(self, left_id: str = "id") -> Column:
         """One row for each tile that a left id takes part in."""
-        first = self._row_start(left_id)
-        return F.explode(F.sequence(first, first + self.width - 1))
+        first = self.row_start(left_id)
+        return F.explode(F.sequence(first, first + (self.width - 1)))
 
     def tiles_of_right(self, right_id: str = "id") -> Column:
         """One row for each tile that a right id takes part in."""
-        first, stride = hash_block(right_id, self.width) + self.origin, F.lit(self.width).cast("long")
+        first = hash_block(right_id, self.width) + self.origin
+        stride = F.lit(self.width).cast("long")
         return F.explode(F.sequence(first, first + stride * (self.height - 1), stride))
 
 
 def group_by_tile(rows: DataFrame, tiles: int) -> GroupedData:
-    """Group by ``tile``, dealing the tiles out to tasks in turn.
+    """Group by ``tile``, dealing the tiles out to tasks in turn; this adds a column ``task``.
 
     Tiles are light to move and heavy to compute. Hash partitioning would leave some tasks with
     several and others idle, and adaptive execution would merge them for being small.
     """
     tasks = min(tiles, _MAX_TASKS)
-    dealt = rows.withColumn("task", F.pmod("tile", F.lit(tasks)).cast("int"))
+    dealt = rows.selectExpr("*", f"int(pmod(tile, {tasks})) AS task")
     return dealt.repartitionById(tasks, "task").groupBy("task", "tile")
 
 
@@ -153,17 +167,19 @@ def _stack(sides: Sequence[DataFrame]) -> DataFrame:
 def apply_per_tile(
     kernel: Kernel, schema: str | StructType, tiles: int, /, **sides: DataFrame
 ) -> DataFrame:
-    """Call ``kernel`` once per tile, with that tile's rows of each side as a keyword argument."""
-    layout = {name: side.drop("tile").columns for name, side in sides.items()}
-    together = _stack(list(sides.values()))
+    """Call ``kernel`` once per ``tile``, with its rows of each side as a keyword argument.
+
+    This is a cogroup of any number of tables whose results are streamed back batch by batch.
+    """
+    columns = {name: [c for c in side.columns if c != "tile"] for name, side in sides.items()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = pa.Table.from_batches(batches)
-        yield from kernel(
-            **{
-                name: tile.select(columns).filter(pc.equal(tile["_side"], at))
-                for at, (name, columns) in enumerate(layout.items())
-            }
-        )
-
-    return group_by_tile(together, tiles).applyInArrow(run, schema)
+        parts = {
+            name: tile.select(own).filter(pc.equal(tile["_side"], at))
+            for at, (name, own) in enumerate(columns.items())
+        }
+        del tile
+        yield from kernel(**parts)
+
+    return group_by_tile(_stack(list(sides.values())), tiles).applyInArrow(run, schema)
