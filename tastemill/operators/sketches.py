@@ -44,6 +44,8 @@ def heavy_items(ratings: DataFrame, share: float = 0.001) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(item_id, {counters})").alias("sketch"),
             F.count("*").alias("n_rows"),
         )
+        # Without a group, Spark would combine the sketches of empty partitions too, and fail.
+        .groupBy(F.lit(ALL_TIME))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
             F.sum("n_rows").alias("n_rows"),

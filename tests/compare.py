@@ -1,10 +1,11 @@
-"""Comparing results regardless of row order, and running the DuckDB statements."""
+"""Comparing results regardless of row order, running DuckDB statements, and reading plans."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _plain(value):
@@ -27,19 +28,19 @@ def rows_of(result) -> list[tuple]:
     return sorted(map(_plain, rows), key=_sort_key)
 
 
-def _close(a, b) -> bool:
+def _close(a, b, tolerance: float) -> bool:
     if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(map(_close, a, b))
+        return len(a) == len(b) and all(_close(x, y, tolerance) for x, y in zip(a, b))
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance)
     return a == b
 
 
-def assert_rows(actual, expected) -> None:
-    """Both hold the same rows as often; floats may differ in the ninth digit."""
+def assert_rows(actual, expected, tolerance: float = 1e-9) -> None:
+    """Both hold the same rows as often; floats may differ by ``tolerance``."""
     actual, expected = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual, expected):
-        assert _close(got, wanted), f"got {got}, expected {wanted}"
+        assert _close(got, wanted, tolerance), f"got {got}, expected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
@@ -51,3 +52,21 @@ def assert_matches_sql(result: DataFrame, statement: str, folder) -> None:
         expected = database.sql(statement)
         assert result.columns == expected.columns
         assert_rows(result, expected.fetchall())
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def with_settings(spark: SparkSession, settings: dict[str, str]):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
