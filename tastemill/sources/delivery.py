@@ -1,5 +1,6 @@
 """A delivery: the numbered lines of an item file, a rating file and a tag file."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -8,45 +9,68 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill import schemas
+from tastemill.scratch import materialise
 
 _MAX_BROADCAST_BYTES = 256 << 20
+_PLACE_IN_FILE = """struct(
+    _metadata.file_path AS file,
+    _metadata.file_block_start AS split,
+    monotonically_increasing_id() AS row_id)"""
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A text file as ``line_no`` (from 1) and ``value``.
+def _is_table(path: str) -> bool:
+    return str(path).rstrip("/").endswith(".parquet")
 
-    A folder is read as one file made of its parts in the order of their names. The splits of a
-    large file are still read in parallel: a first pass counts the lines of each, and only these
-    counts, one per split, are collected. They turn Spark's row ids, which are consecutive within
-    a split, into line numbers.
+
+def _line_table(spark: SparkSession, path: str) -> DataFrame:
+    return schemas.require_columns(spark.read.parquet(str(path)), schemas.LINES, str(path))
+
+
+def _places_to_numbers(stored: DataFrame) -> DataFrame:
+    """Turn a ``line_no`` that holds a line's place in its file into its number from 1.
+
+    Row ids are consecutive within a split, so each split needs only to know how many lines come
+    before it. These counts, one per split, are all that is collected.
     """
-    lines = spark.read.text(path).selectExpr(
-        "value",
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS row_id",
-    )
+    placed = stored.selectExpr("line_no.*", "* EXCEPT (line_no)")
     splits = (
-        lines.groupBy("file", "split")
+        placed.groupBy("file", "split")
         .agg(F.max("row_id").alias("last_row_id"), F.count("*").alias("n_lines"))
         .toArrow()
         .sort_by([("file", "ascending"), ("split", "ascending")])
     )
     shift = pc.subtract(pc.cumulative_sum(splits["n_lines"]), splits["last_row_id"])
     known = pa.table({"file": splits["file"], "split": splits["split"], "shift": shift})
-    shifts = spark.createDataFrame(known)
+    shifts = stored.sparkSession.createDataFrame(known)
     if known.nbytes <= _MAX_BROADCAST_BYTES:
         shifts = F.broadcast(shifts)
-    numbered = lines.join(shifts, ["file", "split"], "left")
-    return numbered.selectExpr("row_id + shift AS line_no", "value")
+    numbered = placed.join(shifts, ["file", "split"], "left")
+    return numbered.withColumn("line_no", F.expr("row_id + shift")).select(*stored.columns)
+
+
+def stored_lines(
+    spark: SparkSession, path: str, add_columns: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Scan the lines once, let ``add_columns`` work on each, and store the result.
+
+    ``add_columns`` has to keep every line and pass ``line_no`` on untouched. Text is numbered
+    only after it is stored: where Spark splits a file depends on the executors that are alive,
+    so a second scan might not see the same splits as the first.
+    """
+    if _is_table(path):
+        return materialise(add_columns(_line_table(spark, path)))
+    placed = spark.read.text(str(path)).selectExpr(f"{_PLACE_IN_FILE} AS line_no", "value")
+    return _places_to_numbers(materialise(add_columns(placed)))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``line_no`` (larger is later) and ``value`` of a text file or of a ``.parquet`` table."""
-    path = str(path)
-    if path.rstrip("/").endswith(".parquet"):
-        return schemas.require_columns(spark.read.parquet(path), schemas.LINES, path)
-    return read_text_lines(spark, path)
+    """``line_no`` (larger is later) and ``value`` of a text file or of a ``.parquet`` table.
+
+    A folder of text is read as one file made of its parts in the order of their names.
+    """
+    if _is_table(path):
+        return _line_table(spark, path)
+    return stored_lines(spark, path, lambda lines: lines)
 
 
 @dataclass(frozen=True)

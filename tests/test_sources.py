@@ -12,14 +12,16 @@ from tests.compare import assert_rows, with_settings
 
 def test_narrow_numbers_are_widened_and_extra_columns_pass(spark):
     narrow = "user_id int, item_id smallint, rating int, ts int, note string"
-    checked = require_columns(spark.createDataFrame([(1, 2, 3, 4, "x")], narrow), schemas.RATINGS, "")
+    table = spark.createDataFrame([(1, 2, 3, 4, "x")], narrow)
+    checked = require_columns(table, schemas.RATINGS, "ratings")
     assert checked.schema[:4] == schemas.RATINGS
     assert_rows(checked, [(1, 2, 3.0, 4, "x")])
 
 
 def test_every_offending_column_is_named(spark):
     wrong = spark.createDataFrame([], "user_id string, item_id bigint, ts bigint")
-    with pytest.raises(SchemaError, match="ratings: .*'user_id' is string.*'rating' is missing.*'ts'"):
+    complaint = "ratings: .*'user_id' is string.*'rating' is missing.*'ts'"
+    with pytest.raises(SchemaError, match=complaint):
         require_columns(wrong, schemas.RATINGS, "ratings")
 
 
@@ -27,11 +29,24 @@ def test_lines_are_numbered_across_splits_and_parts(spark, tmp_path):
     lines = [f"line {number}" if number % 7 else "" for number in range(1, 1501)]
     (tmp_path / "part-1.csv").write_text("\n".join(lines[:200]))
     (tmp_path / "part-2.csv").write_text("\r\n".join(lines[200:]) + "\r\n")
-    tiny_splits = {"spark.sql.files.maxPartitionBytes": "999", "spark.sql.files.openCostInBytes": "1"}
+    tiny_splits = {
+        "spark.sql.files.maxPartitionBytes": "999",
+        "spark.sql.files.openCostInBytes": "1",
+    }
     with with_settings(spark, tiny_splits):
         assert_rows(read_lines(spark, str(tmp_path)), list(enumerate(lines, start=1)))
 
 
+def test_line_numbers_hold_when_the_cluster_shrinks_after_reading(spark, tmp_path):
+    lines = [f"line {number}" for number in range(1, 501)]
+    (tmp_path / "lines.csv").write_text("\n".join(lines))
+    with with_settings(spark, {"spark.sql.files.openCostInBytes": "1"}):
+        # Spark cuts a file into as many splits as the cluster has cores at that moment.
+        with with_settings(spark, {"spark.sql.leafNodeDefaultParallelism": "7"}):
+            numbered = read_lines(spark, str(tmp_path / "lines.csv"))
+        assert_rows(numbered, list(enumerate(lines, start=1)))
+
+
 def test_an_empty_file_has_no_lines(spark, tmp_path):
     (tmp_path / "empty.csv").touch()
     assert read_lines(spark, str(tmp_path / "empty.csv")).isEmpty()
