@@ -67,12 +67,14 @@ def _ridge(models: Sequence[AlsSettings]) -> Ridge:
 def _random_items(blocks: RatingBlocks, models: Sequence[AlsSettings]) -> DataFrame:
     """Vectors of about unit length that depend on nothing but the item's id and the seed."""
 
-    def draws(model: AlsSettings) -> str:
-        uniform = f"xxhash64({model.seed}L, id, factor) / {2.0**63}D"
-        scale = math.sqrt(3 / model.factors)
-        return f"transform(sequence(1, {model.factors}), factor -> {uniform} * {scale}D)"
+    def vector(item: int, model: AlsSettings) -> np.ndarray:
+        generator = np.random.default_rng([model.seed % 2**64, item % 2**64])
+        return generator.normal(0, 1 / math.sqrt(model.factors), model.factors)
 
-    return blocks.drawn(ITEM, F.expr(f"concat({', '.join(map(draws, models))})"))
+    def draw(ids: np.ndarray) -> np.ndarray:
+        return np.hstack([[vector(item, model) for item in ids.tolist()] for model in models])
+
+    return blocks.drawn(ITEM, draw)
 
 
 def _alternate(
@@ -111,7 +113,7 @@ def retrain(
     """Continue from stored item vectors. Ratings of items that have none are left out."""
     settings = AlsSettings(max(items.width, 1), iterations, reg)
     blocks = RatingBlocks(skew_join(rating_pairs(ratings), items.ids(ITEM), ITEM), items.width)
-    return _alternate(blocks, blocks.given(ITEM, items), _ridge([settings]), iterations)
+    return _alternate(blocks, blocks.given(ITEM, items.frame), _ridge([settings]), iterations)
 
 
 def fit_newcomers(
@@ -123,12 +125,11 @@ def fit_newcomers(
     """
     other = OTHER_SIDE[side]
     partners = model.side(other)
-    known = model.side(side).ids(side).withColumn("known", F.lit(True))
-    newcomers = skew_join(ratings, known, side, how="left").where("known IS NULL")
+    newcomers = skew_join(ratings, model.side(side).ids(side), side, how="left_anti")
     pairs = skew_join(rating_pairs(newcomers), partners.ids(other), other)
     blocks = RatingBlocks(pairs, partners.width)
     ridge = Ridge([(slice(0, partners.width), reg)])
-    return blocks.unpacked(side, blocks.solve(side, blocks.given(other, partners), ridge))
+    return blocks.unpacked(side, blocks.solve(side, blocks.given(other, partners.frame), ridge))
 
 
 def _gram_matrix(solved: DataFrame, width: int, dtype: type) -> np.ndarray:

@@ -7,6 +7,7 @@ equations are added up afterwards, so a hot item never lands in one task.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tastemill.models.ridge import Ridge, merge_slices, solve_block
+from tastemill.models.ridge import Ridge, gather_pairs, merge_slices, solve_block
 from tastemill.operators.skew import hash_block, salted_block, skew_join
 from tastemill.schemas import OTHER_SIDE, PAIR
 from tastemill.scratch import materialise
@@ -28,6 +29,9 @@ _BYTES_PER_PAIR = 32
 _MIN_BLOCK_PAIRS = 10_000
 _VECTOR_BLOCKS_PER_TASK = 8
 _SLICES_PER_SHARE = 4
+_RATED_SCHEMA = (
+    "tile long, id long, sliced boolean, n_ratings long, readers array<long>, pairs binary"
+)
 _SOLVED_SCHEMA = (
     "tile long, id long, n_ratings long, readers array<long>, packed binary, equations binary"
 )
@@ -90,26 +94,19 @@ def _assign_tiles(pairs: DataFrame, cuts: dict[str, _Cut]) -> DataFrame:
     return assigned
 
 
-def _rows_per_id(assigned: DataFrame, side: str) -> DataFrame:
-    """One row per id, or per slice of it, so no list is longer than a block's share of pairs."""
+def _rows_per_id(assigned: DataFrame, side: str, blocks: int) -> DataFrame:
+    """One row per id, or per slice of it, so none holds more than a block's share of the pairs."""
     other = OTHER_SIDE[side]
-    keys = [f"{side}_tile AS tile", f"{side} AS id", f"{side}_sliced AS sliced"]
-    return (
-        assigned.selectExpr(*keys, f"struct({other}, weight, target, {other}_tile) AS pair")
-        .repartition("tile", "id")
-        .groupBy("tile", "id", "sliced")
-        .agg(
-            F.sum("pair.weight").alias("n_ratings"),
-            F.sort_array(F.collect_list("pair")).alias("pairs"),
-        )
-        .selectExpr(
-            "* EXCEPT (pairs)",
-            f"pairs.{other} AS partners",
-            "pairs.weight AS weights",
-            "pairs.target AS targets",
-            f"array_distinct(pairs.{other}_tile) AS readers",
-        )
+    pairs = assigned.selectExpr(
+        f"{side}_tile AS tile",
+        f"{side} AS id",
+        f"{side}_sliced AS sliced",
+        f"{other} AS partner",
+        f"{other}_tile AS reader",
+        "weight",
+        "target",
     )
+    return group_by_tile(pairs, blocks).applyInArrow(gather_pairs, _RATED_SCHEMA)
 
 
 class RatingBlocks:
@@ -126,26 +123,37 @@ class RatingBlocks:
         pairs = materialise(pairs)
         self._cuts = _plan_cuts(pairs, max(width, 1) * np.dtype(dtype).itemsize)
         assigned = _assign_tiles(pairs, self._cuts)
-        layouts = [_rows_per_id(assigned, side) for side in PAIR]
+        layouts = [_rows_per_id(assigned, side, self._cuts[side].blocks) for side in PAIR]
         self._rated = dict(zip(PAIR, map_concurrently(pairs.sparkSession, materialise, layouts)))
 
     def count(self, side: str) -> int:
         """The number of distinct ids of a side."""
         return self._cuts[side].n_ids
 
-    def given(self, side: str, vectors: Vectors) -> DataFrame:
-        """Start a side from stored vectors; every id of it must have one."""
-        return self._packed(self._rated[side].join(vectors.frame, "id"), F.col("features"))
-
-    def drawn(self, side: str, features: Column) -> DataFrame:
-        """Start a side from vectors that are computed from the ``id``."""
-        return self._packed(self._rated[side], features)
-
-    def solve(self, side: str, partners: DataFrame, ridge: Ridge) -> DataFrame:
-        """The best vector, and ``n_ratings``, of every id of a side, given the other side's."""
-        dtype = self.dtype
+    def given(self, side: str, vectors: DataFrame, default: np.ndarray | None = None) -> DataFrame:
+        """Start a side from rows of ``id`` and ``features``, or else from the ``default``."""
+        if default is None:
+            known = self._rated[side].join(vectors, "id")
+            return self._packed(known, F.col("features"), to_matrix)
+        known = self._rated[side].join(vectors, "id", "left")
+        return self._packed(known, F.coalesce("features", F.lit(default)), to_matrix)
+
+    def drawn(self, side: str, draw: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+        """Start a side from the vectors that ``draw`` computes from an array of ids."""
+        return self._packed(self._rated[side], F.col("id"), lambda ids: draw(ids.to_numpy()))
+
+    def solve(
+        self, side: str, partners: DataFrame, ridge: Ridge, prior: DataFrame | None = None
+    ) -> DataFrame:
+        """The best vector, and ``n_ratings``, of every id of a side, given the other side's.
+
+        The penalty pulls each vector towards zero, or towards a ``prior`` made by :meth:`given`.
+        """
+        dtype, rated = self.dtype, self._rated[side]
+        if prior is not None:
+            rated = rated.join(prior.selectExpr("tile", "id", "packed AS prior"), ["tile", "id"])
         deliveries = partners.selectExpr("explode(readers) AS tile", "id", "packed")
-        together = self._by_tile(side, self._rated[side]).cogroup(self._by_tile(side, deliveries))
+        together = self._by_tile(side, rated).cogroup(self._by_tile(side, deliveries))
         solved = together.applyInArrow(
             lambda rated, known: solve_block(ridge, dtype, rated, known), _SOLVED_SCHEMA
         )
@@ -166,14 +174,16 @@ class RatingBlocks:
         frame = solved.select("id", "n_ratings", features_of("packed").alias("features"))
         return Vectors(frame, self.count(side), self.width)
 
-    def _packed(self, rated: DataFrame, features: Column) -> DataFrame:
+    def _packed(
+        self, rated: DataFrame, source: Column, vectors_of: Callable[[pa.Array], np.ndarray]
+    ) -> DataFrame:
         dtype = self.dtype
 
         @F.arrow_udf("binary")
-        def packed(lists: pa.Array) -> pa.Array:
-            return pack(to_matrix(lists).astype(dtype))
+        def packed(column: pa.Array) -> pa.Array:
+            return pack(vectors_of(column).astype(dtype))
 
-        return rated.select("id", "readers", packed(features).alias("packed"))
+        return rated.select("tile", "id", "readers", packed(source).alias("packed"))
 
     def _by_tile(self, side: str, rows: DataFrame) -> GroupedData:
         return group_by_tile(rows, self._cuts[side].blocks)

@@ -1,16 +1,15 @@
 """Nudging a factor model with new ratings between full trainings."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tastemill.models.als import rating_pairs
 from tastemill.models.blocks import RatingBlocks
-from tastemill.models.factors import FactorModel, predict
+from tastemill.models.factors import FactorModel
 from tastemill.models.ridge import Ridge
 from tastemill.schemas import ITEM, OTHER_SIDE, PAIR, USER
 from tastemill.scratch import materialise
@@ -41,8 +40,9 @@ class Typical:
 class OnlineLearner:
     """Moves the vectors of the users and items in a batch, without reading earlier ratings.
 
-    Each side moves to explain half of the batch's prediction errors, by a ridge regression that
-    pulls it back to where it was with the force of ``inertia`` ratings in every direction.
+    First the users move to explain the batch's prediction errors, then the items to explain what
+    is left. Each step is a ridge regression that pulls a vector back to where it was, with the
+    force of ``inertia`` ratings in every direction.
     """
 
     typical: dict[str, Typical]
@@ -58,28 +58,13 @@ class OnlineLearner:
         self, user_vectors: DataFrame, item_vectors: DataFrame, ratings: DataFrame
     ) -> FactorModel:
         """The new vectors of just the users and items in ``ratings``."""
-        spark, width = ratings.sparkSession, len(self.typical[ITEM].mean)
-        pairs = rating_pairs(ratings)
-        stored = {USER: user_vectors, ITEM: item_vectors}
-
-        def starting_point(side: str) -> Vectors:
-            known = pairs.select(side).distinct().join(stored[side], side, "left")
-            features = F.coalesce("features", F.lit(self.typical[side].mean)).alias("features")
-            return Vectors.of(materialise(known.select(side, features)), side)
-
-        before = FactorModel(*map_concurrently(spark, starting_point, PAIR))
-        errors = predict(before, pairs).withColumn("target", F.expr("(target - score) / 2"))
-        blocks = RatingBlocks(errors.drop("score"), width)
-
-        def moved(side: str) -> Vectors:
-            other = OTHER_SIDE[side]
+        blocks = RatingBlocks(rating_pairs(ratings), len(self.typical[ITEM].mean))
+        vectors = {}
+        for side, stored in zip(PAIR, (user_vectors, item_vectors)):
+            known = stored.selectExpr(f"{side} AS id", "features")
+            vectors[side] = blocks.given(side, known, default=self.typical[side].mean)
+        for side, other in OTHER_SIDE.items():
             pull = self.inertia * (self.typical[other].squared_length or 1.0)
-            ridge = Ridge([(slice(0, width), 0.0)], damping=pull)
-            solved = blocks.solve(side, blocks.given(other, before.side(other)), ridge)
-            steps = blocks.unpacked(side, solved).frame.selectExpr("id", "features AS step")
-            after = before.side(side).frame.join(steps, "id").selectExpr(
-                "id", "zip_with(features, step, (old, change) -> old + change) AS features"
-            )
-            return replace(before.side(side), frame=materialise(after))
-
-        return FactorModel(*map_concurrently(spark, moved, PAIR))
+            ridge = Ridge([(slice(0, blocks.width), 0.0)], damping=pull)
+            vectors[side] = materialise(blocks.solve(side, vectors[other], ridge, vectors[side]))
+        return FactorModel(*(blocks.unpacked(side, vectors[side]) for side in PAIR))

@@ -7,12 +7,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tastemill.vectors.arrays import flattened, list_lengths, locate, pack, runs, unpack, values
+from tastemill.vectors.arrays import (
+    flattened,
+    locate,
+    pack,
+    pack_runs,
+    pair_dots,
+    runs,
+    unpack,
+    unpack_runs,
+    values,
+)
 
 SOLVED_COLUMNS = ["tile", "id", "n_ratings", "readers", "packed", "equations"]
 PAIRS_PER_PIECE = 2048
 
 _BATCH_CELLS = 1 << 16
+_PAIR_RECORD = np.dtype([("partner", "<i8"), ("weight", "<i8"), ("target", "<f8")])
 
 
 @dataclass(frozen=True)
@@ -82,35 +93,55 @@ def _equally_long(lengths: np.ndarray, chosen: np.ndarray, width: int) -> Iterat
         yield from np.split(chosen[start : start + count], range(step, count, step))
 
 
+def gather_pairs(pairs: pa.Table) -> pa.Table:
+    """One row per id of a block, with its ``pairs`` packed in the order of their partners."""
+    pairs = pairs.sort_by([("id", "ascending"), ("partner", "ascending")])
+    records = np.empty(len(pairs), _PAIR_RECORD)
+    for name in _PAIR_RECORD.names:
+        records[name] = values(pairs, name)
+    ids = (
+        pairs.group_by(["tile", "id", "sliced"], use_threads=False)
+        .aggregate([("weight", "sum"), ("reader", "distinct")])
+        .rename_columns({"weight_sum": "n_ratings", "reader_distinct": "readers"})
+        .sort_by("id")
+    )
+    return ids.append_column("pairs", pack_runs(records, runs(values(pairs, "id"))[1]))
+
+
 def solve_block(ridge: Ridge, dtype: type, rated: pa.Table, partners: pa.Table) -> pa.Table:
     """Fit each id of a block to the ``packed`` vectors of its partners.
 
-    ``rated`` has a row of ``partners``, ``weights`` and ``targets`` per id. A row that is only a
-    slice of its id's ratings gets its ``equations`` instead of a vector. Long rows are worked
-    off in pieces, so that their partners' vectors are never all copied at once.
+    ``rated`` holds rows of :func:`gather_pairs`. If they have a ``prior`` vector, the penalty is
+    on the distance from it. A row that is only a slice of its id's ratings gets its ``equations``
+    instead of a new vector. Long rows are worked off in pieces, so that their partners' vectors
+    are never all copied at once.
     """
-    partner_rows = locate(pc.list_flatten(rated["partners"]), partners["id"])
+    records, lengths = unpack_runs(rated["pairs"], _PAIR_RECORD)
+    partner_rows = locate(pa.array(records["partner"]), partners["id"])
     if (partner_rows < 0).any():
         raise ValueError("a rating refers to an id that has no vector")
     vectors = unpack(partners["packed"], dtype)
-    scale = np.sqrt(flattened(rated["weights"]) * ridge.confidence)[:, None]
-    target = flattened(rated["targets"])[:, None] * scale
+    features, unexplained = np.zeros((len(rated), ridge.width), dtype), records["target"]
+    if "prior" in rated.column_names:
+        features += unpack(rated["prior"], dtype)
+        own_rows = np.repeat(np.arange(len(rated)), lengths)
+        unexplained = unexplained - pair_dots(features, own_rows, vectors, partner_rows)
+    scale = np.sqrt(records["weight"] * ridge.confidence)[:, None]
+    target = unexplained[:, None] * scale
 
     def problem(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         design = vectors[partner_rows[pairs]].astype(np.float64, copy=False)
         design *= scale[pairs]
         return design, target[pairs]
 
-    lengths = list_lengths(rated["partners"])
     starts = np.cumsum(lengths) - lengths
     sliced, n_ratings = values(rated, "sliced"), values(rated, "n_ratings")
     piecewise = sliced | (lengths > PAIRS_PER_PIECE)
-    features = np.zeros((len(rated), ridge.width), dtype)
     equations = [None] * len(rated)
 
     for batch in _equally_long(lengths, np.flatnonzero(~piecewise), ridge.width):
         pairs = starts[batch, None] + np.arange(lengths[batch[0]])
-        features[batch] = ridge.fit(*problem(pairs), n_ratings[batch])
+        features[batch] += ridge.fit(*problem(pairs), n_ratings[batch])
     for at in np.flatnonzero(piecewise):
         pairs = starts[at] + np.arange(lengths[at])
         pieces = np.split(pairs, range(PAIRS_PER_PIECE, len(pairs), PAIRS_PER_PIECE))
@@ -118,7 +149,7 @@ def solve_block(ridge: Ridge, dtype: type, rated: pa.Table, partners: pa.Table)
         if sliced[at]:
             equations[at] = summed.tobytes()
         else:
-            features[at] = ridge.fit_equations(summed, n_ratings[at])
+            features[at] += ridge.fit_equations(summed, n_ratings[at])
 
     solved = rated.append_column("packed", pack(features))
     solved = solved.append_column("equations", pa.array(equations, pa.binary()))
@@ -142,6 +173,7 @@ def merge_slices(ridge: Ridge, dtype: type, complete: bool, solved: pa.Table) ->
         row["readers"] = np.unique(flattened(parts["readers"]))
         row["equations"] = None if complete else equations.tobytes()
         if complete:
-            row["packed"] = ridge.fit_equations(equations, row["n_ratings"]).astype(dtype).tobytes()
+            step = ridge.fit_equations(equations, row["n_ratings"])
+            row["packed"] = (np.frombuffer(row["packed"], dtype) + step).astype(dtype).tobytes()
         merged.append(row)
     return pa.concat_tables([whole, pa.Table.from_pylist(merged, whole.schema)])

@@ -92,6 +92,10 @@ def keep_liked_recs(
     return start(LIVE_LIKED_RECS, ratings, store, changes, every)
 
 
+def _vector_tables(model: FactorModel) -> list[DataFrame]:
+    return [model.side(side).named(side).select(side, "features") for side in PAIR]
+
+
 def keep_model(
     ratings: DataFrame,
     trained: FactorModel,
@@ -107,23 +111,20 @@ def keep_model(
     """
     learner = OnlineLearner.for_model(trained, inertia)
     if LIVE_USER_VECTORS not in store.tables():
-        store.commit(
-            {
-                LIVE_USER_VECTORS: Replace(trained.users.named(USER).select(USER, "features")),
-                LIVE_ITEM_VECTORS: Replace(trained.items.named(ITEM).select(ITEM, "features")),
-            }
-        )
+        users, items = _vector_tables(trained)
+        store.commit({LIVE_USER_VECTORS: Replace(users), LIVE_ITEM_VECTORS: Replace(items)})
 
     def changes(batch: DataFrame) -> dict[str, Change]:
         scores = batch.where(is_score())
         users = store.read(LIVE_USER_VECTORS, matching=scores.select(USER).distinct())
         items = store.read(LIVE_ITEM_VECTORS)
         moved = learner.learn(users, items, scores)
-        moved_items = moved.items.named(ITEM)
-        all_items = items.join(moved_items, ITEM, "left_anti").unionByName(moved_items)
-        recs = recommend(FactorModel(moved.users, Vectors.of(all_items, ITEM)), k)
+        moved_users, moved_items = _vector_tables(moved)
+        all_items = items.join(moved_items, ITEM, "left_anti").union(moved_items)
+        candidates = Vectors(all_items.toDF("id", "features"), all_items.count(), moved.items.width)
+        recs = recommend(FactorModel(moved.users, candidates), k)
         return {
-            LIVE_USER_VECTORS: Upsert(moved.users.named(USER), [USER]),
+            LIVE_USER_VECTORS: Upsert(moved_users, [USER]),
             LIVE_ITEM_VECTORS: Upsert(moved_items, [ITEM]),
             LIVE_MODEL_RECS: _replace_lists(moved.users.ids(USER), nest(recs, [USER])),
         }

@@ -29,10 +29,13 @@ def to_matrix(lists: ArrowColumn) -> np.ndarray:
     return flattened(lists).reshape(len(lists), -1)
 
 
+def _offsets(lengths: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+
+
 def to_lists(flat: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     """Cut ``flat`` into consecutive lists of the given lengths."""
-    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, flat)
+    return pa.ListArray.from_arrays(_offsets(lengths), flat)
 
 
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:
@@ -56,6 +59,18 @@ def unpack(packed: ArrowColumn, dtype: type) -> np.ndarray:
     return np.frombuffer(data, dtype).reshape(len(rows), -1)
 
 
+def pack_runs(records: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """Cut ``records`` into consecutive runs of the given lengths, each as one binary value."""
+    buffers = [None, pa.py_buffer(_offsets(lengths * records.itemsize)), pa.py_buffer(records)]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+
+
+def unpack_runs(packed: ArrowColumn, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of :func:`pack_runs`: all records, and the length of each run."""
+    lengths = pc.binary_length(packed).to_numpy().astype(np.int64) // dtype.itemsize
+    return np.frombuffer(b"".join(packed.to_pylist()), dtype), lengths
+
+
 def locate(wanted: ArrowColumn, ids: pa.ChunkedArray) -> np.ndarray:
     """The index of each wanted id in ``ids``, or -1."""
     return pc.index_in(wanted, ids.combine_chunks()).fill_null(-1).to_numpy()

@@ -90,7 +90,8 @@ def test_the_fit_is_as_good_as_that_of_sparks_estimator(spark):
     draw = np.random.default_rng(2)
     truth = draw.normal(1, 0.6, (80, 3)) @ draw.normal(1, 0.6, (3, 50))
     known = np.argwhere(draw.random(truth.shape) < 0.5).tolist()
-    ratings = spark.createDataFrame([(u, i, float(truth[u, i]), 0) for u, i in known], schemas.RATINGS)
+    rows = [(user, item, float(truth[user, item]), 0) for user, item in known]
+    ratings = spark.createDataFrame(rows, schemas.RATINGS)
 
     ours = predict(als.train(ratings, AlsSettings(factors=3, iterations=10, reg=0.05)), ratings)
     estimator = ALS(rank=3, maxIter=10, regParam=0.05, userCol="user_id", itemCol="item_id", seed=1)
@@ -112,7 +113,8 @@ def test_implicit_items_solve_the_dense_problem(odd, either_size):
 
 
 def test_new_users_get_the_lists_of_their_fitted_vectors(spark, odd_folder, either_size):
-    fitted = brute_force.fit_side([r for r in RATINGS if r[0] not in STORED_USERS], STORED_ITEMS, 0.01)
+    unknown = [row for row in RATINGS if row[0] not in STORED_USERS]
+    fitted = brute_force.fit_side(unknown, STORED_ITEMS, 0.01)
     assert fitted
     expected = brute_force.top_lists(fitted, STORED_ITEMS, rounded=True)
     assert_rows(recommendations.new_user_recs(spark, odd_folder), expected)
@@ -141,7 +143,8 @@ def test_churn_compares_the_stored_with_the_retrained_lists(spark, odd_folder):
     )
     new, expected = lists(*brute_force.retrain(RATINGS, STORED_ITEMS)), []
     for user in {*old, *new}:
-        shifts = [abs(rank - new[user][item]) for item, rank in old[user].items() if item in new[user]]
+        kept = old[user].keys() & new[user].keys()
+        shifts = [abs(old[user][item] - new[user][item]) for item in kept]
         counts = len(shifts), len(old[user]) - len(shifts), len(new[user]) - len(shifts)
         expected.append((user, *counts, float(np.mean(shifts)) if shifts else None))
     assert_rows(recommendations.rec_churn(spark, odd_folder), expected)
@@ -202,4 +205,27 @@ def test_an_online_step_moves_only_the_rated_towards_their_ratings(spark, odd):
     old_users = STORED_USERS | {31337: np.mean(list(STORED_USERS.values()), axis=0)}
     old_items = STORED_ITEMS | {31338: np.mean(list(STORED_ITEMS.values()), axis=0)}
     before = rmse(old_users[user] @ old_items[item] - rating for user, item, rating, _ in batch)
-    assert rmse(users[user] @ items[item] - rating for user, item, rating, _ in batch) < 0.8 * before
+    after = rmse(users[user] @ items[item] - rating for user, item, rating, _ in batch)
+    assert after < 0.8 * before
+
+
+def test_an_online_step_is_least_squares_around_the_old_vectors(odd, either_size):
+    def step(side: int, old: dict, partners: dict, typical_partners: dict) -> dict:
+        pull = 2.0 * np.mean([vector @ vector for vector in typical_partners.values()])
+        moved = {}
+        for own in {row[side] for row in RATED}:
+            rows = [(partners[row[1 - side]], row[2]) for row in RATED if row[side] == own]
+            design, target = map(np.array, zip(*rows))
+            system = design.T @ design + pull * np.eye(design.shape[1])
+            moved[own] = np.linalg.solve(system, design.T @ target + pull * old[own])
+        return moved
+
+    def or_mean(stored: dict) -> dict:
+        return defaultdict(lambda: np.mean(list(stored.values()), axis=0), stored)
+
+    learner = OnlineLearner.for_model(FactorModel.of(odd.user_vectors, odd.item_vectors), 2.0)
+    moved = learner.learn(odd.user_vectors, odd.item_vectors, odd.ratings)
+    users = step(0, or_mean(STORED_USERS), or_mean(STORED_ITEMS), STORED_ITEMS)
+    items = step(1, or_mean(STORED_ITEMS), users, STORED_USERS)
+    assert_vectors(collected(moved.users), users, 1e-9)
+    assert_vectors(collected(moved.items), items, 1e-9)
