@@ -10,7 +10,8 @@ def trimmed(field: str) -> str:
 
 def integer(field: str, kind: str = "BIGINT") -> str:
     """``field`` as an integer, or null."""
-    return f"CASE WHEN regexp_full_match({field}, '[+-]?[0-9]+') THEN TRY_CAST({field} AS {kind}) END"
+    valid = f"regexp_full_match({field}, '[+-]?[0-9]+')"
+    return f"CASE WHEN {valid} THEN TRY_CAST({field} AS {kind}) END"
 
 
 def number(field: str) -> str:
@@ -30,7 +31,8 @@ def rolled_up(tags: str) -> str:
     """``item_id``, ``genre`` and ``tags`` for a table of tags."""
     return f"""(
     SELECT item_id, coalesce(array_to_string(tags, '|'), '') AS genre, tags
-    FROM (SELECT item_id, list_sort(list_distinct(list(tag))) AS tags FROM {tags} GROUP BY item_id))"""
+    FROM (SELECT item_id, list_sort(list_distinct(list(tag))) AS tags
+          FROM {tags} GROUP BY item_id))"""
 
 
 def ranked(group: str, order: str) -> str:
@@ -73,7 +75,8 @@ GENRE_CHARTS = f"""(
     QUALIFY rank <= 10)"""
 
 GENRE_MEMBERS = """(
-    SELECT DISTINCT item_id, genre FROM item_tags JOIN genres ON contains(lower(tag), lower(genre)))"""
+    SELECT DISTINCT item_id, genre
+    FROM item_tags JOIN genres ON contains(lower(tag), lower(genre)))"""
 
 DIRECTED_ITEMS = "(SELECT * FROM item_vectors WHERE list_dot_product(features, features) > 0)"
 

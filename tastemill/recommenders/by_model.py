@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tastemill.models import als
 from tastemill.models.factors import FactorModel
 from tastemill.operators.ranking import best_first, number_rows
+from tastemill.operators.skew import skew_join
 from tastemill.operators.statistics import popularity
 from tastemill.recommenders.lists import LIST_LENGTH, first_unseen
 from tastemill.schemas import ITEM, PAIR, USER
@@ -83,7 +84,10 @@ def recommend_from_watch_history(
 def recommend_with_fallback(
     model: FactorModel, ratings: DataFrame, k: int = LIST_LENGTH
 ) -> DataFrame:
-    """``k`` unseen items for every user: the model's, then the most rated ones, by ``source``."""
+    """``k`` unseen items for every user: the model's, then the most rated ones, by ``source``.
+
+    Only the users whose list the model leaves short take part in the second step.
+    """
     from_model, chart = map_concurrently(
         ratings.sparkSession,
         lambda step: step(),
@@ -92,15 +96,12 @@ def recommend_with_fallback(
             lambda: number_rows(popularity(ratings), best_first("count", ITEM)),
         ],
     )
-    filled = from_model.groupBy(USER).agg(F.max("rank").alias("n_model"))
-    short_lists = (
-        ratings.groupBy(USER)
-        .agg((F.count_distinct(ITEM) + k).alias("depth"))
-        .join(filled, USER, "left")
-        .fillna({"n_model": 0})
-        .where(f"n_model < {k}")
+    served = from_model.where(f"rank = {k}").select(USER)
+    taken = ratings.selectExpr(*PAIR, "0 AS rank").union(from_model.select(*PAIR, "rank"))
+    taken = materialise(skew_join(taken, served, USER, how="left_anti").distinct())
+    short_lists = taken.groupBy(USER).agg(
+        F.max("rank").alias("n_model"), (F.count("*") + k).alias("depth")
     )
-    taken = ratings.select(*PAIR).union(from_model.select(*PAIR))
     fillers = first_unseen(short_lists, chart, taken, k=k).selectExpr(
         USER, "rank + n_model AS rank", ITEM, "double(NULL) AS score", "'popular' AS source"
     )

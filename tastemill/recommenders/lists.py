@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tastemill.operators.ranking import top_k
 from tastemill.operators.skew import skew_join
 from tastemill.schemas import PAIR
+from tastemill.session import shuffle_partitions
 
 LIST_LENGTH = 20
 
@@ -22,9 +23,10 @@ def unseen_entries(requests: DataFrame, lists: DataFrame, seen: DataFrame, *key:
     """
     pages = f"explode(sequence(1L, depth, {_POSITIONS_PER_PAGE}L)) AS page"
     positions = f"explode(sequence(page, least(depth, page + {_POSITIONS_PER_PAGE - 1})))"
+    # Pages are small until they are exploded; a fixed number of partitions isn't merged.
     wanted = (
         requests.selectExpr("*", pages)
-        .repartition("user_id", *key, "page")
+        .repartition(shuffle_partitions(requests.sparkSession), "user_id", *key, "page")
         .selectExpr("* EXCEPT (page, depth)", f"{positions} AS position")
     )
     entries = skew_join(wanted, lists, *key, "position")

@@ -71,6 +71,27 @@ def _any_of(column: str, days: set[int]) -> str:
     return f"{column} IN ({', '.join(map(str, sorted(days)))})" if days else "false"
 
 
+def _trailing_counts(daily: DataFrame, days: int) -> DataFrame:
+    """Each item's ``count`` over the ``days`` up to every ``last_day`` on which it isn't zero.
+
+    Last days are summed side by side in periods of ``days``. A day's count reaches at most two
+    periods, so it is shuffled twice and not once for every chart that it belongs to.
+    """
+    periods = f"explode(sequence(floor(day / {days}), ceil(day / {days})))"
+    sums = ", ".join(
+        f"sum(if(period * {days} + {at} - day BETWEEN 0 AND {days - 1}, count, 0))"
+        for at in range(days)
+    )
+    return (
+        daily.withColumn("period", F.expr(periods))
+        .groupBy("period", "item_id")
+        .agg(F.expr(f"array({sums}) AS counts"))
+        .selectExpr("period", "item_id", "posexplode(counts) AS (at, count)")
+        .where("count > 0")
+        .selectExpr(f"int(period * {days} + at) AS last_day", "item_id", "count")
+    )
+
+
 def keep_trending(
     ratings: DataFrame,
     store: Store,
@@ -92,14 +113,8 @@ def keep_trending(
         touched = [row.day for row in added.select("day").distinct().collect()]
         due = {day + later for day in touched for later in range(days)}
         needed = {day - earlier for day in due for earlier in range(days)}
-        spans = (
-            with_stored(store, _DAILY_COUNTS, added)
-            .where(_any_of("day", needed))
-            .selectExpr(f"explode(sequence(day, day + {days - 1})) AS last_day", "item_id", "count")
-            .where(_any_of("last_day", due))
-            .groupBy("last_day", "item_id")
-            .agg(F.sum("count").alias("count"))
-        )
+        daily = with_stored(store, _DAILY_COUNTS, added).where(_any_of("day", needed))
+        spans = _trailing_counts(daily, days).where(_any_of("last_day", due))
         charts = top_k(spans, ["last_day"], best_first("count", "item_id"), k).selectExpr(
             "date_from_unix_date(last_day) AS chart_day", "rank", "item_id", "count"
         )

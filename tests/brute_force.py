@@ -50,7 +50,8 @@ def cosine(a: np.ndarray, b: np.ndarray) -> float:
 
 def best(scores: dict[int, float], k: int, rounded: bool = False) -> list[tuple[int, int, float]]:
     """Rank, id and score of the ``k`` best, ties to the smaller id."""
-    ordered = sorted(scores, key=lambda at: (-(round(scores[at], 9) if rounded else scores[at]), at))
+    compared = {at: round(score, 9) if rounded else score for at, score in scores.items()}
+    ordered = sorted(scores, key=lambda at: (-compared[at], at))
     return [(rank, at, scores[at]) for rank, at in enumerate(ordered[:k], start=1)]
 
 

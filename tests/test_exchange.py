@@ -29,7 +29,9 @@ def connectors(monkeypatch):
         saved[options.get("collection") or options["es.resource"]] = writer._df, options
 
     def recorded_load(reader, path=None, **options):
-        return read(reader, path, **options) if path is not None else saved[options["collection"]][0]
+        if path is not None:
+            return read(reader, path, **options)
+        return saved[options["collection"]][0]
 
     monkeypatch.setattr(DataFrameWriter, "save", recording_save)
     monkeypatch.setattr(DataFrameReader, "load", recorded_load)
@@ -49,7 +51,9 @@ def test_export_and_import(spark, odd_folder, store, tmp_path, connectors, monke
     assert options["es.mapping.id"] == "item_id"
     assert_rows(documents, store.read(load.SEARCH_INDEX))
     indexes = [
-        (name, *call.args) for name, one in collections.items() for call in one.create_index.mock_calls
+        (name, *call.args)
+        for name, collection in collections.items()
+        for call in collection.create_index.mock_calls
     ]
     assert sorted(indexes) == sorted(exchange.LOOKUP_INDEXES)
 

@@ -147,7 +147,11 @@ def test_a_rating_merge_that_stops_midway_can_be_run_again(spark, store, monkeyp
         merge.merge_ratings(store, lines)
     assert_rows(store.read(merge.CURRENT_RATINGS).drop("source"), stored)
 
-    expected = [(10, 1, 3.0, 50, "stored"), (10, 2, 8.0, 0, "delivery"), (10, 3, 6.0, 50, "delivery")]
+    expected = [
+        (10, 1, 3.0, 50, "stored"),
+        (10, 2, 8.0, 0, "delivery"),
+        (10, 3, 6.0, 50, "delivery"),
+    ]
     assert_rows(merge.merge_ratings(store, lines), expected)
     assert_rows(merge.merge_ratings(store, lines), expected)
     assert_rows(store.read(merge.RATING_QUARANTINE).select("line_no"), [(5,)])

@@ -55,7 +55,9 @@ def test_the_stored_model_fits_the_ratings(spark, given_folder, ratings, pair_me
     assert rms(np.einsum("ij,ij->i", *sides) - pair_means.rating) <= 1
 
 
-def test_offline_lists_cover_the_users_and_fit_rated_pairs(spark, given_folder, ratings, pair_means):
+def test_offline_lists_cover_the_users_and_fit_rated_pairs(
+    spark, given_folder, ratings, pair_means
+):
     recs = training.trained_recommendations(spark, given_folder).toPandas()
     assert_well_ranked(recs)
     assert (recs.score > 0).all()

@@ -26,7 +26,8 @@ def test_on_odd_rows_as_if_they_were_many(spark, odd_folder, as_if_large, name):
 
 @pytest.fixture(scope="module")
 def empty_folder(tmp_path_factory):
-    return odd_tables.write(tmp_path_factory.mktemp("empty"), **dict.fromkeys(odd_tables.TABLES, []))
+    no_rows = dict.fromkeys(odd_tables.TABLES, [])
+    return odd_tables.write(tmp_path_factory.mktemp("empty"), **no_rows)
 
 
 @pytest.mark.parametrize("name", REPORTS)

@@ -157,7 +157,8 @@ def test_liked_recs_follow_the_last_like_and_vanish_when_all_is_seen(store, feed
 def test_the_model_learns_and_republishes_the_lists_of_its_users(store, feed):
     def error(users, items):
         known = [r for r in scores if r[0] in stored_users and r[1] in stored_items]
-        return np.mean([(users[user] @ items[item] - rating) ** 2 for user, item, rating, _ in known])
+        errors = [users[user] @ items[item] - rating for user, item, rating, _ in known]
+        return np.mean(np.square(errors))
 
     stored_users, stored_items = map(brute_force.vectors_of, (USER_VECTORS, ITEM_VECTORS))
     scores = [row for row in RATINGS if row[2] not in (None, -1)]
