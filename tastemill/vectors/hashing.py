@@ -58,12 +58,15 @@ def hashed_similar_pairs(
 
     directed = items.frame.where(is_nonzero(F.col("features")))
     hashed = materialise(directed.select("id", "features", buckets_of("features").alias("buckets")))
-    placed = hashed.selectExpr("id", "features", "explode(buckets) AS bucket")
+    # Copies collide in every table. Whatever shares a bucket of the first is paired only there.
+    placed = hashed.selectExpr("*", "posexplode(buckets) AS (at, bucket)").selectExpr(
+        "id", "features", "bucket", "if(at = 0, id, buckets[0]) AS circle"
+    )
     crowded = placed.groupBy("bucket").count().where(f"count > {2 * bucket_rows}")
     tiled = triangle(
         skew_join(placed, crowded, "bucket", how="left"),
         blocks=F.expr(f"coalesce(ceil(count / {bucket_rows}), 1)"),
         origin=F.expr("xxhash64(bucket) >>> 2"),
-    )
+    ).drop("bucket", "count")
     tasks = max(2 * task_slots(items.spark), tables * items.blocks)
-    return both_directions(close_pairs_per_tile(tiled, tasks, threshold).distinct())
+    return both_directions(close_pairs_per_tile(tiled, tasks, threshold, "circle").distinct())

@@ -86,8 +86,11 @@ class Comparison:
 
 
 def cells_where(mask: np.ndarray, first_row: int) -> Cells:
-    """The rows and columns of a slab's true cells, in row order."""
-    rows, columns = np.divmod(np.flatnonzero(mask), mask.shape[1])
+    """The rows and columns of a slab's few true cells, in row order; searched eight at a time."""
+    octets = np.packbits(mask)
+    occupied = np.flatnonzero(octets != 0)
+    which, bit = np.divmod(np.flatnonzero(np.unpackbits(octets[occupied])), 8)
+    rows, columns = np.divmod(occupied[which] * 8 + bit, mask.shape[1])
     return rows + first_row, columns
 
 
@@ -121,9 +124,7 @@ def _banned_cells(excluded: pa.Table | None, queries: pa.Table, candidates: pa.T
     return rows[order], columns[order]
 
 
-def _contenders(
-    comparison: Comparison, banned: Cells, k: int, scoring: Scoring
-) -> Iterator[Cells]:
+def _contenders(comparison: Comparison, banned: Cells, k: int, scoring: Scoring) -> Iterator[Cells]:
     """Slab by slab, the cells whose rough score is too close to their row's best to rule out."""
     banned_rows, banned_columns = banned
     margin = np.full(len(comparison.unit), 2 * comparison.error)

@@ -26,7 +26,7 @@ NEAREST_ITEMS = 10
 
 
 def triangle(vectors: DataFrame, blocks: int | Column, origin: int | Column = 0) -> DataFrame:
-    """Copy vectors to tiles so that every unordered pair of them meets in exactly one.
+    """Copy rows of ``id`` and ``features`` to tiles so that every pair meets in exactly one.
 
     ``half`` is -1 or 1 in a tile that compares two blocks, and 0 where a block meets itself.
     """
@@ -35,47 +35,55 @@ def triangle(vectors: DataFrame, blocks: int | Column, origin: int | Column = 0)
         vectors.withColumn("own", hash_block("id", blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         .withColumn("tile", index + origin)
-        .selectExpr("tile", "int(sign(own - other)) AS half", "id", "features")
+        .selectExpr("tile", "int(sign(own - other)) AS half", *vectors.columns)
     )
 
 
 def _whole_triangle(items: Vectors) -> tuple[DataFrame, int]:
     filling = math.ceil(math.sqrt(2 * task_slots(items.spark)))
     blocks = max(items.blocks, min(filling, items.useful_blocks))
-    return triangle(items.frame, blocks), blocks * (blocks + 1) // 2
+    return triangle(items.frame.select("id", "features"), blocks), blocks * (blocks + 1) // 2
 
 
 def _close_pairs(
-    matrix: np.ndarray, half: np.ndarray, threshold: float
+    matrix: np.ndarray, half: np.ndarray, circle: np.ndarray, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Batches of two row indices and a cosine, once for each pair above the threshold."""
+    """Batches of two row indices and a cosine, once for each close pair of different circles."""
     left, right = np.flatnonzero(half <= 0), np.flatnonzero(half >= 0)
     if not len(left) or not len(right):
         return
     comparison = Comparison(matrix[left], matrix[right], cosine=True)
     for start, rough in comparison.slabs():
         rows, columns = cells_where(rough > threshold - comparison.error, start)
+        wanted = circle[left[rows]] != circle[right[columns]]
         if half[0] == 0:
-            rows, columns = rows[rows < columns], columns[rows < columns]
+            wanted &= rows < columns
+        rows, columns = rows[wanted], columns[wanted]
         scores = comparison.exact(rows, columns)
         close = scores > threshold
         yield left[rows[close]], right[columns[close]], scores[close]
 
 
-def _pairs_in_tile(threshold: float, vectors: pa.Table) -> Iterator[pa.RecordBatch]:
+def _pairs_in_tile(threshold: float, circle: str, vectors: pa.Table) -> Iterator[pa.RecordBatch]:
     vectors = without_zero_vectors(vectors)
     if not len(vectors):
         return
-    ids, half = values(vectors, "id"), values(vectors, "half")
-    for left, right, scores in _close_pairs(to_matrix(vectors["features"]), half, threshold):
+    matrix = to_matrix(vectors["features"])
+    ids, half, circles = (values(vectors, column) for column in ("id", "half", circle))
+    for left, right, scores in _close_pairs(matrix, half, circles, threshold):
         low, high = np.minimum(ids[left], ids[right]), np.maximum(ids[left], ids[right])
         yield pa.record_batch({"item_id": low, "other_id": high, "score": scores})
 
 
-def close_pairs_per_tile(tiled: DataFrame, tiles: int, threshold: float) -> DataFrame:
-    """``item_id``, a larger ``other_id`` and ``score`` of the close pairs of a :func:`triangle`."""
-    schema = "item_id long, other_id long, score double"
-    return apply_per_tile(partial(_pairs_in_tile, threshold), schema, tiles, vectors=tiled)
+def close_pairs_per_tile(
+    tiled: DataFrame, tiles: int, threshold: float, circle: str = "id"
+) -> DataFrame:
+    """``item_id``, a larger ``other_id`` and ``score`` of the close pairs of a :func:`triangle`.
+
+    Rows that agree in the column ``circle`` have met elsewhere and aren't paired again.
+    """
+    kernel = partial(_pairs_in_tile, threshold, circle)
+    return apply_per_tile(kernel, "item_id long, other_id long, score double", tiles, vectors=tiled)
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:
@@ -122,7 +130,7 @@ def _forest_in_tile(threshold: float, vectors: pa.Table) -> Iterator[pa.RecordBa
     # Copies are linked outright, and one of them per half is compared for all.
     roots = first_copies(matrix)
     compared = np.unique(roots * 3 + half, return_index=True)[1]
-    for left, right, _ in _close_pairs(matrix[compared], half[compared], threshold):
+    for left, right, _ in _close_pairs(matrix[compared], half[compared], compared, threshold):
         roots = _unite(roots, compared[left], compared[right])
     links = pa.table({"item_id": vectors["id"], "other_id": vectors["id"].take(roots)})
     yield from links.filter(pc.field("item_id") != pc.field("other_id")).to_batches()

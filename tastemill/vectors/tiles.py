@@ -106,11 +106,14 @@ class Grid:
 
     @classmethod
     def over(cls, left: Vectors, right: Vectors) -> "Grid":
-        """The fewest right blocks that fit, and enough left blocks to fill the last task wave."""
+        """Blocks that fit a task, and enough of them to fill the last wave of tasks.
+
+        A right side that fits one block stays whole, as its results then need no merging.
+        """
         slots = task_slots(left.spark)
-        waves = blocks_for(left.blocks * right.blocks, slots)
-        filling = min(waves * slots // right.blocks, left.useful_blocks)
-        return cls(max(left.blocks, filling), right.blocks)
+        tasks = blocks_for(left.blocks * right.blocks, slots) * slots
+        height = max(left.blocks, min(tasks // right.blocks, left.useful_blocks))
+        return cls(height, 1 if right.blocks == 1 else tasks // height)
 
     @property
     def tiles(self) -> int:
