@@ -6,13 +6,14 @@ import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from tastemill.models.als import AlsSettings
 from tastemill.operators.statistics import CHART_LENGTH
 from tastemill.plans import exchange, load, merge, offline, refresh, statistics
-from tastemill.queries.index import REPORTS
+from tastemill.queries.index import REPORTS, takes_date
 from tastemill.recommenders.lists import LIST_LENGTH
 from tastemill.schemas import SchemaError
 from tastemill.session import build_session
@@ -40,6 +41,7 @@ _OPTIONS = {
     "--seed": dict(type=int, default=AlsSettings.seed, help="decides the starting vectors"),
     "--list-length": dict(type=int, default=LIST_LENGTH, help="items per user"),
     "--catalogue-only": dict(action="store_true", help="recommend catalogue items only"),
+    "--unseen-only": dict(action="store_true", help="leave out what a user has watched or rated"),
     "--threshold": dict(type=float, default=SIMILARITY_THRESHOLD, help="cosine to exceed"),
     "--batch": dict(required=True, help="the file's name; a name is added only once"),
     "--database-uri": dict(required=True, help="the connection string of the document store"),
@@ -50,6 +52,7 @@ _OPTIONS = {
     "--static": dict(help="the folder of the stream's static tables"),
     "--every": dict(help="keep running, at an interval such as '1 minute'"),
     "--files-per-batch": dict(type=int, help="the most files that one batch takes"),
+    "--date": dict(type=date.fromisoformat, help="a report's reporting date or cutoff, in UTC"),
     "--publish-to": dict(help="publish the result there instead of printing its first rows"),
     "--id": dict(type=int, help="only the rows of this id, from a table laid out for lookups"),
     "stream": dict(choices=STREAMS),
@@ -87,6 +90,18 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     load.run_load(spark, _delivery(args), args.output, args.strict)
 
 
+@_command("quarantine", *_DELIVERY)
+def _quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Publish only the malformed lines of three text files, each with its reason."""
+    load.run_quarantine(spark, _delivery(args), args.output)
+
+
+@_command("rebuild-search", "--items", "--tags", "--output")
+def _rebuild_search(spark: SparkSession, args: Namespace) -> None:
+    """Publish only the search copy, from an item file and a tag file."""
+    load.run_search_rebuild(spark, args.items, args.tags, args.output)
+
+
 @_command("statistics", *_TABLES, "--genres", "--chart-length", "--scores-only")
 def _statistics(spark: SparkSession, args: Namespace) -> None:
     """Publish popularity, mean ratings and the best items of each genre."""
@@ -122,6 +137,18 @@ def _retrain(spark: SparkSession, args: Namespace) -> None:
     offline.run_retraining(spark, args.source, args.output, args.iterations, args.reg)
 
 
+@_command("recommend", *_TABLES, "--list-length", "--unseen-only")
+def _recommend(spark: SparkSession, args: Namespace) -> None:
+    """Publish each user's best items by the stored vectors."""
+    offline.run_recommendation(spark, args.source, args.output, args.list_length, args.unseen_only)
+
+
+@_command("neighbours", *_TABLES, "--threshold")
+def _neighbours(spark: SparkSession, args: Namespace) -> None:
+    """Publish each item's neighbours by the stored vectors."""
+    offline.run_neighbours(spark, args.source, args.output, args.threshold)
+
+
 @_command("refresh", *_DELIVERY, "--run-id", "--genres", *_MODEL)
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Run load, statistics and offline in order, skipping stages that this run has finished."""
@@ -179,10 +206,11 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     ).awaitTermination()
 
 
-@_command("report", "report", "--source", "--publish-to")
+@_command("report", "report", "--source", "--date", "--publish-to")
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made report."""
-    result = REPORTS[args.report](spark, args.source)
+    dates = [args.date] if args.date else []
+    result = REPORTS[args.report](spark, args.source, *dates)
     if args.publish_to:
         Store(spark, args.publish_to).commit({args.report: Replace(result)})
     else:
@@ -201,6 +229,12 @@ def _show(spark: SparkSession, args: Namespace) -> None:
         store.lookup(args.table, args.id).show()
 
 
+@_command("superseded", "--source")
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that no published table uses any more, for a retention policy to remove."""
+    print(*Store(spark, args.source).superseded(), sep="\n")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tastemill", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -214,7 +248,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if its input was refused."""
-    args = _parser().parse_args(arguments)
+    parser = _parser()
+    args = parser.parse_args(arguments)
+    if args.command == "report" and args.date and not takes_date(args.report):
+        parser.error(f"report {args.report} takes no date")
     if args.command == "reports":
         for name, report in REPORTS.items():
             print(f"{name:28}{report.__doc__.splitlines()[0]}")

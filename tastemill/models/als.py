@@ -20,6 +20,7 @@ from tastemill.models.blocks import RatingBlocks
 from tastemill.models.factors import FactorModel
 from tastemill.models.ridge import Ridge
 from tastemill.operators.skew import skew_join
+from tastemill.operators.statistics import seen_pairs
 from tastemill.schemas import ITEM, OTHER_SIDE, PAIR, USER
 from tastemill.scratch import materialise
 from tastemill.vectors.arrays import unpack, values
@@ -155,8 +156,7 @@ def train_implicit(watched: DataFrame, settings: AlsSettings, confidence: float)
     The zeros are never listed: the Gram matrix of the fixed side stands in for all of them.
     """
     target = (1 + confidence) / confidence
-    pairs = watched.select(*PAIR).distinct()
-    pairs = pairs.selectExpr(*PAIR, "1L AS weight", f"{target}D AS target")
+    pairs = seen_pairs(watched).selectExpr(*PAIR, "1L AS weight", f"{target}D AS target")
     blocks = RatingBlocks(pairs, settings.factors, np.float32)
     ridge = replace(_ridge([settings]), confidence=confidence)
 

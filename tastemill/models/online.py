@@ -11,12 +11,12 @@ from tastemill.models.als import rating_pairs
 from tastemill.models.blocks import RatingBlocks
 from tastemill.models.factors import FactorModel
 from tastemill.models.ridge import Ridge
-from tastemill.schemas import ITEM, OTHER_SIDE, PAIR, USER
+from tastemill.schemas import ITEM, OTHER_SIDE, PAIR
 from tastemill.scratch import materialise
 from tastemill.session import map_concurrently
 from tastemill.vectors.tiles import Vectors
 
-DEFAULT_INERTIA = 0.5
+DEFAULT_INERTIA = 2.0
 
 
 @dataclass(frozen=True)

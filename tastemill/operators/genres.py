@@ -4,6 +4,8 @@ A genre matches wherever its name occurs as plain text, ignoring case: ``Drama``
 ``Melodrama``.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,7 +54,9 @@ class GenreMatcher:
         return found.select("item_id", "genre", "genre_no").distinct()
 
     def _with_inlined(self, texts: DataFrame) -> DataFrame:
-        spellings, needles = (F.lit(list(column)) for column in zip(*self._inlined))
+        spellings, needles = (
+            F.from_json(F.lit(json.dumps(names)), "array<string>") for names in zip(*self._inlined)
+        )
         tried = texts.select("*", F.posexplode(needles).alias("genre_no", "needle"))
         return tried.withColumn("genre", F.get(spellings, "genre_no"))
 

@@ -30,6 +30,15 @@ def with_month(ratings: DataFrame) -> DataFrame:
     return ratings.withColumn("yearmonth", year_month(F.col("ts")))
 
 
+def seen_pairs(ratings: DataFrame) -> DataFrame:
+    """The distinct ``user_id`` and ``item_id``, whatever was rated.
+
+    Each join would infer its own null filter; stating it here lets all of them share one shuffle.
+    """
+    pairs = ratings.select("user_id", "item_id")
+    return pairs.where("user_id IS NOT NULL AND item_id IS NOT NULL").distinct()
+
+
 def totals(ratings: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per key: ``count`` of rows, and ``n_rated`` and ``rating_sum`` of the non-null ratings.
 
@@ -57,6 +66,11 @@ def popularity(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("item_id").count()
 
 
+def popularity_chart(ratings: DataFrame) -> DataFrame:
+    """:func:`popularity` with each item's ``position`` from 1, ties to the smaller id."""
+    return number_rows(popularity(ratings), best_first("count", "item_id"))
+
+
 def monthly_popularity(ratings: DataFrame) -> DataFrame:
     """``count``, the number of rows of each item in each ``yearmonth``."""
     counts = with_month(ratings).groupBy("item_id", "yearmonth").count()

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import asdict, replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.models import als
@@ -12,6 +12,7 @@ from tastemill.models.factors import FactorModel
 from tastemill.operators.ranking import nest
 from tastemill.recommenders.by_model import recommend
 from tastemill.recommenders.lists import LIST_LENGTH
+from tastemill.scratch import scratch_scope
 from tastemill.sources.store import Mark, Replace, Store
 from tastemill.sources.tables import Tables
 from tastemill.vectors.similarity import SIMILARITY_THRESHOLD, neighbours
@@ -24,13 +25,13 @@ USER_VECTORS, ITEM_VECTORS, MODEL_SETTINGS = "user_vectors", "item_vectors", "mo
 _LEARNT_COSINE_DECIMALS = 9
 
 
-def user_recs_table(model: FactorModel, k: int = LIST_LENGTH) -> dict[str, Replace]:
+def _user_recs(model: FactorModel, k: int, seen: DataFrame | None = None) -> dict[str, Replace]:
     """One row per user with a positive score: the ordered ``recs`` of ``item_id`` and ``score``."""
-    return {USER_RECS: Replace(nest(recommend(model, k), ["user_id"]))}
+    return {USER_RECS: Replace(nest(recommend(model, k, seen), ["user_id"]))}
 
 
-def similar_items_table(
-    items: Vectors, threshold: float = SIMILARITY_THRESHOLD, decimals: int | None = None
+def _similar_items(
+    items: Vectors, threshold: float, decimals: int | None = None
 ) -> dict[str, Replace]:
     """One row per item that has neighbours: all of them as ``recs``, the most similar first."""
     score = F.col("score") if decimals is None else F.round("score", decimals)
@@ -38,7 +39,7 @@ def similar_items_table(
     return {SIMILAR_ITEMS: Replace(nest(neighbours(items, threshold), ["item_id"], entry))}
 
 
-def model_tables(model: FactorModel, settings: AlsSettings) -> dict[str, Replace]:
+def _model_tables(model: FactorModel, settings: AlsSettings) -> dict[str, Replace]:
     """Both sides of a trained model, and the settings that it was trained with."""
     recorded = [F.lit(value).alias(name) for name, value in asdict(settings).items()]
     return {
@@ -72,12 +73,12 @@ def run_offline(
 
     With ``catalogue_only``, items that the catalogue doesn't list are never recommended.
     """
-    tables = Tables(spark, source)
-    model = als.train(tables.ratings, settings)
-    if catalogue_only:
-        model = replace(model, items=model.items.among(tables.catalogue, "item_id"))
-    store = Store(spark, output)
-    store.commit(user_recs_table(model, k), marks)
+    tables, store = Tables(spark, source), Store(spark, output)
+    with scratch_scope(spark):
+        model = als.train(tables.ratings, settings)
+        if catalogue_only:
+            model = replace(model, items=model.items.among(tables.catalogue, "item_id"))
+        store.commit(_user_recs(model, k), marks)
     return store
 
 
@@ -89,10 +90,11 @@ def run_similar_items(
     threshold: float = SIMILARITY_THRESHOLD,
 ) -> Store:
     """Train on all ratings and publish every item's neighbours, with the model behind them."""
-    model = als.train(Tables(spark, source).ratings, settings)
-    similar = similar_items_table(model.items, threshold, _LEARNT_COSINE_DECIMALS)
-    store = Store(spark, output)
-    store.commit(similar | model_tables(model, settings))
+    tables, store = Tables(spark, source), Store(spark, output)
+    with scratch_scope(spark):
+        model = als.train(tables.ratings, settings)
+        similar = _similar_items(model.items, threshold, _LEARNT_COSINE_DECIMALS)
+        store.commit(similar | _model_tables(model, settings))
     return store
 
 
@@ -100,8 +102,9 @@ def run_training(
     spark: SparkSession, source: str, output: str, settings: AlsSettings = AlsSettings()
 ) -> Store:
     """Train on all ratings and publish the model for later scoring and similarity jobs."""
-    store = Store(spark, output)
-    store.commit(model_tables(als.train(Tables(spark, source).ratings, settings), settings))
+    tables, store = Tables(spark, source), Store(spark, output)
+    with scratch_scope(spark):
+        store.commit(_model_tables(als.train(tables.ratings, settings), settings))
     return store
 
 
@@ -113,9 +116,31 @@ def run_retraining(
     reg: float = AlsSettings.reg,
 ) -> Store:
     """Continue training from the item vectors in ``source`` and publish the new model."""
-    tables = Tables(spark, source)
+    tables, store = Tables(spark, source), Store(spark, output)
     start = Vectors.of(tables.item_vectors, "item_id")
-    model = als.retrain(tables.ratings, start, iterations, reg)
-    store = Store(spark, output)
-    store.commit(model_tables(model, AlsSettings(max(start.width, 1), iterations, reg)))
+    with scratch_scope(spark):
+        model = als.retrain(tables.ratings, start, iterations, reg)
+        store.commit(_model_tables(model, AlsSettings(max(start.width, 1), iterations, reg)))
+    return store
+
+
+def run_recommendation(
+    spark: SparkSession, source: str, output: str, k: int = LIST_LENGTH, unseen_only: bool = False
+) -> Store:
+    """Publish each rater's ``k`` best rated items by the vectors in ``source``, without training.
+
+    With ``unseen_only``, nobody is offered an item that they have watched or rated.
+    """
+    ratings, store = Tables(spark, source).ratings, Store(spark, output)
+    model = load_model(spark, source).active_in(ratings)
+    store.commit(_user_recs(model, k, seen=ratings if unseen_only else None))
+    return store
+
+
+def run_neighbours(
+    spark: SparkSession, source: str, output: str, threshold: float = SIMILARITY_THRESHOLD
+) -> Store:
+    """Publish every item's neighbours by the vectors in ``source``, without training."""
+    items, store = Vectors.of(Tables(spark, source).item_vectors, "item_id"), Store(spark, output)
+    store.commit(_similar_items(items, threshold))
     return store

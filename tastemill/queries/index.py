@@ -2,12 +2,14 @@
 
 import inspect
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.queries import (
     behaviour,
     catalogue,
+    comparison,
     genres,
     loading,
     recommendations,
@@ -26,6 +28,7 @@ _MODULES = (
     behaviour,
     recommendations,
     similarity,
+    comparison,
     training,
 )
 
@@ -42,3 +45,8 @@ REPORTS: dict[str, Report] = {
 def statement_of(name: str) -> str | None:
     """The DuckDB statement that states a report's result, if SQL can state it."""
     return getattr(inspect.getmodule(REPORTS[name]), f"{name.upper()}_SQL", None)
+
+
+def takes_date(name: str) -> bool:
+    """Whether a report has a reporting date or a cutoff as its third argument."""
+    return date in inspect.get_annotations(REPORTS[name]).values()

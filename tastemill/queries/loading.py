@@ -87,8 +87,8 @@ FROM lines"""
 
 def search_index_rebuild(spark: SparkSession, location: str) -> DataFrame:
     """The search copy, rebuilt from the delivery and read back: one document per item."""
-    delivery = Delivery.in_folder(location)
-    store = load.run_search_rebuild(spark, delivery, scratch_path(spark, "store"))
+    files = Delivery.in_folder(location)
+    store = load.run_search_rebuild(spark, files.items, files.tags, scratch_path(spark, "store"))
     return store.read(load.SEARCH_INDEX)
 
 

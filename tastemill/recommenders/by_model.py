@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from tastemill.models import als
 from tastemill.models.factors import FactorModel
-from tastemill.operators.ranking import best_first, number_rows
 from tastemill.operators.skew import skew_join
-from tastemill.operators.statistics import popularity
+from tastemill.operators.statistics import popularity_chart
 from tastemill.recommenders.lists import LIST_LENGTH, first_unseen
 from tastemill.schemas import ITEM, PAIR, USER
 from tastemill.scratch import materialise
@@ -93,7 +92,7 @@ def recommend_with_fallback(
         lambda step: step(),
         [
             lambda: materialise(recommend_unseen(model, ratings, k)),
-            lambda: number_rows(popularity(ratings), best_first("count", ITEM)),
+            lambda: popularity_chart(ratings),
         ],
     )
     served = from_model.where(f"rank = {k}").select(USER)

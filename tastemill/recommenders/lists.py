@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tastemill.operators.ranking import top_k
 from tastemill.operators.skew import skew_join
+from tastemill.operators.statistics import seen_pairs
 from tastemill.schemas import PAIR
 from tastemill.session import shuffle_partitions
 
@@ -30,7 +31,7 @@ def unseen_entries(requests: DataFrame, lists: DataFrame, seen: DataFrame, *key:
         .selectExpr("* EXCEPT (page, depth)", f"{positions} AS position")
     )
     entries = skew_join(wanted, lists, *key, "position")
-    return entries.join(seen.select(*PAIR).distinct(), list(PAIR), "left_anti")
+    return entries.join(seen_pairs(seen), list(PAIR), "left_anti")
 
 
 def first_unseen(

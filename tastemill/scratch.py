@@ -50,7 +50,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the intermediate results of a block when it ends, as an endless stream has to."""
+    """Remove the intermediate results of a job or a micro-batch when it ends."""
     folder = TemporaryFolder(spark, _application_folder(spark).path)
     outer = _scope_folder.set(folder)
     try:

@@ -22,6 +22,8 @@ SESSION_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of that state would cost a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Recording a Python call site costs milliseconds per column expression, in every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -137,15 +137,20 @@ class Store:
         ``matching`` holds key columns and limits the result to those keys, nulls included.
         """
         table = self._table(name)
-        rows = self._scan(table, table.folders)
-        if matching is not None:
-            wanted = matching.toDF(*(f"_wanted_{column}" for column in matching.columns))
-            same = [F.expr(f"{column} <=> _wanted_{column}") for column in matching.columns]
-            rows = rows.join(wanted, same, "left_semi")
-        if table.key:
-            rows = _newest_per_key(rows, table) if len(table.folders) > 1 else rows
-            rows = rows.where(f"{_REMOVED} IS NOT TRUE")
-        return rows.select(*table.struct.names)
+
+        def scan(folders: Sequence[str]) -> DataFrame:
+            rows = self._scan(table, folders)
+            return rows if matching is None else _join_on_keys(rows, matching, "left_semi")
+
+        if not table.key:
+            return scan(table.folders).select(*table.struct.names)
+        rows = scan(table.folders[:1])
+        if len(table.folders) > 1:
+            # The oldest folder is the large one. While the changes are few, it isn't shuffled.
+            changes = scan(table.folders[1:])
+            unchanged = _join_on_keys(rows, changes.select(*table.key), "left_anti")
+            rows = unchanged.union(_newest_per_key(changes, table))
+        return rows.where(f"{_REMOVED} IS NOT TRUE").select(*table.struct.names)
 
     def lookup(self, name: str, key: int) -> DataFrame:
         """The rows of one id. Only its bucket is read, and of that only the pages with the id."""
@@ -256,3 +261,9 @@ def _commit_name(number: int) -> str:
 
 def _newest_per_key(rows: DataFrame, table: _Table) -> DataFrame:
     return first_per_key(rows, table.key, [F.desc(_VERSION)])
+
+
+def _join_on_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Join on all columns of ``keys``, with null equal to null."""
+    same = [F.expr(f"{column} <=> _key_{column}") for column in keys.columns]
+    return rows.join(keys.toDF(*(f"_key_{column}" for column in keys.columns)), same, how)

@@ -13,6 +13,7 @@ from tastemill.models.factors import FactorModel
 from tastemill.models.online import DEFAULT_INERTIA, OnlineLearner
 from tastemill.operators.ranking import best_first, first_per_key, nest, top_k
 from tastemill.operators.skew import skew_join
+from tastemill.operators.statistics import seen_pairs
 from tastemill.recommenders.by_model import recommend
 from tastemill.recommenders.lists import LIST_LENGTH, first_unseen
 from tastemill.schemas import ITEM, PAIR, USER
@@ -74,7 +75,7 @@ def keep_liked_recs(
         liked_at = F.max(F.when(is_liked(), F.col("ts"))).alias("ts")
         pairs = materialise(batch.groupBy(*PAIR).agg(liked_at))
         users = pairs.select(USER).distinct()
-        seen = with_stored(store, _SEEN, pairs.select(*PAIR), users)
+        seen = seen_pairs(with_stored(store, _SEEN, pairs.select(*PAIR), users))
         likes = skew_join(pairs.where("ts IS NOT NULL"), likeable, ITEM)
         likes = with_stored(store, _LAST_LIKES, likes.withColumnRenamed(ITEM, "liked_id"), users)
         last_likes = materialise(first_per_key(likes, [USER], best_first("ts", "liked_id")))

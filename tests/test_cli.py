@@ -38,6 +38,36 @@ def test_merges_seed_their_tables_once(run, odd_folder, store, capsys):
     assert {"keyed_catalogue", "current_ratings", "monthly_totals"} <= set(store.tables())
 
 
+def test_parts_of_a_load_and_lists_from_stored_vectors(run, odd_folder, store, capsys):
+    items, ratings, tags = (
+        f"--{kind}s {odd_folder}/{kind}_lines.parquet" for kind in ("item", "rating", "tag")
+    )
+    output = f"--output {store.root.path}"
+    assert run(f"quarantine {items} {ratings} {tags} {output}") == 0
+    assert run(f"rebuild-search {items} {tags} {output}") == 0
+    assert run(f"neighbours --source {odd_folder} {output}") == 0
+    assert run(f"recommend --source {odd_folder} {output}") == 0
+    assert store.tables() == ["quarantine", "search_index", "similar_items", "user_recs"]
+
+    replaced = store.paths("user_recs")
+    assert run(f"recommend --source {odd_folder} {output} --list-length 3 --unseen-only") == 0
+    lists = store.read("user_recs").collect()
+    offered = {(row.user_id, rec.item_id) for row in lists for rec in row.recs}
+    assert max(len(row.recs) for row in lists) == 3
+    assert offered.isdisjoint(row[:2] for row in odd_tables.RATINGS)
+    assert run(f"superseded --source {store.root.path}") == 0
+    assert capsys.readouterr().out.split() == replaced
+
+
+def test_a_report_takes_its_date(run, odd_folder, store):
+    options = f"--source {odd_folder} --date 1970-01-01 --publish-to {store.root.path}"
+    assert run(f"report recent_popularity {options}") == 0
+    late_1969 = [ts for *_, ts in odd_tables.RATINGS if ts is not None and -92 * 86_400 <= ts < 0]
+    assert sum(row["count"] for row in store.read("recent_popularity").collect()) == len(late_1969)
+    with pytest.raises(SystemExit):
+        run(f"report mean_rating {options}")
+
+
 def test_reports_are_listed(run, capsys):
     assert run("reports") == 0
     assert "genre_top10" in capsys.readouterr().out

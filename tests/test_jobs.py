@@ -1,9 +1,13 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 from tastemill import schemas
 from tastemill.models.als import AlsSettings
 from tastemill.plans import load, merge, offline, refresh, statistics
 from tastemill.schemas import SchemaError
+from tastemill.scratch import shared_root
 from tastemill.sources.delivery import Delivery
 from tastemill.sources.store import Store
 from tests import odd_tables
@@ -88,6 +92,15 @@ def test_a_refresh_skips_finished_stages_and_redoes_the_failed_one(
     assert refresh.run_refresh(spark, files, store.root.path, "tuesday", until="load") == ["load"]
 
 
+def test_jobs_leave_no_intermediate_tables_behind(spark, store, delivery):
+    shared = Path(urlparse(shared_root(spark)).path)
+    before = set(shared.rglob("*.parquet"))
+    refresh.run_refresh(spark, delivery("tidy"), store.root.path, "once", settings=TINY_MODEL)
+    assert set(shared.rglob("*.parquet")) == before
+    expected = [(1, True, 2, 4.0, 2, 2), (2, True, 1, 7.0, 1, 0), (3, False, 1, 8.0, 1, 0)]
+    assert_rows(refresh.item_overview(store).drop("n_recommended"), expected)
+
+
 def test_statistics_can_leave_the_watched_only_mark_out(spark, store, tmp_path):
     folder = odd_tables.write(tmp_path / "in", ratings=[(1, 7, 9.0, 0), (2, 7, -1.0, None)])
     statistics.run_statistics(spark, folder, store.root.path, scores_only=True)

@@ -6,10 +6,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tastemill.models.factors import FactorModel
+from tastemill.models.content import vectors_from_tags
+from tastemill.models.factors import FactorModel, predict
+from tastemill.models.online import OnlineLearner
 from tastemill.queries import recommendations, training
 from tastemill.recommenders.by_model import recommend
 from tastemill.recommenders.shortlists import shortlisted_recommendations
+from tastemill.sources.tables import Tables
 from tests import brute_force
 from tests.odd_tables import MID_2023
 
@@ -121,6 +124,31 @@ def test_watch_history_keeps_up_with_the_most_watched(spark, given_folder, ratin
     assert hits > chart_hits if len(chart) > 1000 else hits >= 0.85 * chart_hits
 
 
+def test_learning_online_predicts_later_scores_better(spark, given_folder, split):
+    def error_on_later_scores(model: FactorModel) -> float:
+        predicted = predict(model, spark.createDataFrame(split[1])).dropna().toPandas()
+        return rms(predicted.score - predicted.rating)
+
+    tables = Tables(spark, given_folder)
+    stored = FactorModel.of(tables.user_vectors, tables.item_vectors)
+    earlier = tables.ratings.where(f"rating <> -1 AND ts < {MID_2023}")
+    moved = OnlineLearner.for_model(stored).learn(tables.user_vectors, tables.item_vectors, earlier)
+    assert error_on_later_scores(moved) <= 0.85 * error_on_later_scores(stored)
+
+
+def test_tags_predict_held_out_vectors_better_than_the_mean_does(spark, given_folder):
+    tables = Tables(spark, given_folder)
+    truth = brute_force.vectors_of(tables.item_vectors.collect())
+    held_out = sorted(truth)[::4]
+    known = tables.item_vectors.where(~tables.item_vectors.item_id.isin(held_out))
+    guessed = brute_force.vectors_of(vectors_from_tags(known, tables.item_tags).collect())
+    mean = np.mean([truth[item] for item in truth.keys() - held_out], axis=0)
+    tested = guessed.keys() & held_out
+    assert len(tested) >= 0.8 * len(held_out)
+    errors = [guessed[item] - truth[item] for item in tested]
+    assert rms(errors) < rms([mean - truth[item] for item in tested])
+
+
 def assert_nearly(found: pd.DataFrame, exact: pd.DataFrame) -> None:
     assert_well_ranked(found)
     both = found.merge(exact, on=PAIR)
