@@ -19,7 +19,7 @@ from tastemill.schemas import SchemaError
 from tastemill.session import build_session
 from tastemill.sources.delivery import Delivery, read_lines
 from tastemill.sources.external import DocumentDatabase, SearchIndex
-from tastemill.sources.store import Replace, Store
+from tastemill.sources.store import MissingTable, Replace, Store
 from tastemill.sources.tables import Tables
 from tastemill.streaming.jobs import STREAMS, start_stream
 from tastemill.vectors.similarity import SIMILARITY_THRESHOLD
@@ -262,7 +262,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     run, _ = _COMMANDS[args.command]
     try:
         run(build_session(f"tastemill {args.command}"), args)
-    except (SchemaError, load.MalformedDelivery) as refusal:
+    except (MissingTable, SchemaError, load.MalformedDelivery) as refusal:
         print(f"refused: {refusal}", file=sys.stderr)
         return 1
     return 0

@@ -34,6 +34,13 @@ _commit_lock = threading.Lock()
 Mark = int | str
 
 
+class MissingTable(LookupError):
+    """A location doesn't hold a table that a job needs."""
+
+    def __init__(self, location: str, name: str):
+        super().__init__(f"{location} holds no table '{name}'")
+
+
 @dataclass(frozen=True)
 class LookupLayout:
     """Rows partitioned by a hash of an id ``column`` and sorted by it within each file."""
@@ -198,7 +205,7 @@ class Store:
     def _table(self, name: str) -> _Table:
         entry = self._manifest()["tables"].get(name)
         if entry is None:
-            raise LookupError(f"{self.root.path} holds no table '{name}'")
+            raise MissingTable(self.root.path, name)
         return _Table(**entry)
 
     def _scan(self, table: _Table, folders: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tastemill import schemas
-from tastemill.sources.store import Store
+from tastemill.sources.store import MissingTable, Store
 
 # The genre names that get a chart where no `genres` table is given. "Spacel" is kept as it is
 # spelt in existing charts.
@@ -36,8 +36,10 @@ class Tables:
         """A table that has at least the required columns."""
         if name in self._store.tables():
             table = self._store.read(name)
-        else:
+        elif self._store.root.has(f"{name}.parquet"):
             table = self.spark.read.parquet(self._store.root.path_of(f"{name}.parquet"))
+        else:
+            raise MissingTable(self._store.root.path, name)
         return schemas.require_columns(table, required, name)
 
     @cached_property

@@ -68,6 +68,11 @@ def test_a_report_takes_its_date(run, odd_folder, store):
         run(f"report mean_rating {options}")
 
 
+def test_a_missing_table_is_named(run, tmp_path, capsys):
+    assert run(f"offline --source {tmp_path} --output {tmp_path}") == 1
+    assert "no table 'ratings'" in capsys.readouterr().err
+
+
 def test_reports_are_listed(run, capsys):
     assert run("reports") == 0
     assert "genre_top10" in capsys.readouterr().out

@@ -142,9 +142,13 @@ def test_tags_predict_held_out_vectors_better_than_the_mean_does(spark, given_fo
     held_out = sorted(truth)[::4]
     known = tables.item_vectors.where(~tables.item_vectors.item_id.isin(held_out))
     guessed = brute_force.vectors_of(vectors_from_tags(known, tables.item_tags).collect())
-    mean = np.mean([truth[item] for item in truth.keys() - held_out], axis=0)
+    tags = {(item, tag.lower()) for item, tag in tables.item_tags.collect() if tag}
+    known_items = truth.keys() - held_out
+    known_tags = {tag for item, tag in tags if item in known_items}
+    assert guessed.keys() == {item for item, tag in tags if tag in known_tags} - known_items
+
     tested = guessed.keys() & held_out
-    assert len(tested) >= 0.8 * len(held_out)
+    mean = np.mean([truth[item] for item in known_items], axis=0)
     errors = [guessed[item] - truth[item] for item in tested]
     assert rms(errors) < rms([mean - truth[item] for item in tested])
 
