@@ -20,9 +20,11 @@ _ROW_BITS = 33
 def best_first(score: str, tie_break: str, rounded: bool = False) -> list[Column]:
     """Order by score descending, then by ``tie_break``.
 
-    With ``rounded``, scores that differ only by floating-point noise count as equal.
+    With ``rounded``, scores that agree to ``TIE_DECIMALS`` count as equal, so floating-point noise
+    decides no tie. They are compared as whole numbers, since ``round`` builds a decimal per row.
     """
-    return [F.desc(F.round(score, TIE_DECIMALS) if rounded else score), F.asc(tie_break)]
+    compared = F.rint(F.col(score) * 10**TIE_DECIMALS) if rounded else score
+    return [F.desc(compared), F.asc(tie_break)]
 
 
 def top_k(rows: DataFrame, group: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:

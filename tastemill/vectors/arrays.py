@@ -123,5 +123,5 @@ def pair_dots(
 
 
 def tie_keys(scores: np.ndarray, decimals: int) -> np.ndarray:
-    """Whole numbers that compare as the scores do after Spark's ``round`` to ``decimals``."""
-    return np.trunc(scores * 10.0**decimals + np.copysign(0.5, scores))
+    """Whole numbers that compare as the scores do after rounding to ``decimals``."""
+    return np.rint(scores * 10**decimals)

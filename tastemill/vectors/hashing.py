@@ -62,7 +62,7 @@ def hashed_similar_pairs(
     placed = hashed.selectExpr("*", "posexplode(buckets) AS (at, bucket)").selectExpr(
         "id", "features", "bucket", "if(at = 0, id, buckets[0]) AS circle"
     )
-    crowded = placed.groupBy("bucket").count().where(f"count > {2 * bucket_rows}")
+    crowded = materialise(placed.groupBy("bucket").count().where(f"count > {2 * bucket_rows}"))
     tiled = triangle(
         skew_join(placed, crowded, "bucket", how="left"),
         blocks=F.expr(f"coalesce(ceil(count / {bucket_rows}), 1)"),
