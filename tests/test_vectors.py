@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemill import schemas
-from tastemill.recommenders import overlap
+from tastemill.queries.similarity import NEIGHBOUR_BASED_RECS_SQL, neighbour_based_recs
+from tastemill.recommenders import by_history, overlap
 from tastemill.sources.tables import Tables
 from tastemill.vectors import arrays, similarity
 from tastemill.vectors.clusters import item_clusters
@@ -15,7 +16,7 @@ from tastemill.vectors.hashing import hashed_similar_pairs
 from tastemill.vectors.search import Scoring, top_matches
 from tastemill.vectors.tiles import BLOCK_BYTES_SETTING, Grid, Vectors
 from tests import brute_force, odd_tables
-from tests.compare import assert_rows, with_settings
+from tests.compare import assert_matches_sql, assert_rows, with_settings
 
 
 def as_vectors(spark, vectors: dict) -> Vectors:
@@ -143,6 +144,19 @@ def test_tag_overlaps_between_small_and_large_sets(spark, threshold):
     assert_rows(found, [(*row[:3], row[4]) for row in expected])
 
 
+def test_tags_that_join_to_the_same_text_are_different_subsets(spark):
+    sets = {1: {"a", "bc"}, 2: {"ab", "c"}, 3: {"1:a2:bc"}, 4: {"a", "bc"}}
+    pairs = [(item, tag) for item, tags in sets.items() for tag in tags]
+    found = overlap.tag_similar_items(spark.createDataFrame(pairs, schemas.ITEM_TAGS))
+    assert_rows(found, [(1, 1, 4, 1.0), (4, 1, 1, 1.0)])
+
+
+def test_the_candidates_of_very_active_users_are_sliced(spark, odd_folder, monkeypatch):
+    monkeypatch.setattr(by_history, "MARKS_PER_SLICE", 4)
+    found = neighbour_based_recs(spark, odd_folder)
+    assert_matches_sql(found, NEIGHBOUR_BASED_RECS_SQL, odd_folder)
+
+
 def test_copies_of_a_vector_are_one_family_with_one_set_of_links(odd):
     graph = similarity.NeighbourGraph.of(Vectors.of(odd.item_vectors, "item_id"))
     copies = defaultdict(list)
