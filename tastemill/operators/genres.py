@@ -43,6 +43,12 @@ class GenreMatcher:
             return any(text in name.genre for name in self._inlined)
         return not self._names.where(F.col("genre").contains(text)).isEmpty()
 
+    def any_name_occurs_in(self, text: str) -> bool:
+        """Whether a name is part of the lower-case ``text``."""
+        if self._inlined:
+            return any(name.needle in text for name in self._inlined)
+        return not self._names.where(F.lit(text).contains(F.col("needle"))).isEmpty()
+
     def matches(self, texts: DataFrame) -> DataFrame:
         """One row per ``item_id`` and ``genre`` whose name occurs in a ``text`` of the item.
 
@@ -87,13 +93,14 @@ def chart_entries(catalogue: DataFrame, tags: DataFrame, genres: DataFrame) -> D
     match across two tags, so without one the tags are searched and the strings never built.
     """
     matcher = GenreMatcher(genres)
+    entries = catalogue.groupBy("item_id").agg(F.count("*").alias("n_entries"))
     if matcher.any_name_contains(TAG_SEPARATOR):
-        tagged = tag_rollup(tags).selectExpr("item_id", "genre AS text")
+        texts = tag_rollup(tags).selectExpr("item_id", "genre AS text")
     else:
-        tagged = tags.selectExpr("item_id", "coalesce(tag, '') AS text")
-    entries = catalogue.groupBy("item_id").agg(F.count("*").alias("n_entries"))
-    untagged = entries.join(tags.select("item_id").distinct(), "item_id", "left_anti")
-    texts = tagged.union(untagged.select("item_id", F.lit(UNTAGGED_GENRE)))
+        texts = tags.selectExpr("item_id", "coalesce(tag, '') AS text")
+    if matcher.any_name_occurs_in(UNTAGGED_GENRE):
+        untagged = entries.join(tags.select("item_id").distinct(), "item_id", "left_anti")
+        texts = texts.union(untagged.select("item_id", F.lit(UNTAGGED_GENRE)))
     return matcher.matches(texts).drop("genre_no").join(entries, "item_id")
 
 

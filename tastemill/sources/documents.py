@@ -1,10 +1,13 @@
 """Ratings as a collection of JSON documents, which use short field names."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tastemill import schemas
+from tastemill.sources.files import Folder
 
 # The field of a rating document that holds each column.
 DOCUMENT_FIELDS = {"user_id": "uid", "item_id": "mid", "rating": "score", "ts": "timestamp"}
@@ -16,20 +19,34 @@ _AS_SEEN_IN_JSON = StructType(
     [StructField(f.name, LongType()) if f.dataType == IntegerType() else f for f in _DECLARED]
 )
 
+_SCHEMA_FILE = "_schema.json"
+
 
 def write_rating_documents(ratings: DataFrame, path: str) -> None:
-    """Write one document per rating to a new folder; a null leaves its field out."""
+    """Write one document per rating to a new folder; a null leaves its field out.
+
+    The schema is stored with them, since the documents don't show a field that is always null.
+    """
     documents = ratings.select(*DOCUMENT_FIELDS).withColumnsRenamed(DOCUMENT_FIELDS)
     documents.write.json(path, ignoreNullFields=True)
+    Folder(ratings.sparkSession, path).create_text(_SCHEMA_FILE, documents.schema.json())
+
+
+def _as_stored(spark: SparkSession, path: str) -> DataFrame:
+    """A collection in the schema that was stored with it, or else in that of all its documents."""
+    folder, schema = Folder(spark, path), None
+    if folder.has(_SCHEMA_FILE):
+        schema = StructType.fromJson(json.loads(folder.read_text(_SCHEMA_FILE)))
+    return spark.read.json(path, schema=schema, mode="FAILFAST")
 
 
 def read_rating_documents(spark: SparkSession, path: str) -> DataFrame:
     """The documents under the common column names, and whether each was ``complete``.
 
-    Raises :class:`~tastemill.schemas.SchemaError` if no document has one of the fields, or if
-    any holds it in an incompatible type. Extra fields are ignored.
+    Raises :class:`~tastemill.schemas.SchemaError` if the collection lacks one of the fields or
+    holds it in an incompatible type. Extra fields are ignored.
     """
-    found = spark.read.json(path, mode="FAILFAST")
+    found = _as_stored(spark, path)
     if found.columns or not found.isEmpty():
         schemas.require_columns(found, _AS_SEEN_IN_JSON, path)
     documents = spark.read.json(path, schema=_DECLARED, mode="FAILFAST")

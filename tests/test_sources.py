@@ -5,7 +5,7 @@ import pytest
 from tastemill import schemas
 from tastemill.schemas import SchemaError, require_columns
 from tastemill.sources.delivery import read_lines
-from tastemill.sources.documents import read_rating_documents
+from tastemill.sources.documents import read_rating_documents, write_rating_documents
 from tastemill.sources.tables import Tables
 from tests.compare import assert_rows, with_settings
 
@@ -67,6 +67,12 @@ def test_documents_keep_every_digit_and_may_have_extra_fields(spark, tmp_path):
     assert_rows(read, [(2**62 + 1, 2, 8.0, 5, True), (1, 2, None, None, False)])
 
 
+def test_an_export_without_any_time_is_read_back(spark, tmp_path):
+    undated, path = spark.createDataFrame([(1, 2, 8.0, None)], schemas.RATINGS), f"{tmp_path}/all"
+    write_rating_documents(undated, path)
+    assert_rows(read_rating_documents(spark, path), [(1, 2, 8.0, None, False)])
+
+
 @pytest.mark.parametrize(
     "document, complaint",
     [
