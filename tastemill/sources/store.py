@@ -75,9 +75,14 @@ class Replace:
 
 @dataclass(frozen=True)
 class Append:
-    """Add ``rows`` to the table."""
+    """Add ``rows`` to the table. Files kept in an ``order`` let filters on it skip most of them."""
 
     rows: DataFrame
+    order: Sequence[str] = ()
+
+    def regrouped(self, rows: DataFrame) -> DataFrame:
+        """The rows of many small files in partitions of an even size."""
+        return rows.repartitionByRange(*self.order) if self.order else rows.hint("rebalance")
 
 
 @dataclass(frozen=True)
@@ -224,8 +229,13 @@ class Store:
             table = _Table(rows.schema.jsonValue(), change.format, layout and asdict(layout))
             writer = layout.writer(rows) if layout else rows.write
         else:
-            table, rows = self._with_small_folders(*self._next_version(name, change))
-            writer = rows.write
+            table, rows = self._next_version(name, change)
+            if taken := _folders_taken_in(table.version):
+                rows = self._scan(table, table.folders[-taken:]).unionByName(rows)
+                table = replace(table, folders=table.folders[:-taken])
+                rows = _newest_per_key(rows, table) if table.key else change.regrouped(rows)
+            order = change.order if isinstance(change, Append) else ()
+            writer = (rows.sortWithinPartitions(*order) if order else rows).write
         folder = f"{name}/{uuid.uuid4().hex}"
         writer.save(self.root.path_of(folder), format=table.format)
         return replace(table, folders=[*table.folders, folder])
@@ -246,20 +256,17 @@ class Store:
             rows = rows.withColumns({_VERSION: version, _REMOVED: removed})
         return table, rows
 
-    def _with_small_folders(self, table: _Table, rows: DataFrame) -> tuple[_Table, DataFrame]:
-        """Let a change take in the folders before it, so that a stream doesn't pile them up.
 
-        Every 8th change takes in 7 folders, every 64th also the 7 merged ones before those, and
-        so on. A million batches thus leave under 50 folders and rewrite no row more than 6 times.
-        """
-        count, version = 0, table.version
-        while version % MERGE_EVERY == 0:
-            count, version = count + MERGE_EVERY - 1, version // MERGE_EVERY
-        if count == 0:
-            return table, rows
-        rows = self._scan(table, table.folders[-count:]).unionByName(rows)
-        rows = _newest_per_key(rows, table) if table.key else rows.hint("rebalance")
-        return replace(table, folders=table.folders[:-count]), rows
+def _folders_taken_in(version: int) -> int:
+    """How many folders before it a change takes in, so that a stream doesn't pile them up.
+
+    Every 8th change takes in 7 folders, every 64th also the 7 merged ones before those, and so
+    on. A million batches thus leave under 50 folders and rewrite no row more than 6 times.
+    """
+    count = 0
+    while version % MERGE_EVERY == 0:
+        count, version = count + MERGE_EVERY - 1, version // MERGE_EVERY
+    return count
 
 
 def _commit_name(number: int) -> str:

@@ -119,7 +119,7 @@ def keep_trending(
             "date_from_unix_date(last_day) AS chart_day", "rank", "item_id", "count"
         )
         return {
-            _DAILY_COUNTS: Append(added.sortWithinPartitions("day")),
+            _DAILY_COUNTS: Append(added, order=("day", "item_id")),
             LIVE_TRENDING: Upsert(charts, ["chart_day", "rank"]),
         }
 

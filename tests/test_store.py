@@ -1,6 +1,7 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,6 +67,14 @@ def test_many_changes_leave_few_folders_and_the_same_rows(store, rows, monkeypat
     assert_rows(store.read("keyed"), [(1, "v9"), (2, "v10"), (3, "v7"), (9, "seed")])
 
 
+def test_merged_folders_keep_their_order(store, rows, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGE_EVERY", 2)
+    for keys in ((5, 1, 3), (4, 6, 2)):
+        store.commit({"log": Append(rows(*((key, "") for key in keys)), order=["key"])})
+    [merged] = store.paths("log")
+    assert pq.read_table(local(merged))["key"].to_pylist() == [1, 2, 3, 4, 5, 6]
+
+
 def test_a_change_must_fit_the_table(store, rows):
     store.commit({"t": Upsert(rows((1, "a")), ["key"])})
     with pytest.raises(ValueError, match="key"):

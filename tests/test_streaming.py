@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tastemill.operators import statistics as batch
 from tastemill.operators.ranking import unnest
 from tastemill.queries import genres, loading
-from tastemill.sources.store import Store
+from tastemill.sources.store import MERGE_EVERY, Store
 from tastemill.streaming import ingest, personal, statistics
 from tastemill.streaming.jobs import start_stream
 from tests import brute_force, odd_tables
@@ -118,6 +118,18 @@ def test_trending_covers_seven_days(store, feed, stream_ratings):
     assert_rows(store.read(statistics.LIVE_TRENDING), expected)
 
 
+def test_a_backlog_is_worked_off_file_by_file(spark, odd, store, tmp_path):
+    batches = MERGE_EVERY + 1
+    for at in range(batches):
+        path = tmp_path / "inbox" / "ratings" / f"{at}.parquet"
+        odd_tables.write_table(path, "ratings", RATINGS[at::batches])
+    inbox, output = str(tmp_path / "inbox"), store.root.path
+    start_stream(spark, "monthly-popularity", inbox, output, files_per_batch=1).awaitTermination()
+    assert len(store.paths(statistics.LIVE_MONTHLY_POPULARITY)) == 2
+    expected = batch.monthly_popularity(odd.ratings)
+    assert_rows(store.read(statistics.LIVE_MONTHLY_POPULARITY), expected)
+
+
 def test_recent_items_move_up_when_rated_again(store, feed):
     oldest_first = sorted(DATED, key=lambda row: row[3])
     feed("recent-items", ratings=oldest_first[200:600])
