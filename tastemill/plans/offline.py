@@ -51,7 +51,7 @@ def _model_tables(model: FactorModel, settings: AlsSettings) -> dict[str, Replac
 
 def load_model(spark: SparkSession, location: str) -> FactorModel:
     """The model whose vectors are stored in ``location``."""
-    tables = Tables(spark, location)
+    tables = Tables(spark, location).opened(USER_VECTORS, ITEM_VECTORS)
     return FactorModel.of(tables.user_vectors, tables.item_vectors)
 
 

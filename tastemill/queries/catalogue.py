@@ -20,7 +20,7 @@ TAG_ROLLUP_SQL = f"SELECT * FROM {sql.rolled_up('item_tags')}"
 
 def items_scored(spark: SparkSession, location: str) -> DataFrame:
     """Every catalogue entry with its genre string and mean rating, gaps filled as in the charts."""
-    tables = Tables(spark, location)
+    tables = Tables(spark, location).opened("catalogue", "item_tags", "ratings")
     return catalogue.items_scored(tables.catalogue, tables.item_tags, tables.ratings)
 
 
@@ -60,7 +60,7 @@ FROM catalogue LEFT JOIN {sql.ITEM_SCORES} USING (item_id)"""
 
 def collection_audit(spark: SparkSession, location: str) -> DataFrame:
     """Counts of missing values, repeats and unknown ids in the three stored collections."""
-    tables = Tables(spark, location)
+    tables = Tables(spark, location).opened("catalogue", "item_tags", "ratings")
     return audit_collections(tables.ratings, tables.catalogue, tables.item_tags)
 
 

@@ -9,6 +9,9 @@ from tastemill.queries import fragments as sql
 from tastemill.recommenders.by_history import recommend_by_genre
 from tastemill.sources.tables import Tables
 
+_MEMBER_TABLES = ("item_tags", "genres")
+_CHART_TABLES = (*_MEMBER_TABLES, "catalogue", "ratings")
+
 
 def _members(tables: Tables) -> DataFrame:
     return genres.genre_members(tables.item_tags, tables.genres)
@@ -20,7 +23,7 @@ def _entries(tables: Tables) -> DataFrame:
 
 def genre_top10(spark: SparkSession, location: str) -> DataFrame:
     """For each genre, the list of its ten catalogue entries with the highest mean rating."""
-    tables = Tables(spark, location)
+    tables = Tables(spark, location).opened(*_CHART_TABLES)
     return nest(genres.genre_charts(_entries(tables), mean_rating(tables.ratings)), ["genre"])
 
 
@@ -31,7 +34,7 @@ FROM {sql.GENRE_CHARTS} GROUP BY genre"""
 
 def unscored_mark_effect(spark: SparkSession, location: str) -> DataFrame:
     """The genre charts with the watched-only mark counted as -1, next to those without it."""
-    tables = Tables(spark, location)
+    tables = Tables(spark, location).opened(*_CHART_TABLES)
     return genres.unscored_mark_effect(_entries(tables), tables.ratings)
 
 
@@ -66,7 +69,7 @@ FROM genres LEFT JOIN item_tags ON contains(lower(tag), lower(genre)) GROUP BY g
 
 def weighted_genre_top10(spark: SparkSession, location: str) -> DataFrame:
     """Each genre's ten best items by a mean score that is damped towards the overall mean."""
-    tables = Tables(spark, location)
+    tables = Tables(spark, location).opened(*_CHART_TABLES)
     return genres.weighted_genre_charts(_members(tables), tables.catalogue, tables.ratings)
 
 
@@ -82,7 +85,7 @@ FROM {sql.GENRE_MEMBERS} JOIN damped USING (item_id) QUALIFY rank <= 10"""
 
 def tag_top10(spark: SparkSession, location: str) -> DataFrame:
     """The ten best scored catalogue items of every whole tag."""
-    tables = Tables(spark, location)
+    tables = Tables(spark, location).opened("item_tags", "catalogue", "ratings")
     return genres.tag_charts(tables.item_tags, tables.catalogue, tables.ratings)
 
 
@@ -95,7 +98,7 @@ QUALIFY rank <= 10"""
 
 def genre_monthly_popularity(spark: SparkSession, location: str) -> DataFrame:
     """Each genre's ratings, audience and mean rating per month."""
-    tables = Tables(spark, location)
+    tables = Tables(spark, location).opened(*_MEMBER_TABLES, "ratings")
     return genres.monthly_genre_popularity(_members(tables), tables.ratings)
 
 
@@ -107,7 +110,7 @@ FROM ratings JOIN {sql.GENRE_MEMBERS} USING (item_id) WHERE ts IS NOT NULL GROUP
 
 def user_genre_profile(spark: SparkSession, location: str) -> DataFrame:
     """Each user's taste: how much of each genre they watched, and how they scored it."""
-    tables = Tables(spark, location)
+    tables = Tables(spark, location).opened(*_MEMBER_TABLES, "ratings")
     return genres.user_genre_profiles(_members(tables), tables.ratings)
 
 
@@ -121,7 +124,7 @@ GROUP BY user_id, genre"""
 
 def genre_based_recs(spark: SparkSession, location: str) -> DataFrame:
     """Without a model: the ten best rated unseen items of each user's most watched genre."""
-    tables = Tables(spark, location)
+    tables = Tables(spark, location).opened(*_MEMBER_TABLES, "ratings")
     return recommend_by_genre(_members(tables), tables.ratings)
 
 

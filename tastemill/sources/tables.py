@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tastemill import schemas
+from tastemill.session import map_concurrently
 from tastemill.sources.store import MissingTable, Store
 
 # The genre names that get a chart where no `genres` table is given. "Spacel" is kept as it is
@@ -28,6 +29,11 @@ class Tables:
         self.spark = spark
         self._store = Store(spark, location)
 
+    def opened(self, *names: str) -> "Tables":
+        """Open the named tables side by side, as each costs a listing and a small job."""
+        map_concurrently(self.spark, lambda name: getattr(self, name), names)
+        return self
+
     def has(self, name: str) -> bool:
         """Whether the location holds the table."""
         return name in self._store.tables() or self._store.root.has(f"{name}.parquet")
