@@ -132,11 +132,10 @@ class RatingBlocks:
 
     def given(self, side: str, vectors: DataFrame, default: np.ndarray | None = None) -> DataFrame:
         """Start a side from rows of ``id`` and ``features``, or else from the ``default``."""
-        if default is None:
-            known = self._rated[side].join(vectors, "id")
-            return self._packed(known, F.col("features"), to_matrix)
-        known = self._rated[side].join(vectors, "id", "left")
-        return self._packed(known, F.coalesce("features", F.lit(default)), to_matrix)
+        features = F.col("features") if default is None else F.coalesce("features", F.lit(default))
+        how = "inner" if default is None else "left"
+        known = self._rated[side].join(vectors.select("id", "features"), "id", how)
+        return self._packed(known, features, to_matrix)
 
     def drawn(self, side: str, draw: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
         """Start a side from the vectors that ``draw`` computes from an array of ids."""
@@ -149,9 +148,8 @@ class RatingBlocks:
 
         The penalty pulls each vector towards zero, or towards a ``prior`` made by :meth:`given`.
         """
-        dtype, rated = self.dtype, self._rated[side]
-        if prior is not None:
-            rated = rated.join(prior.selectExpr("tile", "id", "packed AS prior"), ["tile", "id"])
+        dtype = self.dtype
+        rated = self._rated[side] if prior is None else prior.withColumnRenamed("packed", "prior")
         deliveries = partners.selectExpr("explode(readers) AS tile", "id", "packed")
         together = self._by_tile(side, rated).cogroup(self._by_tile(side, deliveries))
         solved = together.applyInArrow(
@@ -183,7 +181,7 @@ class RatingBlocks:
         def packed(column: pa.Array) -> pa.Array:
             return pack(vectors_of(column).astype(dtype))
 
-        return rated.select("tile", "id", "readers", packed(source).alias("packed"))
+        return rated.withColumn("packed", packed(source)).drop("features")
 
     def _by_tile(self, side: str, rows: DataFrame) -> GroupedData:
         return group_by_tile(rows, self._cuts[side].blocks)

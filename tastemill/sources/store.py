@@ -89,7 +89,7 @@ class Append:
 class Upsert:
     """Let each row replace the stored row with its key, or remove it where ``remove_if`` holds.
 
-    Only ``rows`` are written. Reading the table picks the newest row of each key.
+    Only ``rows``, one per key, are written. Reading the table picks the newest row of each key.
     """
 
     rows: DataFrame
@@ -161,7 +161,8 @@ class Store:
             # The oldest folder is the large one. While the changes are few, it isn't shuffled.
             changes = scan(table.folders[1:])
             unchanged = _join_on_keys(rows, changes.select(*table.key), "left_anti")
-            rows = unchanged.union(_newest_per_key(changes, table))
+            newest = _newest_per_key(changes, table) if len(table.folders) > 2 else changes
+            rows = unchanged.union(newest)
         return rows.where(f"{_REMOVED} IS NOT TRUE").select(*table.struct.names)
 
     def lookup(self, name: str, key: int) -> DataFrame:

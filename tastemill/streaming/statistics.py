@@ -92,6 +92,13 @@ def _trailing_counts(daily: DataFrame, days: int) -> DataFrame:
     )
 
 
+def _contenders(spans: DataFrame, charts: DataFrame, k: int) -> DataFrame:
+    """The counts that reach the last place of their day's stored chart; days are under 50,000."""
+    last_places = charts.where(f"rank = {k}")
+    bars = last_places.selectExpr("unix_date(chart_day) AS last_day", "count AS bar")
+    return spans.join(F.broadcast(bars), "last_day", "left").where("count >= coalesce(bar, 0)")
+
+
 def keep_trending(
     ratings: DataFrame,
     store: Store,
@@ -103,7 +110,7 @@ def keep_trending(
 
     Batches append their counts per day and item to a table. Only the charts that span one of a
     batch's days are drawn again, and only their days are read from that table. Counts only grow,
-    so no place ever has to be removed.
+    so no place ever has to be removed, and none below a chart's last place has to be sorted.
     """
 
     def changes(batch: DataFrame) -> dict[str, Change]:
@@ -115,6 +122,8 @@ def keep_trending(
         needed = {day - earlier for day in due for earlier in range(days)}
         daily = with_stored(store, _DAILY_COUNTS, added).where(_any_of("day", needed))
         spans = _trailing_counts(daily, days).where(_any_of("last_day", due))
+        if LIVE_TRENDING in store.tables():
+            spans = _contenders(spans, store.read(LIVE_TRENDING), k)
         charts = top_k(spans, ["last_day"], best_first("count", "item_id"), k).selectExpr(
             "date_from_unix_date(last_day) AS chart_day", "rank", "item_id", "count"
         )
