@@ -19,8 +19,10 @@ from tastemill.functions.ratings import (
     score_only,
 )
 from tastemill.operators.ranking import best_first, number_rows, top_k
+from tastemill.scratch import materialise
 
 CHART_LENGTH = 10
+MAX_VALUES_PER_WINDOW = 100_000
 
 _TOTALS = ("count", "n_rated", "rating_sum")
 
@@ -96,6 +98,27 @@ def damped_mean_score(ratings: DataFrame, prior_weight: float) -> DataFrame:
     return per_item.select("item_id", F.col("n_rated").alias("n_scores"), score.alias("score"))
 
 
+def _with_running_scores(per_value: DataFrame) -> DataFrame:
+    """Add ``up_to_here``, an item's scores up to each value, and ``half`` of all its scores.
+
+    On a rating scale, an item's values fit one window. If they are too many, they are cut into
+    ranges, and each range starts from the sum of those before it.
+    """
+    item, n_scores = Window.partitionBy("item_id"), F.sum("n_scores")
+    half = n_scores.over(item) / 2
+    if per_value.groupBy("item_id").count().where(f"count > {MAX_VALUES_PER_WINDOW}").isEmpty():
+        up_to_here = n_scores.over(item.orderBy("rating"))
+        return per_value.withColumns({"up_to_here": up_to_here, "half": half})
+
+    cut = per_value.repartitionByRange("item_id", "rating")
+    cut = materialise(cut.withColumn("part", F.spark_partition_id()))
+    parts = cut.groupBy("item_id", "part").agg(n_scores.alias("n_scores"))
+    before = n_scores.over(item.orderBy("part")) - F.col("n_scores")
+    parts = parts.select("item_id", "part", before.alias("before"), half.alias("half"))
+    within = n_scores.over(Window.partitionBy("item_id", "part").orderBy("rating"))
+    return cut.join(parts, ["item_id", "part"]).withColumn("up_to_here", F.col("before") + within)
+
+
 def rating_distribution(ratings: DataFrame) -> DataFrame:
     """Per item: its unscored views, and the number, histogram and exact median of its scores.
 
@@ -104,18 +127,13 @@ def rating_distribution(ratings: DataFrame) -> DataFrame:
     per_value = ratings.groupBy("item_id", "rating").agg(
         F.count_if(is_unscored()).alias("n_unscored"), F.count_if(is_score()).alias("n_scores")
     )
-    item = Window.partitionBy("item_id")
-    running = {
-        "up_to_here": F.sum("n_scores").over(item.orderBy("rating")),
-        "half": F.sum("n_scores").over(item) / 2,
-    }
     in_the_middle = "n_scores > 0 AND half BETWEEN up_to_here - n_scores AND up_to_here"
     bins = ", ".join(
         f"sum(if(rating >= {low} AND rating < {low + 1}, n_scores, 0))"
         for low in range(LOWEST_SCORE, HIGHEST_SCORE + 1)
     )
     return (
-        per_value.withColumns(running)
+        _with_running_scores(materialise(per_value))
         .groupBy("item_id")
         .agg(
             F.expr("sum(n_unscored) AS n_unscored"),

@@ -230,17 +230,22 @@ class Store:
             table = _Table(rows.schema.jsonValue(), change.format, layout and asdict(layout))
             writer = layout.writer(rows) if layout else rows.write
         else:
-            table, rows = self._next_version(name, change)
-            if taken := _folders_taken_in(table.version):
-                rows = self._scan(table, table.folders[-taken:]).unionByName(rows)
-                table = replace(table, folders=table.folders[:-taken])
-                rows = _newest_per_key(rows, table) if table.key else change.regrouped(rows)
-            order = change.order if isinstance(change, Append) else ()
-            writer = (rows.sortWithinPartitions(*order) if order else rows).write
+            table, writer = self._increment(name, change)
         folder = f"{name}/{uuid.uuid4().hex}"
         writer.save(self.root.path_of(folder), format=table.format)
         return replace(table, folders=[*table.folders, folder])
 
+    def _increment(self, name: str, change: Append | Upsert) -> tuple[_Table, DataFrameWriter]:
+        """The table without the small folders that a change takes in, and a writer of both."""
+        table, rows = self._next_version(name, change)
+        if taken := _folders_taken_in(table.version):
+            rows = self._scan(table, table.folders[-taken:]).unionByName(rows)
+            rows = _newest_per_key(rows, table) if table.key else change.regrouped(rows)
+            table = replace(table, folders=table.folders[:-taken])
+        if isinstance(change, Append) and change.order:
+            rows = rows.sortWithinPartitions(*change.order)
+        return table, rows.write
+
     def _next_version(self, name: str, change: Append | Upsert) -> tuple[_Table, DataFrame]:
         rows = change.rows
         key = list(change.key) if isinstance(change, Upsert) else []
