@@ -7,9 +7,42 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.llm import decontamination, packing, quality_rules, secrets, simhash
-from tastemill.llm.corpus import read_table
+from tastemill.llm import (
+    decontamination,
+    packing,
+    perspectives,
+    quality_rules,
+    secrets,
+    simhash,
+    site_quality,
+    toxicity,
+)
+from tastemill.llm.archives import reader, writer
+from tastemill.llm.corpus import held_out, read_table
+from tastemill.llm.ngrams import model as ngrams
 from tastemill.llm.tokenizing import vocabulary_path
+from tastemill.scratch import scratch_path
+
+
+def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as each of its participants sees it, with the spans to learn from."""
+    return perspectives.rotate(read_table(spark, folder, "conversations"))
+
+
+def site_aware_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality. Documents have no URL: the source is the host, the language the path."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    judged = site_quality.classify(docs, labels, host=F.col("source"), path=F.col("lang"))
+    return judged.select(
+        "doc_id", "quality", "kept", "own", "host", "host_quality", "path", "path_quality"
+    )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page, and account for each record as it is read back from the packages."""
+    pages = read_table(spark, folder, "pages")
+    packages = writer.write_packages(pages, scratch_path(spark, "archives"))
+    return reader.payload_summary(reader.read_records(reader.index_entries(packages)))
 
 
 def _id_checksums(tokens: pa.Array, lengths: pa.Array) -> pa.Array:
@@ -30,6 +63,21 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability, by a model of the nine tenths that aren't held out."""
+    docs = read_table(spark, folder, "documents")
+    model = ngrams.train(docs.where(~held_out(10)), scratch_path(spark, "ngrams"))
+    return model.score(docs).select(
+        "doc_id",
+        held_out(10).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.unigrams.total).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """The secrets of every document: counts and a digest for the base kinds, and all spans."""
     base_kinds = [rule.kind for rule in secrets.BASE_RULES]
@@ -62,6 +110,14 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.contamination(docs, benchmark)
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity and offending spans; a fifth of the labels is held out."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    scored = toxicity.score(docs, toxicity.train(docs, labels.where(~held_out(5))))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out(5).alias("held_out"), "score", predicted, "spans")
+
+
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint of 3-word shingles, and its group under links of 2 bits."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"), shingle_words=3, radius=2)
