@@ -25,9 +25,10 @@ MAX_RULES = 12
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
-# Every rule is assumed this accurate, as firmly as if this share of its votes and this many more
-# had shown it. That fixes which class is which, even in a corpus without junk.
-_ASSUMED_ACCURACY, _ASSUMED_SHARE, _ASSUMED_VOTES = 0.8, 0.25, 10
+# Every rule is assumed this accurate, as firmly as if this many votes had shown it. That fixes
+# which class is which, even in a corpus without junk.
+_ASSUMED_ACCURACY, _ASSUMED_VOTES = 0.8, 10
+_MAX_STEPS = 200
 
 
 @dataclass(frozen=True)
@@ -84,8 +85,13 @@ class LabelModel:
         return sigmoid(sum(evidence, F.lit(prior)))
 
 
-def fit_label_model(voted: DataFrame, n_rules: int, max_steps: int = 200) -> LabelModel:
-    """Estimate the model from the ``votes`` arrays of all rows, by expectation-maximisation."""
+def fit_label_model(voted: DataFrame, n_rules: int, shrinkage: float = 0.25) -> LabelModel:
+    """Estimate the model from the ``votes`` arrays of all rows, by expectation-maximisation.
+
+    Rules that look at the same signal agree for that reason alone, and would make each other seem
+    infallible. So the assumed accuracy also weighs ``shrinkage`` times a rule's own votes; use 0
+    for rules that err independently.
+    """
     if n_rules > MAX_RULES:
         raise ValueError(f"at most {MAX_RULES} rules can vote, not {n_rules}")
     counted = sorted(voted.groupBy("votes").count().collect())
@@ -93,11 +99,11 @@ def fit_label_model(voted: DataFrame, n_rules: int, max_steps: int = 200) -> Lab
     counts = np.array([count for _, count in counted], float)
 
     def smoothed(successes, trials, assumed: float):
-        weight = _ASSUMED_SHARE * trials + _ASSUMED_VOTES
+        weight = shrinkage * trials + _ASSUMED_VOTES
         return (successes + weight * assumed) / (trials + weight)
 
     model = LabelModel(0.5, np.full(n_rules, _ASSUMED_ACCURACY))
-    for _ in range(max_steps):
+    for _ in range(_MAX_STEPS):
         prior, weights = model.log_odds()
         good = counts / (1 + np.exp(-prior - patterns @ weights))
         right = good @ (patterns == GOOD) + (counts - good) @ (patterns == BAD)

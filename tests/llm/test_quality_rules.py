@@ -52,9 +52,11 @@ def test_accuracies_are_recovered_without_labels(spark):
     accuracies = np.array([0.95, 0.85, 0.8, 0.7, 0.55])
     votes = np.where(draw.random((20_000, 5)) < accuracies, truth, -truth)
     votes *= draw.random(votes.shape) < 0.7
-    model = fit_label_model(spark.createDataFrame(pa.table({"votes": votes.tolist()})), 5)
-    assert model.accuracies == pytest.approx(accuracies, abs=0.07)
-    assert (np.diff(model.accuracies) < 0).all() and model.good_share == pytest.approx(0.7, abs=0.07)
+    voted = spark.createDataFrame(pa.table({"votes": votes.tolist()}))
+    model = fit_label_model(voted, 5, shrinkage=0)
+    assert [model.good_share, *model.accuracies] == pytest.approx([0.7, *accuracies], abs=0.02)
+    shrunk = fit_label_model(voted, 5).accuracies
+    assert (np.diff(shrunk) < 0).all() and 0.55 < shrunk[-1] < 0.7 < 0.85 < shrunk[0] < 0.95
 
 
 def test_junk_goes_and_a_careless_rule_is_outvoted(spark):
