@@ -65,6 +65,10 @@ class LineFormat:
             .withColumn("well_formed", F.expr(complete))
         )
 
+    def verdicts(self, lines: DataFrame) -> DataFrame:
+        """:meth:`inspect`, slimmed for storing: only the malformed lines keep their text."""
+        return self.inspect(lines).withColumn("value", F.expr("if(well_formed, NULL, value)"))
+
     def accepted(self, inspected: DataFrame) -> DataFrame:
         """``line_no`` and the typed fields of the well-formed rows of :meth:`inspect`."""
         return inspected.where("well_formed").select("line_no", *self.schema.names)

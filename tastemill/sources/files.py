@@ -1,7 +1,9 @@
-"""Small control files on whatever file system Spark is configured for (HDFS, S3, local, ...)."""
+"""Folders and small files on whatever file system Spark is configured for (HDFS, S3, local)."""
 
 import copy
 import uuid
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +41,28 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(own))
 
+    def exists(self) -> bool:
+        """Whether the folder has been made."""
+        return self._files.exists(self._hadoop_path(self.path))
+
+    def make(self) -> None:
+        """Make the folder and its parents, unless they exist."""
+        self._files.mkdirs(self._hadoop_path(self.path))
+
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename the folder, or file, to a path that doesn't exist yet."""
+        new = self._hadoop_path(target.path)
+        self._files.mkdirs(new.getParent())
+        if target.exists() or not self._files.rename(self._hadoop_path(self.path), new):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
+    def _delete(self) -> None:
+        self._files.delete(self._hadoop_path(self.path), True)
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._entry(name))
@@ -59,7 +83,7 @@ class Folder:
 
 
 class TemporaryFolder(Folder):
-    """A uniquely named folder made below ``parent``: the only kind that is ever removed.
+    """A uniquely named folder made below ``parent``.
 
     If :meth:`remove` isn't called, it goes when the application ends.
     """
@@ -74,3 +98,79 @@ class TemporaryFolder(Folder):
         """Remove the folder with all that was written to it."""
         self._files.delete(self._made, True)
         self._files.cancelDeleteOnExit(self._made)
+
+
+class Staging:
+    """The folder in which one commit's tables wait, and their way to ``<root>/<table>``.
+
+    A staged table replaces the published one ``whole``, or else entry by entry.
+    """
+
+    # Per table folder: the last commit that this process published there, and the paths that it
+    # has put in place since anyone else last did. Only these are ever deleted.
+    _published: dict[str, tuple[str, set[str]]] = {}
+
+    def __init__(self, root: Folder, name: str):
+        self.name, self._root = name, root
+        self.folder = root.subfolder(f"_staged/{name}")
+
+    @staticmethod
+    def leftovers(root: Folder, waiting: Collection[str]) -> list[str]:
+        """What commits have set aside, and what was staged by others than the ``waiting`` ones."""
+        retired, staged = root.subfolder("_retired"), root.subfolder("_staged")
+        abandoned = (name for name in staged.names() if name not in waiting)
+        return [*map(retired.path_of, retired.names()), *map(staged.path_of, abandoned)]
+
+    @contextmanager
+    def discarded_on_failure(self) -> Iterator[None]:
+        """Around the writing of a new staging folder."""
+        try:
+            yield
+        except BaseException:
+            self.discard()
+            raise
+
+    def discard(self) -> None:
+        """Delete a staging folder that the caller has made."""
+        self.folder._delete()
+
+    def _waiting(self, table: str, whole: bool) -> list[str]:
+        if whole:
+            return [table] if self.folder.has(table) else []
+        return [f"{table}/{entry}" for entry in _data_entries(self.folder.subfolder(table))]
+
+    def current(self, table: str, whole: bool, entries: Sequence[str] | None) -> list[Folder]:
+        """Where a committed table, or those of its ``entries`` that exist, can be read just now."""
+        waiting = set(self._waiting(table, whole))
+        home = (self.folder if table in waiting else self._root).subfolder(table)
+        if entries is None and waiting <= {table}:
+            return [home]
+        staged = self.folder.subfolder(table)
+        if entries is None:
+            entries = sorted({*_data_entries(home), *_data_entries(staged)})
+        found = ((staged if f"{table}/{e}" in waiting else home).subfolder(e) for e in entries)
+        return [entry for entry in found if entry.exists()]
+
+    def complete(self, table: str, whole: bool, own: Collection[str] = ()) -> list[str]:
+        """Move in what still waits, and return those paths. The ``own`` ones they replace are
+        deleted, and others set aside. This can be repeated after a stop at any point."""
+        moved = self._waiting(table, whole)
+        for path in moved:
+            target = self._root.subfolder(path)
+            if table in own or path in own:
+                target._delete()
+            elif target.exists():
+                target.move_to(self._root.subfolder(f"_retired/{self.name}/{path}"))
+            self.folder.subfolder(path).move_to(target)
+        return moved
+
+    def publish(self, table: str, whole: bool, follows: str | None) -> None:
+        """:meth:`complete` a table that this process has written, after the commit ``follows``."""
+        last, own = self._published.get(self._root.path_of(table), ("", set()))
+        own = own if last == follows else set()
+        own.update(self.complete(table, whole, own))
+        self._published[self._root.path_of(table)] = self.name, own
+
+
+def _data_entries(folder: Folder) -> list[str]:
+    return [name for name in folder.names() if not name.startswith(("_", "."))]

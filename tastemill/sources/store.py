@@ -1,34 +1,36 @@
 """Publishing a job's tables together, so that a job which stops midway changes nothing.
 
-Spark writes each change to a fresh folder of ordinary Parquet or JSON files. A small JSON
-manifest in ``_commits`` then names the folders of every table, and holds progress marks such as
-the last batch of a stream. Readers see all tables of a job change at once, and a job that is run
-again can tell what it has already done.
-
-Nothing is overwritten or deleted; :meth:`Store.superseded` lists what a retention policy may
-remove. A table has one writer at a time.
+A table is a folder ``<root>/<name>`` of ordinary Parquet or JSON, with nothing but its current
+rows, so any client can read it. Spark first writes all changes below ``_staged``. A small marker
+in ``_commits`` then decides the commit, and holds progress marks such as the last batch of a
+stream. Last, the new folders are renamed into place. If that is cut short, a :class:`Store` still
+reads the committed state, and the table's next writer completes it.
+
+What a commit replaces is deleted if this process wrote it. Anything else is only set aside below
+``_retired``, for a retention policy. A table has one writer at a time.
 """
 
 import json
 import math
 import threading
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tastemill.operators.ranking import first_per_key
+from tastemill.scratch import scratch_path, scratch_scope
 from tastemill.session import map_concurrently
-from tastemill.sources.files import Folder
+from tastemill.sources.files import Folder, Staging
 
 MIN_LOOKUP_BUCKETS = 16
 ROWS_PER_LOOKUP_BUCKET = 50_000_000
-MERGE_EVERY = 8
+# A keyed table is cut anew into buckets of this size once they have grown to four times as much.
+BYTES_PER_BUCKET = 64 << 20
 
-_BUCKET, _VERSION, _REMOVED = "lookup_bucket", "_version", "_removed"
+_BUCKET, _REMOVED = "lookup_bucket", "_removed"
 _commit_lock = threading.Lock()
 
 Mark = int | str
@@ -53,13 +55,17 @@ class LookupLayout:
         """Enough buckets that a lookup reads about as much however large the table is."""
         return cls(column, max(MIN_LOOKUP_BUCKETS, math.ceil(n_rows / ROWS_PER_LOOKUP_BUCKET)))
 
-    def bucket_of(self, key: Column) -> Column:
-        """The bucket that holds an id."""
-        return F.pmod(F.xxhash64(key.cast("bigint")), F.lit(self.buckets)).cast("int")
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.column), F.lit(self.buckets)).cast("int")
+
+    def folders_of(self, rows: DataFrame) -> list[str]:
+        """The names of the buckets that these rows fall into."""
+        numbers = rows.select(self._bucket()).distinct().collect() if self.buckets > 1 else [(0,)]
+        return [f"{_BUCKET}={number}" for (number,) in numbers]
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing lets adaptive execution spread a hot id's bucket over many tasks."""
-        bucketed = rows.withColumn(_BUCKET, self.bucket_of(F.col(self.column)))
+        bucketed = rows.withColumn(_BUCKET, self._bucket())
         ordered = bucketed.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, self.column)
         return ordered.write.partitionBy(_BUCKET)
 
@@ -71,25 +77,22 @@ class Replace:
     rows: DataFrame
     layout: LookupLayout | None = None
     format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class Append:
-    """Add ``rows`` to the table. Files kept in an ``order`` let filters on it skip most of them."""
+    """Add ``rows`` to the table."""
 
     rows: DataFrame
-    order: Sequence[str] = ()
-
-    def regrouped(self, rows: DataFrame) -> DataFrame:
-        """The rows of many small files in partitions of an even size."""
-        return rows.repartitionByRange(*self.order) if self.order else rows.hint("rebalance")
 
 
 @dataclass(frozen=True)
 class Upsert:
     """Let each row replace the stored row with its key, or remove it where ``remove_if`` holds.
 
-    Only ``rows``, one per key, are written. Reading the table picks the newest row of each key.
+    ``rows`` has one row per key. The table is bucketed by the first column of the key, and only
+    the buckets that ``rows`` fall into are read and written again.
     """
 
     rows: DataFrame
@@ -102,14 +105,17 @@ Change = Replace | Append | Upsert
 
 @dataclass(frozen=True)
 class _Table:
-    """A table's entry in the manifest. ``version`` counts the changes since it was replaced."""
+    """A table's entry in the marker. Its last change, made together with ``marks``, was written to
+    the folder ``staging``, and was either the ``whole`` table or some of its files or buckets."""
 
     schema: dict
     format: str = "parquet"
     layout: dict | None = None
     key: list[str] = field(default_factory=list)
-    folders: list[str] = field(default_factory=list)
-    version: int = 0
+    bytes: int = 0
+    staging: str = ""
+    whole: bool = True
+    marks: list[str] = field(default_factory=list)
 
     @property
     def struct(self) -> StructType:
@@ -127,75 +133,89 @@ class Store:
 
     def tables(self) -> list[str]:
         """The names of all published tables."""
-        return sorted(self._manifest()["tables"])
+        return sorted(self._marker()["tables"])
+
+    def is_keyed(self, name: str) -> bool:
+        """Whether the table exists and has been upserted to since it was last replaced."""
+        return name in self.tables() and bool(self._table(name).key)
 
     def mark(self, name: str, default: Mark | None = None) -> Mark | None:
         """The value last committed for a progress mark."""
-        return self._manifest()["marks"].get(name, default)
+        return self._marker()["marks"].get(name, default)
 
-    def paths(self, name: str) -> list[str]:
-        """The folders that hold a table's current files."""
-        return [self.root.path_of(folder) for folder in self._table(name).folders]
+    def resume(self, mark: str, default: Mark | None = None) -> Mark | None:
+        """:meth:`mark`, for the job that sets it: first completes a commit that was cut short."""
+        self._move_in(name for name in self.tables() if mark in self._table(name).marks)
+        return self.mark(mark, default)
 
     def superseded(self) -> list[str]:
         """Folders that no table uses now. A running job's unfinished output is among them."""
-        homes = [self.root.subfolder(name) for name in self.tables()]
-        present = {home.path_of(entry) for home in homes for entry in home.names()}
-        return sorted(present.difference(*map(self.paths, self.tables())))
+        waiting = {self._table(name).staging for name in self.tables()}
+        return Staging.leftovers(self.root, waiting)
 
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
-        """A table as it is now; later commits don't affect the returned frame.
+        """A table as it is now. As with any overwrite, the frame is void once the table changes.
 
-        ``matching`` holds key columns and limits the result to those keys, nulls included.
+        ``matching`` holds key columns and limits the result to those keys, nulls included. If it
+        has the column that the table is bucketed by, only those keys' buckets are read.
         """
         table = self._table(name)
-
-        def scan(folders: Sequence[str]) -> DataFrame:
-            rows = self._scan(table, folders)
-            return rows if matching is None else _join_on_keys(rows, matching, "left_semi")
-
-        if not table.key:
-            return scan(table.folders).select(*table.struct.names)
-        rows = scan(table.folders[:1])
-        if len(table.folders) > 1:
-            # The oldest folder is the large one. While the changes are few, it isn't shuffled.
-            changes = scan(table.folders[1:])
-            unchanged = _join_on_keys(rows, changes.select(*table.key), "left_anti")
-            newest = _newest_per_key(changes, table) if len(table.folders) > 2 else changes
-            rows = unchanged.union(newest)
-        return rows.where(f"{_REMOVED} IS NOT TRUE").select(*table.struct.names)
+        if matching is None:
+            return self._scan(name, table)
+        pruned = table.layout and table.layout["column"] in matching.columns
+        matching = matching.to(StructType([table.struct[c] for c in matching.columns]).toNullable())
+        buckets = LookupLayout(**table.layout).folders_of(matching) if pruned else None
+        return _join_on_keys(self._scan(name, table, buckets), matching, "left_semi")
 
     def lookup(self, name: str, key: int) -> DataFrame:
         """The rows of one id. Only its bucket is read, and of that only the pages with the id."""
-        table = self._table(name)
-        if table.layout is None:
+        layout = self._table(name).layout
+        if layout is None:
             raise ValueError(f"table '{name}' isn't laid out for lookups")
-        layout = LookupLayout(**table.layout)
-        wanted = (F.col(_BUCKET) == layout.bucket_of(F.lit(key))) & (F.col(layout.column) == key)
-        return self._scan(table, table.folders).where(wanted).select(*table.struct.names)
+        wanted = self.spark.range(1, numPartitions=1).select(F.lit(key).alias(layout["column"]))
+        return self.read(name, wanted).where(F.col(layout["column"]) == key)
 
     def commit(
         self, changes: Mapping[str, Change], marks: Mapping[str, Mark] | None = None
     ) -> None:
-        """Write all changes, then make them and the progress marks visible in one step."""
-        written = map_concurrently(self.spark, lambda each: self._write(*each), changes.items())
-        tables = dict(zip(changes, map(asdict, written)))
+        """Write all changes, then make them and the progress marks count in one step."""
+        staging, marks = Staging(self.root, uuid.uuid4().hex), dict(marks or {})
+
+        def write(name: str) -> dict:
+            table = self._write(name, changes[name], staging.folder.subfolder(name))
+            return asdict(replace(table, staging=staging.name, marks=list(marks)))
+
+        with staging.discarded_on_failure():
+            tables = dict(zip(changes, map_concurrently(self.spark, write, changes)))
+            self._move_in(set(changes) & set(self.tables()))
+        earlier = self._record(tables, marks)["tables"]
+        for name, table in tables.items():
+            staging.publish(name, table["whole"], follows=earlier.get(name, {}).get("staging"))
+        staging.discard()
+
+    def _record(self, tables: dict, marks: dict) -> dict:
+        """Create the next marker, and return the one before it."""
         with _commit_lock:
             while True:
-                latest = self._manifest()
-                manifest = {
+                latest = self._marker()
+                marker = {
                     "number": latest["number"] + 1,
-                    "tables": {**latest["tables"], **tables},
-                    "marks": {**latest["marks"], **(marks or {})},
+                    "tables": latest["tables"] | tables,
+                    "marks": latest["marks"] | marks,
                 }
-                name = _commit_name(manifest["number"])
-                if self._commits.create_text(name, json.dumps(manifest)):
-                    return
+                name = _commit_name(marker["number"])
+                if self._commits.create_text(name, json.dumps(marker)):
+                    return latest
                 if not self._commits.has(name):
                     raise OSError(f"could not create {self._commits.path_of(name)}")
 
-    def _manifest(self) -> dict:
-        """The newest manifest. The folder is listed once; later ones are found by counting on."""
+    def _move_in(self, names: Iterable[str]) -> None:
+        for name in names:
+            table = self._table(name)
+            Staging(self.root, table.staging).complete(name, table.whole)
+
+    def _marker(self) -> dict:
+        """The newest marker. The folder is listed once; later ones are found by counting on."""
         known = self._last_read or {"number": 0, "tables": {}, "marks": {}}
         number = known["number"]
         if self._last_read is None:
@@ -209,80 +229,70 @@ class Store:
         return known
 
     def _table(self, name: str) -> _Table:
-        entry = self._manifest()["tables"].get(name)
+        entry = self._marker()["tables"].get(name)
         if entry is None:
             raise MissingTable(self.root.path, name)
         return _Table(**entry)
 
-    def _scan(self, table: _Table, folders: Sequence[str]) -> DataFrame:
-        schema = table.struct
-        if table.key:
-            schema = schema.add(_VERSION, "long").add(_REMOVED, "boolean")
-        if table.layout:
-            schema = schema.add(_BUCKET, "integer")
-        paths = [self.root.path_of(folder) for folder in folders]
-        return self.spark.read.load(paths, format=table.format, schema=schema, mode="FAILFAST")
+    def _scan(self, name: str, table: _Table, buckets: Sequence[str] | None = None) -> DataFrame:
+        folders = Staging(self.root, table.staging).current(name, table.whole, buckets)
+        paths, schema = [folder.path for folder in folders], table.struct
+        rows = self.spark.read.load(paths, format=table.format, schema=schema, mode="FAILFAST")
+        return rows.select(*schema.names)
 
-    def _write(self, name: str, change: Change) -> _Table:
+    def _write(self, name: str, change: Change, target: Folder) -> _Table:
         """Write a change to a new folder and return the table's next entry."""
-        if isinstance(change, Replace):
-            layout, rows = change.layout, change.rows
-            table = _Table(rows.schema.jsonValue(), change.format, layout and asdict(layout))
-            writer = layout.writer(rows) if layout else rows.write
-        else:
-            table, writer = self._increment(name, change)
-        folder = f"{name}/{uuid.uuid4().hex}"
-        writer.save(self.root.path_of(folder), format=table.format)
-        return replace(table, folders=[*table.folders, folder])
-
-    def _increment(self, name: str, change: Append | Upsert) -> tuple[_Table, DataFrameWriter]:
-        """The table without the small folders that a change takes in, and a writer of both."""
-        table, rows = self._next_version(name, change)
-        if taken := _folders_taken_in(table.version):
-            rows = self._scan(table, table.folders[-taken:]).unionByName(rows)
-            rows = _newest_per_key(rows, table) if table.key else change.regrouped(rows)
-            table = replace(table, folders=table.folders[:-taken])
-        if isinstance(change, Append) and change.order:
-            rows = rows.sortWithinPartitions(*change.order)
-        return table, rows.write
-
-    def _next_version(self, name: str, change: Append | Upsert) -> tuple[_Table, DataFrame]:
         rows = change.rows
+        if isinstance(change, Replace):
+            writer = change.layout.writer(rows) if change.layout else rows.write
+            writer.options(**change.options).save(target.path, format=change.format)
+            layout = change.layout and asdict(change.layout)
+            return _Table(rows.schema.jsonValue(), change.format, layout, bytes=target.size())
+
+        exists = name in self.tables()
+        table = self._table(name) if exists else _Table(rows.schema.jsonValue())
         key = list(change.key) if isinstance(change, Upsert) else []
-        table = self._table(name) if name in self.tables() else _Table(rows.schema.jsonValue())
-        if table.layout or (table.key and table.key != key):
+        if table.key not in ([], key) or (table.layout and [table.layout["column"]] != key[:1]):
             raise ValueError(f"this change doesn't fit the key or the layout of table '{name}'")
         if rows.schema.simpleString() != table.struct.simpleString():
             raise ValueError(f"{rows.schema.simpleString()} isn't the schema of table '{name}'")
-
-        table = replace(table, key=key, version=table.version + 1)
-        if key:
-            version = F.lit(table.version).cast("long")
-            removed = F.lit(False) if change.remove_if is None else change.remove_if
-            rows = rows.withColumns({_VERSION: version, _REMOVED: removed})
-        return table, rows
-
-
-def _folders_taken_in(version: int) -> int:
-    """How many folders before it a change takes in, so that a stream doesn't pile them up.
-
-    Every 8th change takes in 7 folders, every 64th also the 7 merged ones before those, and so
-    on. A million batches thus leave under 50 folders and rewrite no row more than 6 times.
-    """
-    count = 0
-    while version % MERGE_EVERY == 0:
-        count, version = count + MERGE_EVERY - 1, version // MERGE_EVERY
-    return count
+        if isinstance(change, Upsert):
+            return self._rewrite_buckets(name, replace(table, key=key), change, target)
+        rows.write.save(target.path, format=table.format)
+        return replace(table, whole=not exists, bytes=table.bytes + target.size())
+
+    def _rewrite_buckets(self, name: str, table: _Table, change: Upsert, target: Folder) -> _Table:
+        removed = F.lit(False) if change.remove_if is None else change.remove_if
+        untouched = 0
+        with scratch_scope(self.spark):
+            incoming = Folder(self.spark, scratch_path(self.spark, "changes"))
+            rows = change.rows.withColumn(_REMOVED, removed)
+            rows.write.parquet(incoming.path)
+            # Read through the store's session, as a stream's own has adaptive execution off.
+            rows = self.spark.read.schema(rows.schema).parquet(incoming.path)
+            buckets = math.ceil((table.bytes + incoming.size()) / BYTES_PER_BUCKET)
+            whole = table.layout is None or buckets > 4 * table.layout["buckets"]
+            layout = LookupLayout(table.key[0], buckets) if whole else LookupLayout(**table.layout)
+            touched = None if whole else layout.folders_of(rows)
+            if name in self.tables():
+                stored = self._scan(name, table, touched)
+                kept = _join_on_keys(stored, rows.select(*table.key), "left_anti")
+                rows = rows.unionByName(kept, allowMissingColumns=True)
+            rows = rows.where(f"{_REMOVED} IS NOT TRUE").drop(_REMOVED)
+            layout.writer(rows).save(target.path, format=table.format)
+        if not whole:
+            # A bucket that has lost its last row is replaced too, by an empty one.
+            for bucket in touched:
+                target.subfolder(bucket).make()
+            before = Staging(self.root, table.staging).current(name, table.whole, touched)
+            untouched = table.bytes - sum(bucket.size() for bucket in before)
+        return replace(table, layout=asdict(layout), whole=whole, bytes=untouched + target.size())
 
 
 def _commit_name(number: int) -> str:
     return f"{number:012d}.json"
 
 
-def _newest_per_key(rows: DataFrame, table: _Table) -> DataFrame:
-    return first_per_key(rows, table.key, [F.desc(_VERSION)])
-
-
 def _join_on_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """Join on all columns of ``keys``, with null equal to null."""
     same = [F.expr(f"{column} <=> _key_{column}") for column in keys.columns]

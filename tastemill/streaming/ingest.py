@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tastemill.operators.catalogue import genre_string, tag_list
 from tastemill.operators.parsing import ITEM_LINES, RATING_LINES, TAG_LINES
 from tastemill.schemas import ITEM_FIELDS, PAIR
+from tastemill.scratch import materialise
 from tastemill.sources.store import Append, Store
 from tastemill.streaming.runner import start, start_upserts
 
@@ -18,7 +19,7 @@ def load_ratings(rating_lines: DataFrame, store: Store, every: str | None = None
     """Append well-formed lines to ``live_ratings`` and the others to ``live_quarantine``."""
 
     def changes(lines: DataFrame) -> dict[str, Append]:
-        inspected = RATING_LINES.inspect(lines)
+        inspected = materialise(RATING_LINES.verdicts(lines))
         return {
             LIVE_RATINGS: Append(RATING_LINES.accepted(inspected)),
             LIVE_QUARANTINE: Append(RATING_LINES.rejected(inspected)),

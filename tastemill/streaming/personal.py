@@ -1,24 +1,26 @@
 """Streams that keep each user's lists current. Each starts and returns its query.
 
 A batch is aggregated first and then joined to the stored rows of the users it touches, so a very
-active user never lands in one task, as it would with state that is keyed by user.
+active user never lands in one task, as it would with state that is keyed by user. The state
+tables are bucketed, and a batch reads and writes only the buckets of the ids that it touches.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tastemill.functions.ratings import is_liked, is_score
+from tastemill.functions.ratings import is_liked
 from tastemill.models.factors import FactorModel
 from tastemill.models.online import DEFAULT_INERTIA, OnlineLearner
-from tastemill.operators.ranking import best_first, first_per_key, nest, top_k
+from tastemill.operators.ranking import best_first, first_per_key, nest, top_k, unnest
 from tastemill.operators.skew import skew_join
 from tastemill.operators.statistics import seen_pairs
 from tastemill.recommenders.by_model import recommend
 from tastemill.recommenders.lists import LIST_LENGTH, first_unseen
 from tastemill.schemas import ITEM, PAIR, USER
 from tastemill.scratch import materialise
-from tastemill.sources.store import Append, Change, Replace, Store, Upsert
+from tastemill.session import map_concurrently
+from tastemill.sources.store import Change, Replace, Store, Upsert
 from tastemill.streaming.runner import start, with_stored
 from tastemill.vectors.similarity import NeighbourGraph
 from tastemill.vectors.tiles import Vectors
@@ -28,6 +30,7 @@ LIVE_USER_VECTORS, LIVE_ITEM_VECTORS = "live_user_vectors", "live_item_vectors"
 LIVE_MODEL_RECS = "live_model_recs"
 
 _SEEN, _LAST_LIKES = "live_liked_recs_seen", "live_liked_recs_likes"
+_LISTINGS = "live_model_recs_by_item"
 
 
 def _replace_lists(users: DataFrame, lists: DataFrame) -> Upsert:
@@ -85,7 +88,7 @@ def keep_liked_recs(
         )
         best = first_unseen(requests, neighbour_lists, seen, "family", k=k)
         return {
-            _SEEN: Append(pairs.select(*PAIR)),
+            _SEEN: Upsert(pairs.select(*PAIR), PAIR),
             _LAST_LIKES: Upsert(last_likes, [USER]),
             LIVE_LIKED_RECS: _replace_lists(users, nest(best, [USER, "liked_id"])),
         }
@@ -97,6 +100,23 @@ def _vector_tables(model: FactorModel) -> list[DataFrame]:
     return [model.side(side).named(side).select(side, "features") for side in PAIR]
 
 
+def _overlaid(stored: DataFrame, moved: DataFrame, side: str, width: int) -> Vectors:
+    """The stored vectors of one side, and the moved ones in place of theirs."""
+    rows = stored.join(moved, side, "left_anti").union(moved)
+    return Vectors(rows.toDF("id", "features"), rows.count(), width)
+
+
+def _listings(store: Store, users: DataFrame, recs: DataFrame) -> Upsert:
+    """The change to the table of which lists hold which item, when ``users`` get ``recs``."""
+    pairs = recs.select(ITEM, USER, F.lit(True).alias("listed"))
+    if LIVE_MODEL_RECS in store.tables():
+        before = unnest(store.read(LIVE_MODEL_RECS, users)).select(ITEM, USER, F.lit(False))
+        both = pairs.union(before).groupBy(ITEM, USER)
+        pairs = both.agg(F.max("listed").alias("listed"), F.count("*").alias("n"))
+        pairs = pairs.where("n = 1").drop("n")
+    return Upsert(pairs, [ITEM, USER], remove_if=~F.col("listed"))
+
+
 def keep_model(
     ratings: DataFrame,
     trained: FactorModel,
@@ -105,10 +125,13 @@ def keep_model(
     k: int = LIST_LENGTH,
     inertia: float = DEFAULT_INERTIA,
 ) -> StreamingQuery:
-    """Let a ``trained`` model go on learning from streamed scores until the next full training.
+    """Let a ``trained`` model go on learning from streamed ratings until the next full training.
 
     Each batch moves the vectors of its users and items in ``live_user_vectors`` and
-    ``live_item_vectors``, and republishes these users' ``k`` best items in ``live_model_recs``.
+    ``live_item_vectors``; as in training, the watched-only mark counts. The ``k`` best items in
+    ``live_model_recs`` are drawn again for these users, and for all whose list holds a moved item.
+    Every published score thus follows from the stored vectors. An item that has risen enters the
+    lists of other users when these are next drawn.
     """
     learner = OnlineLearner.for_model(trained, inertia)
     if LIVE_USER_VECTORS not in store.tables():
@@ -116,18 +139,22 @@ def keep_model(
         store.commit({LIVE_USER_VECTORS: Replace(users), LIVE_ITEM_VECTORS: Replace(items)})
 
     def changes(batch: DataFrame) -> dict[str, Change]:
-        scores = batch.where(is_score())
-        users = store.read(LIVE_USER_VECTORS, matching=scores.select(USER).distinct())
-        items = store.read(LIVE_ITEM_VECTORS)
-        moved = learner.learn(users, items, scores)
-        moved_users, moved_items = _vector_tables(moved)
-        all_items = items.join(moved_items, ITEM, "left_anti").union(moved_items)
-        candidates = Vectors(all_items.toDF("id", "features"), all_items.count(), moved.items.width)
-        recs = recommend(FactorModel(moved.users, candidates), k)
+        rated = batch.where("rating IS NOT NULL")
+        raters = store.read(LIVE_USER_VECTORS, matching=rated.select(USER).distinct())
+        items = store.read(LIVE_ITEM_VECTORS, matching=rated.select(ITEM).distinct())
+        moved = learner.learn(raters, items, rated)
+        moved_users, moved_items = map_concurrently(store.spark, materialise, _vector_tables(moved))
+
+        affected = with_stored(store, _LISTINGS, moved_users.select(USER), moved_items.select(ITEM))
+        affected, width = materialise(affected.select(USER).distinct()), moved.items.width
+        users = _overlaid(store.read(LIVE_USER_VECTORS, affected), moved_users, USER, width)
+        candidates = _overlaid(store.read(LIVE_ITEM_VECTORS), moved_items, ITEM, width)
+        recs = materialise(recommend(FactorModel(users, candidates), k))
         return {
             LIVE_USER_VECTORS: Upsert(moved_users, [USER]),
             LIVE_ITEM_VECTORS: Upsert(moved_items, [ITEM]),
-            LIVE_MODEL_RECS: _replace_lists(moved.users.ids(USER), nest(recs, [USER])),
+            LIVE_MODEL_RECS: _replace_lists(affected, nest(recs, [USER])),
+            _LISTINGS: _listings(store, affected, recs),
         }
 
     return start(LIVE_MODEL_RECS, ratings, store, changes, every)

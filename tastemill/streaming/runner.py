@@ -39,7 +39,7 @@ def start(
     mark = f"stream/{name}"
 
     def commit(batch: DataFrame, number: int) -> None:
-        if number > store.mark(mark, default=-1):
+        if number > store.resume(mark, default=-1):
             with scratch_scope(store.spark):
                 store.commit(changes_for(batch), {mark: number})
         else:
@@ -59,7 +59,7 @@ def start(
 def start_upserts(
     table: str, aggregate: DataFrame, key: Sequence[str], store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Mirror a streaming aggregation in a table, writing only the rows that each batch changes."""
+    """Mirror a streaming aggregation in a table, writing only the buckets that a batch changes."""
     return start(table, aggregate, store, lambda changed: {table: Upsert(changed, key)}, every)
 
 

@@ -1,5 +1,6 @@
 """Streams that keep counts, means and charts current. Each starts and returns its query."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +16,7 @@ from tastemill.operators.statistics import (
     totals,
 )
 from tastemill.scratch import materialise
-from tastemill.sources.store import Append, Change, Replace, Store, Upsert
+from tastemill.sources.store import Change, Replace, Store, Upsert
 from tastemill.streaming.runner import start, start_upserts, with_stored
 
 LIVE_ITEM_STATISTICS, LIVE_MONTHLY_POPULARITY = "live_item_statistics", "live_monthly_popularity"
@@ -58,6 +59,7 @@ def keep_genre_charts(
         added = totals(batch, ["item_id"]).withColumn("touched", F.lit(True))
         touched = F.bool_or("touched").alias("touched")
         items = add_totals(with_stored(store, _CHART_TOTALS, added), ["item_id"], touched)
+        items = materialise(items)
         means = items.withColumn("avg", mean_of_totals())
         return {
             _CHART_TOTALS: Upsert(items.where("touched").drop("touched"), ["item_id"]),
@@ -108,7 +110,7 @@ def keep_trending(
 ) -> StreamingQuery:
     """Keep, per ``chart_day``, the most rated items of the ``days`` up to it in ``live_trending``.
 
-    Batches append their counts per day and item to a table. Only the charts that span one of a
+    Batches add to a table of counts per day and item. Only the charts that span one of a
     batch's days are drawn again, and only their days are read from that table. Counts only grow,
     so no place ever has to be removed, and none below a chart's last place has to be sorted.
     """
@@ -117,10 +119,12 @@ def keep_trending(
         dated = batch.where("ts IS NOT NULL")
         added = materialise(dated.groupBy(epoch_day(F.col("ts")).alias("day"), "item_id").count())
         # 32-bit seconds span fewer than 50,000 days, which bounds what is collected here.
-        touched = [row.day for row in added.select("day").distinct().collect()]
+        touched = {row.day for row in added.select("day").distinct().collect()}
         due = {day + later for day in touched for later in range(days)}
         needed = {day - earlier for day in due for earlier in range(days)}
-        daily = with_stored(store, _DAILY_COUNTS, added).where(_any_of("day", needed))
+        wanted = store.spark.createDataFrame(pa.table({"day": pa.array(needed, pa.int32())}))
+        daily = with_stored(store, _DAILY_COUNTS, added, wanted).groupBy("day", "item_id")
+        daily = materialise(daily.agg(F.sum("count").alias("count")))
         spans = _trailing_counts(daily, days).where(_any_of("last_day", due))
         if LIVE_TRENDING in store.tables():
             spans = _contenders(spans, store.read(LIVE_TRENDING), k)
@@ -128,7 +132,7 @@ def keep_trending(
             "date_from_unix_date(last_day) AS chart_day", "rank", "item_id", "count"
         )
         return {
-            _DAILY_COUNTS: Append(added, order=("day", "item_id")),
+            _DAILY_COUNTS: Upsert(daily.where(_any_of("day", touched)), ["day", "item_id"]),
             LIVE_TRENDING: Upsert(charts, ["chart_day", "rank"]),
         }
 

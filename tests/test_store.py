@@ -5,11 +5,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tastemill import scratch
 from tastemill.scratch import materialise, scratch_scope, shared_root
 from tastemill.session import map_concurrently
 from tastemill.sources import store as store_module
+from tastemill.sources.files import Folder, Staging
 from tastemill.sources.store import Append, LookupLayout, Replace, Store, Upsert
-from tests.compare import assert_rows, plan_of
+from tests.compare import assert_rows
 
 
 @pytest.fixture
@@ -21,13 +23,55 @@ def local(path: str) -> Path:
     return Path(urlparse(path).path)
 
 
-def test_replacing_leaves_earlier_readers_and_files_alone(store, rows):
+def plain_rows(store: Store, name: str) -> list[dict]:
+    """A table as a client sees it that knows nothing of this library."""
+    return pq.read_table(local(store.root.path_of(name)), columns=["key", "value"]).to_pylist()
+
+
+@pytest.fixture
+def small_buckets(monkeypatch):
+    monkeypatch.setattr(store_module, "BYTES_PER_BUCKET", 200)
+
+
+def test_replacing_leaves_nothing_of_the_earlier_table(store, rows):
     store.commit({"t": Replace(rows((1, "old")))})
-    earlier, earlier_paths = store.read("t"), store.paths("t")
     store.commit({"t": Replace(rows((2, "new")))})
     assert_rows(Store(store.spark, store.root.path).read("t"), [(2, "new")])
-    assert_rows(earlier, [(1, "old")])
-    assert store.superseded() == earlier_paths
+    assert_rows(plain_rows(store, "t"), [(2, "new")])
+    assert len(list(local(store.root.path).rglob("*.parquet"))) == 1 and not store.superseded()
+
+
+def test_what_this_process_did_not_write_is_set_aside_and_never_deleted(store, rows, monkeypatch):
+    rows((0, "foreign")).write.parquet(store.root.path_of("t"))
+    store.commit({"t": Replace(rows((1, "earlier run")))})
+    monkeypatch.setattr(Staging, "_published", {})
+    store.commit({"t": Replace(rows((2, "new")))})
+    assert_rows(plain_rows(store, "t"), [(2, "new")])
+    retired = store.spark.read.parquet(*(f"{folder}/t" for folder in store.superseded()))
+    assert_rows(retired, [(0, "foreign"), (1, "earlier run")])
+
+
+@pytest.mark.parametrize("renames", [0, 2])
+def test_a_commit_that_is_cut_short_counts_and_is_completed(
+    store, rows, small_buckets, monkeypatch, renames
+):
+    old, new = ([(key, value) for key in range(9)] for value in ("old", "new"))
+    store.commit({"a": Replace(rows(*old)), "b": Replace(rows(*old))})
+    store.commit({"b": Upsert(rows(*old), ["key"])})
+    move, allowed = Folder.move_to, iter(range(renames))
+
+    def move_or_stop(folder, target):
+        if next(allowed, None) is None:
+            raise OSError("made to fail")
+        move(folder, target)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(store_module, "BYTES_PER_BUCKET", 1 << 20)
+        patched.setattr(Folder, "move_to", move_or_stop)
+        store.commit({"a": Replace(rows(*new)), "b": Upsert(rows(*new), ["key"])}, {"run": 2})
+    assert_rows(store.read("a").union(store.read("b")), new * 2)
+    assert store.resume("run") == 2
+    assert_rows(plain_rows(store, "a") + plain_rows(store, "b"), new * 2)
 
 
 def test_a_failed_commit_publishes_neither_tables_nor_marks(store, rows):
@@ -56,33 +100,35 @@ def test_upserts_replace_and_remove_by_key_even_a_null_one(store, rows):
     assert_rows(store.read("t", matching=wanted), [(3, "c"), (None, "N")])
 
 
-def test_many_changes_leave_few_folders_and_the_same_rows(store, rows, monkeypatch):
-    monkeypatch.setattr(store_module, "MERGE_EVERY", 3)
+def test_many_changes_leave_one_row_per_key_and_no_dead_files(store, rows, small_buckets):
     store.commit({"keyed": Replace(rows((0, "seed"), (9, "seed")))})
-    for number in range(1, 11):
+    for number in range(1, 7):
         change = rows((number % 4, None if number % 4 == 0 else f"v{number}"))
         store.commit({"log": Append(change), "keyed": Upsert(change, ["key"], F.isnull("value"))})
-    assert (len(store.paths("log")), len(store.paths("keyed"))) == (2, 3)
-    assert store.read("log").count() == 10
-    assert_rows(store.read("keyed"), [(1, "v9"), (2, "v10"), (3, "v7"), (9, "seed")])
+    assert len(plain_rows(store, "log")) == store.read("log").count() == 6
+    for table in (store.read("keyed"), plain_rows(store, "keyed")):
+        assert_rows(table, [(1, "v5"), (2, "v6"), (3, "v3"), (9, "seed")])
+    assert store.superseded() == []
 
 
-def test_merged_folders_keep_their_order(store, rows, monkeypatch):
-    monkeypatch.setattr(store_module, "MERGE_EVERY", 2)
-    for keys in ((5, 1, 3), (4, 6, 2)):
-        store.commit({"log": Append(rows(*((key, "") for key in keys)), order=["key"])})
-    [merged] = store.paths("log")
-    assert pq.read_table(local(merged))["key"].to_pylist() == [1, 2, 3, 4, 5, 6]
+def test_an_upsert_rewrites_only_the_buckets_that_it_touches(spark, store, rows):
+    table = spark.range(2000).selectExpr("id AS key", "'old' AS value")
+    store.commit({"t": Replace(table, LookupLayout("key"))})
+    before = set(store.read("t").inputFiles())
+    store.commit({"t": Upsert(rows((7, "new")), ["key"])})
+    assert len(before) == 16 and len(before - set(store.read("t").inputFiles())) == 1
+    assert_rows(store.read("t").groupBy("value").count(), [("new", 1), ("old", 1999)])
+    assert store.read("t", matching=table.select("key").limit(0)).isEmpty()
 
 
 def test_a_change_must_fit_the_table(store, rows):
-    store.commit({"t": Upsert(rows((1, "a")), ["key"])})
+    store.commit({"t": Upsert(rows((1, "a")), ["key"]), "log": Append(rows((1, "a")))})
     with pytest.raises(ValueError, match="key"):
         store.commit({"t": Append(rows((1, "a")))})
     with pytest.raises(ValueError, match="schema"):
         store.commit({"t": Upsert(rows((1, "a")).drop("value"), ["key"])})
     with pytest.raises(ValueError, match="lookups"):
-        store.lookup("t", 1)
+        store.lookup("log", 1)
     with pytest.raises(LookupError):
         store.read("missing")
 
@@ -92,8 +138,8 @@ def test_a_lookup_reads_one_bucket(spark, store):
     store.commit({"t": Replace(table, LookupLayout.sized("key", 2000))})
     found = store.lookup("t", 2**33 + 7)
     assert_rows(found.select("value"), [(7,), (507,), (1007,), (1507,)])
-    assert "PartitionFilters: [isnotnull(lookup_bucket" in plan_of(found)
-    assert len(list(local(store.paths("t")[0]).glob("lookup_bucket=*"))) == 16
+    assert len(found.inputFiles()) == 1
+    assert len(list(local(store.root.path_of("t")).glob("lookup_bucket=*"))) == 16
     assert LookupLayout.sized("key", 10**12).buckets == 20_000
 
 
@@ -107,7 +153,9 @@ def test_a_scope_removes_its_own_tables_only(spark):
     assert kept.count() == 3
 
 
-def test_a_cluster_must_name_a_shared_folder():
+def test_a_cluster_must_name_a_shared_folder(monkeypatch):
+    monkeypatch.setattr(scratch, "_local_root", "/only/on/this/machine")
+
     class Unconfigured:
         master, conf = "yarn", {}
         sparkContext = property(lambda self: self)

@@ -11,7 +11,8 @@ from pyspark.errors import StreamingQueryException
 from tastemill.operators import statistics as batch
 from tastemill.operators.ranking import unnest
 from tastemill.queries import genres, loading
-from tastemill.sources.store import MERGE_EVERY, Store
+from tastemill.sources import store as store_module
+from tastemill.sources.store import Store
 from tastemill.streaming import ingest, personal, statistics
 from tastemill.streaming.jobs import start_stream
 from tests import brute_force, odd_tables
@@ -119,13 +120,14 @@ def test_trending_covers_seven_days(store, feed, stream_ratings):
 
 
 def test_a_backlog_is_worked_off_file_by_file(spark, odd, store, tmp_path):
-    batches = MERGE_EVERY + 1
+    batches = 5
     for at in range(batches):
         path = tmp_path / "inbox" / "ratings" / f"{at}.parquet"
         odd_tables.write_table(path, "ratings", RATINGS[at::batches])
     inbox, output = str(tmp_path / "inbox"), store.root.path
     start_stream(spark, "monthly-popularity", inbox, output, files_per_batch=1).awaitTermination()
-    assert len(store.paths(statistics.LIVE_MONTHLY_POPULARITY)) == 2
+    assert store.mark("stream/live_monthly_popularity") == batches - 1
+    assert len(list((tmp_path / "store").rglob("*.parquet"))) == 1
     expected = batch.monthly_popularity(odd.ratings)
     assert_rows(store.read(statistics.LIVE_MONTHLY_POPULARITY), expected)
 
@@ -166,24 +168,60 @@ def test_liked_recs_follow_the_last_like_and_vanish_when_all_is_seen(store, feed
     assert lists.where(f"user_id = {sated}").isEmpty()
 
 
-def test_the_model_learns_and_republishes_the_lists_of_its_users(store, feed):
+@pytest.mark.parametrize(
+    "stream, state", [("recent-items", "live_recent_items"), ("liked-recs", "live_liked_recs_seen")]
+)
+def test_a_batch_of_one_user_reads_a_small_share_of_the_state(
+    store, feed, monkeypatch, stream, state
+):
+    items = [item for item, _ in ITEM_VECTORS]
+    history = [
+        (user**3, items[user * at % 40], 9.0, at) for user in range(6000) for at in (1, 2, 3)
+    ]
+    monkeypatch.setattr(store_module, "BYTES_PER_BUCKET", 4000)
+    feed(stream, ratings=history)
+    scan, scanned = Store._scan, set()
+
+    def recording_scan(store, name, *arguments):
+        rows = scan(store, name, *arguments)
+        scanned.update(rows.inputFiles() if name == state else ())
+        return rows
+
+    files = store.read(state).inputFiles()
+    monkeypatch.setattr(Store, "_scan", recording_scan)
+    feed(stream, ratings=[(8, items[0], 9.0, 7)])
+    assert len(scanned) == 1 and len(files) > 10
+    assert set(files) - set(store.read(state).inputFiles()) < scanned
+
+
+def test_the_model_learns_and_leaves_no_stale_score(store, feed):
     def error(users, items):
-        known = [r for r in scores if r[0] in stored_users and r[1] in stored_items]
+        known = [r for r in rated if r[0] in stored_users and r[1] in stored_items]
         errors = [users[user] @ items[item] - rating for user, item, rating, _ in known]
         return np.mean(np.square(errors))
 
+    def published():
+        tables = (personal.LIVE_USER_VECTORS, personal.LIVE_ITEM_VECTORS)
+        vectors = (brute_force.vectors_of(store.read(table).collect()) for table in tables)
+        return *vectors, unnest(store.read(personal.LIVE_MODEL_RECS)).collect()
+
     stored_users, stored_items = map(brute_force.vectors_of, (USER_VECTORS, ITEM_VECTORS))
-    scores = [row for row in RATINGS if row[2] not in (None, -1)]
-    feed("model", ratings=[(1, 1, -1.0, 0)])
+    rated = [row for row in RATINGS if row[2] is not None]
+    feed("model", ratings=[(1, 1, None, 0)])
     feed("model", ratings=RATINGS)
-    users, items = (
-        brute_force.vectors_of(store.read(table).collect())
-        for table in (personal.LIVE_USER_VECTORS, personal.LIVE_ITEM_VECTORS)
-    )
+    users, items, recs = published()
     assert error(users, items) < 0.6 * error(stored_users, stored_items)
     assert (users[4242] == stored_users[4242]).all()
-    touched = {user: users[user] for user, *_ in scores}
-    assert_rows(unnest(store.read(personal.LIVE_MODEL_RECS)), brute_force.top_lists(touched, items))
+    assert_rows(recs, brute_force.top_lists({user: users[user] for user, *_ in rated}, items))
+
+    [(favourite, _)] = Counter(row.item_id for row in recs).most_common(1)
+    feed("model", ratings=[(rated[0][0], favourite, -1.0, 0)])
+    users, moved, recs = published()
+    assert (moved[favourite] != items[favourite]).any()
+    scores = [users[row.user_id] @ moved[row.item_id] for row in recs]
+    assert [row.score for row in recs] == pytest.approx(scores, abs=1e-9)
+    listings = [(row.item_id, row.user_id, True) for row in recs]
+    assert_rows(store.read("live_model_recs_by_item"), listings)
 
 
 def test_a_stream_with_static_tables_needs_their_source(spark, tmp_path):
