@@ -23,7 +23,7 @@ from tastemill.operators.skew import skew_join
 from tastemill.operators.statistics import seen_pairs
 from tastemill.schemas import ITEM, OTHER_SIDE, PAIR, USER
 from tastemill.scratch import materialise
-from tastemill.vectors.arrays import unpack, values
+from tastemill.vectors.arrays import hashed_normals, unpack, values
 from tastemill.vectors.tiles import Vectors
 
 _CHECKPOINT_EVERY = 5
@@ -68,12 +68,9 @@ def _ridge(models: Sequence[AlsSettings]) -> Ridge:
 def _random_items(blocks: RatingBlocks, models: Sequence[AlsSettings]) -> DataFrame:
     """Vectors of about unit length that depend on nothing but the item's id and the seed."""
 
-    def vector(item: int, model: AlsSettings) -> np.ndarray:
-        generator = np.random.default_rng([model.seed % 2**64, item % 2**64])
-        return generator.normal(0, 1 / math.sqrt(model.factors), model.factors)
-
     def draw(ids: np.ndarray) -> np.ndarray:
-        return np.hstack([[vector(item, model) for item in ids.tolist()] for model in models])
+        parts = (hashed_normals(ids, m.factors, m.seed) / math.sqrt(m.factors) for m in models)
+        return np.hstack(list(parts))
 
     return blocks.drawn(ITEM, draw)
 
@@ -117,22 +114,28 @@ def retrain(
     return _alternate(blocks, blocks.given(ITEM, items.frame), _ridge([settings]), iterations)
 
 
-def fit_newcomers(
-    model: FactorModel, side: str, ratings: DataFrame, reg: float = AlsSettings.reg
+def fit_side(
+    side: str, partners: Vectors, ratings: DataFrame, reg: float = AlsSettings.reg
 ) -> Vectors:
-    """Vectors for the ids of one side that the model lacks; the other side stays as it is.
+    """Vectors for one side's ids in ``ratings``, given the other side's as ``partners``.
 
     Only ratings whose partner has a vector count, and an id without any gets none.
     """
     other = OTHER_SIDE[side]
-    partners = model.side(other)
-    newcomers = skew_join(ratings, model.side(side).ids(side), side, how="left_anti")
-    pairs = skew_join(rating_pairs(newcomers), partners.ids(other), other)
+    pairs = skew_join(rating_pairs(ratings), partners.ids(other), other)
     blocks = RatingBlocks(pairs, partners.width)
     ridge = Ridge([(slice(0, partners.width), reg)])
     return blocks.unpacked(side, blocks.solve(side, blocks.given(other, partners.frame), ridge))
 
 
+def fit_newcomers(
+    model: FactorModel, side: str, ratings: DataFrame, reg: float = AlsSettings.reg
+) -> Vectors:
+    """:func:`fit_side` for the ids that the model lacks."""
+    newcomers = skew_join(ratings, model.side(side).ids(side), side, how="left_anti")
+    return fit_side(side, model.side(OTHER_SIDE[side]), newcomers, reg)
+
+
 def _gram_matrix(solved: DataFrame, width: int, dtype: type) -> np.ndarray:
     """The sum of the outer products of a side's vectors: ``width`` squared numbers in all."""
 

@@ -156,9 +156,14 @@ class RatingBlocks:
             lambda rated, known: solve_block(ridge, dtype, rated, known), _SOLVED_SCHEMA
         )
         remaining = self._cuts[side].most_slices
-        while remaining > 1:
-            remaining = math.ceil(remaining / SLICES_PER_MERGE)
-            solved = self._merge(side, solved, ridge, remaining)
+        if remaining > 1:
+            # The step is stored, so that only the sliced ids have to be shuffled again.
+            solved = materialise(solved)
+            slices = solved.where("equations IS NOT NULL")
+            while remaining > 1:
+                remaining = math.ceil(remaining / SLICES_PER_MERGE)
+                slices = self._merge(side, slices, ridge, remaining)
+            solved = solved.where("equations IS NULL").union(slices)
         return solved.drop("tile", "equations")
 
     def unpacked(self, side: str, solved: DataFrame) -> Vectors:

@@ -1,6 +1,8 @@
 """Vectors for items that a model doesn't know, judged by their tags alone."""
 
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.operators.genres import folded_tags
@@ -10,8 +12,8 @@ from tastemill.schemas import ITEM
 TAG_PRIOR_WEIGHT = 5
 
 
-def _per_factor(vectors: DataFrame) -> DataFrame:
-    return vectors.selectExpr("* EXCEPT (features)", "posexplode(features) AS (factor, value)")
+def _mean_vector() -> Column:
+    return vector_to_array(Summarizer.mean(array_to_vector("features"))).alias("features")
 
 
 def vectors_from_tags(
@@ -21,23 +23,18 @@ def vectors_from_tags(
 
     A tag stands for the mean vector of its items, as if it had ``prior_weight`` more items at the
     overall mean. A new item gets the mean of its tags, and can be recommended before anyone has
-    rated it. Both means are summed factor by factor before their shuffle.
+    rated it. All means are summed before their shuffle.
     """
     tags, item_vectors = folded_tags(tags), item_vectors.select(ITEM, "features")
-    overall = _per_factor(item_vectors).groupBy("factor").agg(F.avg("value").alias("overall"))
-    damped = (F.col("total") + prior_weight * F.col("overall")) / (F.col("n_items") + prior_weight)
-    tag_vectors = (
-        _per_factor(skew_join(tags, item_vectors, ITEM))
-        .groupBy("tag", "factor")
-        .agg(F.sum("value").alias("total"), F.count("*").alias("n_items"))
-        .join(overall, "factor")
-        .select("tag", "factor", damped.alias("value"))
-    )
+    # Grouping by a constant gives no row for no vectors, where a plain summary would fail.
+    overall = item_vectors.groupBy(F.lit(True)).agg(_mean_vector()).select("features").scalar()
+    per_tag = skew_join(tags, item_vectors, ITEM).groupBy("tag")
+    per_tag = per_tag.agg(_mean_vector(), F.count("*").alias("n")).withColumn("overall", overall)
+
+    def damped(own: Column, usual: Column) -> Column:
+        return (F.col("n") * own + prior_weight * usual) / (F.col("n") + prior_weight)
+
+    tag_vectors = per_tag.select("tag", F.zip_with("features", "overall", damped).alias("features"))
     unknown = skew_join(tags, item_vectors.select(ITEM), ITEM, how="left_anti")
-    return (
-        skew_join(unknown, tag_vectors, "tag")
-        .groupBy(ITEM, "factor")
-        .agg(F.count("*").alias("n_tags"), F.avg("value").alias("value"))
-        .groupBy(ITEM, "n_tags")
-        .agg(F.sort_array(F.collect_list(F.struct("factor", "value")))["value"].alias("features"))
-    )
+    described = skew_join(unknown, tag_vectors, "tag").groupBy(ITEM)
+    return described.agg(F.count("*").alias("n_tags"), _mean_vector())

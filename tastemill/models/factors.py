@@ -72,14 +72,10 @@ def predict(
     columns = [StructField(field.name, field.dataType) for field in pairs.schema]
     schema = StructType(columns + [StructField(name, DoubleType()) for name in parts])
 
-    grid = Grid.over(model.users, model.items)
+    pairs = materialise(pairs)
+    grid = Grid.over(model.users, model.items, pairs.count())
     pairs = pairs.withColumn("tile", grid.tile_of(*PAIR))
-    if grid.width == 1:
-        users = model.users.sent_to(grid.tiles_of_left())
-        items = model.items.sent_to(grid.tiles_of_right())
-    else:
-        # In a large grid, most tiles need few of their blocks' vectors.
-        pairs = materialise(pairs)
-        users, items = model.users.needed_by(pairs, USER), model.items.needed_by(pairs, ITEM)
+    # In a large grid, most tiles need few of their blocks' vectors.
+    users, items = model.users.needed_by(pairs, USER), model.items.needed_by(pairs, ITEM)
     kernel = partial(_predict_tile, parts)
     return apply_per_tile(kernel, schema, grid.tiles, pairs=pairs, users=users, items=items)

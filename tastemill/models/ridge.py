@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from tastemill.vectors.arrays import (
     flattened,
@@ -161,9 +160,7 @@ def merge_slices(ridge: Ridge, dtype: type, complete: bool, solved: pa.Table) ->
 
     Slices are added in the order of their ``origin``, so a repeated task gives the same bits.
     """
-    is_slice = pc.field("equations").is_valid()
-    whole = solved.filter(~is_slice).select(SOLVED_COLUMNS)
-    slices = solved.filter(is_slice).sort_by([("id", "ascending"), ("origin", "ascending")])
+    slices = solved.sort_by([("id", "ascending"), ("origin", "ascending")])
     merged = []
     for start, length in zip(*runs(values(slices, "id"))):
         parts = slices.slice(start, length)
@@ -176,4 +173,4 @@ def merge_slices(ridge: Ridge, dtype: type, complete: bool, solved: pa.Table) ->
             step = ridge.fit_equations(equations, row["n_ratings"])
             row["packed"] = (np.frombuffer(row["packed"], dtype) + step).astype(dtype).tobytes()
         merged.append(row)
-    return pa.concat_tables([whole, pa.Table.from_pylist(merged, whole.schema)])
+    return pa.Table.from_pylist(merged, solved.select(SOLVED_COLUMNS).schema)

@@ -10,33 +10,35 @@ from tastemill.models import als
 from tastemill.models.als import AlsSettings
 from tastemill.models.factors import FactorModel
 from tastemill.operators.ranking import nest
-from tastemill.recommenders.by_model import recommend
+from tastemill.recommenders.by_model import recommend, recommend_approximately
 from tastemill.recommenders.lists import LIST_LENGTH
 from tastemill.scratch import scratch_scope
 from tastemill.sources.store import Mark, Replace, Store
 from tastemill.sources.tables import Tables
-from tastemill.vectors.similarity import SIMILARITY_THRESHOLD, neighbours
+from tastemill.vectors.cells import indexed_similar_pairs
+from tastemill.vectors.similarity import SIMILARITY_THRESHOLD, neighbour_lists, similar_pairs
 from tastemill.vectors.tiles import Vectors
 
 USER_RECS, SIMILAR_ITEMS = "user_recs", "similar_items"
 USER_VECTORS, ITEM_VECTORS, MODEL_SETTINGS = "user_vectors", "item_vectors", "model_settings"
 
 # Items with the same few raters learn parallel vectors, whose cosines differ by noise alone.
-_LEARNT_COSINE_DECIMALS = 9
+_LEARNT_DECIMALS = 9
 
 
-def _user_recs(model: FactorModel, k: int, seen: DataFrame | None = None) -> dict[str, Replace]:
-    """One row per user with a positive score: the ordered ``recs`` of ``item_id`` and ``score``."""
-    return {USER_RECS: Replace(nest(recommend(model, k, seen), ["user_id"]))}
+def user_recs_table(recs: DataFrame) -> dict[str, Replace]:
+    """One row per user with a ranked item: the ordered ``recs`` of ``item_id`` and ``score``."""
+    return {USER_RECS: Replace(nest(recs, ["user_id"]))}
 
 
 def _similar_items(
-    items: Vectors, threshold: float, decimals: int | None = None
+    items: Vectors, threshold: float, approximate: bool, decimals: int | None = None
 ) -> dict[str, Replace]:
     """One row per item that has neighbours: all of them as ``recs``, the most similar first."""
-    score = F.col("score") if decimals is None else F.round("score", decimals)
-    entry = [F.col("other_id").alias("item_id"), score.alias("score")]
-    return {SIMILAR_ITEMS: Replace(nest(neighbours(items, threshold), ["item_id"], entry))}
+    pairs = (indexed_similar_pairs if approximate else similar_pairs)(items, threshold)
+    if decimals is not None:
+        pairs = pairs.withColumn("score", F.rint(F.col("score") * 10**decimals) / 10**decimals)
+    return {SIMILAR_ITEMS: Replace(neighbour_lists(pairs))}
 
 
 def _model_tables(model: FactorModel, settings: AlsSettings) -> dict[str, Replace]:
@@ -67,18 +69,26 @@ def run_offline(
     settings: AlsSettings = AlsSettings(),
     k: int = LIST_LENGTH,
     catalogue_only: bool = False,
+    threshold: float | None = None,
+    approximate: bool = False,
     marks: Mapping[str, Mark] | None = None,
 ) -> Store:
-    """Train on all ratings and publish each user's ``k`` best items, rated ones included.
+    """Train once on all ratings; publish the model and each user's ``k`` best items by it.
 
-    With ``catalogue_only``, items that the catalogue doesn't list are never recommended.
+    Rated items are included. With ``catalogue_only``, items that the catalogue doesn't list are
+    never recommended. With a ``threshold``, every item's neighbours by the same model are published
+    too. Both searches are exact unless they are asked to be ``approximate``.
     """
     tables, store = Tables(spark, source), Store(spark, output)
     with scratch_scope(spark):
         model = als.train(tables.ratings, settings)
+        published = _model_tables(model, settings)
+        if threshold is not None:
+            published |= _similar_items(model.items, threshold, approximate, _LEARNT_DECIMALS)
         if catalogue_only:
             model = replace(model, items=model.items.among(tables.catalogue, "item_id"))
-        store.commit(_user_recs(model, k), marks)
+        recs = (recommend_approximately if approximate else recommend)(model, k)
+        store.commit(user_recs_table(recs) | published, marks)
     return store
 
 
@@ -88,12 +98,13 @@ def run_similar_items(
     output: str,
     settings: AlsSettings = AlsSettings(),
     threshold: float = SIMILARITY_THRESHOLD,
+    approximate: bool = False,
 ) -> Store:
     """Train on all ratings and publish every item's neighbours, with the model behind them."""
     tables, store = Tables(spark, source), Store(spark, output)
     with scratch_scope(spark):
         model = als.train(tables.ratings, settings)
-        similar = _similar_items(model.items, threshold, _LEARNT_COSINE_DECIMALS)
+        similar = _similar_items(model.items, threshold, approximate, _LEARNT_DECIMALS)
         store.commit(similar | _model_tables(model, settings))
     return store
 
@@ -133,14 +144,19 @@ def run_recommendation(
     """
     ratings, store = Tables(spark, source).ratings, Store(spark, output)
     model = load_model(spark, source).active_in(ratings)
-    store.commit(_user_recs(model, k, seen=ratings if unseen_only else None))
+    store.commit(user_recs_table(recommend(model, k, seen=ratings if unseen_only else None)))
     return store
 
 
 def run_neighbours(
-    spark: SparkSession, source: str, output: str, threshold: float = SIMILARITY_THRESHOLD
+    spark: SparkSession,
+    source: str,
+    output: str,
+    threshold: float = SIMILARITY_THRESHOLD,
+    approximate: bool = False,
 ) -> Store:
     """Publish every item's neighbours by the vectors in ``source``, without training."""
     items, store = Vectors.of(Tables(spark, source).item_vectors, "item_id"), Store(spark, output)
-    store.commit(_similar_items(items, threshold))
+    with scratch_scope(spark):
+        store.commit(_similar_items(items, threshold, approximate))
     return store

@@ -14,6 +14,7 @@ from tastemill.recommenders.lists import LIST_LENGTH, first_unseen
 from tastemill.schemas import ITEM, PAIR, USER
 from tastemill.scratch import materialise
 from tastemill.session import map_concurrently
+from tastemill.vectors.cells import indexed_top_matches
 from tastemill.vectors.search import Scoring, top_matches
 
 POSITIVE_SCORES = Scoring(positive_only=True)
@@ -21,7 +22,7 @@ WATCH_HISTORY_MODEL = als.AlsSettings(factors=16, iterations=4, reg=0.3)
 WATCH_CONFIDENCE = 4.0
 
 # A fitted vector carries rounding noise, which must not decide a tie or the sign of a zero.
-_POSITIVE_FITTED_SCORES = Scoring(positive_only=True, rounded=True)
+POSITIVE_FITTED_SCORES = Scoring(positive_only=True, rounded=True)
 
 
 def as_recs(matches: DataFrame) -> DataFrame:
@@ -40,6 +41,11 @@ def recommend(
     return as_recs(top_matches(model.users, model.items, k, scoring, exclude))
 
 
+def recommend_approximately(model: FactorModel, k: int = LIST_LENGTH) -> DataFrame:
+    """Nearly :func:`recommend`: a user is scored only against what suits similar users."""
+    return as_recs(indexed_top_matches(model.users, model.items, k))
+
+
 def recommend_unseen(model: FactorModel, ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """For each user in ``ratings``, the best of the items there that the user has no row for."""
     return recommend(model.active_in(ratings), k, seen=ratings)
@@ -58,7 +64,7 @@ def recommend_to_new_users(
 ) -> DataFrame:
     """Lists for users whom the model doesn't know, from vectors fitted to their ratings."""
     users = als.fit_newcomers(model, USER, ratings, reg)
-    return recommend(FactorModel(users, model.items), k, scoring=_POSITIVE_FITTED_SCORES)
+    return recommend(FactorModel(users, model.items), k, scoring=POSITIVE_FITTED_SCORES)
 
 
 def audience_of_new_items(
@@ -66,7 +72,7 @@ def audience_of_new_items(
 ) -> DataFrame:
     """Whom to show the items that the model doesn't know, judging by their first ratings."""
     items = als.fit_newcomers(model, ITEM, ratings, reg)
-    return likely_audience(FactorModel(model.users, items), ratings, k, _POSITIVE_FITTED_SCORES)
+    return likely_audience(FactorModel(model.users, items), ratings, k, POSITIVE_FITTED_SCORES)
 
 
 def recommend_from_watch_history(

@@ -1,10 +1,16 @@
 """Moving between Arrow and NumPy inside a task, and a few row-wise helpers for matrices."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 _PAIRS_PER_STEP = 512
+# The multipliers of the SplitMix64 generator.
+_GOLDEN, _MIX_1, _MIX_2 = map(
+    np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+)
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 
@@ -29,11 +35,18 @@ def to_matrix(lists: ArrowColumn) -> np.ndarray:
     return flattened(lists).reshape(len(lists), -1)
 
 
+def offsets_of(lengths: np.ndarray) -> np.ndarray:
+    """Where consecutive runs of these lengths start, followed by where the last one ends."""
+    offsets = np.zeros(len(lengths) + 1, np.int64)
+    np.cumsum(lengths, out=offsets[1:])
+    return offsets
+
+
 def _offsets(lengths: np.ndarray) -> np.ndarray:
-    return np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    return offsets_of(lengths).astype(np.int32)
 
 
-def to_lists(flat: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+def to_lists(flat: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """Cut ``flat`` into consecutive lists of the given lengths."""
     return pa.ListArray.from_arrays(_offsets(lengths), flat)
 
@@ -87,6 +100,26 @@ def place_in_run(keys: np.ndarray) -> np.ndarray:
     return np.arange(len(keys)) - np.repeat(*runs(keys))
 
 
+def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The integers of all ranges ``start .. start + length - 1``, one range after the other."""
+    offsets = offsets_of(lengths)
+    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+
+
+def owners(lengths: np.ndarray) -> np.ndarray:
+    """For each element of consecutive runs of these lengths, the number of its run."""
+    return np.repeat(np.arange(len(lengths)), lengths)
+
+
+def budgeted(costs: np.ndarray, budget: int) -> Iterator[slice]:
+    """Consecutive slices that cost ``budget`` at most; a dearer element gets one of its own."""
+    spent, start = offsets_of(costs), 0
+    while start < len(costs):
+        stop = max(start + 1, int(np.searchsorted(spent, spent[start] + budget, "right")) - 1)
+        yield slice(start, stop)
+        start = stop
+
+
 def first_copies(matrix: np.ndarray) -> np.ndarray:
     """For each row, the index of the first row that is equal to it, which may be its own."""
     whole_rows = np.ascontiguousarray(matrix).view(f"V{matrix.shape[1] * matrix.itemsize}")
@@ -125,3 +158,21 @@ def pair_dots(
 def tie_keys(scores: np.ndarray, decimals: int) -> np.ndarray:
     """Whole numbers that compare as the scores do after rounding to ``decimals``."""
     return np.rint(scores * 10**decimals)
+
+
+def mix(numbers: np.ndarray) -> np.ndarray:
+    """Scramble integers into unsigned 64-bit hashes, one to one."""
+    mixed = numbers.astype(np.uint64) + _GOLDEN
+    for shift, multiplier in ((30, _MIX_1), (27, _MIX_2)):
+        mixed ^= mixed >> np.uint64(shift)
+        mixed *= multiplier
+    mixed ^= mixed >> np.uint64(31)
+    return mixed
+
+
+def hashed_normals(ids: np.ndarray, width: int, seed: int) -> np.ndarray:
+    """A row of standard normal numbers per id, which depend on nothing but the id and the seed."""
+    starts = mix(mix(ids) + np.uint64(seed % 2**64))
+    hashes = mix(starts[:, None] + np.arange(width, dtype=np.uint64))
+    radius, angle = (hashes >> np.uint64(32)) + 0.5, hashes & np.uint64(2**32 - 1)
+    return np.sqrt(-2 * np.log(radius / 2**32)) * np.cos(angle * (2 * np.pi / 2**32))

@@ -210,7 +210,7 @@ def top_matches(
     pairs are removed before choosing. Each goes to one tile only, so a query that excludes most
     candidates is spread over its whole row of tiles.
     """
-    grid = Grid.over(queries, candidates)
+    grid = Grid.over(queries, candidates, 0 if exclude is None else exclude.count())
     sides = {
         "queries": queries.sent_to(grid.tiles_of_left()),
         "candidates": candidates.sent_to(grid.tiles_of_right()),

@@ -8,12 +8,12 @@ from functools import cached_property, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.vectors import is_nonzero
 from tastemill.operators.components import connected_components
-from tastemill.operators.ranking import best_first, number_within
+from tastemill.operators.ranking import TIE_DECIMALS, best_first, number_within
 from tastemill.operators.skew import hash_block, skew_join
 from tastemill.scratch import materialise
 from tastemill.session import map_concurrently, task_slots
@@ -25,64 +25,53 @@ SIMILARITY_THRESHOLD = 0.6
 NEAREST_ITEMS = 10
 
 
-def triangle(vectors: DataFrame, blocks: int | Column, origin: int | Column = 0) -> DataFrame:
-    """Copy rows of ``id`` and ``features`` to tiles so that every pair meets in exactly one.
+def _triangle(items: Vectors) -> tuple[DataFrame, int]:
+    """The vectors copied to tiles so that every pair meets in exactly one, and how many tiles.
 
     ``half`` is -1 or 1 in a tile that compares two blocks, and 0 where a block meets itself.
     """
-    index = F.expr("(greatest(own, other) * (greatest(own, other) + 1) >> 1) + least(own, other)")
-    return (
-        vectors.withColumn("own", hash_block("id", blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .withColumn("tile", index + origin)
-        .selectExpr("tile", "int(sign(own - other)) AS half", *vectors.columns)
-    )
-
-
-def _whole_triangle(items: Vectors) -> tuple[DataFrame, int]:
     filling = math.ceil(math.sqrt(2 * task_slots(items.spark)))
     blocks = max(items.blocks, min(filling, items.useful_blocks))
-    return triangle(items.frame.select("id", "features"), blocks), blocks * (blocks + 1) // 2
+    tile = "(greatest(own, other) * (greatest(own, other) + 1) >> 1) + least(own, other)"
+    tiled = (
+        items.frame.withColumn("own", hash_block("id", blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .selectExpr(f"{tile} AS tile", "int(sign(own - other)) AS half", "id", "features")
+    )
+    return tiled, blocks * (blocks + 1) // 2
 
 
 def _close_pairs(
-    matrix: np.ndarray, half: np.ndarray, circle: np.ndarray, threshold: float
+    matrix: np.ndarray, half: np.ndarray, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Batches of two row indices and a cosine, once for each close pair of different circles."""
+    """Batches of two row indices and a cosine, once for each close pair of rows."""
     left, right = np.flatnonzero(half <= 0), np.flatnonzero(half >= 0)
     if not len(left) or not len(right):
         return
     comparison = Comparison(matrix[left], matrix[right], cosine=True)
     for start, rough in comparison.slabs():
         rows, columns = cells_where(rough > threshold - comparison.error, start)
-        wanted = circle[left[rows]] != circle[right[columns]]
         if half[0] == 0:
-            wanted &= rows < columns
-        rows, columns = rows[wanted], columns[wanted]
+            rows, columns = rows[rows < columns], columns[rows < columns]
         scores = comparison.exact(rows, columns)
         close = scores > threshold
         yield left[rows[close]], right[columns[close]], scores[close]
 
 
-def _pairs_in_tile(threshold: float, circle: str, vectors: pa.Table) -> Iterator[pa.RecordBatch]:
+def _pairs_in_tile(threshold: float, vectors: pa.Table) -> Iterator[pa.RecordBatch]:
     vectors = without_zero_vectors(vectors)
     if not len(vectors):
         return
-    matrix = to_matrix(vectors["features"])
-    ids, half, circles = (values(vectors, column) for column in ("id", "half", circle))
-    for left, right, scores in _close_pairs(matrix, half, circles, threshold):
+    matrix, ids = to_matrix(vectors["features"]), values(vectors, "id")
+    for left, right, scores in _close_pairs(matrix, values(vectors, "half"), threshold):
         low, high = np.minimum(ids[left], ids[right]), np.maximum(ids[left], ids[right])
         yield pa.record_batch({"item_id": low, "other_id": high, "score": scores})
 
 
-def close_pairs_per_tile(
-    tiled: DataFrame, tiles: int, threshold: float, circle: str = "id"
-) -> DataFrame:
-    """``item_id``, a larger ``other_id`` and ``score`` of the close pairs of a :func:`triangle`.
-
-    Rows that agree in the column ``circle`` have met elsewhere and aren't paired again.
-    """
-    kernel = partial(_pairs_in_tile, threshold, circle)
+def close_pairs_per_tile(tiled: DataFrame, tiles: int, threshold: float) -> DataFrame:
+    """``item_id``, an ``other_id`` no smaller, and ``score`` of the close pairs across the two
+    halves of each tile, or within a tile that has only ``half`` 0."""
+    kernel = partial(_pairs_in_tile, threshold)
     return apply_per_tile(kernel, "item_id long, other_id long, score double", tiles, vectors=tiled)
 
 
@@ -94,14 +83,16 @@ def both_directions(pairs: DataFrame) -> DataFrame:
 
 def similar_pairs(items: Vectors, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
     """All ordered pairs of different items whose cosine, the ``score``, is above ``threshold``."""
-    return both_directions(close_pairs_per_tile(*_whole_triangle(items), threshold))
+    return both_directions(close_pairs_per_tile(*_triangle(items), threshold))
 
 
-def neighbours(items: Vectors, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
-    """:func:`similar_pairs` with each neighbour's ``rank``; there is no cap per item."""
-    order = Window.partitionBy("item_id").orderBy(*best_first("score", "other_id", rounded=True))
-    rank = F.row_number().over(order).alias("rank")
-    return similar_pairs(items, threshold).select("item_id", rank, "other_id", "score")
+def neighbour_lists(pairs: DataFrame) -> DataFrame:
+    """Per item, ``recs``: all its :func:`similar_pairs`, by score and then by the smaller id."""
+    worse = -F.rint(F.col("score") * 10**TIE_DECIMALS)
+    entry = F.struct(F.col("other_id").alias("item_id"), "score").alias("entry")
+    ordered = F.sort_array(F.collect_list(F.struct(worse.alias("worse"), entry)))
+    # Collecting partial lists before the shuffle would save nothing.
+    return pairs.repartition("item_id").groupBy("item_id").agg(ordered["entry"].alias("recs"))
 
 
 def nearest(items: Vectors, k: int = NEAREST_ITEMS) -> DataFrame:
@@ -130,7 +121,7 @@ def _forest_in_tile(threshold: float, vectors: pa.Table) -> Iterator[pa.RecordBa
     # Copies are linked outright, and one of them per half is compared for all.
     roots = first_copies(matrix)
     compared = np.unique(roots * 3 + half, return_index=True)[1]
-    for left, right, _ in _close_pairs(matrix[compared], half[compared], compared, threshold):
+    for left, right, _ in _close_pairs(matrix[compared], half[compared], threshold):
         roots = _unite(roots, compared[left], compared[right])
     links = pa.table({"item_id": vectors["id"], "other_id": vectors["id"].take(roots)})
     yield from links.filter(pc.field("item_id") != pc.field("other_id")).to_batches()
@@ -141,7 +132,7 @@ def similarity_groups(items: Vectors, threshold: float = SIMILARITY_THRESHOLD) -
 
     Tiles hand over a spanning forest, so a crowd of near copies costs a link per item.
     """
-    tiled, tiles = _whole_triangle(items)
+    tiled, tiles = _triangle(items)
     kernel = partial(_forest_in_tile, threshold)
     links = apply_per_tile(kernel, "item_id long, other_id long", tiles, vectors=tiled)
     roots = connected_components(links).toDF("item_id", "group_id")

@@ -24,6 +24,7 @@ DEFAULT_BLOCK_BYTES = 32 << 20
 
 _MAX_TASKS = 100_000
 _MIN_BLOCK_ROWS = 256
+_BYTES_PER_PAIR = 16
 
 Kernel = Callable[..., Iterator[pa.RecordBatch]]
 
@@ -105,14 +106,17 @@ class Grid:
     origin: int | Column = 0
 
     @classmethod
-    def over(cls, left: Vectors, right: Vectors) -> "Grid":
+    def over(cls, left: Vectors, right: Vectors, pairs: int = 0) -> "Grid":
         """Blocks that fit a task, and enough of them to fill the last wave of tasks.
 
-        A right side that fits one block stays whole, as its results then need no merging.
+        A tile's share of as many listed ``pairs`` fits a block too. A right side that fits one
+        block stays whole, as its results then need no merging.
         """
         slots = task_slots(left.spark)
-        tasks = blocks_for(left.blocks * right.blocks, slots) * slots
-        height = max(left.blocks, min(tasks // right.blocks, left.useful_blocks))
+        for_pairs = blocks_for(pairs * _BYTES_PER_PAIR / right.blocks, block_bytes(left.spark))
+        needed = max(left.blocks, for_pairs)
+        tasks = blocks_for(needed * right.blocks, slots) * slots
+        height = max(needed, min(tasks // right.blocks, left.useful_blocks))
         return cls(height, 1 if right.blocks == 1 else tasks // height)
 
     @property

@@ -10,8 +10,7 @@ from tastemill.models.content import vectors_from_tags
 from tastemill.models.factors import FactorModel, predict
 from tastemill.models.online import OnlineLearner
 from tastemill.queries import recommendations, training
-from tastemill.recommenders.by_model import recommend
-from tastemill.recommenders.shortlists import shortlisted_recommendations
+from tastemill.recommenders.by_model import recommend, recommend_approximately
 from tastemill.sources.tables import Tables
 from tests import brute_force
 from tests.odd_tables import MID_2023
@@ -168,5 +167,5 @@ def test_shortlists_hold_most_of_the_true_lists(spark, given_folder):
 
 def test_shortlists_of_many_cells_on_odd_vectors(odd, as_if_large):
     model = FactorModel.of(odd.user_vectors, odd.item_vectors)
-    found = shortlisted_recommendations(model, k=5, users_per_cell=15)
+    found = recommend_approximately(model, k=5)
     assert_nearly(found.toPandas(), recommend(model, k=5).toPandas())

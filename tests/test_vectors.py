@@ -11,8 +11,8 @@ from tastemill.queries.similarity import NEIGHBOUR_BASED_RECS_SQL, neighbour_bas
 from tastemill.recommenders import by_history, overlap
 from tastemill.sources.tables import Tables
 from tastemill.vectors import arrays, similarity
+from tastemill.vectors.cells import CellIndex, indexed_similar_pairs
 from tastemill.vectors.clusters import item_clusters
-from tastemill.vectors.hashing import hashed_similar_pairs
 from tastemill.vectors.search import Scoring, top_matches
 from tastemill.vectors.tiles import BLOCK_BYTES_SETTING, Grid, Vectors
 from tests import brute_force, odd_tables
@@ -41,6 +41,8 @@ def test_blocks_stay_bounded_as_tables_grow(spark):
     frame = spark.createDataFrame([], "id long, features array<double>")
     grid = Grid.over(Vectors(frame, 10**9, 64), Vectors(frame, 10**7, 64))
     assert max(10**9 / grid.height, 10**7 / grid.width) * 64 * 8 <= 32 << 20
+    few = Vectors(frame, 50_000, 64)
+    assert 10**9 / Grid.over(few, few, pairs=10**9).tiles * 16 <= 32 << 20
 
 
 def test_scores_that_single_precision_cannot_tell_apart_are_ranked_exactly(spark, either_size):
@@ -84,17 +86,28 @@ def test_groups_follow_a_chain_of_any_length(spark, as_if_large):
         assert_rows(groups, [*((at, min(ids), 70) for at in ids), (5000, 5000, 1)])
 
 
-@pytest.mark.parametrize("folder, bucket_rows", [("given_folder", 64), ("odd_folder", 4)])
-def test_hashing_finds_most_pairs_and_nothing_else(request, spark, folder, bucket_rows):
+@pytest.mark.parametrize("folder", ["given_folder", "odd_folder"])
+def test_the_index_finds_most_pairs_and_nothing_else(request, spark, folder):
     table = Tables(spark, request.getfixturevalue(folder)).item_vectors
     truth = brute_force.similar_pairs(brute_force.vectors_of(table.collect()))
-    rows = hashed_similar_pairs(Vectors.of(table, "item_id"), bucket_rows=bucket_rows).collect()
+    rows = indexed_similar_pairs(Vectors.of(table, "item_id")).collect()
     found = {(row.item_id, row.other_id): row.score for row in rows}
     assert len(rows) == len(found) >= 0.9 * len(truth)
     assert found == pytest.approx({pair: truth.get(pair) for pair in found})
     assert all(found[b, a] == score for (a, b), score in found.items())
 
 
+def test_the_index_compares_a_shrinking_share_of_all_pairs(spark):
+    def compared_share(count: int) -> float:
+        draw = np.random.default_rng(count)
+        series = np.repeat(draw.normal(size=(count // 4, 32)), 4, axis=0)
+        features = arrays.from_matrix(series + 0.4 * draw.normal(size=series.shape))
+        table = spark.createDataFrame(pa.table({"id": np.arange(count), "features": features}))
+        return CellIndex.for_pairs(Vectors.of(table, "id"), 0.8).compared / (count * count / 2)
+
+    assert compared_share(10_000) < compared_share(1000) < 0.1
+
+
 def test_clusters_are_tight_and_settled(spark, given_folder):
     table = Tables(spark, given_folder).item_vectors
     vectors = brute_force.vectors_of(table.collect())
@@ -144,6 +157,21 @@ def test_tag_overlaps_between_small_and_large_sets(spark, threshold):
     assert_rows(found, [(*row[:3], row[4]) for row in expected])
 
 
+@pytest.mark.parametrize("common", [7, 70])
+def test_overlaps_with_many_common_elements(spark, common):
+    draw = random.Random(common)
+    sets = {
+        at: {*draw.sample(range(common), common - at % 3), *draw.sample(range(100, 200), at % 5)}
+        for at in range(150)
+    }
+    rows = spark.createDataFrame(
+        [(a, b) for a in sets for b in sets[a]], "item_id long, user_id long"
+    )
+    assert_rows(overlap.co_rated_items(rows, k=5), brute_force.set_overlaps(sets, 5))
+    found = overlap.tag_similar_items(rows.selectExpr("item_id", "string(user_id) AS tag"), 5)
+    assert_rows(found, [(*row[:3], row[4]) for row in brute_force.set_overlaps(sets, 5, 0.6)])
+
+
 def test_tags_that_join_to_the_same_text_are_different_subsets(spark):
     sets = {1: {"a", "bc"}, 2: {"ab", "c"}, 3: {"1:a2:bc"}, 4: {"a", "bc"}}
     pairs = [(item, tag) for item, tags in sets.items() for tag in tags]
