@@ -4,9 +4,7 @@ A genre matches wherever its name occurs as plain text, ignoring case: ``Drama``
 ``Melodrama``.
 """
 
-import json
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.functions.ratings import score_only
@@ -18,71 +16,38 @@ from tastemill.operators.statistics import CHART_LENGTH, add_totals, mean_of_tot
 from tastemill.schemas import PAIR
 from tastemill.scratch import materialise
 
-MAX_INLINED_GENRES = 200
 CHART_PRIOR_WEIGHT = 25
 
 _ANCHOR_LENGTH = 3
 
 
 class GenreMatcher:
-    """Finds the names of a ``genres`` table in texts.
+    """Finds the names of a ``genres`` table, however many, in texts.
 
-    A list of up to ``MAX_INLINED_GENRES`` names becomes part of the plan and needs no join. A
-    longer one stays distributed: it is joined on the first letters of each name against every
-    run of as many letters in the text, and the candidates are verified.
+    The first letters of each name are joined against every run of as many letters in a text, and
+    the candidates are verified.
     """
 
     def __init__(self, genres: DataFrame):
         self._names = genres.select("genre", F.lower("genre").alias("needle"))
-        few = self._names.limit(MAX_INLINED_GENRES + 1).collect()
-        self._inlined = sorted(few) if 0 < len(few) <= MAX_INLINED_GENRES else None
-
-    def any_name_contains(self, text: str) -> bool:
-        """Whether ``text`` is part of a name."""
-        if self._inlined:
-            return any(text in name.genre for name in self._inlined)
-        return not self._names.where(F.col("genre").contains(text)).isEmpty()
-
-    def any_name_occurs_in(self, text: str) -> bool:
-        """Whether a name is part of the lower-case ``text``."""
-        if self._inlined:
-            return any(name.needle in text for name in self._inlined)
-        return not self._names.where(F.lit(text).contains(F.col("needle"))).isEmpty()
+        self._anchor_length, self.spans_tags, self.matches_untagged = self._names.agg(
+            F.least(F.min(F.length("needle")), F.lit(_ANCHOR_LENGTH)),
+            F.bool_or(F.col("needle").contains(TAG_SEPARATOR)),
+            F.bool_or(F.lit(UNTAGGED_GENRE).contains(F.col("needle"))),
+        ).first()
 
     def matches(self, texts: DataFrame) -> DataFrame:
-        """One row per ``item_id`` and ``genre`` whose name occurs in a ``text`` of the item.
-
-        ``genre_no`` numbers the names from 0.
-        """
+        """One row per ``item_id`` and ``genre`` whose name occurs in a ``text`` of the item."""
+        runs = F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{self._anchor_length}}}))"))
         texts = texts.select("item_id", F.lower("text").alias("text"))
-        candidates = self._with_inlined(texts) if self._inlined else self._with_anchored(texts)
-        found = candidates.where("contains(text, needle)")
-        return found.select("item_id", "genre", "genre_no").distinct()
-
-    def _with_inlined(self, texts: DataFrame) -> DataFrame:
-        spellings, needles = (
-            F.from_json(F.lit(json.dumps(names)), "array<string>") for names in zip(*self._inlined)
-        )
-        tried = texts.select("*", F.posexplode(needles).alias("genre_no", "needle"))
-        return tried.withColumn("genre", F.get(spellings, "genre_no"))
-
-    def _with_anchored(self, texts: DataFrame) -> DataFrame:
-        def runs_of(length: int) -> Column:
-            starts = F.expr("sequence(1, greatest(length(text), 1))")
-            return F.transform(starts, lambda start: F.substring("text", start, length))
-
-        runs = F.array_distinct(F.concat(*map(runs_of, range(_ANCHOR_LENGTH + 1))))
-        anchored = number_rows(self._names, [F.asc("genre")]).selectExpr(
-            "genre",
-            "needle",
-            "int(position - 1) AS genre_no",
-            f"left(needle, {_ANCHOR_LENGTH}) AS anchor",
-        )
-        return skew_join(texts.withColumn("anchor", F.explode(runs)), anchored, "anchor")
+        offered = texts.withColumn("anchor", F.explode(F.array_distinct(runs)))
+        anchored = self._names.withColumn("anchor", F.left("needle", F.lit(self._anchor_length)))
+        found = skew_join(offered, anchored, "anchor").where("contains(text, needle)")
+        return found.select("item_id", "genre").distinct()
 
 
 def genre_members(tags: DataFrame, genres: DataFrame) -> DataFrame:
-    """``item_id``, ``genre`` and ``genre_no`` wherever a name occurs in one of an item's tags."""
+    """``item_id`` and ``genre`` wherever a name occurs in one of an item's tags."""
     return GenreMatcher(genres).matches(tags.selectExpr("item_id", "tag AS text"))
 
 
@@ -94,14 +59,14 @@ def chart_entries(catalogue: DataFrame, tags: DataFrame, genres: DataFrame) -> D
     """
     matcher = GenreMatcher(genres)
     entries = catalogue.groupBy("item_id").agg(F.count("*").alias("n_entries"))
-    if matcher.any_name_contains(TAG_SEPARATOR):
+    if matcher.spans_tags:
         texts = tag_rollup(tags).selectExpr("item_id", "genre AS text")
     else:
         texts = tags.selectExpr("item_id", "coalesce(tag, '') AS text")
-    if matcher.any_name_occurs_in(UNTAGGED_GENRE):
+    if matcher.matches_untagged:
         untagged = entries.join(tags.select("item_id").distinct(), "item_id", "left_anti")
         texts = texts.union(untagged.select("item_id", F.lit(UNTAGGED_GENRE)))
-    return matcher.matches(texts).drop("genre_no").join(entries, "item_id")
+    return matcher.matches(texts).join(entries, "item_id")
 
 
 def genre_charts(entries: DataFrame, means: DataFrame, k: int = CHART_LENGTH) -> DataFrame:
@@ -208,6 +173,9 @@ def _monthly_audiences(members: DataFrame, dated: DataFrame) -> DataFrame:
 
 def monthly_genre_popularity(members: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per genre and month: the rows, the exact number of distinct users and the mean rating."""
+    members = materialise(members)
+    numbers = number_rows(members.select("genre").distinct(), [F.asc("genre")])
+    members = skew_join(members, numbers.selectExpr("genre", "int(position) AS genre_no"), "genre")
     dated = statistics.with_month(ratings.where("ts IS NOT NULL"))
     item_months = totals(dated, ["item_id", "yearmonth"]).join(members, "item_id")
     return (

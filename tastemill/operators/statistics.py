@@ -22,7 +22,6 @@ from tastemill.operators.ranking import best_first, number_rows, top_k
 from tastemill.scratch import materialise
 
 CHART_LENGTH = 10
-MAX_VALUES_PER_WINDOW = 100_000
 
 _TOTALS = ("count", "n_rated", "rating_sum")
 
@@ -101,15 +100,11 @@ def damped_mean_score(ratings: DataFrame, prior_weight: float) -> DataFrame:
 def _with_running_scores(per_value: DataFrame) -> DataFrame:
     """Add ``up_to_here``, an item's scores up to each value, and ``half`` of all its scores.
 
-    On a rating scale, an item's values fit one window. If they are too many, they are cut into
-    ranges, and each range starts from the sum of those before it.
+    Nothing bounds an item's distinct values, so they are cut into ranges, and each range starts
+    from the sum of those before it.
     """
     item, n_scores = Window.partitionBy("item_id"), F.sum("n_scores")
     half = n_scores.over(item) / 2
-    if per_value.groupBy("item_id").count().where(f"count > {MAX_VALUES_PER_WINDOW}").isEmpty():
-        up_to_here = n_scores.over(item.orderBy("rating"))
-        return per_value.withColumns({"up_to_here": up_to_here, "half": half})
-
     cut = per_value.repartitionByRange("item_id", "rating")
     cut = materialise(cut.withColumn("part", F.spark_partition_id()))
     parts = cut.groupBy("item_id", "part").agg(n_scores.alias("n_scores"))
