@@ -12,19 +12,30 @@ from pyspark.sql import SparkSession
 
 from tastemill.models.als import AlsSettings
 from tastemill.operators.statistics import CHART_LENGTH
-from tastemill.plans import exchange, load, merge, offline, refresh, statistics
+from tastemill.plans import exchange, load, merge, offline, refresh, statistics, update
 from tastemill.queries.index import REPORTS, takes_date
 from tastemill.recommenders.lists import LIST_LENGTH
 from tastemill.schemas import SchemaError
+from tastemill.scratch import CHECKPOINT_SETTING, NoSharedFolder
 from tastemill.session import build_session
 from tastemill.sources.delivery import Delivery, read_lines
-from tastemill.sources.external import DocumentDatabase, SearchIndex
+from tastemill.sources.external import DocumentDatabase, DocumentFolder, SearchIndex
 from tastemill.sources.store import MissingTable, Replace, Store
 from tastemill.sources.tables import Tables
 from tastemill.streaming.jobs import STREAMS, start_stream
 from tastemill.vectors.similarity import SIMILARITY_THRESHOLD
 
+
+def _name_and_value(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"'{text}' isn't NAME=VALUE")
+    return name, value
+
+
+_PAIRS = dict(type=_name_and_value, action="append", default=[], metavar="NAME=VALUE")
 _OPTIONS = {
+    "--scratch": dict(help=f"a folder that all executors share, if {CHECKPOINT_SETTING} isn't set"),
     "--items": dict(required=True, help="the item file"),
     "--ratings": dict(required=True, help="the rating file"),
     "--tags": dict(required=True, help="the tag file"),
@@ -43,6 +54,12 @@ _OPTIONS = {
     "--catalogue-only": dict(action="store_true", help="recommend catalogue items only"),
     "--unseen-only": dict(action="store_true", help="leave out what a user has watched or rated"),
     "--threshold": dict(type=float, default=SIMILARITY_THRESHOLD, help="cosine to exceed"),
+    "--neighbours-above": dict(type=float, help="also publish the items above this cosine"),
+    "--approximate": dict(action="store_true", help="use an index that misses a few results"),
+    "--start-from": dict(help="the folder of the tables that the output doesn't hold yet"),
+    "--format": dict(default="json", help="the file format of the collections"),
+    "--option": dict(_PAIRS, help="an option for every write of a collection, such as a timeout"),
+    "--search-option": dict(_PAIRS, help="an option for the search connector"),
     "--batch": dict(required=True, help="the file's name; a name is added only once"),
     "--database-uri": dict(required=True, help="the connection string of the document store"),
     "--database": dict(required=True, help="the database in it"),
@@ -62,7 +79,9 @@ _OPTIONS = {
 _DELIVERY = ("--items", "--ratings", "--tags", "--output")
 _TABLES = ("--source", "--output")
 _MODEL = ("--factors", "--iterations", "--reg", "--seed")
+_SEARCHES = ("--neighbours-above", "--approximate")
 _DATABASE = ("--database-uri", "--database")
+_SEARCH_CLUSTER = ("--search-nodes", "--search-index", "--search-option")
 
 Command = Callable[[SparkSession, Namespace], None]
 _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
@@ -111,18 +130,19 @@ def _statistics(spark: SparkSession, args: Namespace) -> None:
     )
 
 
-@_command("offline", *_TABLES, *_MODEL, "--list-length", "--catalogue-only")
+@_command("offline", *_TABLES, *_MODEL, "--list-length", "--catalogue-only", *_SEARCHES)
 def _offline(spark: SparkSession, args: Namespace) -> None:
-    """Train a factor model and publish each user's best items."""
-    offline.run_offline(
-        spark, args.source, args.output, _settings(args), args.list_length, args.catalogue_only
-    )
+    """Train a factor model once, and publish it with each user's best items."""
+    lists = args.list_length, args.catalogue_only, args.neighbours_above, args.approximate
+    offline.run_offline(spark, args.source, args.output, _settings(args), *lists)
 
 
-@_command("similar-items", *_TABLES, *_MODEL, "--threshold")
+@_command("similar-items", *_TABLES, *_MODEL, "--threshold", "--approximate")
 def _similar_items(spark: SparkSession, args: Namespace) -> None:
     """Train a factor model and publish each item's neighbours."""
-    offline.run_similar_items(spark, args.source, args.output, _settings(args), args.threshold)
+    offline.run_similar_items(
+        spark, args.source, args.output, _settings(args), args.threshold, args.approximate
+    )
 
 
 @_command("train", *_TABLES, *_MODEL)
@@ -143,17 +163,26 @@ def _recommend(spark: SparkSession, args: Namespace) -> None:
     offline.run_recommendation(spark, args.source, args.output, args.list_length, args.unseen_only)
 
 
-@_command("neighbours", *_TABLES, "--threshold")
+@_command("neighbours", *_TABLES, "--threshold", "--approximate")
 def _neighbours(spark: SparkSession, args: Namespace) -> None:
     """Publish each item's neighbours by the stored vectors."""
-    offline.run_neighbours(spark, args.source, args.output, args.threshold)
+    offline.run_neighbours(spark, args.source, args.output, args.threshold, args.approximate)
 
 
-@_command("refresh", *_DELIVERY, "--run-id", "--genres", *_MODEL)
+@_command("refresh", *_DELIVERY, "--run-id", "--genres", *_MODEL, *_SEARCHES)
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Run load, statistics and offline in order, skipping stages that this run has finished."""
     genres = Tables(spark, args.genres).genres if args.genres else None
-    refresh.run_refresh(spark, _delivery(args), args.output, args.run_id, genres, _settings(args))
+    searches = dict(threshold=args.neighbours_above, approximate=args.approximate)
+    refresh.run_refresh(
+        spark, _delivery(args), args.output, args.run_id, genres, _settings(args), **searches
+    )
+
+
+@_command("update", *_DELIVERY, "--start-from")
+def _update(spark: SparkSession, args: Namespace) -> None:
+    """Merge three text files in, and update search copy, statistics and lists without training."""
+    update.run_update(spark, _delivery(args), args.output, args.start_from)
 
 
 @_command("merge-items", "--items", *_TABLES)
@@ -184,14 +213,21 @@ def _add_ratings(spark: SparkSession, args: Namespace) -> None:
         print(f"batch '{args.batch}' was added before")
 
 
-@_command("export", "--source", *_DATABASE, "--search-nodes", "--search-index")
+@_command("export", "--source", *_DATABASE, "--option", *_SEARCH_CLUSTER)
 def _export(spark: SparkSession, args: Namespace) -> None:
-    """Copy loaded tables to a document store and rebuild a search index."""
-    database = DocumentDatabase(args.database_uri, args.database)
-    search = SearchIndex(args.search_nodes, args.search_index)
+    """Copy loaded tables and results to a document store, and rebuild a search index."""
+    database = DocumentDatabase(args.database_uri, args.database, options=dict(args.option))
+    search = SearchIndex(args.search_nodes, args.search_index, options=dict(args.search_option))
     exchange.run_export(spark, args.source, database, search)
 
 
+@_command("export-results", *_TABLES, "--format", "--option")
+def _export_results(spark: SparkSession, args: Namespace) -> None:
+    """Replace the statistics, user lists and similar items in a folder of document collections."""
+    target = DocumentFolder(args.output, args.format, dict(args.option))
+    print(*exchange.run_result_export(spark, args.source, target), sep="\n")
+
+
 @_command("import", *_DATABASE, "--output")
 def _import(spark: SparkSession, args: Namespace) -> None:
     """Publish a snapshot of a document store's collections."""
@@ -240,7 +276,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (run, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        for option in options:
+        for option in (*options, "--scratch"):
             command.add_argument(option, **_OPTIONS[option])
     commands.add_parser("reports", help="List the ready-made reports.")
     return parser
@@ -260,9 +296,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tastemill").setLevel(logging.INFO)
     run, _ = _COMMANDS[args.command]
+    spark = build_session(f"tastemill {args.command}")
+    if args.scratch:
+        spark.sparkContext.setCheckpointDir(args.scratch)
     try:
-        run(build_session(f"tastemill {args.command}"), args)
-    except (MissingTable, SchemaError, load.MalformedDelivery) as refusal:
+        run(spark, args)
+    except (MissingTable, NoSharedFolder, SchemaError, load.MalformedDelivery) as refusal:
         print(f"refused: {refusal}", file=sys.stderr)
         return 1
     return 0

@@ -1,11 +1,13 @@
-"""Copying the loaded tables to the systems that serve them, and back."""
+"""Copying the loaded tables and the results to the systems that serve them, and back."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tastemill import schemas
 from tastemill.plans.load import CATALOGUE, ITEM_TAGS, RATINGS, SEARCH_INDEX
-from tastemill.sources.external import DocumentDatabase, SearchIndex
-from tastemill.sources.store import Replace, Store
+from tastemill.plans.offline import SIMILAR_ITEMS, USER_RECS
+from tastemill.plans.statistics import GENRE_CHARTS, MEAN_RATING, MONTHLY_POPULARITY, POPULARITY
+from tastemill.sources.external import DocumentDatabase, DocumentFolder, SearchIndex
+from tastemill.sources.store import MissingTable, Replace, Store
 
 COLLECTIONS = {
     CATALOGUE: schemas.CATALOGUE,
@@ -18,15 +20,38 @@ LOOKUP_INDEXES = (
     (RATINGS, "item_id"),
     (ITEM_TAGS, "item_id"),
 )
+# The collection that serves each published result.
+RESULTS = {
+    "popularity": POPULARITY,
+    "monthly": MONTHLY_POPULARITY,
+    "average": MEAN_RATING,
+    "genre_top": GENRE_CHARTS,
+    "user_recs": USER_RECS,
+    "item_recs": SIMILAR_ITEMS,
+}
+
+
+def _published_results(store: Store) -> dict[str, DataFrame]:
+    return {name: store.read(table) for name, table in RESULTS.items() if table in store.tables()}
+
+
+def run_result_export(
+    spark: SparkSession, source: str, target: DocumentFolder | DocumentDatabase
+) -> list[str]:
+    """Replace the collection of each result that is published in ``source``; return their names."""
+    results = _published_results(Store(spark, source))
+    if not results:
+        raise MissingTable(source, "' or '".join(RESULTS.values()))
+    target.replace(results)
+    return list(results)
 
 
 def run_export(
     spark: SparkSession, source: str, database: DocumentDatabase, search: SearchIndex
 ) -> None:
-    """Replace the three collections, index them, and rebuild the search index from a load."""
+    """Replace the collections of a load and of any results, with their indexes and search copy."""
     store = Store(spark, source)
-    for collection in COLLECTIONS:
-        database.replace(collection, store.read(collection))
+    database.replace({name: store.read(name) for name in COLLECTIONS} | _published_results(store))
     database.create_indexes(LOOKUP_INDEXES)
     search.replace(store.read(SEARCH_INDEX), "item_id")
 

@@ -13,6 +13,7 @@ from tastemill.queries import (
     genres,
     loading,
     recommendations,
+    serving,
     similarity,
     statistics,
     training,
@@ -30,6 +31,7 @@ _MODULES = (
     similarity,
     comparison,
     training,
+    serving,
 )
 
 REPORTS: dict[str, Report] = {

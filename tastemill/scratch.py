@@ -4,13 +4,11 @@ Nothing that a job needs later lives only on an executor, so losing one costs no
 stages since the last written table.
 """
 
-import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,20 +16,31 @@ from tastemill.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_local_root: str | None = None
 _application_folders: dict[str, TemporaryFolder] = {}
 _application_lock = threading.Lock()
 _scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
 
 
+class NoSharedFolder(RuntimeError):
+    """The session names no folder for intermediate results."""
+
+
+def set_local_root(folder: str | None) -> None:
+    """Name the folder for sessions that run on this machine alone and don't name one themselves."""
+    global _local_root
+    _local_root = folder
+
+
 def shared_root(spark: SparkSession) -> str:
-    """The folder that every executor can reach; only a local session may do without one."""
+    """The folder that every executor can reach."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.split("[")[0] != "local":
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return Path(tempfile.gettempdir()).as_uri()
+    if _local_root and context.master.split("[")[0] == "local":
+        return _local_root
+    raise NoSharedFolder(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
 
 
 def _application_folder(spark: SparkSession) -> TemporaryFolder:

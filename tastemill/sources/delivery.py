@@ -12,6 +12,7 @@ from tastemill import schemas
 from tastemill.scratch import materialise
 
 _MAX_BROADCAST_BYTES = 256 << 20
+_BYTE_ORDER_MARK = "\ufeff"
 _PLACE_IN_FILE = """struct(
     _metadata.file_path AS file,
     _metadata.file_block_start AS split,
@@ -73,6 +74,19 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return stored_lines(spark, path, lambda lines: lines)
 
 
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Write numbered lines, such as corrected ones from a quarantine, to a new folder of text.
+
+    A reader takes a byte-order mark at the start of a file for a signature and drops it. A line
+    that itself begins with one therefore gets a second where it is the first of its file.
+    """
+    ordered = lines.repartitionByRange("line_no").sortWithinPartitions("line_no")
+    row_id = "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33) AS place"
+    at_risk = (F.col("place") == 0) & F.col("value").startswith(_BYTE_ORDER_MARK)
+    signed = F.concat_ws("", F.when(at_risk, _BYTE_ORDER_MARK), "value")
+    ordered.selectExpr("value", row_id).select(signed).write.text(path)
+
+
 @dataclass(frozen=True)
 class Delivery:
     """Where the three files are: comma-separated text, or Parquet tables of numbered lines."""

@@ -1,36 +1,58 @@
-"""A MongoDB database and an Elasticsearch index, reached through their Spark connectors.
+"""Where results are served from: a MongoDB database, an Elasticsearch index, or plain files.
 
-The connectors aren't bundled; add them with ``spark-submit --packages``.
+The Spark connectors of the two servers aren't bundled; add them with ``spark-submit --packages``.
 """
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tastemill.schemas import require_columns
+from tastemill.sources.store import Replace, Store
+
+
+@dataclass(frozen=True)
+class DocumentFolder:
+    """A folder with a subfolder of files per collection; ``options`` go to every write."""
+
+    location: str
+    format: str = "json"
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def replace(self, collections: Mapping[str, DataFrame]) -> None:
+        """Make each frame the whole collection of its name, all at once. Others stay."""
+        spark = next(iter(collections.values())).sparkSession
+        changes = {
+            name: Replace(rows, format=self.format, options=self.options)
+            for name, rows in collections.items()
+        }
+        Store(spark, self.location).commit(changes)
 
 
 @dataclass(frozen=True)
 class DocumentDatabase:
-    """One database of a document store."""
+    """One database of a document store; ``options`` go to the connector on every call."""
 
     uri: str
     database: str
     connector: str = "mongodb"
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def _options(self, collection: str) -> dict[str, str]:
-        return {"connection.uri": self.uri, "database": self.database, "collection": collection}
+        address = {"connection.uri": self.uri, "database": self.database, "collection": collection}
+        return {**self.options, **address}
 
     def read(self, spark: SparkSession, collection: str, required: StructType) -> DataFrame:
         """A collection that has at least the required columns."""
         documents = spark.read.load(format=self.connector, **self._options(collection))
         return require_columns(documents, required, collection)
 
-    def replace(self, collection: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole collection. Executors write their partitions in parallel."""
-        rows.write.save(format=self.connector, mode="overwrite", **self._options(collection))
+    def replace(self, collections: Mapping[str, DataFrame]) -> None:
+        """Make each frame the whole collection of its name. Executors write in parallel."""
+        for name, rows in collections.items():
+            rows.write.save(format=self.connector, mode="overwrite", **self._options(name))
 
     def create_indexes(self, indexes: Iterable[tuple[str, str]]) -> None:
         """Create an ascending index for each collection and column. Needs ``pymongo``."""
@@ -50,8 +72,9 @@ class SearchIndex:
     nodes: str
     index: str
     connector: str = "es"
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def replace(self, documents: DataFrame, key: str) -> None:
         """Make ``documents`` the whole index. Keyed writes let a failed task be repeated."""
-        options = {"es.nodes": self.nodes, "es.resource": self.index, "es.mapping.id": key}
-        documents.write.save(format=self.connector, mode="overwrite", **options)
+        address = {"es.nodes": self.nodes, "es.resource": self.index, "es.mapping.id": key}
+        documents.write.save(format=self.connector, mode="overwrite", **{**self.options, **address})

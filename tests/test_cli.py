@@ -1,6 +1,7 @@
 import pytest
 
 from tastemill import cli
+from tastemill.sources.files import Staging
 from tests import odd_tables
 
 
@@ -38,25 +39,30 @@ def test_merges_seed_their_tables_once(run, odd_folder, store, capsys):
     assert {"keyed_catalogue", "current_ratings", "monthly_totals"} <= set(store.tables())
 
 
-def test_parts_of_a_load_and_lists_from_stored_vectors(run, odd_folder, store, capsys):
+def test_parts_of_a_load_and_lists_from_stored_vectors(run, odd_folder, store, capsys, monkeypatch):
     items, ratings, tags = (
         f"--{kind}s {odd_folder}/{kind}_lines.parquet" for kind in ("item", "rating", "tag")
     )
     output = f"--output {store.root.path}"
     assert run(f"quarantine {items} {ratings} {tags} {output}") == 0
     assert run(f"rebuild-search {items} {tags} {output}") == 0
-    assert run(f"neighbours --source {odd_folder} {output}") == 0
+    assert run(f"neighbours --source {odd_folder} {output} --approximate") == 0
     assert run(f"recommend --source {odd_folder} {output}") == 0
     assert store.tables() == ["quarantine", "search_index", "similar_items", "user_recs"]
 
-    replaced = store.paths("user_recs")
+    monkeypatch.setattr(Staging, "_published", {})
     assert run(f"recommend --source {odd_folder} {output} --list-length 3 --unseen-only") == 0
     lists = store.read("user_recs").collect()
     offered = {(row.user_id, rec.item_id) for row in lists for rec in row.recs}
     assert max(len(row.recs) for row in lists) == 3
     assert offered.isdisjoint(row[:2] for row in odd_tables.RATINGS)
     assert run(f"superseded --source {store.root.path}") == 0
-    assert capsys.readouterr().out.split() == replaced
+    [retired] = capsys.readouterr().out.split()
+    assert not store.spark.read.parquet(f"{retired}/user_recs").where("size(recs) > 3").isEmpty()
+
+    served = f"--source {store.root.path} --output {store.root.path}-served"
+    assert run(f"export-results {served} --option compression=gzip") == 0
+    assert capsys.readouterr().out.split() == ["user_recs", "item_recs"]
 
 
 def test_a_report_takes_its_date(run, odd_folder, store):

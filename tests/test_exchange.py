@@ -8,14 +8,15 @@ from unittest.mock import MagicMock
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
-from tastemill.plans import exchange, load
+from tastemill.plans import exchange, load, offline, statistics
 from tastemill.sources.delivery import Delivery
-from tastemill.sources.external import DocumentDatabase, SearchIndex
+from tastemill.sources.external import DocumentDatabase, DocumentFolder, SearchIndex
+from tastemill.sources.store import Replace
 from tests.compare import assert_rows
 
 # Both addresses are made up.
-DATABASE = DocumentDatabase("mongodb://documents.invalid", "shows")
-SEARCH = SearchIndex("search.invalid:9200", "items")
+DATABASE = DocumentDatabase("mongodb://documents.invalid", "shows", options={"maxBatchSize": "64"})
+SEARCH = SearchIndex("search.invalid:9200", "items", options={"es.http.timeout": "5m"})
 
 
 @pytest.fixture
@@ -44,11 +45,17 @@ def test_export_and_import(spark, odd_folder, store, tmp_path, connectors, monke
     monkeypatch.setitem(sys.modules, "pymongo", SimpleNamespace(MongoClient=client))
 
     load.run_load(spark, Delivery.in_folder(odd_folder), store.root.path)
+    for job in (statistics.run_statistics, offline.run_recommendation, offline.run_neighbours):
+        job(spark, odd_folder, store.root.path)
     exchange.run_export(spark, store.root.path, DATABASE, SEARCH)
-    assert connectors.keys() == {"catalogue", "ratings", "item_tags", "items"}
+    assert connectors.keys() == {"catalogue", "ratings", "item_tags", "items", *exchange.RESULTS}
+    assert all(
+        connectors[name][1]["maxBatchSize"] == "64" for name in connectors.keys() - {"items"}
+    )
+    assert_rows(connectors["item_recs"][0], store.read(offline.SIMILAR_ITEMS))
     assert {options["mode"] for _, options in connectors.values()} == {"overwrite"}
     documents, options = connectors["items"]
-    assert options["es.mapping.id"] == "item_id"
+    assert options["es.mapping.id"] == "item_id" and options["es.http.timeout"] == "5m"
     assert_rows(documents, store.read(load.SEARCH_INDEX))
     indexes = [
         (name, *call.args)
@@ -59,3 +66,17 @@ def test_export_and_import(spark, odd_folder, store, tmp_path, connectors, monke
 
     snapshot = exchange.run_import(spark, DATABASE, str(tmp_path / "snapshot"))
     assert_rows(snapshot.read(load.RATINGS), store.read(load.RATINGS))
+
+
+def test_exported_files_replace_their_collection_and_no_other(spark, store, tmp_path):
+    served = tmp_path / "served"
+    for collection in ("popularity", "accounts"):
+        spark.range(3).write.json(str(served / collection))
+    target = DocumentFolder(str(served), options={"compression": "gzip"})
+    for item in (1, 2**60 + 1):
+        store.commit({"popularity": Replace(spark.range(item, item + 1).toDF("item_id"))})
+        assert exchange.run_result_export(spark, store.root.path, target) == ["popularity"]
+    documents = spark.read.json(str(served / "popularity"))
+    assert_rows(documents, [(2**60 + 1,)])
+    assert all(file.endswith(".json.gz") for file in documents.inputFiles())
+    assert spark.read.json(str(served / "accounts")).count() == 3

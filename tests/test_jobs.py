@@ -5,12 +5,13 @@ import pytest
 
 from tastemill import schemas
 from tastemill.models.als import AlsSettings
-from tastemill.plans import load, merge, offline, refresh, statistics
+from tastemill.operators.ranking import unnest
+from tastemill.plans import load, merge, offline, refresh, statistics, update
 from tastemill.schemas import SchemaError
 from tastemill.scratch import shared_root
-from tastemill.sources.delivery import Delivery
+from tastemill.sources.delivery import Delivery, read_lines, write_lines
 from tastemill.sources.store import Store
-from tests import odd_tables
+from tests import brute_force, odd_tables
 from tests.compare import assert_rows, rows_of
 
 TINY_MODEL = AlsSettings(factors=3, iterations=1)
@@ -57,9 +58,18 @@ def test_a_load_publishes_all_tables_and_a_second_one_replaces_them(spark, store
 
     load.run_load(spark, delivery("second", items=ITEMS[1:2]), store.root.path)
     assert_rows(store.read(load.SEARCH_INDEX).select("item_id"), [(2,)])
+    assert_rows(spark.read.json(store.root.path_of(load.SEARCH_INDEX)).select("item_id"), [(2,)])
     assert store.read(load.QUARANTINE).isEmpty()
 
 
+def test_a_line_that_begins_with_a_byte_order_mark_is_malformed_as_text_too(spark, tmp_path):
+    lines = lines_of(spark, *(f"\ufeff{line}" for line in ITEMS), ITEMS[1])
+    write_lines(lines, str(tmp_path / "items"))
+    assert_rows(read_lines(spark, str(tmp_path / "items")), lines)
+    parsed = load.ParsedFile.read(spark, load.ITEM_LINES, str(tmp_path / "items"))
+    assert parsed.report == load.FileReport("items", 4, 3, 1)
+
+
 def test_a_strict_load_names_the_line_and_changes_nothing(spark, store, delivery):
     load.run_load(spark, delivery("good"), store.root.path, strict=True)
     before = contents(store)
@@ -134,6 +144,52 @@ def test_a_stored_model_is_loaded_with_its_settings(spark, odd_folder, store):
     assert (model.users.rows, model.items.width) == (len({row[0] for row in rated}), 3)
 
 
+def test_both_lists_follow_from_one_stored_model(spark, odd_folder, store):
+    offline.run_offline(spark, odd_folder, store.root.path, TINY_MODEL, threshold=0.9)
+    users, items = (
+        brute_force.vectors_of(store.read(table).collect())
+        for table in (offline.USER_VECTORS, offline.ITEM_VECTORS)
+    )
+    assert_rows(unnest(store.read(offline.USER_RECS)), brute_force.top_lists(users, items))
+    similar = [(*pair, score) for pair, score in brute_force.similar_pairs(items, 0.9).items()]
+    assert_rows(unnest(store.read(offline.SIMILAR_ITEMS)).drop("rank"), similar)
+
+
+def test_an_update_that_stops_midway_can_be_run_again_and_again(
+    spark, store, delivery, tmp_path, monkeypatch
+):
+    start = odd_tables.write(
+        tmp_path / "start",
+        ratings=[(10, 1, 2.0, 5), (10, 1, 4.0, 9), (10, 2, 1.0, 0), (12, 4, 6.0, None)],
+        catalogue=[(1, *"abcde"), (4, *"bbcde"), (4, *"abcde")],
+        genres=[("Drama",)],
+        user_vectors=[(10, [9, 9]), (12, [1, -1]), (13, [1, 1])],
+        item_vectors=[(1, [1, 0]), (2, [0, 1]), (5, [9, 9])],
+    )
+    files = delivery("update", ratings=[*RATINGS, "broken"])
+    with monkeypatch.context() as patched, pytest.raises(TypeError):
+        patched.setattr(update, "run_statistics", None)
+        update.run_update(spark, files, store.root.path, start)
+
+    for _ in range(2):
+        update.run_update(spark, files, store.root.path)
+        merged = [(10, 1, 4.0), (10, 2, 7.0), (11, 1, -1.0), (11, 3, 8.0), (12, 4, 6.0)]
+        for table in (load.RATINGS, load.RATINGS_BY_ITEM):
+            assert_rows(store.read(table).drop("ts"), merged)
+        vectors = [(10, [4 / 1.02, 7 / 1.02]), (11, [-1 / 1.01, 0]), (12, [1, -1]), (13, [1, 1])]
+        assert_rows(store.read(offline.USER_VECTORS), vectors)
+        assert_rows(store.read(load.QUARANTINE).select("value"), [("broken",)])
+        assert_rows(
+            refresh.item_overview(store, "name", "genre").drop("in_search"),
+            [
+                (1, "First again", "Drama|War", 2, 1.5, 2, 1, 2),
+                (2, "Second", None, 1, 7.0, 1, 0, 1),
+                (3, None, None, 1, 8.0, 1, 0, 0),
+                (4, "a", None, 1, 6.0, 1, 0, 0),
+            ],
+        )
+
+
 def lines_of(spark, *values):
     return spark.createDataFrame(list(enumerate(values, start=1)), schemas.LINES)
 
@@ -146,8 +202,9 @@ def test_merging_an_item_file_again_changes_nothing(spark, store):
     actions = [(1, "updated"), (2, "unchanged"), (4, "kept"), (5, "inserted")]
     assert_rows(merged.select("item_id", "action"), actions)
 
+    first = merged.drop("action").collect()
     again = merge.merge_items(store, lines)
-    assert_rows(again.drop("action"), merged.drop("action"))
+    assert_rows(again.drop("action"), first)
     assert {row.action for row in again.collect()} == {"unchanged", "kept"}
 
 
