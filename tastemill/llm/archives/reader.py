@@ -125,9 +125,9 @@ def index_entries(packages: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
     parts = parts.repartition(shuffle_partitions(packages.sparkSession), "path", "name", "low")
 
     line = F.col("line").cast("string")
-    lines = parts.mapInArrow(_line_batches, "path string, line binary").where(line.rlike(r"^[^!\s]"))
+    lines = parts.mapInArrow(_line_batches, "path string, line binary")
     fields = F.from_json(F.regexp_extract(line, r"^\S+ \S+ (.*)", 1), _ENTRY_FIELDS)
-    entries = lines.select("path", F.inline(F.array(fields)))
+    entries = lines.where(line.rlike(r"^[^!\s]")).select("path", F.inline(F.array(fields)))
 
     archives = listed.where((F.col("method") == STORED) & F.col("name").rlike(r"\.warc(\.gz)?$"))
     archives = archives.withColumn("filename", F.regexp_replace("name", "^archive/", ""))
@@ -150,7 +150,9 @@ def _parsed(stored: bytes) -> dict:
     return {"headers": list(headers.items()), "status": status, "payload": payload}
 
 
-def _record_batches(batches: Iterator[pa.RecordBatch], range_bytes: int) -> Iterator[pa.RecordBatch]:
+def _record_batches(
+    batches: Iterator[pa.RecordBatch], range_bytes: int
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         starts, ends = batch["start"].to_numpy(), batch["end"].to_numpy()
         gaps = np.cumsum(starts - np.roll(ends, 1) > _GAP_BYTES)
@@ -159,7 +161,8 @@ def _record_batches(batches: Iterator[pa.RecordBatch], range_bytes: int) -> Iter
         for first, stop in pairwise([*reads, len(batch)]):
             path, low = batch["path"][first].as_py(), int(starts[first])
             if low < 0:
-                found = [{"path": path, "error": "the index names no stored range"}] * (stop - first)
+                refusal = {"path": path, "error": "the index names no stored range"}
+                found = [refusal] * (stop - first)
             else:
                 with storage.open_ranges(path) as file:
                     fetched = file.read_at(int(ends[first:stop].max()) - low, low)
@@ -183,7 +186,9 @@ def read_records(entries: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFram
     stretch = F.floor(F.col("start") / range_bytes)
     dealt = ranges.repartition(shuffle_partitions(entries.sparkSession), "path", stretch)
     fetch = partial(_record_batches, range_bytes=range_bytes)
-    found = dealt.sortWithinPartitions("path", "start").mapInArrow(fetch, from_arrow_schema(_RECORDS))
+    found = dealt.sortWithinPartitions("path", "start").mapInArrow(
+        fetch, from_arrow_schema(_RECORDS)
+    )
     named = {
         "record_id": "warc-record-id",
         "record_type": "warc-type",
@@ -203,7 +208,9 @@ def payload_summary(read: DataFrame) -> DataFrame:
     """
     size = F.length("payload").cast("long").alias("payload_bytes")
     digest = F.sha2("payload", 256).alias("payload_digest")
-    summed = materialise(read.select("page_id", size, digest, "record_type", "record_id", "original"))
+    summed = materialise(
+        read.select("page_id", size, digest, "record_type", "record_id", "original")
+    )
     revisit = F.col("record_type").eqNullSafe("revisit")
     responses = summed.where(~revisit).selectExpr(
         "record_id AS original", "page_id AS refers_to", "payload_bytes", "payload_digest"

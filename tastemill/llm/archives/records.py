@@ -9,7 +9,7 @@ _BLANK_LINE = b"\r\n\r\n"
 
 
 def serialise(headers: Mapping[str, object], block: bytes, level: int = 3) -> bytes:
-    """A record as a gzip member of its own, so that it can be read alone. Null headers are omitted."""
+    """A record as a gzip member of its own, to be read alone. Null headers are omitted."""
     lines = [f"{name}: {value}" for name, value in headers.items() if value is not None]
     head = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}"]).encode()
     return zlib.compress(head + _BLANK_LINE + block + _BLANK_LINE, level, GZIP)

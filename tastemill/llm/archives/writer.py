@@ -22,7 +22,9 @@ from tastemill.sources.files import Folder
 
 MANIFEST = "manifest"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _ARCHIVE = "data.warc.gz"
 # A package's index is sorted in memory.
 _MAX_RECORDS = 200_000
@@ -31,7 +33,9 @@ _ROWS_AT_ONCE = 256
 
 def _record_id(page_id: str, url: str) -> Column:
     identity = F.to_json(F.struct(F.col(page_id).alias("id"), F.col(url).alias("url"), "digest"))
-    return F.regexp_replace(F.md5(identity), "(.{8})(.{4})(.{4})(.{4})(.+)", "<urn:uuid:$1-$2-$3-$4-$5>")
+    return F.regexp_replace(
+        F.md5(identity), "(.{8})(.{4})(.{4})(.{4})(.+)", "<urn:uuid:$1-$2-$3-$4-$5>"
+    )
 
 
 def plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
@@ -163,7 +167,11 @@ def write_packages(
     spark = pages.sparkSession
     target = Folder(spark, folder)
     captured = (captured or datetime.now()).astimezone(UTC)
-    write = partial(_package_batches, folder=target.path, captured=captured, max_bytes=package_bytes)
-    written = plan_records(pages, min_revisit_bytes).mapInArrow(write, "path string, n_records long")
+    write = partial(
+        _package_batches, folder=target.path, captured=captured, max_bytes=package_bytes
+    )
+    written = plan_records(pages, min_revisit_bytes).mapInArrow(
+        write, "path string, n_records long"
+    )
     written.write.parquet(target.path_of(MANIFEST))
     return spark.read.schema(written.schema).parquet(target.path_of(MANIFEST))

@@ -6,28 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# The multipliers of the SplitMix64 generator.
-_GOLDEN, _MIX_1, _MIX_2 = map(
-    np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
-)
-
-
-def offsets_of(lengths: np.ndarray) -> np.ndarray:
-    """Where consecutive runs of these lengths start, followed by where the last one ends."""
-    offsets = np.zeros(len(lengths) + 1, np.int64)
-    np.cumsum(lengths, out=offsets[1:])
-    return offsets
-
-
-def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The integers of all ranges ``start .. start + length - 1``, one range after the other."""
-    offsets = offsets_of(lengths)
-    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
-
-
-def owners(lengths: np.ndarray) -> np.ndarray:
-    """For each element of consecutive runs of these lengths, the number of its run."""
-    return np.repeat(np.arange(len(lengths)), lengths)
+from tastemill.vectors.arrays import budgeted
 
 
 def run_starts(*keys: np.ndarray) -> np.ndarray:
@@ -39,15 +18,6 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(first)
 
 
-def budgeted(costs: np.ndarray, budget: int) -> Iterator[slice]:
-    """Consecutive slices that cost ``budget`` at most; a dearer element gets one of its own."""
-    spent, start = offsets_of(costs), 0
-    while start < len(costs):
-        stop = max(start + 1, int(np.searchsorted(spent, spent[start] + budget, "right")) - 1)
-        yield slice(start, stop)
-        start = stop
-
-
 def text_blocks(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut batches into blocks of whole documents with about ``text_bytes`` of ``text``."""
     for batch in batches:
@@ -69,21 +39,6 @@ def binary_array(content: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
-def list_array(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """A list array that deals ``values`` out in runs of these lengths."""
-    return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
-
-
-def mix(numbers: np.ndarray) -> np.ndarray:
-    """Scramble integers into unsigned 64-bit hashes, one to one."""
-    mixed = numbers.astype(np.uint64) + _GOLDEN
-    for shift, multiplier in ((30, _MIX_1), (27, _MIX_2)):
-        mixed ^= mixed >> np.uint64(shift)
-        mixed *= multiplier
-    mixed ^= mixed >> np.uint64(31)
-    return mixed
-
-
 def unaligned_words(content: np.ndarray) -> np.ndarray:
     """A view whose element ``i`` is the little-endian 64-bit word that starts at byte ``i``."""
     return np.ndarray((len(content) - 7,), "<u8", content, strides=(1,))

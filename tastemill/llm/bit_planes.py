@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tastemill.llm.batches import budgeted, owners, spread
+from tastemill.vectors.arrays import budgeted, owners, spread
 
 LANES = 64
 _ALL_LANES = np.uint64(2**LANES - 1)

@@ -23,7 +23,7 @@ def _sweep(odds: np.ndarray, bonds: np.ndarray) -> np.ndarray:
     count = len(odds)
     steps = isqrt(count // 16) + 1
     odds, bonds = (
-        np.ascontiguousarray(np.pad(each, (0, -count % steps), constant_values=1).reshape(-1, steps).T)
+        np.pad(each, (0, -count % steps), constant_values=1).reshape(-1, steps).T.copy()
         for each in (odds, bonds)
     )
     plain, tagged = np.zeros((2, 2, odds.shape[1]))

@@ -24,7 +24,9 @@ def running_sums(numbers: Column) -> Column:
 
     def add_earlier(sums: Column, power: Column) -> Column:
         stride = F.call_function("shiftleft", F.lit(1), power)
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - stride), F.lit(0)))
+        return F.transform(
+            sums, lambda own, at: own + F.coalesce(F.get(sums, at - stride), F.lit(0))
+        )
 
     def scan(values: Column) -> Column:
         powers = F.sequence(F.lit(0), F.log2(F.greatest(F.size(values), F.lit(1))).cast("int"))

@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tastemill.llm.batches import flat_bytes, offsets_of
+from tastemill.llm.batches import flat_bytes
+from tastemill.vectors.arrays import offsets_of
 
 SPACE = ord(" ")
 

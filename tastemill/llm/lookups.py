@@ -28,7 +28,7 @@ def sieve(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> tuple[DataFra
 
 
 def null_safe_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """Join on ``key`` with null equal to null; adaptive execution may split hot keys of ``rows``."""
+    """Join on ``key`` with null equal to null; Spark is free to split the hot keys of ``rows``."""
     renamed = lookup.withColumnsRenamed({name: f"_other_{name}" for name in key})
     equal = [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key]
     return rows.join(renamed, equal, how).drop(*(f"_other_{name}" for name in key))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.llm import storage
-from tastemill.llm.batches import budgeted, mix, offsets_of, owners, run_starts
+from tastemill.llm.batches import run_starts
 from tastemill.llm.ngrams import trie, varints
 from tastemill.llm.ngrams.smoothing import UNITS, Smoothing
 from tastemill.llm.ngrams.vocabulary import COMMON_WORDS, UNKNOWN, Unigrams, count_words, encode
@@ -29,6 +29,7 @@ from tastemill.llm.storage import shuffles_removed
 from tastemill.scratch import materialise, scratch_scope
 from tastemill.session import shuffle_partitions
 from tastemill.sources.files import Folder
+from tastemill.vectors.arrays import budgeted, mix, offsets_of, owners
 
 # These bound what the driver holds: a file name per shard, and a count per hot bigram.
 MAX_SHARDS = 1 << 20
@@ -100,7 +101,9 @@ def _trigrams(batches: Iterator[pa.RecordBatch], end: int) -> Iterator[tuple]:
         yield row["block"][0].as_py(), w, v, u, owners(lengths)
 
 
-def _pair_batches(batches: Iterator[pa.RecordBatch], end: int, last: int) -> Iterator[pa.RecordBatch]:
+def _pair_batches(
+    batches: Iterator[pa.RecordBatch], end: int, last: int
+) -> Iterator[pa.RecordBatch]:
     for _, w, v, _, _ in _trigrams(batches, end):
         keys, counts = np.unique((w << 32 | v)[np.maximum(w, v) <= last], return_counts=True)
         yield pa.record_batch({"w": keys >> 32, "v": keys & 0xFFFFFFFF, "count": counts})
@@ -121,7 +124,9 @@ def _count_batches(
         yield pa.record_batch({"shard": shards[at[cuts]].astype(np.int32), "grams": packed})
 
 
-def _build_shard(counts: pa.Table, smoothing: Broadcast, sharding: Broadcast, folder: str) -> pa.Table:
+def _build_shard(
+    counts: pa.Table, smoothing: Broadcast, sharding: Broadcast, folder: str
+) -> pa.Table:
     shard = counts["shard"][0].as_py()
     grams = varints.unpack(counts["grams"].combine_chunks())[0].reshape(-1, 4)
     path, stream = storage.create(folder, f"{shard:07d}", ".trie")
@@ -169,7 +174,9 @@ def _answer_batches(
                 units = smoothing.value.score(levels, grams)
                 sums = np.add.reduceat(units, offsets_of(runs[1::2])[:-1])
                 runs[1::2] = np.abs(sums) << 1 | (sums < 0)
-                yield pa.record_batch({"block": own["block"][part], "sums": varints.pack(runs, cuts)})
+                yield pa.record_batch(
+                    {"block": own["block"][part], "sums": varints.pack(runs, cuts)}
+                )
 
 
 def _add_answers(answers: pa.Table) -> pa.Table:
@@ -212,14 +219,20 @@ class NgramModel:
         waves = []
         for wave in self.sharding.waves(settings.waves):
             ask = partial(_query_batches, end=self.unigrams.end, sharding=sharding, wave=wave)
-            asked = _tokens(blocks).mapInArrow(ask, "shard long, block long, grams binary, runs binary")
+            asked = _tokens(blocks).mapInArrow(
+                ask, "shard long, block long, grams binary, runs binary"
+            )
             # Any task can map any shard, so Spark may split the queries of a busy one.
             dealt = asked.hint("rebalance", "shard").sortWithinPartitions("shard")
             answers = dealt.mapInArrow(answer, "block long, sums binary").groupBy("block")
             with shuffles_removed(spark):
-                waves.append(materialise(answers.applyInArrow(_add_answers, "block long, units array<long>")))
+                waves.append(
+                    materialise(answers.applyInArrow(_add_answers, "block long, units array<long>"))
+                )
 
-        parts = reduce(DataFrame.union, waves).select("block", F.posexplode("units").alias("at", "units"))
+        parts = reduce(DataFrame.union, waves).select(
+            "block", F.posexplode("units").alias("at", "units")
+        )
         scores = parts.groupBy("block", "at").agg((F.sum("units") / UNITS).alias("score"))
         each = F.posexplode(F.arrays_zip("doc_ids", "n_tokens", "n_known", "unigram_scores"))
         scored = blocks.select("block", each.alias("at", "text")).join(scores, ["block", "at"])

@@ -45,7 +45,8 @@ class Smoothing:
     growth: float
 
     def _prior(self, *counts: np.ndarray) -> np.ndarray:
-        expected = np.prod(counts, axis=0, dtype=float) / max(self.unigrams.total, 1) ** (len(counts) - 1)
+        total = max(self.unigrams.total, 1)
+        expected = np.prod(counts, axis=0, dtype=float) / total ** (len(counts) - 1)
         return self.strength * np.maximum(expected, 1) ** self.growth
 
     def _bigram(self, pair: np.ndarray | int, before: np.ndarray, own: np.ndarray) -> np.ndarray:

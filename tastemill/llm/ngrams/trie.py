@@ -10,15 +10,15 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from tastemill.llm.batches import offsets_of
 from tastemill.llm.ngrams import elias_fano
 from tastemill.llm.ngrams.elias_fano import EliasFano
+from tastemill.vectors.arrays import offsets_of
 
 
 def grow_level(
     parents: np.ndarray, words: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct (parent, word) pairs in order, as parents and words, and each given pair's node."""
+    """The parents and the words of the distinct pairs, in order, and each given pair's node."""
     universe = int(words.max(initial=0)) + 1
     keys, nodes = np.unique(parents * universe + words, return_inverse=True)
     return *np.divmod(keys, universe), nodes

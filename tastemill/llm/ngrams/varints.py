@@ -3,15 +3,15 @@
 import numpy as np
 import pyarrow as pa
 
-from tastemill.llm.batches import binary_array, flat_bytes, offsets_of, unaligned_words
+from tastemill.llm.batches import binary_array, flat_bytes, unaligned_words
+from tastemill.vectors.arrays import offsets_of
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _MORE = np.uint64(0x8080808080808080)
 # Three steps move groups of 28, 14 and 7 bits apart, or together again.
-_STEPS = [
-    (np.uint64(shift), np.uint64(staying))
-    for shift, staying in ((4, 0x000000000FFFFFFF), (2, 0x00003FFF00003FFF), (1, 0x007F007F007F007F))
-]
+_STEPS = np.array(
+    [(4, 0x000000000FFFFFFF), (2, 0x00003FFF00003FFF), (1, 0x007F007F007F007F)], np.uint64
+)
 
 
 def pack(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:

@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.llm.batches import list_array, offsets_of, text_blocks
+from tastemill.llm.batches import text_blocks
 from tastemill.llm.corpus import texts
 from tastemill.llm.ngrams import varints
 from tastemill.llm.ordering import running_total
@@ -24,6 +24,7 @@ from tastemill.llm.storage import shuffles_removed
 from tastemill.llm.words import Words
 from tastemill.operators.skew import skew_join
 from tastemill.scratch import materialise, scratch_path, scratch_scope
+from tastemill.vectors.arrays import offsets_of, to_lists
 
 UNKNOWN = 0
 COMMON_WORDS = 1 << 20
@@ -34,6 +35,7 @@ END_HASH = 0
 _BLOCK_BYTES = 4 << 20
 _HASHED_AT_ONCE = 1 << 18
 _PER_TEXT = "doc_ids array<long>, n_tokens array<long>"
+_BLOCKS = f"block long, {_PER_TEXT}, n_known array<long>, unigram_scores array<double>, ids binary"
 
 
 @dataclass(frozen=True)
@@ -93,15 +95,17 @@ def count_words(docs: DataFrame) -> DataFrame:
     return ranked.selectExpr("word", "count", "before + 1 AS id")
 
 
-def _draft_batches(batches: Iterator[pa.RecordBatch], common: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Blocks in which the ids past the common ones stand for entries of a list of ``rare`` words."""
+def _draft_batches(
+    batches: Iterator[pa.RecordBatch], common: Broadcast
+) -> Iterator[pa.RecordBatch]:
+    """Blocks in which the ids past the common ones point into a list of ``rare`` words."""
     for block in text_blocks(batches, _BLOCK_BYTES):
         hashes, lengths = _token_hashes(block)
         ids = common.value.get_indexer(hashes) + 1
         missing = np.flatnonzero(ids == UNKNOWN)
         rare, places = np.unique(hashes[missing], return_inverse=True)
         ids[missing] = len(common.value) + 1 + places
-        lists = (list_array(each, [len(each)]) for each in (block["doc_id"], lengths, rare))
+        lists = (to_lists(each, [len(each)]) for each in (block["doc_id"], lengths, rare))
         packed = varints.pack(ids, np.array([0, len(ids)]))
         yield pa.record_batch([*lists, packed], ["doc_ids", "n_tokens", "rare", "ids"])
 
@@ -122,8 +126,8 @@ def _final_batches(
         known = np.add.reduceat(counts > 0, firsts, dtype=np.int64)
         scores = np.add.reduceat(np.log10(unigrams.value.probability(counts)), firsts)
         columns = {name: row[name] for name in ("block", "doc_ids", "n_tokens")} | {
-            "n_known": list_array(known, [len(known)]),
-            "unigram_scores": list_array(scores, [len(scores)]),
+            "n_known": to_lists(known, [len(known)]),
+            "unigram_scores": to_lists(scores, [len(scores)]),
             "ids": varints.pack(ids, whole),
         }
         yield pa.record_batch(columns)
@@ -139,15 +143,16 @@ def encode(
     common = pd.Index(listed.sort_by("id")["word"].to_numpy())
     draft = partial(_draft_batches, common=spark.sparkContext.broadcast(common))
     finish = partial(_final_batches, n_common=len(common), unigrams=ship(spark, unigrams))
-    schema = f"block long, {_PER_TEXT}, n_known array<long>, unigram_scores array<double>, ids binary"
 
     with shuffles_removed(spark), scratch_scope(spark):
         drafts = texts(docs).mapInArrow(draft, f"{_PER_TEXT}, rare array<long>, ids binary")
         drafts = materialise(drafts.withColumn("block", F.monotonically_increasing_id()))
         asked = drafts.select("block", F.posexplode("rare").alias("place", "word"))
         answered = skew_join(asked, vocabulary.where(F.col("id") > common_words), "word")
-        found = answered.groupBy("block").agg(F.collect_list(F.struct("place", "id")).alias("found"))
+        found = answered.groupBy("block").agg(
+            F.collect_list(F.struct("place", "id")).alias("found")
+        )
         sized = drafts.withColumn("n_rare", F.size("rare")).drop("rare")
         joined = sized.join(materialise(found).hint("merge"), "block", "left")
-        joined.mapInArrow(finish, schema).write.parquet(path)
-    return spark.read.schema(schema).parquet(path)
+        joined.mapInArrow(finish, _BLOCKS).write.parquet(path)
+    return spark.read.schema(_BLOCKS).parquet(path)

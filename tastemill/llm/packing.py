@@ -16,13 +16,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.llm.batches import binary_array, budgeted, mix, owners, text_blocks
+from tastemill.llm.batches import binary_array, text_blocks
 from tastemill.llm.corpus import DOCUMENT_KEY, keyed_texts
 from tastemill.llm.hilbert import hilbert_keys
 from tastemill.llm.ordering import running_total
 from tastemill.llm.shipping import ship
 from tastemill.llm.tokenizing import Encoder
 from tastemill.scratch import materialise
+from tastemill.vectors.arrays import budgeted, mix, owners
 
 _TEXT_BYTES = 12 << 20
 _CELLS_AT_ONCE = 1 << 18

@@ -92,10 +92,11 @@ def rotate(
     count once. Rows without a ``conv_id`` form one dialogue. Other columns are ignored, and an
     empty table gives an empty result.
     """
+    named = F.nullif(F.col(speaker).cast("string"), F.lit(""))
     turns = conversations.select(
         F.col("conv_id").cast("long").alias("conv_id"),
         F.coalesce(F.col("turn").cast("long"), F.lit(_AFTER_ALL)).alias("turn"),
-        F.coalesce(F.nullif(F.col(speaker).cast("string"), F.lit("")), F.lit(UNKNOWN)).alias("speaker"),
+        F.coalesce(named, F.lit(UNKNOWN)).alias("speaker"),
         or_empty().alias("text"),
     ).withColumn("text_hash", F.xxhash64("speaker", "text"))
     segments = materialise(_segments(turns, max_chars, max_turns))
@@ -110,4 +111,6 @@ def rotate(
     cast = segments.where(F.col("speaker") != SYSTEM).select("conv_id", "speaker").distinct()
     seen = null_safe_join(gathered, cast.toDF("conv_id", "participant"), ["conv_id"], "inner")
     rendered = F.inline(F.array(template.render(F.col("turns"), F.col("participant"))))
-    return seen.select("conv_id", "participant", "segment", F.size("turns").alias("n_turns"), rendered)
+    return seen.select(
+        "conv_id", "participant", "segment", F.size("turns").alias("n_turns"), rendered
+    )

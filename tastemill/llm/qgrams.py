@@ -10,7 +10,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tastemill.llm.batches import budgeted, offsets_of, owners, run_starts, spread
+from tastemill.llm.batches import run_starts
+from tastemill.vectors.arrays import budgeted, offsets_of, owners, spread
 
 _SLOT_BITS = 22
 _MULTIPLIER = np.uint32(0x9E3779B1)

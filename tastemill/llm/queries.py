@@ -30,7 +30,7 @@ def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def site_aware_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's quality. Documents have no URL: the source is the host, the language the path."""
+    """Every document's quality; lacking a URL, its source is the host and its language the path."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     judged = site_quality.classify(docs, labels, host=F.col("source"), path=F.col("lang"))
     return judged.select(
@@ -120,6 +120,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint of 3-word shingles, and its group under links of 2 bits."""
-    found = simhash.near_duplicates(read_table(spark, folder, "documents"), shingle_words=3, radius=2)
+    found = simhash.near_duplicates(
+        read_table(spark, folder, "documents"), shingle_words=3, radius=2
+    )
     fingerprint = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
     return found.select("doc_id", fingerprint, "component_id")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.llm.batches import offsets_of, run_starts, spread, text_blocks
+from tastemill.llm.batches import run_starts, text_blocks
 from tastemill.llm.bit_planes import linked_roots
 from tastemill.llm.corpus import DOCUMENT_KEY, keyed_rows, keyed_texts
 from tastemill.llm.lookups import null_safe_join, sieve
@@ -24,6 +24,7 @@ from tastemill.operators.components import connected_components
 from tastemill.operators.ranking import first_per_key
 from tastemill.operators.skew import skew_join
 from tastemill.scratch import materialise
+from tastemill.vectors.arrays import offsets_of, spread
 
 BITS = 64
 _TEXT_BYTES = 1 << 18
@@ -62,7 +63,9 @@ def majority_bits(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel()
 
 
-def _fingerprint_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _fingerprint_batches(
+    batches: Iterator[pa.RecordBatch], length: int
+) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, _TEXT_BYTES):
         found = majority_bits(*shingle_hashes(Words.of(block["text"]), length))
         yield block.select(DOCUMENT_KEY).append_column("fingerprint", pa.array(found))

@@ -41,7 +41,7 @@ def _features() -> list[Column]:
 
 @dataclass(frozen=True)
 class Classifier:
-    """A logistic regression on :mod:`signals`, learnt where ``base_rate`` of the labels were good."""
+    """A logistic regression on :mod:`signals`, and the share of good labels that it saw."""
 
     intercept: float
     weights: np.ndarray
@@ -101,7 +101,9 @@ def with_site_priors(scored: DataFrame) -> DataFrame:
     """
     totals = [F.count("*").alias("n"), F.sum("own").alias("good")]
     paths = materialise(scored.groupBy("host", "path").agg(*totals))
-    hosts = materialise(paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("good").alias("good")))
+    hosts = materialise(
+        paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
+    )
     overall = hosts.agg(F.expr("coalesce((sum(good) + 1) / (sum(n) + 2), 0.5D)")).first()[0]
     for_host, for_path = prior_strength(hosts, []), prior_strength(paths, ["host"])
 

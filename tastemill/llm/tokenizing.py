@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tastemill.llm.batches import offsets_of
+from tastemill.vectors.arrays import offsets_of
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 REMEMBERED_WORDS = 1 << 20

@@ -18,16 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.llm import crf
-from tastemill.llm.batches import (
-    list_array,
-    mix,
-    offsets_of,
-    owners,
-    run_starts,
-    runs_of,
-    spread,
-    text_blocks,
-)
+from tastemill.llm.batches import run_starts, runs_of, text_blocks
 from tastemill.llm.corpus import or_empty, sampled_labels, texts
 from tastemill.llm.expressions import sigmoid
 from tastemill.llm.fitting import fit_logistic
@@ -37,6 +28,7 @@ from tastemill.llm.simhash import shingle_hashes
 from tastemill.llm.words import Words
 from tastemill.operators.skew import skew_join
 from tastemill.scratch import materialise
+from tastemill.vectors.arrays import mix, offsets_of, owners, spread, to_lists
 
 FEATURE_BITS = 22
 PREFIXES = (4, 5, 6, 7)
@@ -107,7 +99,7 @@ class Tokens:
         text = np.searchsorted(self.offsets, firsts, "right") - 1
         borders = [self.starts[firsts], self.ends[firsts + lengths - 1]] - self.text_starts[text]
         spans = pa.StructArray.from_arrays(list(borders), ["start", "end"])
-        return list_array(spans, np.bincount(text, minlength=len(self.offsets) - 1))
+        return to_lists(spans, np.bincount(text, minlength=len(self.offsets) - 1))
 
 
 def _tokenized(
@@ -140,7 +132,9 @@ def _originality(labelled: DataFrame) -> DataFrame:
     return shared.groupBy("doc_id").agg((1 / F.median("count")).alias("weight"))
 
 
-def _form_batches(batches: Iterator[pa.RecordBatch], folding: Broadcast) -> Iterator[pa.RecordBatch]:
+def _form_batches(
+    batches: Iterator[pa.RecordBatch], folding: Broadcast
+) -> Iterator[pa.RecordBatch]:
     for block, tokens in _tokenized(batches, folding):
         weight, toxic = block["weight"].to_numpy(), block["label"].to_numpy(zero_copy_only=False)
         for forms in tokens.forms:
@@ -178,12 +172,14 @@ def _span_batches(
 
 
 def label_tokens(labelled: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Turn a bounded sample of ``doc_id``, ``text`` and a boolean ``label`` into labelled ``spans``.
+    """Turn a bounded sample of ``doc_id``, ``text`` and a boolean ``label`` into ``spans``.
 
     Clean documents get no span. Toxic ones in which no telling word is found are left out.
     """
     folding = labelled.sparkSession.sparkContext.broadcast(folding_table())
-    mark = partial(_span_batches, folding=folding, telling=_telling_forms(labelled, folding, settings))
+    mark = partial(
+        _span_batches, folding=folding, telling=_telling_forms(labelled, folding, settings)
+    )
     toxic = labelled.where("label").select("doc_id", "text")
     marked = toxic.mapInArrow(mark, f"doc_id long, text string, spans {_SPANS}")
     clean = labelled.where("NOT label").select("doc_id", "text", F.array().cast(_SPANS))
@@ -210,8 +206,8 @@ def _window_batches(
         yield pa.record_batch(
             {
                 "drawn": drawn[taken],
-                "features": list_array(features.ravel(), lengths * len(tokens.forms)),
-                "tags": list_array(tags[words], lengths),
+                "features": to_lists(features.ravel(), lengths * len(tokens.forms)),
+                "tags": to_lists(tags[words], lengths),
             }
         )
 

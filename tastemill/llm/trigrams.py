@@ -25,7 +25,7 @@ _MAX_SPELLINGS = 16
 
 @dataclass(frozen=True)
 class Query:
-    """Holds if all its ``terms`` do, or with ``any_of`` if one does; they are trigrams or queries."""
+    """Holds if all its ``terms``, trigrams or queries, do; with ``any_of``, if one does."""
 
     terms: frozenset["Query | str"] = frozenset()
     any_of: bool = False

@@ -78,7 +78,13 @@ def test_pages_survive_the_round_trip(spark, tmp_path):
     tricky, large, small = "é\r\n\r\nWARC/1.1\r\n" * 9, "é" * 50, "é" * 49 + "e"
     rows = [(at, f"http://hot.example/{at}", tricky) for at in range(40, 9, -1)]
     rows += [(1, None, None), (2, "", ""), (3, "http://a.example/é b\r\nX: y", prose(1, 60_000))]
-    rows += [(4, "u", small), (5, "u", small), (7, "u", large), *[(6, "u", large)] * 2, (None, "u", large)]
+    rows += [
+        (4, "u", small),
+        (5, "u", small),
+        (7, "u", large),
+        *[(6, "u", large)] * 2,
+        (None, "u", large),
+    ]
     packages = write_packages(pages(spark, rows), str(tmp_path / "new folder"), package_bytes=2000)
     entries = reader.index_entries(packages, range_bytes=500)
     read = reader.read_records(entries, range_bytes=1000)
@@ -106,18 +112,26 @@ def test_foreign_packages_and_unreadable_entries(spark, tmp_path):
     plain = b"WARC/1.0\r\nwarc-type:\r\n resource\r\nContent-Length: 5\r\n\r\nplain\r\n\r\n"
 
     def line(filename: str, offset: int, length: int) -> bytes:
-        return f"key 1 {json.dumps(dict(filename=filename, offset=offset, length=length))}\n".encode()
+        entry = json.dumps({"filename": filename, "offset": offset, "length": length})
+        return f"key 1 {entry}\n".encode()
 
-    unreadable = [line("a.warc.gz", 1, 20), line("a.warc.gz", 9, 999), line("c.warc", 0, 9), b"junk"]
+    unreadable = [
+        line("a.warc.gz", 1, 20), line("a.warc.gz", 9, 999), line("c.warc", 0, 9), b"junk"
+    ]
+    blocks = [b"!meta 0 {}\n", line("a.warc.gz", 0, len(packed))]
     members = {
         "archive/a.warc.gz": packed,
         "archive/b.warc": b"skip" + plain,
         "archive/c.warc": plain,
-        "indexes/a.cdx.gz": gzip.compress(b"!meta 0 {}\n") + gzip.compress(line("a.warc.gz", 0, len(packed))),
+        "indexes/a.cdx.gz": b"".join(map(gzip.compress, blocks)),
         "indexes/b.cdx": b"".join([line("b.warc", 4, len(plain)), *unreadable]),
     }
-    (tmp_path / "a b.wacz").write_bytes(zipped(members, deflated=["indexes/b.cdx", "archive/c.warc"]))
-    found = reader.read_records(reader.index_entries(reader.find_packages(spark, f"{tmp_path}/*.wacz")))
+    (tmp_path / "a b.wacz").write_bytes(
+        zipped(members, deflated=["indexes/b.cdx", "archive/c.warc"])
+    )
+    found = reader.read_records(
+        reader.index_entries(reader.find_packages(spark, f"{tmp_path}/*.wacz"))
+    )
     outcomes = found.selectExpr("record_type", "string(payload)", "error IS NOT NULL").collect()
     intact = [("resource", "packed", False), ("resource", "plain", False)]
     assert in_any_order(outcomes) == in_any_order([*intact, *[(None, None, True)] * 4])
@@ -125,4 +139,5 @@ def test_foreign_packages_and_unreadable_entries(spark, tmp_path):
 
 def test_no_pages(spark, tmp_path):
     packages = write_packages(pages(spark, []), str(tmp_path / "archives"))
-    assert reader.payload_summary(reader.read_records(reader.index_entries(packages))).collect() == []
+    read = reader.read_records(reader.index_entries(packages))
+    assert reader.payload_summary(read).collect() == []

@@ -5,9 +5,9 @@ import pyarrow as pa
 import pytest
 
 from tastemill.llm import qgrams
-from tastemill.llm.batches import offsets_of
 from tastemill.llm.decontamination import contamination, drop_contaminated, find_matches
 from tastemill.llm.qgrams import PassageIndex, Tolerance, summarise
+from tastemill.vectors.arrays import offsets_of
 from tests.llm.helpers import documents, in_any_order, prose, table, with_odd_rows
 
 ITEMS = [(10, prose(1000, 40)), (11, prose(1001, 60)), (12, "Which river runs through Zoëville?")]

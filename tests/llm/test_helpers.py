@@ -28,7 +28,9 @@ def test_spans_of_every_length_hash_as_xxh64_does():
 @settings(deadline=None)
 def test_words_are_split_at_ascii_white_space_only(texts):
     words = Words.of(pa.array(["skipped", *texts])[1:])
-    spelt = [words.content[a : a + n].tobytes().decode() for a, n in zip(words.starts, words.lengths)]
+    spelt = [
+        words.content[a : a + n].tobytes().decode() for a, n in zip(words.starts, words.lengths)
+    ]
     found = [spelt[low:high] for low, high in zip(words.offsets, words.offsets[1:])]
     assert found == [split_words(text, lower=True) for text in texts]
 
@@ -41,7 +43,9 @@ def test_running_sums_of_arrays_of_any_length(spark):
 
 
 def test_a_running_total_spans_ranges_even_within_a_hot_key(spark):
-    rows = spark.range(600).selectExpr("if(id % 3 = 0, 7, id % 50 - 20) AS key", "id", "id % 5 AS n")
+    rows = spark.range(600).selectExpr(
+        "if(id % 3 = 0, 7, id % 50 - 20) AS key", "id", "id % 5 AS n"
+    )
     placed = running_total(rows, [F.col("key"), F.col("id")], F.col("n"))
     found = sorted(placed.withColumn("task", F.spark_partition_id()).collect())
     assert [row.before for row in found] == list(accumulate((r.n for r in found), initial=0))[:-1]

@@ -57,7 +57,9 @@ class BruteModel:
         for text in texts:
             tokens = [END, *self.tokens(text)]
             ends = range(2, len(tokens) + 1)
-            self.counts.update(tuple(tokens[at - n : at]) for at in ends for n in (1, 2, 3) if n <= at)
+            self.counts.update(
+                tuple(tokens[at - n : at]) for at in ends for n in (1, 2, 3) if n <= at
+            )
         self.words = [gram[0] for gram in self.counts if len(gram) == 1]
         self.total = sum(self.counts[word,] for word in self.words)
 

@@ -16,7 +16,9 @@ from tests.llm.helpers import ODD_TEXTS, documents, prose, with_odd_rows
 
 
 def plain_ids(texts: list[str | None], path: str) -> list[list[int]]:
-    encoded = Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)
+    encoded = Tokenizer.from_file(path).encode_batch(
+        [t or "" for t in texts], add_special_tokens=False
+    )
     return [each.ids for each in encoded]
 
 
@@ -65,9 +67,13 @@ def test_sequences_are_full_and_give_back_every_document(spark):
 def test_documents_on_one_topic_lie_together_in_any_partitioning(spark):
     draw = np.random.default_rng(0)
     topics = [prose(topic, 6).split() for topic in range(10)]
-    docs = documents(spark, [(at, " ".join(draw.choice(topics[at % 10], 300))) for at in range(200)])
+    docs = documents(
+        spark, [(at, " ".join(draw.choice(topics[at % 10], 300))) for at in range(200)]
+    )
     orders = [
-        pack(docs.repartition(n), vocabulary_path()).where("start = 0").orderBy("sequence_id", "offset")
+        pack(docs.repartition(n), vocabulary_path()).where("start = 0").orderBy(
+            "sequence_id", "offset"
+        )
         for n in (1, 3)
     ]
     one, other = (order.select("doc_id").toArrow()["doc_id"].to_numpy() for order in orders)

@@ -16,7 +16,9 @@ def learnt(row) -> list[str]:
 
 
 def test_each_participant_becomes_the_assistant_once(spark):
-    rows = [(1, 2, "bo", "Hé 😀"), (1, 0, "system", "Be kind"), (1, 1, "al", "Hi"), (1, 3, "cy", "Yo")]
+    rows = [
+        (1, 2, "bo", "Hé 😀"), (1, 0, "system", "Be kind"), (1, 1, "al", "Hi"), (1, 3, "cy", "Yo")
+    ]
     found = rotate(turns(spark, [*rows, (1, 4, "bo", "Bye")])).collect()
     views = {row.participant: row for row in found}
     assert views["bo"].text == (
@@ -60,7 +62,9 @@ def test_a_dialogue_with_a_third_of_the_rows_is_cut_into_segments_and_loses_noth
         own = [row for row in hot if row.participant == name]
         assert [row.segment for row in own] == list(range(6))
         assert sum(row.n_turns for row in own) == 90
-    assert sorted(text for row in hot for text in learnt(row)) == sorted(row[3] for row in rows[:90])
+    assert sorted(text for row in hot for text in learnt(row)) == sorted(
+        row[3] for row in rows[:90]
+    )
 
 
 def test_no_turns(spark):

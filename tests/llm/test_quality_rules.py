@@ -40,7 +40,9 @@ def test_counts_match_brute_force(spark):
     draw = random.Random(0)
     texts = ["".join(draw.choices(["a ", "b\n", "a\t", "# "], k=n)) for n in range(0, 120, 3)]
     nine = "a b c d e f g h i "
-    texts += ["a " * 8, "a " * 9, "x\n \n \nx\r\nx\n", nine * 2 + prose(1, 42), nine * 2 + prose(1, 41)]
+    texts += [
+        "a " * 8, "a " * 9, "x\n \n \nx\r\nx\n", nine * 2 + prose(1, 42), nine * 2 + prose(1, 41)
+    ]
     rows = with_odd_rows([*texts, prose(2, 19), prose(2, 20)])
     found = judge(documents(spark, rows)).select("doc_id", *COUNTS).collect()
     assert in_any_order(found) == in_any_order((at, *brute_counts(text)) for at, text in rows)

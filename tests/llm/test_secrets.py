@@ -74,7 +74,8 @@ def test_only_candidates_of_a_stored_index_are_verified(spark, tmp_path):
     docs = documents(spark, [(63, ACCESS), (64, f"{ACCESS} {HEX}"), (65, "AKI KIA")])
     trigrams.build_index(docs.where("doc_id <> 64")).write.parquet(str(tmp_path / "index"))
     found = scan(docs, index=spark.read.parquet(str(tmp_path / "index")))
-    assert dict(found.select("doc_id", "spans.kind").collect()) == {63: ["access"], 64: ["hex"], 65: []}
+    kinds = dict(found.select("doc_id", "spans.kind").collect())
+    assert kinds == {63: ["access"], 64: ["hex"], 65: []}
 
 
 def test_rules_that_all_scan_fully(spark):
@@ -92,7 +93,8 @@ def test_redaction_replaces_secrets_and_nothing_else(spark):
     cleaned = redact(docs)
     expected = [(at, changed.get(t, t), len(changed[t]) if t in changed else -1) for at, t in rows]
     assert cleaned.dtypes == docs.dtypes
-    assert in_any_order(cleaned.select("doc_id", "text", "n_chars").collect()) == in_any_order(expected)
+    found = cleaned.select("doc_id", "text", "n_chars").collect()
+    assert in_any_order(found) == in_any_order(expected)
 
 
 def test_no_documents(spark):

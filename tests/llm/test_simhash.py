@@ -60,7 +60,8 @@ def corpus() -> list[tuple]:
 def components_of(rows: list[tuple]) -> list[tuple]:
     prints = [brute_fingerprint(text) for _, text in rows]
     roots = brute_roots(np.array(prints, np.uint64), 2)
-    ids = [[at for (at, _), own in zip(rows, roots) if own == root and at is not None] for root in roots]
+    known = [(at, root) for (at, _), root in zip(rows, roots) if at is not None]
+    ids = [[at for at, own in known if own == root] for root in roots]
     return [(at, own, min(group, default=None)) for (at, _), own, group in zip(rows, prints, ids)]
 
 

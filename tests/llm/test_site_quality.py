@@ -46,7 +46,9 @@ def test_sparse_sites_shrink_and_large_ones_speak_for_themselves(spark):
 
 
 def test_unlabelled_documents_are_classified_and_their_site_counts(spark):
-    rows = [(at, text, "http://good.example/a/") for at, text in with_odd_rows(map(prose, range(80)))]
+    rows = [
+        (at, text, "http://good.example/a/") for at, text in with_odd_rows(map(prose, range(80)))
+    ]
     rows += [(at, junk(at), "http://spam.example/a/") for at in range(100, 160)]
     rows += [(200, prose(5), "http://spam.example/a/"), (201, prose(201), None)]
     known = [(at, int(at < 100)) for at in [*range(40), *range(100, 130)]]
@@ -61,6 +63,8 @@ def test_unlabelled_documents_are_classified_and_their_site_counts(spark):
 
 def test_no_labels_and_no_documents(spark):
     site = F.col("url"), F.col("url")
-    unlabelled = classify(pages(spark, [(1, prose(1), "a"), (2, None, "b")]), labels(spark, []), *site)
+    unlabelled = classify(
+        pages(spark, [(1, prose(1), "a"), (2, None, "b")]), labels(spark, []), *site
+    )
     assert [row.quality for row in unlabelled.collect()] == pytest.approx([0.5, 0.5])
     assert classify(pages(spark, []), labels(spark, [(1, 1)]), *site).collect() == []

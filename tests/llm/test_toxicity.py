@@ -42,13 +42,16 @@ def test_forward_backward_matches_enumeration(cohesion):
 
 
 def test_a_word_is_tagged_by_its_neighbour(spark):
-    texts = [("you absolute grxblat", [(4, 20)]), ("an absolute delight", []), ("so grxblat", [(3, 10)])]
+    texts = [
+        ("you absolute grxblat", [(4, 20)]), ("an absolute delight", []), ("so grxblat", [(3, 10)])
+    ]
     rows = [(at, *texts[at % 3]) for at in range(90)] + [(90, None, None)]
     schema = "doc_id long, text string, spans array<struct<start: long, end: long>>"
     field = toxicity.train_field(spark.createDataFrame(rows, schema))
     docs = documents(spark, [(0, "an Absolute grxblat!"), (1, "you absolute delight")])
     assert field.cohesion > 0
-    assert dict(toxicity.tag(docs, field).select("doc_id", "spans").collect()) == {0: [(3, 19)], 1: []}
+    spans = dict(toxicity.tag(docs, field).select("doc_id", "spans").collect())
+    assert spans == {0: [(3, 19)], 1: []}
 
 
 def test_held_out_documents_are_scored_and_their_insults_located(spark):
