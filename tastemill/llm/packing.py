@@ -6,6 +6,7 @@ to end in that order and cut at every multiple of the sequence length. Only the
 needs padding, and the result doesn't depend on the partitioning.
 """
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -118,6 +119,19 @@ def pack(
     )
 
 
+def _id_checksums(tokens: pa.Array, lengths: pa.Array) -> pa.Array:
+    sums = (
+        zlib.crc32(np.frombuffer(piece, f"<u{len(piece) // length}").astype("<u4"))
+        for piece, length in zip(tokens.tolist(), lengths.tolist())
+    )
+    return pa.array(sums, pa.int64())
+
+
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Add ``ids_crc32``, the CRC-32 of a piece's ids as 32-bit integers, for a loader to verify."""
+    return pieces.withColumn("ids_crc32", F.arrow_udf(_id_checksums, "long")("tokens", "length"))
+
+
 def sequences(pieces: DataFrame) -> DataFrame:
     """One row per sequence of :func:`pack`, for a trainer: its ``tokens``, unpadded, and its
     ``pieces`` in order, whose offsets tell where attention should start afresh."""

@@ -1,9 +1,5 @@
 """Each corpus operator applied to its whole table in a folder, with production settings."""
 
-import zlib
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,22 +41,11 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return reader.payload_summary(reader.read_records(reader.index_entries(packages)))
 
 
-def _id_checksums(tokens: pa.Array, lengths: pa.Array) -> pa.Array:
-    """The CRC-32 of each piece's ids, widened to 32 bits."""
-    sums = (
-        zlib.crc32(np.frombuffer(piece, f"<u{len(piece) // length}").astype("<u4"))
-        for piece, length in zip(tokens.tolist(), lengths.tolist())
-    )
-    return pa.array(sums, pa.int64())
-
-
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum."""
     pieces = packing.pack(read_table(spark, folder, "documents"), vocabulary_path())
-    checksum = F.arrow_udf(_id_checksums, "long")("tokens", "length").alias("ids_crc32")
-    return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "curve_key"
-    )
+    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    return packing.with_checksums(pieces).select(*columns, "curve_key")
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
