@@ -34,7 +34,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents, and cut them into the pieces of sequences of 2,048 tokens."""
-    return packing.pack(docs, vocabulary_path())
+    return packing.with_checksums(packing.pack(docs, vocabulary_path()))
 
 
 STAGES = [
