@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tastemill.scratch import materialise
 
 # The filter has this many 64-bit words at most, which bounds what is broadcast.
-FILTER_WORDS = 1 << 22
+FILTER_WORDS = 1 << 20
 
 
 def sieve(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
