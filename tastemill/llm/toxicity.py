@@ -6,7 +6,7 @@ and marks them there. Features are hashes of a word and its prefixes, so the fie
 recognises forms that it has never seen.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -28,7 +28,7 @@ from tastemill.llm.simhash import shingle_hashes
 from tastemill.llm.words import Words
 from tastemill.operators.skew import skew_join
 from tastemill.scratch import materialise
-from tastemill.vectors.arrays import mix, offsets_of, owners, spread, to_lists
+from tastemill.vectors.arrays import mix, offsets_of, owners, runs, spread, to_lists
 
 FEATURE_BITS = 22
 PREFIXES = (4, 5, 6, 7)
@@ -93,6 +93,10 @@ class Tokens:
         """The field's features, a column per word."""
         return (self.forms & (1 << FEATURE_BITS) - 1).astype(np.int32)
 
+    def among(self, forms: pd.Index) -> np.ndarray:
+        """Whether each word, or a prefix of it, is one of ``forms``."""
+        return (forms.get_indexer(self.forms.ravel()) >= 0).reshape(self.forms.shape).any(axis=0)
+
     def spans(self, tagged: np.ndarray) -> pa.Array:
         """For each text, where its runs of tagged words start and end."""
         firsts, lengths = runs_of(tagged, self.offsets)
@@ -140,19 +144,26 @@ def _form_batches(
         for forms in tokens.forms:
             numbers, distinct = pd.factorize(forms)
             pairs = np.sort(numbers * len(block) + tokens.texts())
-            form, text = np.divmod(pairs[run_starts(pairs)], len(block))
-            totals = (np.bincount(form, own[text]) for own in (weight * toxic, weight * ~toxic))
-            columns = [distinct, *(total.astype(float) for total in totals)]
-            yield pa.record_batch(columns, ["form", "toxic", "clean"])
+            starts, occurrences = runs(pairs)
+            for times in (1, 2):
+                form, text = np.divmod(pairs[starts[occurrences >= times]], len(block))
+                firsts = run_starts(form)
+                totals = (np.add.reduceat((weight * own)[text], firsts) for own in (toxic, ~toxic))
+                columns = [distinct[form[firsts]], np.full(len(firsts), times), *totals]
+                yield pa.record_batch(columns, ["form", "times", "toxic", "clean"])
+
 
+def telling_forms(labelled: DataFrame, settings: Settings = Settings()) -> pd.Index:
+    """The hashes of the words and prefixes that only toxic texts use, or use twice, beyond chance.
 
-def _telling_forms(labelled: DataFrame, folding: Broadcast, settings: Settings) -> np.ndarray:
-    """The hashes of the words and prefixes that are confined to toxic texts beyond chance."""
+    ``labelled`` is a bounded sample of ``doc_id``, ``text`` and a boolean ``label``.
+    """
     weighted = labelled.join(F.broadcast(materialise(_originality(labelled))), "doc_id")
     share = "coalesce((sum(if(label, weight, 0)) + 1) / (sum(weight) + 2), 0.5D)"
     base_rate = weighted.agg(F.expr(share)).first()[0]
-    count = partial(_form_batches, folding=folding)
-    counted = weighted.mapInArrow(count, "form long, toxic double, clean double").groupBy("form")
+    count = partial(_form_batches, folding=ship(labelled.sparkSession, folding_table()))
+    counted = weighted.mapInArrow(count, "form long, times long, toxic double, clean double")
+    counted = counted.groupBy("form", "times")
     totals = counted.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     precision = F.expr("toxic / (toxic + clean)")
     evidence = F.col("toxic") * F.log(precision / base_rate) + F.coalesce(
@@ -160,26 +171,23 @@ def _telling_forms(labelled: DataFrame, folding: Broadcast, settings: Settings)
     )
     telling = totals.where((precision >= settings.precision) & (evidence >= settings.evidence))
     strongest = telling.orderBy(evidence.desc(), "form").limit(settings.max_forms)
-    return strongest.toArrow()["form"].to_numpy()
+    return pd.Index(strongest.toArrow()["form"].to_numpy()).unique()
 
 
 def _span_batches(
-    batches: Iterator[pa.RecordBatch], folding: Broadcast, telling: np.ndarray
+    batches: Iterator[pa.RecordBatch], folding: Broadcast, telling: pd.Index
 ) -> Iterator[pa.RecordBatch]:
     for block, tokens in _tokenized(batches, folding):
-        found = pd.Index(telling).get_indexer(tokens.forms.ravel()).reshape(tokens.forms.shape)
-        yield block.append_column("spans", tokens.spans((found >= 0).any(axis=0)))
+        yield block.append_column("spans", tokens.spans(tokens.among(telling)))
 
 
-def label_tokens(labelled: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Turn a bounded sample of ``doc_id``, ``text`` and a boolean ``label`` into ``spans``.
+def label_tokens(labelled: DataFrame, telling: pd.Index) -> DataFrame:
+    """Turn each document's ``label`` into ``spans``: in a toxic one, its ``telling`` words.
 
     Clean documents get no span. Toxic ones in which no telling word is found are left out.
     """
-    folding = labelled.sparkSession.sparkContext.broadcast(folding_table())
-    mark = partial(
-        _span_batches, folding=folding, telling=_telling_forms(labelled, folding, settings)
-    )
+    folding = ship(labelled.sparkSession, folding_table())
+    mark = partial(_span_batches, folding=folding, telling=telling)
     toxic = labelled.where("label").select("doc_id", "text")
     marked = toxic.mapInArrow(mark, f"doc_id long, text string, spans {_SPANS}")
     clean = labelled.where("NOT label").select("doc_id", "text", F.array().cast(_SPANS))
@@ -187,7 +195,7 @@ def label_tokens(labelled: DataFrame, settings: Settings = Settings()) -> DataFr
 
 
 def _window_batches(
-    batches: Iterator[pa.RecordBatch], folding: Broadcast, rates: tuple[float, float]
+    batches: Iterator[pa.RecordBatch], folding: Broadcast, rates: tuple, suspects: pd.Index
 ) -> Iterator[pa.RecordBatch]:
     for block, tokens in _tokenized(batches, folding):
         spans, text = block["spans"].flatten(), tokens.texts()
@@ -199,7 +207,8 @@ def _window_batches(
         firsts = np.flatnonzero(places % _WINDOW_TOKENS == 0)
         lengths = np.diff(np.append(firsts, len(text)))
         drawn = mix(mix(block["seed"].to_numpy())[text[firsts]] ^ mix(places[firsts])) / 2.0**64
-        drawn /= np.where(np.logical_or.reduceat(tags, firsts), rates[1], rates[0])
+        instructive = np.logical_or.reduceat(tags | tokens.among(suspects), firsts)
+        drawn /= np.where(instructive, rates[1], rates[0])
         taken = drawn < 1
         words, lengths = spread(firsts[taken], lengths[taken]), lengths[taken]
         features = tokens.features()[:, words].T
@@ -212,11 +221,14 @@ def _window_batches(
         )
 
 
-def train_field(tagged: DataFrame, settings: Settings = Settings()) -> crf.Crf:
+def train_field(
+    tagged: DataFrame, settings: Settings = Settings(), suspects: Sequence[int] = ()
+) -> crf.Crf:
     """Fit the field to rows of ``doc_id``, ``text`` and ``spans`` (start and end, in code points).
 
     A word is toxic if it overlaps a span. At most ``max_windows`` short windows of words reach the
-    fit, drawn by hash so that up to a quarter hold a toxic word.
+    fit, drawn by hash so that up to a quarter hold a toxic word or a harmless use of one of the
+    ``suspects``, which are forms.
     """
     rows = tagged.select(
         F.xxhash64("doc_id", "text").alias("seed"),
@@ -227,8 +239,8 @@ def train_field(tagged: DataFrame, settings: Settings = Settings()) -> crf.Crf:
     windows = (characters or 0) / _WINDOW_TOKENS / _CHARACTERS_PER_WORD
     quarter = settings.max_windows / 4
     rates = (3 * quarter / max(windows, 1), quarter / max(spans or 0, 1))
-    folding = tagged.sparkSession.sparkContext.broadcast(folding_table())
-    draw = partial(_window_batches, folding=folding, rates=rates)
+    folding = ship(tagged.sparkSession, folding_table())
+    draw = partial(_window_batches, folding=folding, rates=rates, suspects=pd.Index(suspects, int))
     drawn = rows.mapInArrow(draw, "drawn double, features array<int>, tags array<boolean>")
     sample = drawn.orderBy("drawn").limit(settings.max_windows).toArrow()
 
@@ -291,7 +303,8 @@ def train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -
     present = labels.select("doc_id", "toxic").join(docs.select("doc_id"), "doc_id", "semi")
     sample = materialise(sampled_labels(present, "toxic", settings.max_labelled))
     labelled = materialise(_valid_texts(docs).join(F.broadcast(sample), "doc_id"))
-    field = train_field(label_tokens(labelled, settings), settings)
+    telling = telling_forms(labelled, settings)
+    field = train_field(label_tokens(labelled, telling), settings, telling)
 
     tagged = tag(labelled, field).join(F.broadcast(sample), "doc_id").groupBy("doc_id", "label")
     table = tagged.agg(F.max(F.array(*_summary())).alias("summary")).toArrow().sort_by("doc_id")
