@@ -25,6 +25,25 @@ def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     return perspectives.rotate(read_table(spark, folder, "conversations"))
 
 
+# For dialogues of one segment, with distinct turn numbers and without nulls or markers.
+CHAT_PERSPECTIVES_SQL = """
+WITH messages AS (
+    SELECT *, '<|im_start|>' || CASE role WHEN 'system' THEN role WHEN participant THEN 'assistant'
+                                ELSE 'user name=' || role END
+              || chr(10) || text || '<|im_end|>' || chr(10) AS message
+    FROM conversations
+    JOIN (SELECT DISTINCT conv_id, role AS participant FROM conversations WHERE role <> 'system')
+    USING (conv_id)),
+placed AS (
+    SELECT *, sum(length(message)) OVER (PARTITION BY conv_id, participant ORDER BY turn) AS after
+    FROM messages)
+SELECT conv_id, participant, 0 AS segment, count(*) AS n_turns,
+       string_agg(message, '' ORDER BY turn) AS text,
+       list([after - 1 - length(text || '<|im_end|>'), after - 1] ORDER BY turn)
+           FILTER (role = participant) AS loss_spans
+FROM placed GROUP BY conv_id, participant"""
+
+
 def site_aware_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality; lacking a URL, its source is the host and its language the path."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
@@ -41,6 +60,14 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return reader.payload_summary(reader.read_records(reader.index_entries(packages)))
 
 
+ARCHIVED_PAGES_SQL = """
+SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
+       if(payload_bytes >= 100 AND first_id < page_id, 'revisit', 'response') AS record_type,
+       if(record_type = 'revisit', first_id, NULL) AS refers_to
+FROM (SELECT page_id, coalesce(html, '') AS payload, min(page_id) OVER (PARTITION BY html) first_id
+      FROM pages)"""
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum."""
     pieces = packing.pack(read_table(spark, folder, "documents"), vocabulary_path())
