@@ -100,8 +100,9 @@ def candidate_buckets(distinct: DataFrame, radius: int, bucket_rows: int) -> Dat
         sizes = materialise(dealt.groupBy(*_BUCKET).count().where("count > 1"))
         sized, crowded = skew_join(dealt, sizes, *_BUCKET), F.col("count") > bucket_rows
         settled.append(sized.where(~crowded).select(*_BUCKET, "fingerprint"))
-        members = sized.where(crowded)
         masks = [row.mask for row in sizes.where(crowded).select("mask").distinct().collect()]
+        if masks:
+            members = materialise(sized.where(crowded).select("fingerprint", "mask"))
     return reduce(DataFrame.union, settled)
 
 
