@@ -1,7 +1,8 @@
 """Word ids by frequency, and texts as blocks of such ids.
 
 The vocabulary is a table, with no limit on its size. Its commonest words, a fixed number, are
-broadcast and looked up in place. The rare ones are looked up by a join, which has no hot key.
+broadcast and looked up in place. The rare ones, among which there is no hot key, go in lists to
+the part of the vocabulary that has their range of hashes.
 """
 
 from collections.abc import Iterator
@@ -11,6 +12,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +24,9 @@ from tastemill.llm.ordering import running_total
 from tastemill.llm.shipping import ship
 from tastemill.llm.storage import shuffles_removed
 from tastemill.llm.words import Words
-from tastemill.operators.skew import skew_join
+from tastemill.operators.skew import hash_block
 from tastemill.scratch import materialise, scratch_path, scratch_scope
-from tastemill.vectors.arrays import offsets_of, to_lists
+from tastemill.vectors.arrays import list_lengths, locate, offsets_of, runs, to_lists
 
 UNKNOWN = 0
 COMMON_WORDS = 1 << 20
@@ -33,6 +35,7 @@ ADDED_COUNT = 0.1
 END_HASH = 0
 
 _BLOCK_BYTES = 4 << 20
+_WORDS_PER_PART = 1 << 17
 _HASHED_AT_ONCE = 1 << 18
 _PER_TEXT = "doc_ids array<long>, n_tokens array<long>"
 _BLOCKS = f"block long, {_PER_TEXT}, n_known array<long>, unigram_scores array<double>, ids binary"
@@ -110,16 +113,48 @@ def _draft_batches(
         yield pa.record_batch([*lists, packed], ["doc_ids", "n_tokens", "rare", "ids"])
 
 
+def _ask_batches(batches: Iterator[pa.RecordBatch], shift: int) -> Iterator[pa.RecordBatch]:
+    """Cut each block's sorted ``rare`` words into a list per ``part`` of the vocabulary."""
+    for row in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
+        words = row["rare"].flatten().to_numpy()
+        starts, lengths = runs(words >> shift)
+        block = np.full(len(starts), row["block"][0].as_py())
+        lists = [words[starts] >> shift, block, to_lists(words, lengths)]
+        yield pa.record_batch(lists, ["part", "block", "words"])
+
+
+def _look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
+    rows = locate(pc.list_flatten(asked["words"]), known["word"])
+    ids = np.append(known["id"].to_numpy(), UNKNOWN)[rows]
+    found = to_lists(ids, list_lengths(asked["words"]))
+    return asked.select(["part", "block"]).append_column("ids", found)
+
+
+def _rare_ids(drafts: DataFrame, rare: DataFrame, n_rare: int) -> DataFrame:
+    """Per ``block`` with rare words, the ids ``found`` for them, in their order."""
+    shift = 63 - (n_rare // _WORDS_PER_PART).bit_length()
+    ask = partial(_ask_batches, shift=shift)
+    asked = drafts.select("block", "rare")
+    asked = asked.mapInArrow(ask, "part long, block long, words array<long>")
+    # A part is asked by a bounded number of words at a time, however many are unknown.
+    n_asked = drafts.agg(F.sum(F.size("rare"))).first()[0] or 0
+    slices = (n_asked >> 64 - shift) // (8 * _WORDS_PER_PART) + 1
+    asked = asked.withColumn("slice", hash_block("block", slices))
+    every_slice = F.explode(F.sequence(F.lit(0), F.lit(slices - 1).cast("long"))).alias("slice")
+    known = rare.select(F.shiftright("word", shift).alias("part"), every_slice, "word", "id")
+    together = asked.groupBy("part", "slice").cogroup(known.groupBy("part", "slice"))
+    answers = together.applyInArrow(_look_up, "part long, block long, ids array<long>")
+    in_order = F.sort_array(F.collect_list(F.struct("part", "ids")))
+    return answers.groupBy("block").agg(F.flatten(in_order["ids"]).alias("found"))
+
+
 def _final_batches(
     batches: Iterator[pa.RecordBatch], n_common: int, unigrams: Broadcast
 ) -> Iterator[pa.RecordBatch]:
     for row in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
         ids, whole = varints.unpack(row["ids"])
-        found = row["found"].flatten()
-        rare_ids = np.full(row["n_rare"][0].as_py(), UNKNOWN)
-        rare_ids[found.field("place").to_numpy()] = found.field("id").to_numpy()
         rare = np.flatnonzero(ids > n_common)
-        ids[rare] = rare_ids[ids[rare] - n_common - 1]
+        ids[rare] = row["found"].flatten().to_numpy()[ids[rare] - n_common - 1]
 
         counts = unigrams.value.count(ids)
         firsts = offsets_of(row["n_tokens"].flatten().to_numpy())[:-1]
@@ -147,12 +182,8 @@ def encode(
     with shuffles_removed(spark), scratch_scope(spark):
         drafts = texts(docs).mapInArrow(draft, f"{_PER_TEXT}, rare array<long>, ids binary")
         drafts = materialise(drafts.withColumn("block", F.monotonically_increasing_id()))
-        asked = drafts.select("block", F.posexplode("rare").alias("place", "word"))
-        answered = skew_join(asked, vocabulary.where(F.col("id") > common_words), "word")
-        found = answered.groupBy("block").agg(
-            F.collect_list(F.struct("place", "id")).alias("found")
-        )
-        sized = drafts.withColumn("n_rare", F.size("rare")).drop("rare")
-        joined = sized.join(materialise(found).hint("merge"), "block", "left")
+        rare = vocabulary.where(F.col("id") > common_words)
+        found = materialise(_rare_ids(drafts, rare, unigrams.distinct - len(common)))
+        joined = drafts.drop("rare").join(found.hint("merge"), "block", "left")
         joined.mapInArrow(finish, _BLOCKS).write.parquet(path)
     return spark.read.schema(_BLOCKS).parquet(path)
