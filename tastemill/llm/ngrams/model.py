@@ -31,10 +31,10 @@ from tastemill.session import shuffle_partitions
 from tastemill.sources.files import Folder
 from tastemill.vectors.arrays import budgeted, mix, offsets_of, owners
 
-# These bound what the driver holds: a file name per shard, and a count per hot bigram.
+# These bound what is collected and broadcast: a file name per shard, and a count per hot bigram.
 MAX_SHARDS = 1 << 20
 _HOT_PER_SHARD = 8
-_QUERY_BYTES = 1 << 19
+_QUERY_BYTES = 1 << 21
 
 
 @dataclass(frozen=True)

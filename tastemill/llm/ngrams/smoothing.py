@@ -28,6 +28,8 @@ _ZERO_CODE = 170
 _ROOTS = np.arange(256) - _ZERO_CODE
 CODEBOOK = _ROOTS * np.abs(_ROOTS)
 
+_DESCENTS_AT_ONCE = 1 << 15
+
 
 def quantise(factors: np.ndarray) -> np.ndarray:
     """The codes of the logarithms of these positive numbers."""
@@ -82,10 +84,17 @@ class Smoothing:
 
         ``levels`` is empty for a shard in which training put nothing.
         """
+        order, units = np.argsort(grams[:, 0] << 32 ^ grams[:, 1]), np.zeros(len(grams), np.int64)
+        for start in range(0, len(grams), _DESCENTS_AT_ONCE):
+            part = order[start : start + _DESCENTS_AT_ONCE]
+            units[part] = self._descend(levels, grams.take(part, axis=0))
+        return units
+
+    def _descend(self, levels: list[trie.Level], grams: np.ndarray) -> np.ndarray:
         w, v, u = grams.T
         units, unseen = np.zeros(len(grams), np.int64), np.ones(len(grams), bool)
         if levels:
-            asking, nodes = levels[0].children(np.zeros(1, np.int64), w)
+            asking, nodes = levels[0].children(np.zeros_like(w), w)
             found, nodes = levels[1].children(nodes, v[asking])
             asking, codes = asking[found], levels[1].codes[nodes]
             found, nodes = levels[2].children(nodes, u[asking])

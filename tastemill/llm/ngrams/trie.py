@@ -10,9 +10,10 @@ from collections.abc import Sequence
 
 import numpy as np
 
+from tastemill.llm.batches import run_starts
 from tastemill.llm.ngrams import elias_fano
 from tastemill.llm.ngrams.elias_fano import EliasFano
-from tastemill.vectors.arrays import offsets_of
+from tastemill.vectors.arrays import offsets_of, runs
 
 
 def grow_level(
@@ -48,12 +49,21 @@ class Level:
         self.codes = codes.reshape(len(self._words), -1)
 
     def children(self, parents: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of the queries whose parent has that word as a child, and those children."""
-        first, stop = self._pointers[parents], self._pointers[parents + 1]
-        targets = words + np.where(first > 0, self._words[np.maximum(first - 1, 0)] + 1, 0)
-        nodes = np.minimum(self._words.successor(targets), stop - 1)
-        found = np.flatnonzero(self._words[nodes] == targets)
-        return found, nodes[found]
+        """The numbers of the queries whose parent has that word as a child, and those children.
+
+        Queries should be sorted: a run with one parent reads its context once, and a run of equal
+        queries is searched once.
+        """
+        distinct = run_starts(parents, words)
+        contexts, asking = runs(parents[distinct])
+        contexts = parents[distinct[contexts]]
+        first, stop = self._pointers[contexts], self._pointers[contexts + 1]
+        bases = np.where(first > 0, self._words[np.maximum(first - 1, 0)] + 1, 0)
+        targets = words[distinct] + np.repeat(bases, asking)
+        nodes = np.minimum(self._words.successor(targets), np.repeat(stop - 1, asking))
+        repeats = np.diff(distinct, append=len(words))
+        found = np.flatnonzero(np.repeat(self._words[nodes] == targets, repeats))
+        return found, np.repeat(nodes, repeats)[found]
 
 
 def open_levels(buffer) -> list[Level]:
