@@ -27,6 +27,10 @@ def test_from_files_to_recommendations(run, odd_folder, store, capsys):
     assert run(f"show ratings --source {out} --id {odd_tables.HOT_USER}") == 0
     assert str(odd_tables.HOT_USER) in capsys.readouterr().out
 
+    pairs = store.read("ratings").select("user_id", "item_id").distinct().count()
+    assert run(f"update {files} --output {out} --start-from {odd_folder}") == 0
+    assert store.read("ratings").count() == store.read("ratings_by_item").count() == pairs
+
 
 def test_merges_seed_their_tables_once(run, odd_folder, store, capsys):
     tables = f"--source {odd_folder} --output {store.root.path}"
