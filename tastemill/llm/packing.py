@@ -6,6 +6,7 @@ to end in that order and cut at every multiple of the sequence length. Only the
 needs padding, and the result doesn't depend on the partitioning.
 """
 
+import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,7 +27,7 @@ from tastemill.llm.tokenizing import Encoder
 from tastemill.scratch import materialise
 from tastemill.vectors.arrays import budgeted, mix, owners
 
-_TEXT_BYTES = 12 << 20
+_TEXT_BYTES = 8 << 20
 _CELLS_AT_ONCE = 1 << 18
 _TOKENIZED = "doc_id long, text_hash long, curve_key long, doc_tokens long, tokens binary"
 
@@ -64,6 +65,8 @@ class Curve:
 def _tokenize_batches(
     batches: Iterator[pa.RecordBatch], encoder: Broadcast, curve: Curve, end_id: int
 ) -> Iterator[pa.RecordBatch]:
+    # Spark has given this task one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     for block in text_blocks(batches, _TEXT_BYTES):
         ids, offsets = encoder.value.encode(block["text"])
         ended = np.insert(ids, offsets[1:], end_id)
@@ -73,6 +76,7 @@ def _tokenize_batches(
             "tokens": binary_array(ended, offsets + np.arange(len(offsets))),
         }
         yield pa.record_batch(columns)
+        pa.default_memory_pool().release_unused()
 
 
 def pack(

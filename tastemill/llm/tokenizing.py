@@ -12,7 +12,8 @@ from tastemill.vectors.arrays import offsets_of
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 REMEMBERED_WORDS = 1 << 20
-_WORDS_PER_CALL = 4096
+_MAX_REMEMBERED_BYTES = 32
+_WORDS_PER_CALL = 1024
 _SPACING_PROBE = " It's  42,\tsaid\r\nZoë. \v\f(a b) "
 
 
@@ -39,7 +40,7 @@ class Encoder:
         whole, *apart = self._encode(pa.array([_SPACING_PROBE, *_SPACING_PROBE.split()])).tolist()
         self._by_word = whole == [token for word in apart for token in word]
         self._words = pa.array([], pa.string())
-        self._ids, self._uses = self._encode(self._words), np.zeros(0, np.int64)
+        self._ids, self._uses = self._encode(self._words), np.zeros(0, np.int32)
 
     def _encode(self, texts: pa.Array) -> pa.ListArray:
         kind = pa.list_(pa.from_numpy_dtype(self.dtype))
@@ -51,18 +52,27 @@ class Encoder:
         return pa.concat_arrays(parts)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words.cast(pa.string())]).dictionary_encode()
-        numbers = numbered.indices[known:]
-        ids = pa.concat_arrays([self._ids, self._encode(numbered.dictionary[known:])])
+        numbered = words.cast(pa.string()).dictionary_encode()
+        in_batch = pc.index_in(self._words, numbered.dictionary)
+        rows = np.full(len(numbered.dictionary), -1, np.int32)
+        rows[in_batch.drop_null()] = pc.indices_nonzero(in_batch.is_valid())
+        new = numbered.dictionary.filter(rows < 0)
+        rows[rows < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, self._encode(new)])
+        self._uses = np.pad(self._uses, (0, len(new)))
+        self._uses[rows] += 1
+        ids = self._ids.take(rows).take(numbered.indices)
+        self._forget_rare_words()
+        return ids
 
-        uses = np.bincount(numbers.to_numpy(), minlength=len(ids))
-        uses[:known] += self._uses
-        short = np.flatnonzero(pc.binary_length(numbered.dictionary).to_numpy() <= 32)
-        kept = np.sort(short[np.argsort(-uses[short], kind="stable")[:REMEMBERED_WORDS]])
-        self._words, self._ids = numbered.dictionary.take(kept), ids.take(kept)
-        self._uses = uses[kept]
-        return ids.take(numbers)
+    def _forget_rare_words(self) -> None:
+        short = pc.binary_length(self._words).to_numpy() <= _MAX_REMEMBERED_BYTES
+        kept = np.flatnonzero(short).astype(np.int32)
+        if (surplus := len(kept) - REMEMBERED_WORDS) > 0:
+            kept = np.delete(kept, np.argsort(self._uses[kept], kind="stable")[:surplus])
+        self._words = self._words.take(kept)
+        self._ids, self._uses = self._ids.take(kept), self._uses[kept]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` end to end, and the offsets of the texts among them."""
