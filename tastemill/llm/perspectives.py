@@ -108,8 +108,11 @@ def rotate(
         .groupBy("conv_id", F.coalesce("segment", F.lit(0)).alias("segment"))
         .agg(F.sort_array(F.collect_set(said)).alias("turns"))
     )
-    cast = segments.where(F.col("speaker") != SYSTEM).select("conv_id", "speaker").distinct()
-    seen = null_safe_join(gathered, cast.toDF("conv_id", "participant"), ["conv_id"], "inner")
+    # A dialogue of one segment holds all its participants. Only longer ones have to look them up.
+    cast = null_safe_join(segments, continued.select("conv_id").distinct(), ["conv_id"], "inner")
+    seen = sparse_lookup(gathered, cast.select("conv_id", "speaker").distinct(), ["conv_id"])
+    speakers = F.nvl2("speaker", F.array("speaker"), F.array_distinct("turns.speaker"))
+    seen = seen.withColumn("participant", F.explode(F.array_remove(speakers, SYSTEM)))
     rendered = F.inline(F.array(template.render(F.col("turns"), F.col("participant"))))
     return seen.select(
         "conv_id", "participant", "segment", F.size("turns").alias("n_turns"), rendered
