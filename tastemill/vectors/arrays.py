@@ -127,6 +127,16 @@ def first_copies(matrix: np.ndarray) -> np.ndarray:
     return first[which]
 
 
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``roots``, the smallest member of each one's group, after linking ``left`` to ``right``."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while ((above := roots[roots]) != roots).any():
+            roots = above
+    return roots
+
+
 def without_zero_vectors(vectors: pa.Table) -> pa.Table:
     """The rows whose ``features`` have a direction."""
     return vectors.filter(to_matrix(vectors["features"]).any(axis=1)) if len(vectors) else vectors

@@ -17,13 +17,25 @@ from tastemill.operators.ranking import TIE_DECIMALS, best_first, number_within
 from tastemill.operators.skew import hash_block, skew_join
 from tastemill.scratch import materialise
 from tastemill.session import map_concurrently, task_slots
-from tastemill.vectors.arrays import first_copies, to_matrix, values, without_zero_vectors
+from tastemill.vectors.arrays import (
+    budgeted,
+    first_copies,
+    owners,
+    runs,
+    spread,
+    to_matrix,
+    unite,
+    values,
+    without_zero_vectors,
+)
 from tastemill.vectors.search import Comparison, Scoring, cells_where, top_matches
 from tastemill.vectors.tiles import Vectors, apply_per_tile
 
 SIMILARITY_THRESHOLD = 0.6
 NEAREST_ITEMS = 10
 
+_PAIRS_PER_BATCH = 1 << 20
+
 
 def _triangle(items: Vectors) -> tuple[DataFrame, int]:
     """The vectors copied to tiles so that every pair meets in exactly one, and how many tiles.
@@ -44,7 +56,10 @@ def _triangle(items: Vectors) -> tuple[DataFrame, int]:
 def _close_pairs(
     matrix: np.ndarray, half: np.ndarray, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Batches of two row indices and a cosine, once for each close pair of rows."""
+    """Batches of two row indices and a cosine, once for each close pair of rows.
+
+    Where a block meets itself, so does each of its rows.
+    """
     left, right = np.flatnonzero(half <= 0), np.flatnonzero(half >= 0)
     if not len(left) or not len(right):
         return
@@ -52,20 +67,47 @@ def _close_pairs(
     for start, rough in comparison.slabs():
         rows, columns = cells_where(rough > threshold - comparison.error, start)
         if half[0] == 0:
-            rows, columns = rows[rows < columns], columns[rows < columns]
+            rows, columns = rows[rows <= columns], columns[rows <= columns]
         scores = comparison.exact(rows, columns)
         close = scores > threshold
         yield left[rows[close]], right[columns[close]], scores[close]
 
 
+class _Copies:
+    """The rows of a tile in groups that share vector and half; ``firsts`` stand for the groups."""
+
+    def __init__(self, originals: np.ndarray, half: np.ndarray):
+        keys = originals * 3 + half
+        self._rows = np.argsort(keys, kind="stable")
+        self._starts, self._sizes = runs(keys[self._rows])
+        self.firsts = self._rows[self._starts]
+
+    def _members(self, groups: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for part in budgeted(self._sizes[groups], _PAIRS_PER_BATCH):
+            starts, sizes = self._starts[groups[part]], self._sizes[groups[part]]
+            yield part.start + owners(sizes), self._rows[spread(starts, sizes)]
+
+    def row_pairs(
+        self, left: np.ndarray, right: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Bounded batches of the rows that pairs of groups stand for, and of which pair it is."""
+        for pairs, ones in self._members(left):
+            for entries, other in self._members(right[pairs]):
+                one, pair = ones[entries], pairs[entries]
+                once = (left[pair] != right[pair]) | (one < other)
+                yield one[once], other[once], pair[once]
+
+
 def _pairs_in_tile(threshold: float, vectors: pa.Table) -> Iterator[pa.RecordBatch]:
     vectors = without_zero_vectors(vectors)
     if not len(vectors):
         return
-    matrix, ids = to_matrix(vectors["features"]), values(vectors, "id")
-    for left, right, scores in _close_pairs(matrix, values(vectors, "half"), threshold):
-        low, high = np.minimum(ids[left], ids[right]), np.maximum(ids[left], ids[right])
-        yield pa.record_batch({"item_id": low, "other_id": high, "score": scores})
+    matrix, half = to_matrix(vectors["features"]), values(vectors, "half")
+    ids, copies = values(vectors, "id"), _Copies(first_copies(matrix), half)
+    for left, right, scores in _close_pairs(matrix[copies.firsts], half[copies.firsts], threshold):
+        for one, other, pair in copies.row_pairs(left, right):
+            low, high = np.minimum(ids[one], ids[other]), np.maximum(ids[one], ids[other])
+            yield pa.record_batch({"item_id": low, "other_id": high, "score": scores[pair]})
 
 
 def close_pairs_per_tile(tiled: DataFrame, tiles: int, threshold: float) -> DataFrame:
@@ -102,16 +144,6 @@ def nearest(items: Vectors, k: int = NEAREST_ITEMS) -> DataFrame:
     return matches.toDF("item_id", "rank", "other_id", "score")
 
 
-def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Merge the trees of each pair of rows; every row points straight at its smallest."""
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return roots
-
-
 def _forest_in_tile(threshold: float, vectors: pa.Table) -> Iterator[pa.RecordBatch]:
     """Connect the tile's items as its close pairs do, with at most one link per item."""
     vectors = without_zero_vectors(vectors).sort_by("id")
@@ -120,9 +152,9 @@ def _forest_in_tile(threshold: float, vectors: pa.Table) -> Iterator[pa.RecordBa
     matrix, half = to_matrix(vectors["features"]), values(vectors, "half")
     # Copies are linked outright, and one of them per half is compared for all.
     roots = first_copies(matrix)
-    compared = np.unique(roots * 3 + half, return_index=True)[1]
+    compared = _Copies(roots, half).firsts
     for left, right, _ in _close_pairs(matrix[compared], half[compared], threshold):
-        roots = _unite(roots, compared[left], compared[right])
+        roots = unite(roots, compared[left], compared[right])
     links = pa.table({"item_id": vectors["id"], "other_id": vectors["id"].take(roots)})
     yield from links.filter(pc.field("item_id") != pc.field("other_id")).to_batches()
 

@@ -13,7 +13,7 @@ from tastemill.sources.tables import Tables
 from tastemill.vectors import arrays, similarity
 from tastemill.vectors.cells import CellIndex, indexed_similar_pairs
 from tastemill.vectors.clusters import item_clusters
-from tastemill.vectors.search import Scoring, top_matches
+from tastemill.vectors.search import Comparison, Scoring, top_matches
 from tastemill.vectors.tiles import BLOCK_BYTES_SETTING, Grid, Vectors
 from tests import brute_force, odd_tables
 from tests.compare import assert_matches_sql, assert_rows, with_settings
@@ -77,6 +77,29 @@ def test_the_threshold_is_strict_and_scale_does_not_matter(spark):
     assert_rows(pairs, [(a, b, 1.0) for a in (1, 3, 4) for b in (1, 3, 4) if a != b])
 
 
+def test_copies_neighbour_each_other_and_share_their_neighbours(spark, either_size):
+    draw = np.random.default_rng(2)
+    originals = 0.8 + draw.normal(size=(12, 8))
+    vectors = {at: originals[0 if at % 3 == 0 else draw.integers(12)] for at in range(100)}
+    expected = [(*pair, score) for pair, score in brute_force.similar_pairs(vectors).items()]
+    assert_rows(similarity.similar_pairs(as_vectors(spark, vectors)), expected)
+
+
+def test_a_tile_compares_copies_once_and_lists_them_in_bounded_batches(monkeypatch):
+    shapes = []
+
+    def recorded(left, right, cosine):
+        shapes.append((len(left), len(right)))
+        return Comparison(left, right, cosine)
+
+    monkeypatch.setattr(similarity, "Comparison", recorded)
+    monkeypatch.setattr(similarity, "_PAIRS_PER_BATCH", 500)
+    features = arrays.from_matrix(np.array([[1.0, 0.0]] * 200 + [[1.0, 0.1], [0.0, 1.0]]))
+    tile = pa.table({"id": np.arange(202), "half": np.zeros(202, int), "features": features})
+    sizes = [len(batch) for batch in similarity._pairs_in_tile(0.6, tile)]
+    assert shapes == [(3, 3)] and sum(sizes) == 201 * 200 // 2 and max(sizes) <= 500
+
+
 def test_groups_follow_a_chain_of_any_length(spark, as_if_large):
     ids = random.Random(5).sample(range(1000), 70)
     chain = {at: np.eye(72)[place] + np.eye(72)[place + 1] for place, at in enumerate(ids)}
