@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tastemill.vectors.arrays import budgeted, owners, spread
+from tastemill.vectors.arrays import budgeted, owners, spread, unite
 
 LANES = 64
 _ALL_LANES = np.uint64(2**LANES - 1)
@@ -51,16 +51,6 @@ def lanes_within(
     return running, lanes
 
 
-def _join(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """``roots``, the smallest member of each one's group, after linking ``left`` to ``right``."""
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while ((above := roots[roots]) != roots).any():
-            roots = above
-    return roots
-
-
 def linked_roots(fingerprints: np.ndarray, bucket_sizes: np.ndarray, radius: int) -> np.ndarray:
     """For each fingerprint, the first one of its bucket that a chain of close pairs leads to.
 
@@ -79,5 +69,5 @@ def linked_roots(fingerprints: np.ndarray, bucket_sizes: np.ndarray, radius: int
         found, lanes = lanes_within(planes, fingerprints[asking], blocks, lanes, radius)
         close = np.flatnonzero(np.unpackbits(lanes.view(np.uint8), bitorder="little"))
         found = found[close // LANES]
-        roots = _join(roots, asking[found], blocks[found] * LANES + close % LANES)
+        roots = unite(roots, asking[found], blocks[found] * LANES + close % LANES)
     return roots
