@@ -2,6 +2,10 @@
 
 Each stage takes all that the one before it kept. Its result is written as Parquet to the shared
 folder and read again, so that a lost executor costs part of one stage at most.
+
+Every stage goes by ``doc_id`` and ``text`` alone, reads texts of any length whole, and turns an
+empty table into an empty one. All but the last hand on the other columns, whatever their names
+and nulls included.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,27 +17,47 @@ from tastemill.scratch import scratch_path, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the weighed votes of the quality rules reject."""
+    """Drop the documents that the weighed votes of the quality rules reject.
+
+    Null and empty texts go. A posterior of exactly one half stays. Every row is judged by its own
+    text, so repeated rows stay or go together, and a null or reused id makes no difference.
+    """
     return quality_rules.drop_rejected(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Null, empty and blank texts form one group. Of repeated rows one stays: ties between equal ids
+    go by a hash of the text, then by the other columns. A null id comes after every other.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, radius=2)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the ``benchmark`` table."""
+    """Drop the documents that hold a passage of the ``benchmark`` table.
+
+    Null and empty texts stay, and such items match nothing. Repeated rows stay or go together. A
+    clean row stays even if its id, null or not, is also that of a contaminated one.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every credential by a placeholder; all documents stay."""
+    """Replace every credential by a placeholder; all documents stay.
+
+    Secrets that overlap or touch share one placeholder, and ``n_chars`` follows the new text. Null
+    and empty texts are unchanged. Rows with repeated or null ids each lose their own secrets.
+    """
     return secrets.redact(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and cut them into the pieces of sequences of 2,048 tokens."""
+    """Tokenize the documents, and cut them into the pieces of sequences of 2,048 tokens.
+
+    A null or empty text is the end token alone, and a long one spans several sequences. Repeated
+    rows are packed as often as they occur. Ties on the curve go by id, a null counting as 0.
+    """
     return packing.with_checksums(packing.pack(docs, vocabulary_path()))
 
 
