@@ -189,7 +189,8 @@ def label_tokens(labelled: DataFrame, telling: pd.Index) -> DataFrame:
     folding = ship(labelled.sparkSession, folding_table())
     mark = partial(_span_batches, folding=folding, telling=telling)
     toxic = labelled.where("label").select("doc_id", "text")
-    marked = toxic.mapInArrow(mark, f"doc_id long, text string, spans {_SPANS}")
+    # Written out, since two Python steps in one stage would double the workers of an executor.
+    marked = materialise(toxic.mapInArrow(mark, f"doc_id long, text string, spans {_SPANS}"))
     clean = labelled.where("NOT label").select("doc_id", "text", F.array().cast(_SPANS))
     return marked.where("size(spans) > 0").union(clean)
 
