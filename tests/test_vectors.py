@@ -120,6 +120,34 @@ def test_the_index_finds_most_pairs_and_nothing_else(request, spark, folder):
     assert all(found[b, a] == score for (a, b), score in found.items())
 
 
+def in_series(draw: np.random.Generator, count: int) -> np.ndarray:
+    """Vectors in loose groups of five, whose cosines lie around the threshold."""
+    series = np.repeat(draw.normal(size=(count // 5, 64)), 5, axis=0)
+    return series + 0.75 * draw.normal(size=series.shape)
+
+
+def found_and_true_pairs(spark, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two masks over all pairs of rows, once all that the index returns has proved right."""
+    pairs = indexed_similar_pairs(as_vectors(spark, dict(enumerate(matrix)))).toArrow()
+    listed = arrays.values(pairs, "item_id"), arrays.values(pairs, "other_id")
+    cosines = arrays.unit_rows(matrix) @ arrays.unit_rows(matrix).T
+    true = (cosines > 0.6) & ~np.eye(len(matrix), dtype=bool)
+    found = np.zeros_like(true)
+    found[listed] = True
+    assert found.sum() == len(pairs) and true[listed].all() and (found == found.T).all()
+    assert np.allclose(arrays.values(pairs, "score"), cosines[listed], rtol=0, atol=1e-12)
+    return found, true
+
+
+@pytest.mark.parametrize("noise", [0.5, 0.01])
+def test_the_index_keeps_its_recall_in_and_beside_a_crowd_of_near_copies(spark, noise):
+    draw = np.random.default_rng(3)
+    crowd = draw.normal(size=64) + noise * draw.normal(size=(1500, 64))
+    found, true = found_and_true_pairs(spark, np.vstack([in_series(draw, 3000), crowd]))
+    assert found.sum() / true.sum() >= 0.9
+    assert found[:3000].sum() / true[:3000].sum() >= 0.9
+
+
 def test_the_index_compares_a_shrinking_share_of_all_pairs(spark):
     def compared_share(count: int) -> float:
         draw = np.random.default_rng(count)
