@@ -10,7 +10,7 @@ from tastemill import schemas
 from tastemill.queries.similarity import NEIGHBOUR_BASED_RECS_SQL, neighbour_based_recs
 from tastemill.recommenders import by_history, overlap
 from tastemill.sources.tables import Tables
-from tastemill.vectors import arrays, similarity
+from tastemill.vectors import arrays, cells, similarity
 from tastemill.vectors.cells import CellIndex, indexed_similar_pairs
 from tastemill.vectors.clusters import item_clusters
 from tastemill.vectors.search import Comparison, Scoring, top_matches
@@ -148,6 +148,30 @@ def test_the_index_keeps_its_recall_in_and_beside_a_crowd_of_near_copies(spark,
     assert found[:3000].sum() / true[:3000].sum() >= 0.9
 
 
+def test_groups_of_copies_cost_the_index_no_links_between_different_vectors(spark):
+    draw = np.random.default_rng(4)
+    copies = np.repeat(draw.normal(size=(40, 64)), 100, axis=0)
+    found, true = found_and_true_pairs(spark, np.vstack([in_series(draw, 1000), copies]))
+    assert found[:1000].sum() / true[:1000].sum() >= 0.9
+    assert (found[1000:] == true[1000:]).all()
+
+
+def test_the_index_finds_every_pair_of_a_large_family(spark, monkeypatch):
+    monkeypatch.setattr(cells, "_MEMBERS_PER_ROW", 4)
+    series = in_series(np.random.default_rng(5), 1000)
+    with with_settings(spark, {BLOCK_BYTES_SETTING: "200000"}):
+        found, true = found_and_true_pairs(spark, np.vstack([series, *[series[::10]] * 12]))
+    assert (found[1000:] == true[1000:]).all()
+    assert found[:1000, :1000].sum() / true[:1000, :1000].sum() >= 0.9
+
+
+@pytest.mark.parametrize("copies, threshold", [(0, 0.6), (3, 0.6), (3, 1.0)])
+def test_an_index_of_one_direction_or_none(spark, copies, threshold):
+    vectors = {at: [1.0, 0.0 if at else -0.0] for at in range(copies)} | {8: [0, 0], 9: [0, 0]}
+    pairs = [(a, b, 1.0) for a in range(copies) for b in range(copies) if a != b and threshold < 1]
+    assert sorted(indexed_similar_pairs(as_vectors(spark, vectors), threshold).collect()) == pairs
+
+
 def test_the_index_compares_a_shrinking_share_of_all_pairs(spark):
     def compared_share(count: int) -> float:
         draw = np.random.default_rng(count)
