@@ -19,7 +19,7 @@ from tastemill.llm.corpus import DOCUMENT_KEY, keyed_texts, or_empty, without
 from tastemill.llm.letters import SPACE, character_offsets, code_points, folding_table
 from tastemill.llm.lookups import null_safe_join
 from tastemill.llm.ordering import running_total
-from tastemill.llm.qgrams import PassageIndex, Tolerance, summarise
+from tastemill.llm.qgrams import ItemIndex, Tolerance, summarise
 from tastemill.scratch import materialise
 
 BLOCK_CHARS = 1 << 20
@@ -50,7 +50,7 @@ def _match_batches(
     batches: Iterator[pa.RecordBatch], items: Broadcast, folding: Broadcast, tolerance: Tolerance
 ) -> Iterator[pa.RecordBatch]:
     item_ids, item_texts = (column.combine_chunks() for column in items.value.columns)
-    index = PassageIndex(*normalise(item_texts, folding.value)[:2], tolerance)
+    index = ItemIndex(*normalise(item_texts, folding.value)[:2], tolerance)
     for block in text_blocks(batches, _TEXT_BYTES):
         text, offsets, origins = normalise(block["text"], folding.value)
         document, item, edits, start, end = summarise(index.search(text, offsets)).T
@@ -70,8 +70,10 @@ def find_matches(
     """One row per row of ``docs`` and benchmark item (``item_id``, ``text``) found in it.
 
     ``edits`` is the distance of the closest passage. ``start`` and ``end`` enclose all matched
-    passages, in code points of the original text. A block of the benchmark holds at most
-    ``block_chars`` characters plus one item.
+    passages, in code points of the original text. If one changed word spoils all passages of a
+    whole copy, they enclose the copy, and ``edits`` is the length of the old or the new word,
+    whichever is longer. A block of the benchmark holds at most ``block_chars`` characters plus
+    one item.
     """
     context = docs.sparkSession.sparkContext
     corpus = keyed_texts(docs).withColumn("text", F.make_valid_utf8("text"))

@@ -4,13 +4,18 @@ If a passage of ``m`` characters occurs with at most ``k`` edits, then ``m - q +
 q-grams occur unchanged (the q-gram lemma; Jokinen and Ukkonen, 1991), all on ``k + 1`` adjacent
 diagonals of the alignment matrix. Counting shared q-grams in overlapping bands of diagonals
 therefore misses no occurrence, and only bands that reach the bound are aligned.
+
+The passages of a short item all overlap, so one changed word can spoil every one of them. Such
+copies are found from whichever end of the item is left intact.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 from tastemill.llm.batches import run_starts
+from tastemill.llm.letters import SPACE
 from tastemill.vectors.arrays import budgeted, offsets_of, owners, spread
 
 _SLOT_BITS = 22
@@ -27,16 +32,22 @@ class Tolerance:
     Items are cut into passages every ``stride`` characters, so any copy of ``passage + stride``
     characters holds one. A shorter item is a single passage, with as many edits as still leave it
     :attr:`shared_qgrams`; an item too short even for an exact copy to have that many is ignored.
+
+    A whole item also occurs if one word of any length is replaced, dropped or added, provided that
+    the item has ``intact`` characters beside that word.
     """
 
     passage: int = 64
     edits: int = 5
     q: int = 9
     stride: int = 16
+    intact: int = 40
 
     def __post_init__(self):
         if self.shared_qgrams < 1 or self.edits < 0 or min(self.q, self.stride) < 1:
             raise ValueError("the edits must leave a passage at least one q-gram")
+        if self.intact < 2:
+            raise ValueError("a changed word must leave at least two characters intact")
 
     @property
     def shared_qgrams(self) -> int:
@@ -158,6 +169,90 @@ class PassageIndex:
         return np.concatenate(found)
 
 
+def _spaces(points: np.ndarray) -> np.ndarray:
+    """The positions of all spaces, with one before the first character and one beyond the last."""
+    return np.concatenate([[-1], np.flatnonzero(points == SPACE), [len(points) + 1]])
+
+
+def _mirrored(points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return points[::-1].copy(), len(points) - offsets[::-1]
+
+
+class _Beginnings:
+    """Items by their first characters, to find the copies in which a later word is changed."""
+
+    def __init__(self, points: np.ndarray, offsets: np.ndarray, tolerance: Tolerance):
+        self.points, self.offsets, self.tolerance = points, offsets, tolerance
+        self._spaces, self._anchor = _spaces(points), tolerance.intact // 2
+        items = np.flatnonzero(np.diff(offsets) >= tolerance.intact)
+        slots = _slots(points, self._anchor)[offsets[items]]
+        self._items, self._slots = items[np.argsort(slots)], np.sort(slots)
+        self._used = np.zeros(1 << _SLOT_BITS, bool)
+        self._used[slots] = True
+
+    def _verified(
+        self, text: np.ndarray, offsets: np.ndarray, item: np.ndarray, start: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        document = np.searchsorted(offsets, start, "right") - 1
+        first, last, high = self.offsets[item], self.offsets[item + 1], offsets[document + 1]
+        down = np.arange(self.tolerance.passage)[:, None]
+
+        def agreeing(own: np.ndarray, at: np.ndarray) -> np.ndarray:
+            letters = np.where(at + down < high, text.take(at + down, mode="clip"), SPACE)
+            same = (letters == self.points.take(own + down, mode="clip")) & (own + down < last)
+            return np.logical_and.accumulate(same).sum(axis=0)
+
+        old = self._spaces[np.searchsorted(self._spaces, first + agreeing(first, start)) - 1] + 1
+        head = np.maximum(old - first, 0)
+        new, spaces = start + head, _spaces(text)
+        old_end = np.minimum(self._spaces[np.searchsorted(self._spaces, old)], last)
+        new_end = np.minimum(spaces[np.searchsorted(spaces, new)], high)
+        replaced, dropped, added = (old_end, new_end), (old_end, new - 1), (old - 1, new_end)
+        for own, at in (replaced, dropped, added):
+            tail, edits = last - own, np.maximum(own - old, at - new)
+            enough = (head > 0) & (head + tail >= self.tolerance.intact)
+            rows = np.column_stack([document, item, edits, start, at + tail])
+            yield rows[enough & (agreeing(own, at) == tail)]
+
+    def search(self, text: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        slots = _slots(text, self._anchor)
+        at = np.flatnonzero(self._used[slots])
+        firsts = np.searchsorted(self._slots, slots[at])
+        counts = np.searchsorted(self._slots, slots[at], "right") - firsts
+        found = [np.zeros((0, 5), np.int64)]
+        for part in budgeted(counts, _ALIGNMENTS_AT_ONCE):
+            items = self._items[spread(firsts[part], counts[part])]
+            found += self._verified(text, offsets, items, np.repeat(at[part], counts[part]))
+        return np.concatenate(found)
+
+
+class ItemIndex:
+    """Finds items by their passages, or else as whole copies with one word changed.
+
+    Half of what such a copy leaves intact lies at one of its ends. No more than a passage has to
+    be compared on either side of the word, as a longer stretch is an occurrence by itself.
+    """
+
+    def __init__(self, points: np.ndarray, offsets: np.ndarray, tolerance: Tolerance):
+        self._count = len(offsets) - 1
+        self._passages = PassageIndex(points, offsets, tolerance)
+        self._beginnings = _Beginnings(points, offsets, tolerance)
+        self._endings = _Beginnings(*_mirrored(points, offsets), tolerance)
+
+    def search(self, text: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Rows as of :meth:`PassageIndex.search`.
+
+        A changed word counts an edit for each character of the longer of its two versions.
+        """
+        passages = self._passages.search(text, offsets)
+        document, item, edits, start, end = self._endings.search(*_mirrored(text, offsets)).T
+        document, item = len(offsets) - 2 - document, self._count - 1 - item
+        backwards = np.column_stack([document, item, edits, len(text) - end, len(text) - start])
+        copies = np.concatenate([self._beginnings.search(text, offsets), backwards])
+        known = np.isin(*(rows[:, 0] * self._count + rows[:, 1] for rows in (copies, passages)))
+        return np.concatenate([passages, copies[~known]])
+
+
 def summarise(occurrences: np.ndarray) -> np.ndarray:
     """One row per document and item, with the fewest edits and the extent of its occurrences."""
     ordered = occurrences[np.lexsort(occurrences[:, 1::-1].T)]

@@ -81,6 +81,32 @@ def test_copies_are_found_however_they_are_spelt(spark, corpus):
     assert corpus[0][1][match.start : match.end] + "." == ITEMS[0][1] and match.edits == 0
 
 
+def test_a_whole_copy_is_found_whichever_word_is_changed(spark):
+    # The items and their deliberately altered copies are made up for the test.
+    items = [(n, " ".join(prose(n, n).replace(".", "").split())) for n in (11, 14, 17, 20, 40)]
+    copies = [
+        (item, " ".join([*words[:at], *new, *words[at + 1 :]]))
+        for item, words in ((item, text.split()) for item, text in items)
+        for at in range(len(words))
+        for new in (["q" * 12], ["q" * 300], [], ["q" * 12, words[at]])
+    ]
+    copies += [(item, f"{prose(1, 9)} {text} {prose(2, 9)}") for item, text in copies]
+    halves = [part for _, text in items[:2] for part in (text[:35], "", text[35:70])]
+    rows = enumerate([*(text for _, text in copies), *halves])
+    found = find_matches(documents(spark, rows), benchmark(spark, items))
+    expected = [(at, item) for at, (item, _) in enumerate(copies)]
+    assert sorted(map(tuple, found.select("doc_id", "item_id").collect())) == expected
+
+
+def test_a_copy_with_a_replaced_word_is_enclosed_whole(spark):
+    # The question and its altered copy are made up for the test.
+    item = "Which of the seven rivers that cross the northernmost province of Zoëville is longest"
+    copy = item.replace("northernmost", "wide")
+    docs = documents(spark, [(1, f"😀 Quiz: {copy}? Guess.")])
+    found = contamination(docs, benchmark(spark, [(7, item)]))
+    assert found.first().matches == [(7, 12, 8, 8 + len(copy))]
+
+
 def test_blocks_of_the_benchmark_change_nothing(spark, corpus):
     docs, items = documents(spark, corpus), benchmark(spark, ITEMS)
     whole, blocked = (find_matches(docs, items, block_chars=n).collect() for n in (10_000, 100))
