@@ -97,5 +97,17 @@ def test_redaction_replaces_secrets_and_nothing_else(spark):
     assert in_any_order(found) == in_any_order(expected)
 
 
+def test_url_credentials_of_any_length_are_found_and_redacted(spark):
+    # The user names and passwords are made up for the test.
+    lengths = [(2, 200), (100, 6), (50_000, 100_000)]
+    urls = [f"https://{'u' * user}:{'Z' * password}@host.example" for user, password in lengths]
+    harmless = f"https://host.example:{'Z' * 100_000}/me@home"
+    docs = documents(spark, enumerate([*urls, harmless]))
+    spans = [[("url_password", 9 + user, 9 + user + password)] for user, password in lengths]
+    assert [row.spans for row in sorted(scan(docs).collect())] == [*spans, []]
+    cleaned = [f"https://{'u' * user}:[REDACTED]@host.example" for user, _ in lengths]
+    assert [row.text for row in sorted(redact(docs).collect())] == [*cleaned, harmless]
+
+
 def test_no_documents(spark):
     assert redact(documents(spark, [])).collect() == []
