@@ -28,7 +28,7 @@ SAMPLES = [
 
 def brute_spans(text: str | None) -> list[tuple]:
     found = [
-        (match.start(rule.group), at, match.end(rule.group))
+        (match.start(0 if rule.kind == "assign" else rule.group), at, match.end(rule.group))
         for at, rule in enumerate(RULES)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -70,6 +70,13 @@ def test_spans_match_brute_force(spark):
     assert {kind for _, spans in found for kind, _, _ in spans} == {rule.kind for rule in RULES}
 
 
+def test_an_assignment_is_reported_with_its_name_and_redacted_without_it(spark):
+    # The credentials are made up for the test.
+    docs = documents(spark, [(1, f"😀 Token = '{HEX}' password=short apikey:123456")])
+    assert scan(docs).first().spans == [("assign", 2, 43), ("hex", 11, 43), ("assign", 60, 73)]
+    assert redact(docs).first().text == "😀 Token = '[REDACTED]' password=short apikey:[REDACTED]"
+
+
 def test_only_candidates_of_a_stored_index_are_verified(spark, tmp_path):
     docs = documents(spark, [(63, ACCESS), (64, f"{ACCESS} {HEX}"), (65, "AKI KIA")])
     trigrams.build_index(docs.where("doc_id <> 64")).write.parquet(str(tmp_path / "index"))
