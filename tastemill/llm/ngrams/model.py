@@ -25,8 +25,7 @@ from tastemill.llm.ngrams import trie, varints
 from tastemill.llm.ngrams.smoothing import UNITS, Smoothing
 from tastemill.llm.ngrams.vocabulary import COMMON_WORDS, UNKNOWN, Unigrams, count_words, encode
 from tastemill.llm.shipping import ship
-from tastemill.llm.storage import shuffles_removed
-from tastemill.scratch import materialise, scratch_scope
+from tastemill.scratch import materialise, scratch_scope, shuffles_removed
 from tastemill.session import shuffle_partitions
 from tastemill.sources.files import Folder
 from tastemill.vectors.arrays import budgeted, mix, offsets_of, owners

@@ -22,10 +22,9 @@ from tastemill.llm.corpus import texts
 from tastemill.llm.ngrams import varints
 from tastemill.llm.ordering import running_total
 from tastemill.llm.shipping import ship
-from tastemill.llm.storage import shuffles_removed
 from tastemill.llm.words import Words
 from tastemill.operators.skew import hash_block
-from tastemill.scratch import materialise, scratch_path, scratch_scope
+from tastemill.scratch import materialise, scratch_path, scratch_scope, shuffles_removed
 from tastemill.vectors.arrays import list_lengths, locate, offsets_of, runs, to_lists
 
 UNKNOWN = 0

@@ -1,14 +1,9 @@
 """Files that tasks write and read themselves, in storage that all executors share."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import SparkSession
-
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -43,14 +38,3 @@ def mapped(uri: str) -> pa.Buffer:
     mounted = isinstance(system, fs.LocalFileSystem)
     with pa.memory_map(path) if mounted else system.open_input_file(path) as file:
         return file.read_buffer()
-
-
-@contextmanager
-def shuffles_removed(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a query's shuffle files when it ends, not at a later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)

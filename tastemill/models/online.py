@@ -12,7 +12,6 @@ from tastemill.models.blocks import RatingBlocks
 from tastemill.models.factors import FactorModel
 from tastemill.models.ridge import Ridge
 from tastemill.schemas import ITEM, OTHER_SIDE, PAIR
-from tastemill.scratch import materialise
 from tastemill.session import map_concurrently
 from tastemill.vectors.tiles import Vectors
 
@@ -66,5 +65,5 @@ class OnlineLearner:
         for side, other in OTHER_SIDE.items():
             pull = self.inertia * (self.typical[other].squared_length or 1.0)
             ridge = Ridge([(slice(0, blocks.width), 0.0)], damping=pull)
-            vectors[side] = materialise(blocks.solve(side, vectors[other], ridge, vectors[side]))
+            vectors[side] = blocks.solve(side, vectors[other], ridge, vectors[side])
         return FactorModel(*(blocks.unpacked(side, vectors[side]) for side in PAIR))

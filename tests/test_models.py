@@ -1,5 +1,8 @@
+import time
 from collections import Counter, defaultdict
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -12,6 +15,7 @@ from tastemill.models.als import AlsSettings
 from tastemill.models.factors import FactorModel, predict
 from tastemill.models.online import OnlineLearner
 from tastemill.queries import recommendations, training
+from tastemill.scratch import scratch_path, scratch_scope
 from tastemill.vectors.tiles import BLOCK_BYTES_SETTING, Vectors
 from tests import brute_force
 from tests.brute_force import vectors_of
@@ -64,6 +68,41 @@ def test_slices_merged_in_several_steps_and_rows_in_pieces(spark, odd, monkeypat
     assert_vectors(collected(model.items), items, 1e-9)
 
 
+def test_blocks_fitted_in_waves_give_the_same_vectors(spark, odd, monkeypatch):
+    monkeypatch.setattr(blocks, "_VECTOR_BLOCKS_PER_WAVE", 0)
+    monkeypatch.setattr(blocks, "task_slots", lambda _: 2)
+    with with_settings(spark, {BLOCK_BYTES_SETTING: "4096"}):
+        layout = blocks.RatingBlocks(als.rating_pairs(odd.ratings), 8)
+        assert all(len(layout._waves(side)) > 1 for side in schemas.PAIR)
+        model = als.retrain(odd.ratings, Vectors.of(odd.item_vectors, "item_id"), iterations=1)
+
+    users, items = brute_force.retrain(RATINGS, STORED_ITEMS, iterations=1)
+    assert_vectors(collected(model.users), users, 1e-9)
+    assert_vectors(collected(model.items), items, 1e-9)
+
+
+def test_more_iterations_leave_no_more_on_disk(spark, odd):
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    local = [Path(folder.getPath()) for folder in manager.localDirs()]
+
+    def shuffles() -> set[str]:
+        return {file.name.split("_")[1] for top in local for file in top.rglob("shuffle_*.data")}
+
+    def left_by(iterations: int) -> tuple[int, int]:
+        with scratch_scope(spark):
+            layout, settings = blocks.RatingBlocks(als.rating_pairs(odd.ratings), 4), AlsSettings(4)
+            start, before = als._random_items(layout, [settings]), shuffles()
+            model = als._alternate(layout, start, als._ridge([settings]), iterations)
+            assert collected(model.items)
+            # Spark removes shuffle files without waiting for it.
+            time.sleep(0.5)
+            scope = Path(urlparse(scratch_path(spark, "any")).path).parent
+            return len(shuffles() - before), len(list(scope.rglob("_SUCCESS")))
+
+    # What stays are three tables of the ratings, and the last vectors of either side.
+    assert left_by(1) == left_by(6) == (0, 5)
+
+
 def test_trained_items_are_the_best_for_the_trained_users(odd):
     model = als.train(odd.ratings, AlsSettings(factors=12, iterations=7))
     best_items = brute_force.fit_side(RATINGS, collected(model.users), 0.01, by_item=True)
