@@ -201,7 +201,7 @@ class RatingBlocks:
             return from_matrix(unpack(packed, dtype).astype(np.float64))
 
         frame = solved.select("id", "n_ratings", features_of("packed").alias("features"))
-        return Vectors(frame, self.count(side), self.width)
+        return Vectors(frame, self.count(side), self.width, single=dtype is np.float32)
 
     def _packed(
         self, rated: DataFrame, source: Column, vectors_of: Callable[[pa.Array], np.ndarray]

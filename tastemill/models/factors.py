@@ -15,6 +15,8 @@ from tastemill.session import map_concurrently
 from tastemill.vectors.arrays import locate, pair_dots, to_matrix
 from tastemill.vectors.tiles import Grid, Vectors, apply_per_tile
 
+_BLOCKS_PER_TILE = (3, 3)
+
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -73,7 +75,7 @@ def predict(
     schema = StructType(columns + [StructField(name, DoubleType()) for name in parts])
 
     pairs = materialise(pairs)
-    grid = Grid.over(model.users, model.items, pairs.count())
+    grid = Grid.over(model.users, model.items, pairs.count(), _BLOCKS_PER_TILE)
     pairs = pairs.withColumn("tile", grid.tile_of(*PAIR))
     # In a large grid, most tiles need few of their blocks' vectors.
     users, items = model.users.needed_by(pairs, USER), model.items.needed_by(pairs, ITEM)

@@ -142,6 +142,11 @@ def without_zero_vectors(vectors: pa.Table) -> pa.Table:
     return vectors.filter(to_matrix(vectors["features"]).any(axis=1)) if len(vectors) else vectors
 
 
+def widened(matrix: np.ndarray) -> np.ndarray:
+    """The same numbers in double precision."""
+    return matrix.astype(np.float64, copy=False)
+
+
 def rescaled(matrix: np.ndarray) -> np.ndarray:
     """Each row times a power of two, which is exact, so that its squares stay in range."""
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
@@ -161,7 +166,8 @@ def pair_dots(
     dots = np.empty(len(left_rows))
     for start in range(0, len(dots), _PAIRS_PER_STEP):
         step = slice(start, start + _PAIRS_PER_STEP)
-        dots[step] = np.einsum("ij,ij->i", left[left_rows[step]], right[right_rows[step]])
+        ones, others = widened(left[left_rows[step]]), widened(right[right_rows[step]])
+        dots[step] = np.einsum("ij,ij->i", ones, others)
     return dots
 
 

@@ -56,7 +56,7 @@ class Comparison:
     """
 
     def __init__(self, left: np.ndarray, right: np.ndarray, cosine: bool):
-        self._cosine = cosine
+        self._cosine, left, right = cosine, widened(left), widened(right)
         self._left, self._right = (rescaled(left), rescaled(right)) if cosine else (left, right)
         self._left_lengths = np.linalg.norm(self._left, axis=1)
         self._right_lengths = np.linalg.norm(self._right, axis=1)

@@ -6,7 +6,7 @@ become Spark rows, and no table is broadcast or collected.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -41,11 +41,15 @@ def blocks_for(amount: float, per_block: float) -> int:
 
 @dataclass(frozen=True)
 class Vectors:
-    """Rows of ``id`` and ``features``, of which there are at most ``rows``, each ``width`` long."""
+    """Rows of ``id`` and ``features``, of which there are at most ``rows``, each ``width`` long.
+
+    Features that were learnt in ``single`` precision travel in it, which loses nothing.
+    """
 
     frame: DataFrame
     rows: int
     width: int
+    single: bool = False
 
     @classmethod
     def of(cls, table: DataFrame, id_column: str) -> "Vectors":
@@ -64,7 +68,14 @@ class Vectors:
     @property
     def blocks(self) -> int:
         """The number of blocks needed to hold the vectors."""
-        return blocks_for(self.rows * self.width * 8, block_bytes(self.spark))
+        size = self.rows * self.width * (4 if self.single else 8)
+        return blocks_for(size, block_bytes(self.spark))
+
+    @property
+    def compact(self) -> DataFrame:
+        """``id`` and ``features``, in the narrowest type that holds these exactly."""
+        features = F.col("features").cast("array<float>") if self.single else F.col("features")
+        return self.frame.select("id", features.alias("features"))
 
     @property
     def useful_blocks(self) -> int:
@@ -86,12 +97,12 @@ class Vectors:
 
     def sent_to(self, tile: Column) -> DataFrame:
         """``tile``, ``id`` and ``features``: a copy of each vector for each of its tiles."""
-        return self.frame.select(tile.alias("tile"), "id", "features")
+        return self.compact.select(tile.alias("tile"), "id", "features")
 
     def needed_by(self, rows: DataFrame, id_column: str) -> DataFrame:
         """Like :meth:`sent_to`, for just the tiles in which one of ``rows`` names the vector."""
         needs = rows.selectExpr("tile", f"{id_column} AS id").distinct()
-        return needs.join(self.frame, "id").select("tile", "id", "features")
+        return needs.join(self.compact, "id").select("tile", "id", "features")
 
 
 @dataclass(frozen=True)
@@ -106,18 +117,21 @@ class Grid:
     origin: int | Column = 0
 
     @classmethod
-    def over(cls, left: Vectors, right: Vectors, pairs: int = 0) -> "Grid":
+    def over(
+        cls, left: Vectors, right: Vectors, pairs: int = 0, span: tuple[int, int] = (1, 1)
+    ) -> "Grid":
         """Blocks that fit a task, and enough of them to fill the last wave of tasks.
 
         A tile's share of as many listed ``pairs`` fits a block too. A right side that fits one
-        block stays whole, as its results then need no merging.
+        tile stays whole, as its results then need no merging. Work that is sparing with memory
+        lets a tile ``span`` several left and right blocks, so that vectors are copied less often.
         """
-        slots = task_slots(left.spark)
-        for_pairs = blocks_for(pairs * _BYTES_PER_PAIR / right.blocks, block_bytes(left.spark))
-        needed = max(left.blocks, for_pairs)
-        tasks = blocks_for(needed * right.blocks, slots) * slots
-        height = max(needed, min(tasks // right.blocks, left.useful_blocks))
-        return cls(height, 1 if right.blocks == 1 else tasks // height)
+        slots, columns = task_slots(left.spark), blocks_for(right.blocks, span[1])
+        for_pairs = blocks_for(pairs * _BYTES_PER_PAIR / columns, block_bytes(left.spark))
+        needed = max(blocks_for(left.blocks, span[0]), for_pairs)
+        tasks = blocks_for(needed * columns, slots) * slots
+        height = max(needed, min(tasks // columns, left.useful_blocks))
+        return cls(height, 1 if columns == 1 else tasks // height)
 
     @property
     def tiles(self) -> int:
@@ -171,6 +185,17 @@ def _stack(sides: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, padded)
 
 
+def _unstack(
+    batches: Iterable[pa.RecordBatch], columns: Mapping[str, list[str]]
+) -> dict[str, pa.Table]:
+    """The inverse of :func:`_stack`. It goes batch by batch, so no row is held twice for long."""
+    kept = {name: [] for name in columns}
+    for batch in batches:
+        for at, (name, own) in enumerate(columns.items()):
+            kept[name].append(batch.select(own).filter(pc.equal(batch["_side"], at)))
+    return {name: pa.Table.from_batches(own) for name, own in kept.items()}
+
+
 def apply_per_tile(
     kernel: Kernel, schema: str | StructType, tiles: int, /, **sides: DataFrame
 ) -> DataFrame:
@@ -181,12 +206,6 @@ def apply_per_tile(
     columns = {name: [c for c in side.columns if c != "tile"] for name, side in sides.items()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = pa.Table.from_batches(batches)
-        parts = {
-            name: tile.select(own).filter(pc.equal(tile["_side"], at))
-            for at, (name, own) in enumerate(columns.items())
-        }
-        del tile
-        yield from kernel(**parts)
+        yield from kernel(**_unstack(batches, columns))
 
     return group_by_tile(_stack(list(sides.values())), tiles).applyInArrow(run, schema)

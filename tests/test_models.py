@@ -223,6 +223,16 @@ def test_compared_errors_are_those_of_models_trained_alone(spark, odd):
     assert_rows(compared, [(*row, row[-1] == lowest) for row in expected], tolerance=1e-5)
 
 
+def test_learnt_vectors_travel_at_half_the_size_and_predict_the_same(spark, odd):
+    model = als.train(odd.ratings, AlsSettings(factors=40, iterations=1))
+    assert dict(model.users.compact.dtypes)["features"] == "array<float>"
+    users, items = collected(model.users), collected(model.items)
+    expected = [(user, item, float(users[user] @ items[item])) for user, item, *_ in RATED]
+    with with_settings(spark, {BLOCK_BYTES_SETTING: "2048"}):
+        pairs = odd.ratings.where("rating IS NOT NULL").select(*schemas.PAIR)
+        assert_rows(predict(model, pairs), expected, tolerance=1e-12)
+
+
 def test_later_ratings_do_not_leak_into_predictions(spark, odd):
     def predictions(ratings):
         predicted = evaluation.holdout_predictions(ratings, date(2023, 7, 1), AlsSettings(3, 1))
