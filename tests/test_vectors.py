@@ -10,7 +10,7 @@ from tastemill import schemas
 from tastemill.queries.similarity import NEIGHBOUR_BASED_RECS_SQL, neighbour_based_recs
 from tastemill.recommenders import by_history, overlap
 from tastemill.sources.tables import Tables
-from tastemill.vectors import arrays, cells, similarity
+from tastemill.vectors import arrays, cells, search, similarity
 from tastemill.vectors.cells import CellIndex, indexed_similar_pairs
 from tastemill.vectors.clusters import item_clusters
 from tastemill.vectors.search import Comparison, Scoring, top_matches
@@ -71,6 +71,52 @@ def test_lists_stay_full_when_most_copies_are_excluded(spark, either_size):
     assert_rows(found, brute_force.top_lists(queries, candidates, 9, excluded))
 
 
+def test_queries_pass_the_candidates_of_few_tiles_in_parts(spark, monkeypatch, as_if_large):
+    copies, sent_to = [], Vectors.sent_to
+
+    def counted(vectors, tile):
+        copies.append(sent_to(vectors, tile).count() / vectors.rows)
+        return sent_to(vectors, tile)
+
+    monkeypatch.setattr(Vectors, "sent_to", counted)
+    draw = np.random.default_rng(7)
+    queries, candidates = (dict(enumerate(draw.normal(size=(n, 8)))) for n in (600, 250))
+    excluded = {(a, b) for a, b in draw.integers(250, size=(3000, 2)).tolist()}
+    found = top_matches(
+        as_vectors(spark, queries),
+        as_vectors(spark, candidates),
+        3,
+        Scoring(positive_only=True),
+        spark.createDataFrame(list(excluded), "a long, b long"),
+    )
+    assert_rows(found, brute_force.top_lists(queries, candidates, 3, excluded))
+    assert copies == [2, 4]
+
+
+def as_table(matrix: np.ndarray) -> pa.Table:
+    return pa.table({"id": np.arange(len(matrix)), "features": arrays.from_matrix(matrix)})
+
+
+@pytest.mark.parametrize("k", [1, 5, 40])
+@pytest.mark.parametrize("rounded", [False, True])
+def test_a_bar_that_rises_from_panel_to_panel_loses_no_match(monkeypatch, k, rounded):
+    monkeypatch.setattr(search, "_PANEL_COLUMNS", 16)
+    monkeypatch.setattr(search, "_MAX_SLAB_ROWS", 7)
+    monkeypatch.setattr(search, "_MAX_CONTENDERS", 50)
+    draw = np.random.default_rng(8)
+    crowd = 2 + 1e-8 * draw.normal(size=(100, 8))
+    right = np.vstack([draw.normal(size=(200, 8)), crowd, -np.ones((90, 8)), np.zeros((3, 8))])
+    left, right = draw.normal(size=(30, 8)), draw.permutation(right)
+    ids, match_ids = np.nonzero(draw.random((30, len(right))) < np.linspace(0, 1, 30)[:, None])
+    scoring = Scoring(positive_only=True, rounded=rounded)
+    best = search._Search(k, scoring, as_table(right).take(draw.permutation(len(right))))
+    batches = best(as_table(left), pa.table({"id": ids, "match_id": match_ids}))
+    found = [row for batch in batches for row in batch.to_pylist()]
+    queries, candidates = dict(enumerate(left)), dict(enumerate(right))
+    excluded = set(zip(ids.tolist(), match_ids.tolist()))
+    assert_rows(found, brute_force.top_lists(queries, candidates, k, excluded, rounded=rounded))
+
+
 def test_the_threshold_is_strict_and_scale_does_not_matter(spark):
     vectors = {1: [1, 0], 2: [3, 4], 3: [2.0**-700, 0], 4: [2.0**700, 0], 5: [0, 0]}
     pairs = similarity.similar_pairs(as_vectors(spark, vectors))
