@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemill import schemas
+from tastemill.models.factors import FactorModel
 from tastemill.queries.similarity import NEIGHBOUR_BASED_RECS_SQL, neighbour_based_recs
-from tastemill.recommenders import by_history, overlap
+from tastemill.recommenders import by_history, explanations, overlap
 from tastemill.sources.tables import Tables
 from tastemill.vectors import arrays, cells, search, similarity
 from tastemill.vectors.cells import CellIndex, indexed_similar_pairs
@@ -117,6 +118,36 @@ def test_a_bar_that_rises_from_panel_to_panel_loses_no_match(monkeypatch, k, rou
     assert_rows(found, brute_force.top_lists(queries, candidates, k, excluded, rounded=rounded))
 
 
+def test_only_the_list_of_a_very_active_user_is_explained_in_several_tiles(spark, monkeypatch):
+    copied, apply_per_tile = set(), explanations.apply_per_tile
+
+    def recorded(*arguments, **sides):
+        rows = sides["recs"].groupBy("user_id", "rank").count().where("count > 1").collect()
+        copied.update(row.user_id for row in rows)
+        return apply_per_tile(*arguments, **sides)
+
+    monkeypatch.setattr(explanations, "apply_per_tile", recorded)
+    draw = np.random.default_rng(9)
+    matrix = arrays.unit_rows(draw.normal(size=(400, 8)))
+    liked = {user: draw.choice(400, 8 if user else 300, replace=False) for user in range(20)}
+    ratings = [(user, int(item), 9.0, 0) for user, items in liked.items() for item in items]
+    recs = [(user, rank, user * 2 + rank) for user in range(21) for rank in (1, 2)]
+
+    def reason(user: int, item: int) -> tuple:
+        cosines = [(float(matrix[item] @ matrix[at]), int(at)) for at in liked.get(user, [])]
+        return max(cosines, default=(None, None))[::-1]
+
+    vectors = as_vectors(spark, dict(enumerate(matrix)))
+    with with_settings(spark, {BLOCK_BYTES_SETTING: "8192"}):
+        found = explanations.explain(
+            FactorModel(vectors, vectors),
+            spark.createDataFrame(recs, "user_id long, rank int, item_id long"),
+            spark.createDataFrame(ratings, schemas.RATINGS),
+        )
+        assert_rows(found, [(user, rank, item, *reason(user, item)) for user, rank, item in recs])
+    assert copied == {0}
+
+
 def test_the_threshold_is_strict_and_scale_does_not_matter(spark):
     vectors = {1: [1, 0], 2: [3, 4], 3: [2.0**-700, 0], 4: [2.0**700, 0], 5: [0, 0]}
     pairs = similarity.similar_pairs(as_vectors(spark, vectors))
