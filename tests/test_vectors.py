@@ -1,5 +1,6 @@
 import random
 from collections import defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -148,6 +149,16 @@ def test_only_the_list_of_a_very_active_user_is_explained_in_several_tiles(spark
     assert copied == {0}
 
 
+def test_single_precision_vectors_travel_small_and_have_the_same_neighbours(spark):
+    matrix = np.random.default_rng(10).normal(size=(120, 8)).astype(np.float32)
+    plain = as_vectors(spark, dict(enumerate(matrix)))
+    single = replace(plain, single=True)
+    with with_settings(spark, {BLOCK_BYTES_SETTING: "2048"}):
+        tiled, tiles = similarity._triangle(single)
+        assert (dict(tiled.dtypes)["features"], tiles) == ("array<float>", 3)
+        assert_rows(similarity.similar_pairs(single), similarity.similar_pairs(plain), tolerance=0)
+
+
 def test_the_threshold_is_strict_and_scale_does_not_matter(spark):
     vectors = {1: [1, 0], 2: [3, 4], 3: [2.0**-700, 0], 4: [2.0**700, 0], 5: [0, 0]}
     pairs = similarity.similar_pairs(as_vectors(spark, vectors))
