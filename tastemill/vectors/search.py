@@ -106,6 +106,18 @@ class Comparison:
             panel = buffer[: len(left) * len(right)].reshape(len(left), len(right))
             yield first, np.matmul(left, right.T, out=panel)
 
+    def cells_above(self, bar: float) -> Iterator[Cells]:
+        """The rows and columns of all rough scores from ``bar`` up, in bounded batches."""
+        for start in range(0, len(self._left), _MAX_SLAB_ROWS):
+            found, n_found, end = [], 0, len(self._right)
+            for first, panel in self.panels(slice(start, start + _MAX_SLAB_ROWS), end):
+                rows, columns = _cells_reaching(panel, np.full(len(panel), bar, np.float32))
+                found.append((rows + start, columns + first))
+                n_found += len(rows)
+                if n_found >= panel.size or first + panel.shape[1] == end:
+                    yield tuple(map(np.concatenate, zip(*found)))
+                    found, n_found = [], 0
+
     def slabs(self) -> Iterator[tuple[int, np.ndarray]]:
         """The rough scores of a few left rows at a time, with the index of the first of them.
 

@@ -26,7 +26,6 @@ from tastemill.vectors.arrays import (
     to_matrix,
     unite,
     values,
-    without_zero_vectors,
 )
 from tastemill.vectors.search import Comparison, Scoring, cells_where, top_matches
 from tastemill.vectors.tiles import Vectors, apply_per_tile
@@ -34,7 +33,8 @@ from tastemill.vectors.tiles import Vectors, apply_per_tile
 SIMILARITY_THRESHOLD = 0.6
 NEAREST_ITEMS = 10
 
-_PAIRS_PER_BATCH = 1 << 20
+_PAIRS_PER_BATCH = 1 << 18
+_ROWS_PER_COMPARISON = 1 << 13
 
 
 def _triangle(items: Vectors) -> tuple[DataFrame, int]:
@@ -53,24 +53,34 @@ def _triangle(items: Vectors) -> tuple[DataFrame, int]:
     return tiled, blocks * (blocks + 1) // 2
 
 
+def _pieces(rows: np.ndarray) -> list[np.ndarray]:
+    step = _ROWS_PER_COMPARISON
+    return [rows[start : start + step] for start in range(0, len(rows), step)]
+
+
 def _close_pairs(
-    matrix: np.ndarray, half: np.ndarray, threshold: float
+    matrix: np.ndarray, half: np.ndarray, compared: np.ndarray, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Batches of two row indices and a cosine, once for each close pair of rows.
+    """Batches of two indices into ``compared`` and a cosine, once for each close pair of its rows.
 
-    Where a block meets itself, so does each of its rows.
+    Where a block meets itself, so does each of its rows. Zero rows are in no pair. The left rows
+    are copied and prepared a piece at a time.
     """
-    left, right = np.flatnonzero(half <= 0), np.flatnonzero(half >= 0)
-    if not len(left) or not len(right):
-        return
-    comparison = Comparison(matrix[left], matrix[right], cosine=True)
-    for start, rough in comparison.slabs():
-        rows, columns = cells_where(rough > threshold - comparison.error, start)
-        if half[0] == 0:
-            rows, columns = rows[rows <= columns], columns[rows <= columns]
-        scores = comparison.exact(rows, columns)
-        close = scores > threshold
-        yield left[rows[close]], right[columns[close]], scores[close]
+    half, directed = half[compared], matrix.any(axis=1)[compared]
+    lefts = _pieces(np.flatnonzero(directed & (half <= 0)))
+    right, comparison = np.flatnonzero(directed & (half >= 0)), None
+    for left in lefts if len(right) else []:
+        if comparison is None:
+            comparison = Comparison(matrix[compared[left]], matrix[compared[right]], cosine=True)
+        else:
+            comparison = comparison.with_left(matrix[compared[left]])
+        for rows, columns in comparison.cells_above(threshold - comparison.error):
+            if half[0] == 0:
+                once = left[rows] <= right[columns]
+                rows, columns = rows[once], columns[once]
+            scores = comparison.exact(rows, columns)
+            close = scores > threshold
+            yield left[rows[close]], right[columns[close]], scores[close]
 
 
 class _Copies:
@@ -99,12 +109,13 @@ class _Copies:
 
 
 def _pairs_in_tile(threshold: float, vectors: pa.Table) -> Iterator[pa.RecordBatch]:
-    vectors = without_zero_vectors(vectors)
     if not len(vectors):
         return
     matrix, half = to_matrix(vectors["features"]), values(vectors, "half")
     ids, copies = values(vectors, "id"), _Copies(first_copies(matrix), half)
-    for left, right, scores in _close_pairs(matrix[copies.firsts], half[copies.firsts], threshold):
+    del vectors
+    pa.default_memory_pool().release_unused()
+    for left, right, scores in _close_pairs(matrix, half, copies.firsts, threshold):
         for one, other, pair in copies.row_pairs(left, right):
             low, high = np.minimum(ids[one], ids[other]), np.maximum(ids[one], ids[other])
             yield pa.record_batch({"item_id": low, "other_id": high, "score": scores[pair]})
@@ -146,16 +157,19 @@ def nearest(items: Vectors, k: int = NEAREST_ITEMS) -> DataFrame:
 
 def _forest_in_tile(threshold: float, vectors: pa.Table) -> Iterator[pa.RecordBatch]:
     """Connect the tile's items as its close pairs do, with at most one link per item."""
-    vectors = without_zero_vectors(vectors).sort_by("id")
     if not len(vectors):
         return
     matrix, half = to_matrix(vectors["features"]), values(vectors, "half")
     # Copies are linked outright, and one of them per half is compared for all.
-    roots = first_copies(matrix)
-    compared = _Copies(roots, half).firsts
-    for left, right, _ in _close_pairs(matrix[compared], half[compared], threshold):
+    roots = np.where(matrix.any(axis=1), first_copies(matrix), np.arange(len(matrix)))
+    ids, compared = values(vectors, "id"), _Copies(roots, half).firsts
+    del vectors
+    pa.default_memory_pool().release_unused()
+    for left, right, _ in _close_pairs(matrix, half, compared, threshold):
         roots = unite(roots, compared[left], compared[right])
-    links = pa.table({"item_id": vectors["id"], "other_id": vectors["id"].take(roots)})
+    smallest = ids.copy()
+    np.minimum.at(smallest, roots, ids)
+    links = pa.table({"item_id": ids, "other_id": smallest[roots]})
     yield from links.filter(pc.field("item_id") != pc.field("other_id")).to_batches()
 
 

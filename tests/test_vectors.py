@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from collections import defaultdict
 from dataclasses import replace
 
@@ -188,6 +189,22 @@ def test_a_tile_compares_copies_once_and_lists_them_in_bounded_batches(monkeypat
     assert shapes == [(3, 3)] and sum(sizes) == 201 * 200 // 2 and max(sizes) <= 500
 
 
+@pytest.mark.parametrize("halves", [[0, 0], [-1, 1]])
+def test_a_tile_is_compared_in_pieces_with_little_memory(monkeypatch, halves):
+    monkeypatch.setattr(similarity, "_ROWS_PER_COMPARISON", 700, raising=False)
+    draw = np.random.default_rng(11)
+    matrix = np.repeat(draw.normal(size=(4000, 128)), 2, axis=0) + draw.normal(0, 0.1, (8000, 128))
+    tile = as_table(matrix).append_column("half", pa.array(halves * 4000))
+    tracemalloc.start()
+    try:
+        pairs = pa.Table.from_batches(similarity._pairs_in_tile(0.9, tile))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert_rows(pairs.drop("score").to_pylist(), [(at, at + 1) for at in range(0, 8000, 2)])
+    assert peak < 3.25 * matrix.nbytes
+
+
 def test_groups_follow_a_chain_of_any_length(spark, as_if_large):
     ids = random.Random(5).sample(range(1000), 70)
     chain = {at: np.eye(72)[place] + np.eye(72)[place + 1] for place, at in enumerate(ids)}
