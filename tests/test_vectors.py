@@ -93,7 +93,7 @@ def test_queries_pass_the_candidates_of_few_tiles_in_parts(spark, monkeypatch, a
         spark.createDataFrame(list(excluded), "a long, b long"),
     )
     assert_rows(found, brute_force.top_lists(queries, candidates, 3, excluded))
-    assert copies == [2, 4]
+    assert copies == [2, 3]
 
 
 def as_table(matrix: np.ndarray) -> pa.Table:
