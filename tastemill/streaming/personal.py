@@ -106,14 +106,21 @@ def _overlaid(stored: DataFrame, moved: DataFrame, side: str, width: int) -> Vec
     return Vectors(rows.toDF("id", "features"), rows.count(), width)
 
 
-def _listings(store: Store, users: DataFrame, recs: DataFrame) -> Upsert:
-    """The change to the table of which lists hold which item, when ``users`` get ``recs``."""
-    pairs = recs.select(ITEM, USER, F.lit(True).alias("listed"))
-    if LIVE_MODEL_RECS in store.tables():
-        before = unnest(store.read(LIVE_MODEL_RECS, users)).select(ITEM, USER, F.lit(False))
-        both = pairs.union(before).groupBy(ITEM, USER)
-        pairs = both.agg(F.max("listed").alias("listed"), F.count("*").alias("n"))
-        pairs = pairs.where("n = 1").drop("n")
+def _listings(store: Store, users: DataFrame, lists: DataFrame) -> Upsert:
+    """The change to the table of which lists hold which item, when ``users`` get ``lists``.
+
+    Lists are compared whole, so only the entries that come or go become rows.
+    """
+    known = LIVE_MODEL_RECS in store.tables()
+    stored = store.read(LIVE_MODEL_RECS, users) if known else lists.limit(0)
+    changed = f"explode(concat(array_except(new, old), array_except(old, new))) AS {ITEM}"
+    pairs = (
+        lists.selectExpr(USER, f"recs.{ITEM} AS new")
+        .join(stored.selectExpr(USER, f"recs.{ITEM} AS old"), USER, "full")
+        .selectExpr(USER, "coalesce(new, array()) AS new", "coalesce(old, array()) AS old")
+        .selectExpr(USER, "new", changed)
+        .selectExpr(ITEM, USER, f"array_contains(new, {ITEM}) AS listed")
+    )
     return Upsert(pairs, [ITEM, USER], remove_if=~F.col("listed"))
 
 
@@ -149,12 +156,12 @@ def keep_model(
         affected, width = materialise(affected.select(USER).distinct()), moved.items.width
         users = _overlaid(store.read(LIVE_USER_VECTORS, affected), moved_users, USER, width)
         candidates = _overlaid(store.read(LIVE_ITEM_VECTORS), moved_items, ITEM, width)
-        recs = materialise(recommend(FactorModel(users, candidates), k))
+        lists = materialise(nest(recommend(FactorModel(users, candidates), k), [USER]))
         return {
             LIVE_USER_VECTORS: Upsert(moved_users, [USER]),
             LIVE_ITEM_VECTORS: Upsert(moved_items, [ITEM]),
-            LIVE_MODEL_RECS: _replace_lists(affected, nest(recs, [USER])),
-            _LISTINGS: _listings(store, affected, recs),
+            LIVE_MODEL_RECS: _replace_lists(affected, lists),
+            _LISTINGS: _listings(store, affected, lists),
         }
 
     return start(LIVE_MODEL_RECS, ratings, store, changes, every)

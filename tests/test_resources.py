@@ -7,10 +7,12 @@ from pathlib import Path
 import numpy as np
 
 from tastemill.scratch import materialise
+from tastemill.sources.store import Replace
+from tastemill.streaming import personal
 from tastemill.vectors import search
 from tastemill.vectors.search import Scoring, top_matches
 from tests import brute_force
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 from tests.test_vectors import as_vectors
 
 POSITIVE = Scoring(positive_only=True)
@@ -53,3 +55,16 @@ def test_a_large_search_runs_in_waves(spark, monkeypatch, as_if_large):
     found = top_matches(as_vectors(spark, queries), as_vectors(spark, candidates), 3, POSITIVE)
     assert_rows(found, brute_force.top_lists(queries, candidates, 3))
     assert tiles == [4, 2]
+
+
+def test_redrawn_lists_are_compared_without_shuffling_their_entries(spark, store):
+    def lists(items: dict):
+        rows = [(user, [(item, 1.0) for item in own]) for user, own in items.items()]
+        schema = "user_id long, recs array<struct<item_id: long, score: double>>"
+        return spark.createDataFrame(rows, schema)
+
+    store.commit({personal.LIVE_MODEL_RECS: Replace(lists({1: [5, 6], 2: [5], 4: [9]}))})
+    users = spark.range(1, 4).toDF("user_id")
+    change = personal._listings(store, users, lists({1: [7, 5], 3: [6]})).rows
+    assert_rows(change, [(7, 1, True), (6, 1, False), (5, 2, False), (6, 3, True)])
+    assert "hashpartitioning(item_id" not in plan_of(change)
