@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tastemill.scratch import scratch_path, scratch_scope
+from tastemill.scratch import scratch_path, scratch_scope, shuffles_removed
 from tastemill.session import map_concurrently
 from tastemill.sources.files import Folder, Staging
 
@@ -185,7 +185,7 @@ class Store:
             table = self._write(name, changes[name], staging.folder.subfolder(name))
             return asdict(replace(table, staging=staging.name, marks=list(marks)))
 
-        with staging.discarded_on_failure():
+        with staging.discarded_on_failure(), shuffles_removed(self.spark):
             tables = dict(zip(changes, map_concurrently(self.spark, write, changes)))
             self._move_in(set(changes) & set(self.tables()))
         earlier = self._record(tables, marks)["tables"]

@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 
 from tastemill.scratch import materialise
-from tastemill.sources.store import Replace
+from tastemill.sources.store import LookupLayout, Replace
 from tastemill.streaming import personal
 from tastemill.vectors import search
 from tastemill.vectors.search import Scoring, top_matches
@@ -68,3 +68,10 @@ def test_redrawn_lists_are_compared_without_shuffling_their_entries(spark, store
     change = personal._listings(store, users, lists({1: [7, 5], 3: [6]})).rows
     assert_rows(change, [(7, 1, True), (6, 1, False), (5, 2, False), (6, 3, True)])
     assert "hashpartitioning(item_id" not in plan_of(change)
+
+
+def test_a_commit_leaves_no_shuffle_files(spark, store):
+    rows = spark.range(100)
+    with leaving_no_shuffles(spark):
+        store.commit({"a": Replace(rows, LookupLayout("id", 2)), "b": Replace(rows.repartition(3))})
+    assert store.read("a").count() == store.read("b").count() == 100
