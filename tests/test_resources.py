@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 
 from tastemill.scratch import materialise
 from tastemill.sources.store import LookupLayout, Replace
@@ -13,7 +14,7 @@ from tastemill.vectors import search
 from tastemill.vectors.search import Scoring, top_matches
 from tests import brute_force
 from tests.compare import assert_rows, plan_of
-from tests.test_vectors import as_vectors
+from tests.test_vectors import as_table, as_vectors
 
 POSITIVE = Scoring(positive_only=True)
 
@@ -75,3 +76,24 @@ def test_a_commit_leaves_no_shuffle_files(spark, store):
     with leaving_no_shuffles(spark):
         store.commit({"a": Replace(rows, LookupLayout("id", 2)), "b": Replace(rows.repartition(3))})
     assert store.read("a").count() == store.read("b").count() == 100
+
+
+def test_vectors_too_short_to_reach_a_list_are_not_scored(monkeypatch):
+    scored, matmul = [], np.matmul
+
+    def counted(left, right, out):
+        scored.append(out.size)
+        return matmul(left, right, out=out)
+
+    monkeypatch.setattr(np, "matmul", counted)
+    draw = np.random.default_rng(2)
+    left = draw.normal(size=(12, 8))
+    right = draw.normal(size=(20_000, 8)) * draw.lognormal(0, 0.5, (20_000, 1))
+    longest = np.argsort(-np.linalg.norm(right, axis=1))[:15_000]
+    excluded = pa.table({"id": np.full(len(longest), 7), "match_id": longest})
+    batches = search._Search(5, POSITIVE, as_table(right))(as_table(left), excluded)
+    found = [row for batch in batches for row in batch.to_pylist()]
+    pairs = {(7, at) for at in longest.tolist()}
+    queries, candidates = dict(enumerate(left)), dict(enumerate(right))
+    assert_rows(found, brute_force.top_lists(queries, candidates, 5, pairs))
+    assert sum(scored) < 0.3 * len(left) * len(right)
