@@ -7,13 +7,16 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 
+from tastemill import session
+from tastemill.plans import update
 from tastemill.scratch import materialise
+from tastemill.sources.delivery import Delivery
 from tastemill.sources.store import LookupLayout, Replace
 from tastemill.streaming import personal
 from tastemill.vectors import search
 from tastemill.vectors.search import Scoring, top_matches
 from tests import brute_force
-from tests.compare import assert_rows, plan_of
+from tests.compare import assert_rows, plan_of, with_settings
 from tests.test_vectors import as_table, as_vectors
 
 POSITIVE = Scoring(positive_only=True)
@@ -97,3 +100,21 @@ def test_vectors_too_short_to_reach_a_list_are_not_scored(monkeypatch):
     queries, candidates = dict(enumerate(left)), dict(enumerate(right))
     assert_rows(found, brute_force.top_lists(queries, candidates, 5, pairs))
     assert sum(scored) < 0.3 * len(left) * len(right)
+
+
+def test_an_update_sizes_its_tasks_by_its_rows(spark, odd, odd_folder, tmp_path, monkeypatch):
+    names = (*session._TASK_SIZES, session._INITIAL_PARTITIONS)
+    seen = []
+
+    def settings() -> list:
+        return [spark.conf.get(name, None) for name in names]
+
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    for step in ("_prepare", "_merge", "run_statistics", "_refit"):
+        monkeypatch.setattr(update, step, lambda *_: seen.append(settings()))
+    with with_settings(spark, {names[1]: "1k"}):
+        before = settings()
+        update.run_update(spark, Delivery.in_folder(odd_folder), str(tmp_path), odd_folder)
+        assert settings() == before
+    assert [sizes for *sizes, _ in seen] == [["1600", "1024"]] * 4
+    assert all(int(partitions) * 100 > odd.ratings.count() for *_, partitions in seen)
