@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 
 _PAIRS_PER_STEP = 512
 _ROWS_PER_STEP = 1024
+_COLUMNS_PER_STEP = 16
 # The multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX_1, _MIX_2 = map(
     np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
@@ -36,6 +37,28 @@ def to_matrix(lists: ArrowColumn) -> np.ndarray:
     return flattened(lists).reshape(len(lists), -1)
 
 
+def drained(
+    chunks: list[pa.Array], rows_of: Callable[[pa.Array], np.ndarray] = to_matrix
+) -> np.ndarray:
+    """One or more rows as a matrix. This empties ``chunks``, so they are never all held twice."""
+    chunks[:] = filter(len, chunks)
+    like, stop = rows_of(chunks[0][:1]), sum(map(len, chunks))
+    matrix = np.empty((stop, like.shape[1]), like.dtype)
+    while chunks:
+        start = stop - len(chunks[-1])
+        matrix[start:stop], stop = rows_of(chunks.pop()), start
+        pa.default_memory_pool().release_unused()
+    return matrix
+
+
+def rearranged(matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The listed ``rows`` of a matrix, which is overwritten to hold them."""
+    for start in range(0, matrix.shape[1], _COLUMNS_PER_STEP):
+        columns = slice(start, start + _COLUMNS_PER_STEP)
+        matrix[: len(rows), columns] = matrix[rows, columns]
+    return matrix[: len(rows)]
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, followed by where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

@@ -22,10 +22,12 @@ from tastemill.operators.ranking import TIE_DECIMALS, best_first, top_k
 from tastemill.scratch import materialise_in_turn
 from tastemill.session import task_slots, tasks_for
 from tastemill.vectors.arrays import (
+    drained,
     first_copies,
     locate,
     pair_dots,
     place_in_run,
+    rearranged,
     rescaled,
     row_wise,
     tie_keys,
@@ -45,6 +47,7 @@ _GROUP_SIZE, _GROUPS_PER_STRIP = 8, 32
 _STRIP_COLUMNS = _GROUP_SIZE * _GROUPS_PER_STRIP
 _MAX_CONTENDERS = 1 << 20
 _STRIPES_PER_PLACE = 12
+_SAFE_LENGTH = 2.0**200
 _BLOCKS_PER_TILE = (8, 4)
 _EXCLUDED_BLOCKS_PER_TILE = 4
 _BLOCKS_PER_WAVE = 128
@@ -91,10 +94,16 @@ class Comparison:
         self._set_left(left)
 
     def _measured(self, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        # The squares of single-precision numbers are always in range.
-        if self._cosine and matrix.dtype != np.float32:
+        def lengths_of(rows: np.ndarray) -> np.ndarray:
+            return np.linalg.norm(widened(rows), axis=1)
+
+        with np.errstate(over="ignore"):
+            lengths = row_wise(lengths_of, matrix)
+        # Only rows whose squares may be out of range are worth a rescaled copy of the matrix.
+        if self._cosine and not ((1 / _SAFE_LENGTH < lengths) & (lengths < _SAFE_LENGTH)).all():
             matrix = row_wise(rescaled, matrix)
-        return matrix, row_wise(lambda rows: np.linalg.norm(widened(rows), axis=1), matrix)
+            lengths = row_wise(lengths_of, matrix)
+        return matrix, lengths
 
     def _set_left(self, left: np.ndarray) -> None:
         self._left, self._left_lengths = self._measured(left)
@@ -251,6 +260,8 @@ class Candidates:
     Long vectors come first, and a query passes over those too short to reach its list. Copies of a
     vector tie, so a query can only ever list its first k that it hasn't excluded. The spare ones
     come last, which keeps a large group of them from being scored at all.
+
+    The ``matrix`` is put into that order where it lies.
     """
 
     def __init__(self, k: int, scoring: Scoring, ids: np.ndarray, matrix: np.ndarray):
@@ -259,7 +270,7 @@ class Candidates:
         order = np.lexsort((ids, -np.einsum("ij,ij->i", matrix, matrix), spare))
         if scoring.needs_direction:
             order = order[matrix.any(axis=1)[order]]
-        self.ids, self._spare, self.matrix = ids[order], spare[order], matrix[order]
+        self.ids, self._spare, self.matrix = ids[order], spare[order], rearranged(matrix, order)
 
     @cached_property
     def _prepared(self) -> Comparison:
@@ -343,9 +354,7 @@ class _Search:
     @cached_property
     def _candidates(self) -> Candidates:
         """Made on first use, by when the table of candidates no longer takes memory."""
-        matrix, self._features = to_matrix(pa.chunked_array(self._features)), []
-        pa.default_memory_pool().release_unused()
-        return Candidates(self._k, self._scoring, self._ids, matrix)
+        return Candidates(self._k, self._scoring, self._ids, drained(self._features))
 
     def __call__(
         self, queries: pa.Table, excluded: pa.Table | None = None

@@ -1,11 +1,13 @@
 """What the jobs take of disk, memory and arithmetic, beside giving the right rows."""
 
 import time
+import tracemalloc
 from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tastemill import session
 from tastemill.plans import update
@@ -118,3 +120,17 @@ def test_an_update_sizes_its_tasks_by_its_rows(spark, odd, odd_folder, tmp_path,
         assert settings() == before
     assert [sizes for *sizes, _ in seen] == [["1600", "1024"]] * 4
     assert all(int(partitions) * 100 > odd.ratings.count() for *_, partitions in seen)
+
+
+@pytest.mark.parametrize("scoring", [POSITIVE, Scoring(cosine=True, rounded=True)])
+def test_a_search_holds_its_candidates_once_in_either_precision(scoring):
+    matrix = np.random.default_rng(3).normal(size=(40_000, 64))
+    table = pa.Table.from_batches(as_table(matrix).to_batches(1000))
+    tracemalloc.start()
+    try:
+        found = pa.Table.from_batches(search._Search(1, scoring, table)(table[:20]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found["match_id"].to_pylist() == list(range(20))
+    assert peak < 1.9 * matrix.nbytes
