@@ -15,7 +15,7 @@ from tastemill.scratch import materialise
 from tastemill.sources.delivery import Delivery
 from tastemill.sources.store import LookupLayout, Replace
 from tastemill.streaming import personal
-from tastemill.vectors import search
+from tastemill.vectors import arrays, cells, search
 from tastemill.vectors.search import Scoring, top_matches
 from tests import brute_force
 from tests.compare import assert_rows, plan_of, with_settings
@@ -134,3 +134,26 @@ def test_a_search_holds_its_candidates_once_in_either_precision(scoring):
         tracemalloc.stop()
     assert found["match_id"].to_pylist() == list(range(20))
     assert peak < 1.9 * matrix.nbytes
+
+
+@pytest.mark.parametrize("bar", [-np.inf, 0.5, np.inf])
+def test_a_visitor_is_copied_once_per_tile_of_many_cells(spark, monkeypatch, as_if_large, bar):
+    copies, stream_per_tile = [], cells.stream_per_tile
+
+    def counted(*arguments, visitors):
+        copies.append(visitors.count())
+        return stream_per_tile(*arguments, visitors=visitors)
+
+    monkeypatch.setattr(cells, "stream_per_tile", counted)
+    draw = np.random.default_rng(4)
+    users = np.vstack([draw.normal(size=(200, 8)), draw.normal(3, 0.01, (200, 8))])
+    items = np.vstack([draw.normal(size=(200, 8)), np.ones((60, 8))])
+    residents, visitors = (as_vectors(spark, dict(enumerate(side))) for side in (users, items))
+    centres = arrays.unit_rows(draw.normal(size=(60, 8)))
+    index = cells._Cells(centres, False, np.zeros(60), np.ones(60))
+    visits, expected = items @ centres.T >= bar, []
+    for user, home in enumerate((users @ centres.T).argmax(axis=1)):
+        offers = {at: items[at] for at in np.flatnonzero(visits[:, home]).tolist()}
+        expected += brute_force.top_lists({user: users[user]}, offers, 5)
+    assert_rows(cells._best_in_cells(residents, visitors, index, bar, 5), expected)
+    assert copies[0] <= min(4 * len(items), visits.sum())
