@@ -15,6 +15,7 @@ from tastemill.operators.skew import skew_join
 from tastemill.operators.statistics import CHART_LENGTH, add_totals, mean_of_totals, totals
 from tastemill.schemas import PAIR
 from tastemill.scratch import materialise
+from tastemill.session import tasks_for
 
 CHART_PRIOR_WEIGHT = 25
 
@@ -151,17 +152,21 @@ def tag_charts(
     return charts.select("tag", "rank", "item_id", "score")
 
 
-def _monthly_audiences(members: DataFrame, dated: DataFrame) -> DataFrame:
+def _monthly_audiences(members: DataFrame, dated: DataFrame, tasks: int) -> DataFrame:
     """``n_users`` per ``genre_no`` and ``yearmonth``.
 
     An item's genres are the bits of a mask, 64 to a ``word``, and a user's masks of a month are
-    merged before the shuffle. A hot item in forty genres thus doesn't multiply its ratings.
+    merged before they are counted. A hot item in forty genres thus doesn't multiply its ratings.
+
+    Ratings stream past the masks unsorted. Those of a few items seldom share user and month, so
+    they are grouped only once they have been dealt out to so many ``tasks``.
     """
     masks = members.groupBy("item_id", F.expr("genre_no >> 6").alias("word")).agg(
         F.expr("bit_or(1L << (genre_no & 63))").alias("mask")
     )
     return (
-        skew_join(dated, masks, "item_id")
+        skew_join(dated, masks.hint("shuffle_hash"), "item_id")
+        .repartition(tasks, "user_id", "yearmonth")
         .groupBy("user_id", "yearmonth", "word")
         .agg(F.bit_or("mask").alias("mask"))
         .selectExpr("yearmonth", "word", "mask", "explode(sequence(0, 63)) AS bit")
@@ -178,9 +183,10 @@ def monthly_genre_popularity(members: DataFrame, ratings: DataFrame) -> DataFram
     members = skew_join(members, numbers.selectExpr("genre", "int(position) AS genre_no"), "genre")
     dated = statistics.with_month(ratings.where("ts IS NOT NULL"))
     item_months = totals(dated, ["item_id", "yearmonth"]).join(members, "item_id")
+    audiences = _monthly_audiences(members, dated, tasks_for(ratings.sparkSession, ratings.count()))
     return (
         add_totals(item_months, ["genre", "genre_no", "yearmonth"])
-        .join(_monthly_audiences(members, dated), ["genre_no", "yearmonth"])
+        .join(audiences, ["genre_no", "yearmonth"])
         .select("genre", "yearmonth", "count", "n_users", mean_of_totals().alias("avg"))
     )
 

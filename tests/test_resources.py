@@ -1,5 +1,6 @@
 """What the jobs take of disk, memory and arithmetic, beside giving the right rows."""
 
+import re
 import time
 import tracemalloc
 from contextlib import contextmanager
@@ -11,6 +12,7 @@ import pytest
 
 from tastemill import session
 from tastemill.plans import update
+from tastemill.queries import genres
 from tastemill.scratch import materialise
 from tastemill.sources.delivery import Delivery
 from tastemill.sources.store import LookupLayout, Replace
@@ -18,7 +20,7 @@ from tastemill.streaming import personal
 from tastemill.vectors import arrays, cells, search
 from tastemill.vectors.search import Scoring, top_matches
 from tests import brute_force
-from tests.compare import assert_rows, plan_of, with_settings
+from tests.compare import assert_matches_sql, assert_rows, plan_of, with_settings
 from tests.test_vectors import as_table, as_vectors
 
 POSITIVE = Scoring(positive_only=True)
@@ -157,3 +159,10 @@ def test_a_visitor_is_copied_once_per_tile_of_many_cells(spark, monkeypatch, as_
         expected += brute_force.top_lists({user: users[user]}, offers, 5)
     assert_rows(cells._best_in_cells(residents, visitors, index, bar, 5), expected)
     assert copies[0] <= min(4 * len(items), visits.sum())
+
+
+def test_genre_audiences_are_grouped_in_tasks_of_bounded_size(spark, odd, odd_folder, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", odd.ratings.count() // 11)
+    result = genres.genre_monthly_popularity(spark, odd_folder)
+    assert re.search(r"hashpartitioning\(user_id#\w+, yearmonth#\w+, 12\)", plan_of(result))
+    assert_matches_sql(result, genres.GENRE_MONTHLY_POPULARITY_SQL, odd_folder)
