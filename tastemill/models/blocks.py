@@ -1,9 +1,10 @@
 """The ratings laid out for alternating least squares.
 
 Rated pairs are hashed into blocks, once by user and once by item. Fitting a side is then a single
-shuffle: each vector of the other side goes once to every block that has a rating for it, its
-``readers``. An id with more than a block's share of the pairs is cut into slices, whose normal
-equations are added up afterwards, so a hot item never lands in one task.
+shuffle: each vector of the other side goes once to every task that has a rating for it, its
+``readers``. A task lets several blocks pass these vectors, as far as they fit. An id with more
+than a block's share of the pairs is cut into slices, whose normal equations are added up
+afterwards, so a hot item never lands in one task.
 
 That shuffle can hold a vector per rated pair, which is far more than the ratings themselves. So the
 blocks are fitted in waves of a bounded size, and a wave's shuffle files go when it is stored.
@@ -12,24 +13,26 @@ blocks are fitted in waves of a bounded size, and a wave's shuffle files go when
 import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tastemill.models.ridge import Ridge, gather_pairs, merge_slices, solve_block
+from tastemill.models.ridge import BlockSolver, Ridge, gather_pairs, merge_slices
 from tastemill.operators.skew import hash_block, salted_block, skew_join
 from tastemill.schemas import OTHER_SIDE, PAIR
 from tastemill.scratch import materialise, materialise_in_turn
 from tastemill.session import map_concurrently, task_slots
 from tastemill.vectors.arrays import from_matrix, pack, to_matrix, unpack
-from tastemill.vectors.tiles import Vectors, block_bytes, blocks_for, group_by_tile
+from tastemill.vectors.tiles import Vectors, block_bytes, blocks_for, group_by_tile, stream_per_tile
 
 SLICES_PER_MERGE = 256
 
 _BYTES_PER_PAIR = 32
 _MIN_BLOCK_PAIRS = 10_000
+_PAIR_BLOCKS_PER_TASK = 16
 _VECTOR_BLOCKS_PER_TASK = 8
 _VECTOR_BLOCKS_PER_WAVE = 128
 _SLICES_PER_SHARE = 4
@@ -45,13 +48,15 @@ _SOLVED_SCHEMA = (
 class _Cut:
     """How one side is cut into blocks; ``largest`` is the most pairs that one id has.
 
-    A block is expected to need the vectors of no more than so many ``partners``.
+    The blocks are dealt out to ``readers``, each of which is expected to need the vectors of no
+    more than so many ``partners``.
     """
 
     n_ids: int = 0
     n_pairs: int = 0
     largest: int = 0
     blocks: int = 1
+    readers: int = 1
     partners: float = 0.0
 
     @property
@@ -66,9 +71,10 @@ class _Cut:
 
 
 def _plan_cuts(pairs: DataFrame, vector_bytes: int) -> dict[str, _Cut]:
-    """Enough blocks that the pairs and the vectors of one fit a task, in whole waves of tasks."""
+    """Blocks whose pairs fit a task, and readers whose vectors do, in whole waves of tasks."""
     budget, slots = block_bytes(pairs.sparkSession), task_slots(pairs.sparkSession)
     vectors_per_task = _VECTOR_BLOCKS_PER_TASK * budget / vector_bytes
+    blocks_per_task = max(min(_PAIR_BLOCKS_PER_TASK, _VECTOR_BLOCKS_PER_WAVE // slots), 1)
     sizes = pairs.unpivot([], list(PAIR), "side", "id").groupBy("side", "id").count()
     summary = (
         sizes.groupBy("side", F.floor(F.log2("count")))
@@ -88,15 +94,17 @@ def _plan_cuts(pairs: DataFrame, vector_bytes: int) -> dict[str, _Cut]:
     def with_blocks(side: str) -> _Cut:
         n_ids, n_pairs, largest = classes[side].T
         cut = _Cut(int(n_ids.sum()), int(n_pairs.sum()), int(largest.max(initial=0)))
-        needed = max(
+        blocks = max(
             blocks_for(cut.n_pairs * _BYTES_PER_PAIR, budget),
             blocks_for(cut.n_ids, vectors_per_task),
         )
+        needed = blocks_for(blocks, blocks_per_task)
         while partners(side, needed) > vectors_per_task:
             needed = math.ceil(needed * 1.05)
         useful = min(blocks_for(needed, slots) * slots, blocks_for(cut.n_pairs, _MIN_BLOCK_PAIRS))
-        blocks = max(needed, useful)
-        return replace(cut, blocks=blocks, partners=partners(side, blocks))
+        readers = max(needed, useful, min(blocks, slots))
+        blocks = blocks_for(blocks, readers) * readers
+        return replace(cut, blocks=blocks, readers=readers, partners=partners(side, readers))
 
     return {side: with_blocks(side) for side in PAIR}
 
@@ -116,7 +124,7 @@ def _assign_tiles(pairs: DataFrame, cuts: dict[str, _Cut]) -> DataFrame:
     return assigned
 
 
-def _rows_per_id(assigned: DataFrame, side: str, blocks: int) -> DataFrame:
+def _rows_per_id(assigned: DataFrame, side: str, cuts: dict[str, _Cut]) -> DataFrame:
     """One row per id, or per slice of it, so none holds more than a block's share of the pairs."""
     other = OTHER_SIDE[side]
     pairs = assigned.selectExpr(
@@ -124,11 +132,11 @@ def _rows_per_id(assigned: DataFrame, side: str, blocks: int) -> DataFrame:
         f"{side} AS id",
         f"{side}_sliced AS sliced",
         f"{other} AS partner",
-        f"{other}_tile AS reader",
+        f"{other}_tile % {cuts[other].readers} AS reader",
         "weight",
         "target",
     )
-    return group_by_tile(pairs, blocks).applyInArrow(gather_pairs, _RATED_SCHEMA)
+    return group_by_tile(pairs, cuts[side].blocks).applyInArrow(gather_pairs, _RATED_SCHEMA)
 
 
 class RatingBlocks:
@@ -145,7 +153,7 @@ class RatingBlocks:
         pairs = materialise(pairs)
         self._cuts = _plan_cuts(pairs, max(width, 1) * np.dtype(dtype).itemsize)
         assigned = _assign_tiles(pairs, self._cuts)
-        layouts = [_rows_per_id(assigned, side, self._cuts[side].blocks) for side in PAIR]
+        layouts = [_rows_per_id(assigned, side, self._cuts) for side in PAIR]
         self._rated = dict(zip(PAIR, map_concurrently(pairs.sparkSession, materialise, layouts)))
 
     def count(self, side: str) -> int:
@@ -171,16 +179,16 @@ class RatingBlocks:
         The penalty pulls each vector towards zero, or towards a ``prior`` made by :meth:`given`.
         The result is stored.
         """
-        dtype = self.dtype
+        solver, block = partial(BlockSolver, ridge, self.dtype), F.col("tile")
         rated = self._rated[side] if prior is None else prior.withColumnRenamed("packed", "prior")
+        reader = block % self._cuts[side].readers
+        rated = rated.withColumns({"block": block, "part": block, "tile": reader})
         deliveries = partners.selectExpr("explode(readers) AS tile", "id", "packed")
 
         def fitted(wave: range) -> DataFrame:
             in_wave = F.col("tile").between(wave[0], wave[-1])
-            own, others = (group_by_tile(t.where(in_wave), len(wave)) for t in (rated, deliveries))
-            return own.cogroup(others).applyInArrow(
-                lambda rated, known: solve_block(ridge, dtype, rated, known), _SOLVED_SCHEMA
-            )
+            own, others = rated.where(in_wave), deliveries.where(in_wave)
+            return stream_per_tile(solver, _SOLVED_SCHEMA, len(wave), others, rated=own)
 
         solved = materialise_in_turn(map(fitted, self._waves(side)))
         remaining = self._cuts[side].most_slices
@@ -215,12 +223,12 @@ class RatingBlocks:
         return rated.withColumn("packed", packed(source)).drop("features")
 
     def _waves(self, side: str) -> list[range]:
-        """A side's blocks in runs that receive a bounded amount, but keep all task slots busy."""
+        """A side's readers in runs that receive a bounded amount, but keep all task slots busy."""
         cut, spark = self._cuts[side], self._rated[side].sparkSession
         received = max(cut.partners * self.width * np.dtype(self.dtype).itemsize, 1)
         fitting, slots = _VECTOR_BLOCKS_PER_WAVE * block_bytes(spark) / received, task_slots(spark)
         size = max(int(fitting // slots), 1) * slots
-        return [range(cut.blocks)[first : first + size] for first in range(0, cut.blocks, size)]
+        return [range(cut.readers)[first : first + size] for first in range(0, cut.readers, size)]
 
     def _by_tile(self, side: str, rows: DataFrame) -> GroupedData:
         return group_by_tile(rows, self._cuts[side].blocks)

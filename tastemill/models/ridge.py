@@ -1,14 +1,15 @@
 """The arithmetic of one block of alternating least squares: a small ridge regression per id."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 
 from tastemill.vectors.arrays import (
+    drained,
     flattened,
-    locate,
     pack,
     pack_runs,
     pair_dots,
@@ -107,8 +108,33 @@ def gather_pairs(pairs: pa.Table) -> pa.Table:
     return ids.append_column("pairs", pack_runs(records, runs(values(pairs, "id"))[1]))
 
 
-def solve_block(ridge: Ridge, dtype: type, rated: pa.Table, partners: pa.Table) -> pa.Table:
-    """Fit each id of a block to the ``packed`` vectors of its partners.
+class BlockSolver:
+    """The ``packed`` vectors of a task's partners. Called with a ``block``, it fits its ids."""
+
+    def __init__(self, ridge: Ridge, dtype: type, partners: pa.Table):
+        self._ridge, self._dtype, self._packed = ridge, dtype, partners["packed"].chunks
+        self._ids, self._rows = np.unique(values(partners, "id"), return_index=True)
+
+    @cached_property
+    def _vectors(self) -> np.ndarray:
+        """Made on first use, by when the table of partners no longer takes memory."""
+        return drained(self._packed, partial(unpack, dtype=self._dtype))
+
+    def _rows_of(self, ids: np.ndarray) -> np.ndarray:
+        places = self._ids.searchsorted(ids)
+        if (self._ids.take(places, mode="clip") != ids).any():
+            raise ValueError("a rating refers to an id that has no vector")
+        return self._rows[places]
+
+    def __call__(self, rated: pa.Table) -> Iterator[pa.RecordBatch]:
+        rated = rated.rename_columns({"block": "tile"})
+        yield from _solve_block(self._ridge, rated, self._vectors, self._rows_of).to_batches()
+
+
+def _solve_block(
+    ridge: Ridge, rated: pa.Table, vectors: np.ndarray, rows_of: Callable[[np.ndarray], np.ndarray]
+) -> pa.Table:
+    """Fit each id of a block to the ``vectors`` in the ``rows_of`` its partners.
 
     ``rated`` holds rows of :func:`gather_pairs`. If they have a ``prior`` vector, the penalty is
     on the distance from it. A row that is only a slice of its id's ratings gets its ``equations``
@@ -116,10 +142,7 @@ def solve_block(ridge: Ridge, dtype: type, rated: pa.Table, partners: pa.Table)
     are never all copied at once.
     """
     records, lengths = unpack_runs(rated["pairs"], _PAIR_RECORD)
-    partner_rows = locate(pa.array(records["partner"]), partners["id"])
-    if (partner_rows < 0).any():
-        raise ValueError("a rating refers to an id that has no vector")
-    vectors = unpack(partners["packed"], dtype)
+    partner_rows, dtype = rows_of(records["partner"]), vectors.dtype
     features, unexplained = np.zeros((len(rated), ridge.width), dtype), records["target"]
     if "prior" in rated.column_names:
         features += unpack(rated["prior"], dtype)

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from tastemill import session
+from tastemill.models import als, blocks
 from tastemill.plans import update
 from tastemill.queries import genres
 from tastemill.scratch import materialise
@@ -19,6 +20,7 @@ from tastemill.sources.store import LookupLayout, Replace
 from tastemill.streaming import personal
 from tastemill.vectors import arrays, cells, search
 from tastemill.vectors.search import Scoring, top_matches
+from tastemill.vectors.tiles import BLOCK_BYTES_SETTING
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_rows, plan_of, with_settings
 from tests.test_vectors import as_table, as_vectors
@@ -166,3 +168,12 @@ def test_genre_audiences_are_grouped_in_tasks_of_bounded_size(spark, odd, odd_fo
     result = genres.genre_monthly_popularity(spark, odd_folder)
     assert re.search(r"hashpartitioning\(user_id#\w+, yearmonth#\w+, 12\)", plan_of(result))
     assert_matches_sql(result, genres.GENRE_MONTHLY_POPULARITY_SQL, odd_folder)
+
+
+def test_blocks_that_share_a_task_share_one_copy_of_a_vector(spark):
+    ratings = spark.range(4000).selectExpr("id % 80 user_id", "id div 80 item_id", "1D rating")
+    with with_settings(spark, {BLOCK_BYTES_SETTING: "8192"}):
+        layout = blocks.RatingBlocks(als.rating_pairs(ratings), 4)
+    for side, rated in layout._rated.items():
+        assert layout._cuts[side].blocks == 16
+        assert rated.selectExpr("max(size(readers))").first()[0] == 4
