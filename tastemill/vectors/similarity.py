@@ -19,8 +19,10 @@ from tastemill.scratch import materialise
 from tastemill.session import map_concurrently, task_slots
 from tastemill.vectors.arrays import (
     budgeted,
+    drained,
     first_copies,
     owners,
+    rearranged,
     runs,
     spread,
     to_matrix,
@@ -53,34 +55,33 @@ def _triangle(items: Vectors) -> tuple[DataFrame, int]:
     return tiled, blocks * (blocks + 1) // 2
 
 
-def _pieces(rows: np.ndarray) -> list[np.ndarray]:
-    step = _ROWS_PER_COMPARISON
-    return [rows[start : start + step] for start in range(0, len(rows), step)]
-
-
 def _close_pairs(
     matrix: np.ndarray, half: np.ndarray, compared: np.ndarray, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Batches of two indices into ``compared`` and a cosine, once for each close pair of its rows.
 
-    Where a block meets itself, so does each of its rows. Zero rows are in no pair. The left rows
-    are copied and prepared a piece at a time.
+    Where a block meets itself, so does each of its rows. Zero rows are in no pair. The ``matrix``
+    is sorted by half where it lies, so neither half is copied, and the left rows are prepared a
+    piece at a time.
     """
-    half, directed = half[compared], matrix.any(axis=1)[compared]
-    lefts = _pieces(np.flatnonzero(directed & (half <= 0)))
-    right, comparison = np.flatnonzero(directed & (half >= 0)), None
-    for left in lefts if len(right) else []:
+    order = np.flatnonzero(matrix.any(axis=1)[compared])
+    order = order[np.argsort(half[compared[order]], kind="stable")]
+    half, matrix = half[compared[order]], rearranged(matrix, compared[order])
+    lefts, rights = slice(half.searchsorted(0, "right")), slice(half.searchsorted(0), None)
+    left, right, comparison = order[lefts], order[rights], None
+    for start in range(0, len(left) if len(right) else 0, _ROWS_PER_COMPARISON):
+        piece = matrix[lefts][start : start + _ROWS_PER_COMPARISON]
         if comparison is None:
-            comparison = Comparison(matrix[compared[left]], matrix[compared[right]], cosine=True)
+            comparison = Comparison(piece, matrix[rights], cosine=True)
         else:
-            comparison = comparison.with_left(matrix[compared[left]])
+            comparison = comparison.with_left(piece)
         for rows, columns in comparison.cells_above(threshold - comparison.error):
             if half[0] == 0:
-                once = left[rows] <= right[columns]
+                once = start + rows <= columns
                 rows, columns = rows[once], columns[once]
             scores = comparison.exact(rows, columns)
             close = scores > threshold
-            yield left[rows[close]], right[columns[close]], scores[close]
+            yield left[start + rows[close]], right[columns[close]], scores[close]
 
 
 class _Copies:
@@ -111,10 +112,10 @@ class _Copies:
 def _pairs_in_tile(threshold: float, vectors: pa.Table) -> Iterator[pa.RecordBatch]:
     if not len(vectors):
         return
-    matrix, half = to_matrix(vectors["features"]), values(vectors, "half")
-    ids, copies = values(vectors, "id"), _Copies(first_copies(matrix), half)
+    ids, half, features = values(vectors, "id"), values(vectors, "half"), vectors["features"].chunks
     del vectors
-    pa.default_memory_pool().release_unused()
+    matrix = drained(features)
+    copies = _Copies(first_copies(matrix), half)
     for left, right, scores in _close_pairs(matrix, half, copies.firsts, threshold):
         for one, other, pair in copies.row_pairs(left, right):
             low, high = np.minimum(ids[one], ids[other]), np.maximum(ids[one], ids[other])

@@ -18,7 +18,7 @@ from tastemill.scratch import materialise
 from tastemill.sources.delivery import Delivery
 from tastemill.sources.store import LookupLayout, Replace
 from tastemill.streaming import personal
-from tastemill.vectors import arrays, cells, search
+from tastemill.vectors import arrays, cells, search, similarity
 from tastemill.vectors.search import Scoring, top_matches
 from tastemill.vectors.tiles import BLOCK_BYTES_SETTING
 from tests import brute_force
@@ -177,3 +177,28 @@ def test_blocks_that_share_a_task_share_one_copy_of_a_vector(spark):
     for side, rated in layout._rated.items():
         assert layout._cuts[side].blocks == 16
         assert rated.selectExpr("max(size(readers))").first()[0] == 4
+
+
+def twins_in_tile(kernel, halves: list[int]) -> tuple[list, float]:
+    """The links that ``kernel`` finds among 4,000 twins, and its memory as a multiple of theirs."""
+    draw = np.random.default_rng(5)
+    matrix = np.repeat(draw.normal(size=(4000, 256)), 2, axis=0) + draw.normal(0, 0.1, (8000, 256))
+    batches = as_table(matrix).append_column("half", pa.array(halves * 4000)).to_batches(500)
+    before = pa.total_allocated_bytes()
+    found = kernel(0.9, pa.Table.from_batches(each.take(np.arange(500)) for each in batches))
+    tracemalloc.start()
+    try:
+        first = next(found)
+        held = tracemalloc.get_traced_memory()[1] + pa.total_allocated_bytes() - before
+    finally:
+        tracemalloc.stop()
+    links = pa.Table.from_batches([first, *found]).to_pylist()
+    return [(link["item_id"], link["other_id"]) for link in links], held / matrix.nbytes
+
+
+@pytest.mark.parametrize("halves, limit", [([0, 0], 1.9), ([1, -1], 1.65)])
+def test_close_pairs_are_found_without_a_second_copy_of_the_tile(monkeypatch, halves, limit):
+    monkeypatch.setattr(similarity, "_ROWS_PER_COMPARISON", 500)
+    pairs, memory = twins_in_tile(similarity._pairs_in_tile, halves)
+    assert_rows(pairs, [(at, at + 1) for at in range(0, 8000, 2)])
+    assert memory < limit
