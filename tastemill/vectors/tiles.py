@@ -128,13 +128,19 @@ class Grid:
         A tile's share of as many listed ``pairs`` fits a block too. A right side that fits one
         tile stays whole, as its results then need no merging. Work that is sparing with memory
         lets a tile ``span`` several left and right blocks, so that vectors are copied less often.
+        Tasks to spare cut the side of which a tile would otherwise receive most.
         """
         slots, columns = task_slots(left.spark), blocks_for(right.blocks, span[1])
         for_pairs = blocks_for(pairs * _BYTES_PER_PAIR / columns, block_bytes(left.spark))
         needed = max(blocks_for(left.blocks, span[0]), for_pairs)
         tasks = blocks_for(needed * columns, slots) * slots
         height = max(needed, min(tasks // columns, left.useful_blocks))
-        return cls(height, 1 if columns == 1 else tasks // height)
+        if columns == 1:
+            return cls(height, 1)
+        return min(
+            (cls(rows, tasks // rows) for rows in range(height, needed - 1, -1)),
+            key=lambda grid: (-grid.tiles, left.blocks / grid.height + right.blocks / grid.width),
+        )
 
     @property
     def tiles(self) -> int:

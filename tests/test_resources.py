@@ -20,7 +20,7 @@ from tastemill.sources.store import LookupLayout, Replace
 from tastemill.streaming import personal
 from tastemill.vectors import arrays, cells, search, similarity
 from tastemill.vectors.search import Scoring, top_matches
-from tastemill.vectors.tiles import BLOCK_BYTES_SETTING
+from tastemill.vectors.tiles import BLOCK_BYTES_SETTING, Grid
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_rows, plan_of, with_settings
 from tests.test_vectors import as_table, as_vectors
@@ -202,3 +202,14 @@ def test_close_pairs_are_found_without_a_second_copy_of_the_tile(monkeypatch, ha
     pairs, memory = twins_in_tile(similarity._pairs_in_tile, halves)
     assert_rows(pairs, [(at, at + 1) for at in range(0, 8000, 2)])
     assert memory < limit
+
+
+def test_spare_tasks_cut_the_candidates_when_queries_are_few(spark):
+    draw = np.random.default_rng(6)
+    queries, candidates = (dict(enumerate(draw.normal(size=(n, 4)))) for n in (260, 1300))
+    few, many = as_vectors(spark, queries), as_vectors(spark, candidates)
+    with with_settings(spark, {BLOCK_BYTES_SETTING: str(260 * 4 * 8)}):
+        assert Grid.over(few, many, span=search._BLOCKS_PER_TILE) == Grid(1, 4)
+        assert Grid.over(many, many, span=search._BLOCKS_PER_TILE) == Grid(2, 2)
+        found = top_matches(few, many, 3, POSITIVE)
+    assert_rows(found, brute_force.top_lists(queries, candidates, 3))
