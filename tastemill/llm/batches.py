@@ -18,6 +18,23 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(first)
 
 
+def sorting_order(keys: np.ndarray) -> np.ndarray:
+    """The stable ``argsort`` of non-negative 64-bit ``keys``.
+
+    NumPy sorts numbers several times faster than indices, so each place rides in the low bits of
+    its key. Keys too wide for that take more than one pass, their lowest bits first.
+    """
+    keys, bits, order = keys.view(np.uint64), len(keys).bit_length(), None
+    for shift in range(0, int(keys.max(initial=1)).bit_length(), 64 - bits):
+        tagged = (keys if order is None else keys[order]) >> shift
+        tagged <<= bits
+        tagged |= np.arange(len(keys), dtype=np.uint64)
+        tagged.sort()
+        tagged &= (1 << bits) - 1
+        order = tagged.view(np.int64) if order is None else order[tagged.view(np.int64)]
+    return order
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut batches into blocks of whole documents with about ``text_bytes`` of ``text``."""
     for batch in batches:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.llm import storage
-from tastemill.llm.batches import run_starts
+from tastemill.llm.batches import run_starts, sorting_order
 from tastemill.llm.ngrams import trie, varints
 from tastemill.llm.ngrams.smoothing import UNITS, Smoothing
 from tastemill.llm.ngrams.vocabulary import COMMON_WORDS, UNKNOWN, Unigrams, count_words, encode
@@ -114,8 +114,10 @@ def _count_batches(
     for _, w, v, u, _ in _trigrams(batches, end):
         shards = sharding.value.shard_of(w, v, u)
         at = np.flatnonzero((wave.start <= shards) & (shards < wave.stop))
-        hashes = (mix(w[at] << 42 ^ v[at] << 21 ^ u[at]) >> np.uint64(22)).view(np.int64)
-        at = at[np.argsort(shards[at] << 42 | hashes)]
+        w, v, u, shards = w[at], v[at], u[at], shards[at]
+        # Trigrams whose hashes collide may come in several rows, which their shard adds up.
+        hashes = (mix(w << 42 ^ v << 21 ^ u) >> np.uint64(34)).view(np.int64)
+        at = sorting_order(shards << 30 | hashes)
         firsts = run_starts(w[at], v[at], u[at])
         counts, at = np.diff(firsts, append=len(at)), at[firsts]
         grams, cuts = np.column_stack([w[at], v[at], u[at], counts]), run_starts(shards[at])

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from tastemill.llm.batches import sorting_order
 from tastemill.llm.ngrams import trie
 from tastemill.llm.ngrams.vocabulary import UNKNOWN, Unigrams
 
@@ -84,7 +85,8 @@ class Smoothing:
 
         ``levels`` is empty for a shard in which training put nothing.
         """
-        order, units = np.argsort(grams[:, 0] << 32 ^ grams[:, 1]), np.zeros(len(grams), np.int64)
+        w, v, _ = grams.T
+        order, units = sorting_order(w * (v.max(initial=0) + 1) + v), np.zeros(len(w), np.int64)
         for start in range(0, len(grams), _DESCENTS_AT_ONCE):
             part = order[start : start + _DESCENTS_AT_ONCE]
             units[part] = self._descend(levels, grams.take(part, axis=0))

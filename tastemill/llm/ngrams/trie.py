@@ -10,10 +10,10 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from tastemill.llm.batches import run_starts
+from tastemill.llm.batches import run_starts, sorting_order
 from tastemill.llm.ngrams import elias_fano
 from tastemill.llm.ngrams.elias_fano import EliasFano
-from tastemill.vectors.arrays import offsets_of, runs
+from tastemill.vectors.arrays import offsets_of, owners, runs
 
 
 def grow_level(
@@ -21,8 +21,11 @@ def grow_level(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The parents and the words of the distinct pairs, in order, and each given pair's node."""
     universe = int(words.max(initial=0)) + 1
-    keys, nodes = np.unique(parents * universe + words, return_inverse=True)
-    return *np.divmod(keys, universe), nodes
+    keys = parents * universe + words
+    order, nodes = sorting_order(keys), np.empty(len(keys), np.int64)
+    starts, lengths = runs(keys := keys[order])
+    nodes[order] = owners(lengths)
+    return *np.divmod(keys[starts], universe), nodes
 
 
 def encode_level(parents: np.ndarray, words: np.ndarray, codes: np.ndarray) -> list[np.ndarray]:

@@ -6,6 +6,8 @@ import pyarrow as pa
 from tastemill.llm.batches import binary_array, flat_bytes, unaligned_words
 from tastemill.vectors.arrays import offsets_of
 
+# So many numbers, and all their temporaries, fit the processor's cache.
+_NUMBERS_AT_ONCE = 1 << 14
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _MORE = np.uint64(0x8080808080808080)
 # Three steps move groups of 28, 14 and 7 bits apart, or together again.
@@ -14,26 +16,53 @@ _STEPS = np.array(
 )
 
 
+def _steps_for(longest: int) -> np.ndarray:
+    """The steps that numbers of up to so many bytes need, in the narrowest type that holds them."""
+    return _STEPS[1:].astype(np.uint32) if longest <= 4 else _STEPS
+
+
+def _encoded(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a few numbers, and how many of them each takes."""
+    longest = -(-int(numbers.max(initial=0)).bit_length() // 7)
+    steps = _steps_for(longest)
+    words, sizes = numbers.astype(steps.dtype), np.ones(len(numbers), np.uint8)
+    for size in range(1, longest):
+        sizes += (words >= 1 << 7 * size).view(np.uint8)
+    for shift, staying in steps:
+        words = words & staying | (words & ~staying) << shift
+    used = (_LOW_BYTES & _MORE >> np.uint64(7)).astype(steps.dtype).take(sizes)
+    words |= used >> 1
+    return words.view(np.uint8).compress(used.view(bool)), sizes
+
+
 def pack(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """A binary array with one value for each run of ``numbers`` between two ``offsets``."""
-    words = numbers.astype(np.uint64)
-    extra = np.zeros(len(words), np.uint8)
-    for bits in range(7, int(words.max(initial=0)).bit_length(), 7):
-        extra += words >= np.uint64(1 << bits)
-    for shift, staying in _STEPS:
-        words = words & staying | (words & ~staying) << shift
-    words |= (_LOW_BYTES & _MORE)[extra]
-    used = (_LOW_BYTES[1:] & _MORE >> np.uint64(7))[extra].view(bool)
-    return binary_array(words.view(np.uint8)[np.flatnonzero(used)], offsets_of(extra + 1)[offsets])
+    pieces, written, cuts = [], 0, np.empty(len(offsets), np.int64)
+    for start in range(0, len(numbers) + 1, _NUMBERS_AT_ONCE):
+        content, sizes = _encoded(numbers[start : start + _NUMBERS_AT_ONCE])
+        low, high = offsets.searchsorted([start, start + _NUMBERS_AT_ONCE])
+        if low < high:
+            cuts[low:high] = written + offsets_of(sizes)[offsets[low:high] - start]
+        pieces.append(content)
+        written += len(content)
+    return binary_array(np.concatenate(pieces), cuts)
 
 
 def unpack(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of all ``values`` end to end, and the offsets of the values among them."""
     content, offsets = flat_bytes(values)
-    ends = np.flatnonzero(content < 128) + 1
-    sizes = np.diff(ends, prepend=0)
-    words = unaligned_words(np.concatenate([content, np.zeros(8, np.uint8)]))[ends - sizes]
-    words &= (_LOW_BYTES & ~_MORE)[sizes]
-    for shift, staying in reversed(_STEPS):
-        words = words & staying | (words & ~staying) >> shift
-    return words.view(np.int64), np.searchsorted(ends, offsets, "right")
+    lanes = unaligned_words(np.concatenate([content, np.zeros(8, np.uint8)]))
+    # The place of each number's last byte is overwritten with the number, a piece at a time.
+    numbers, before = np.flatnonzero(content < 128), -1
+    cuts = np.searchsorted(numbers, offsets)
+    for start in range(0, len(numbers), _NUMBERS_AT_ONCE):
+        lasts = numbers[start : start + _NUMBERS_AT_ONCE]
+        earlier, before = np.append(before, lasts[:-1]), lasts[-1]
+        sizes = lasts - earlier
+        steps = _steps_for(sizes.max())
+        words = lanes[earlier + 1].astype(steps.dtype, copy=False)
+        words &= (_LOW_BYTES & ~_MORE).astype(steps.dtype).take(sizes)
+        for shift, staying in reversed(steps):
+            words = words & staying | (words & ~staying) >> shift
+        lasts[:] = words
+    return numbers, cuts

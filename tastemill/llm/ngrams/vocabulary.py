@@ -7,7 +7,7 @@ the part of the vocabulary that has their range of hashes.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pandas as pd
@@ -36,6 +36,7 @@ END_HASH = 0
 _BLOCK_BYTES = 4 << 20
 _WORDS_PER_PART = 1 << 17
 _HASHED_AT_ONCE = 1 << 18
+_LISTED_COUNTS = 1 << 17
 _PER_TEXT = "doc_ids array<long>, n_tokens array<long>"
 _BLOCKS = f"block long, {_PER_TEXT}, n_known array<long>, unigram_scores array<double>, ids binary"
 
@@ -64,9 +65,19 @@ class Unigrams:
         totals = int(counts @ sizes), int(sizes.sum()), int(ends.max(initial=UNKNOWN))
         return cls(np.append(UNKNOWN, firsts), np.append(0, counts), *totals)
 
+    @cached_property
+    def _listed(self) -> np.ndarray:
+        """The counts of the lowest ids, which make up most of any text and need no search."""
+        return self._searched(np.arange(_LISTED_COUNTS))
+
+    def _searched(self, ids: np.ndarray) -> np.ndarray:
+        return self.counts[np.searchsorted(self.firsts, ids, "right") - 1]
+
     def count(self, ids: np.ndarray) -> np.ndarray:
         """How often each id occurred in training."""
-        return self.counts[np.searchsorted(self.firsts, ids, "right") - 1]
+        counts, rare = self._listed.take(ids, mode="clip"), np.flatnonzero(ids >= _LISTED_COUNTS)
+        counts[rare] = self._searched(ids[rare])
+        return counts
 
     def probability(self, counts: np.ndarray) -> np.ndarray:
         """The additively smoothed probability of words with these counts, the unknown included."""

@@ -1,6 +1,7 @@
 """The codecs, the trie and the language model, against plain dictionaries."""
 
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -8,9 +9,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tastemill.llm import batches
 from tastemill.llm.ngrams import elias_fano, trie, varints
 from tastemill.llm.ngrams.model import NgramModel, Settings, train
 from tastemill.llm.ngrams.smoothing import CODEBOOK, UNITS, quantise
+from tastemill.llm.ngrams.vocabulary import Unigrams
 from tests.llm.helpers import documents, prose, split_words, with_odd_rows
 
 END = " "
@@ -34,6 +37,33 @@ def test_elias_fano_access_and_successor(values, targets):
     assert sequence.successor(targets).tolist() == np.searchsorted(values, targets).tolist()
 
 
+def test_long_runs_of_varints_are_coded_a_piece_at_a_time():
+    numbers = np.random.default_rng(0).integers(0, 300, 1 << 19)
+    numbers[[16_383, 40_000, 70_000]] = 2**28 - 1, 2**28, 2**56 - 1
+    offsets = np.array([0, 0, 16_384, 16_385, 99_999, len(numbers), len(numbers)])
+    tracemalloc.start()
+    try:
+        found, cuts = varints.unpack(varints.pack(numbers, offsets))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found.tolist() == numbers.tolist() and cuts.tolist() == offsets.tolist()
+    assert peak < 2 * numbers.nbytes
+
+
+@given(st.lists(st.integers(0, 3) | st.integers(2**63 - 4, 2**63 - 1) | st.integers(0, 2**63 - 1)))
+@settings(deadline=None)
+def test_the_sorting_order_is_stable_for_keys_of_any_width(keys):
+    keys = np.array(keys, np.int64)
+    assert batches.sorting_order(keys).tolist() == np.argsort(keys, kind="stable").tolist()
+
+
+def test_common_and_rare_ids_have_their_counts():
+    unigrams = Unigrams(np.array([0, 1, 5, 1 << 17, 1 << 18]), np.array([0, 9, 4, 2, 1]), 0, 0, 1)
+    ids = np.array([1 << 18, 0, 4, 5, (1 << 17) - 1, 1 << 17])
+    assert unigrams.count(ids).tolist() == [1, 0, 9, 4, 4, 2]
+
+
 def test_elias_fano_is_compact():
     values = np.sort(np.random.default_rng(0).integers(0, 10_000 << 10, 10_000))
     assert 8 * len(elias_fano.encode(values)) / len(values) < 12.1
