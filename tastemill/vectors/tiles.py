@@ -28,6 +28,7 @@ DEFAULT_BLOCK_BYTES = 32 << 20
 _MAX_TASKS = 100_000
 _MIN_BLOCK_ROWS = 256
 _BYTES_PER_PAIR = 16
+_PART_BYTES = 8 << 20
 
 Kernel = Callable[..., Iterator[pa.RecordBatch]]
 
@@ -156,9 +157,13 @@ class Grid:
         return self.row_start(left_id) + hash_block(right_id, self.width)
 
     def part_of_left(self, left: Vectors, pairs: int, left_id: str = "id") -> Column:
-        """Cut each tile's left ids into parts whose vectors, and listed ``pairs``, fit a block."""
-        for_pairs = blocks_for(pairs * _BYTES_PER_PAIR / self.width, block_bytes(left.spark))
-        parts = blocks_for(max(left.blocks, for_pairs), self.height)
+        """Cut each tile's left ids into parts with a few MB of vectors, and of listed ``pairs``.
+
+        Parts pass a task one after the other, so small ones cost no further copies.
+        """
+        budget = block_bytes(left.spark)
+        blocks = max(left.blocks, blocks_for(pairs * _BYTES_PER_PAIR / self.width, budget))
+        parts = blocks_for(blocks * blocks_for(budget, _PART_BYTES), self.height)
         return hash_block(left_id, self.height * parts)
 
     def tiles_of_left(self, left_id: str = "id") -> Column:

@@ -20,7 +20,7 @@ from tastemill.sources.store import LookupLayout, Replace
 from tastemill.streaming import personal
 from tastemill.vectors import arrays, cells, search, similarity
 from tastemill.vectors.search import Scoring, top_matches
-from tastemill.vectors.tiles import BLOCK_BYTES_SETTING, Grid
+from tastemill.vectors.tiles import BLOCK_BYTES_SETTING, Grid, Vectors
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_rows, plan_of, with_settings
 from tests.test_vectors import as_table, as_vectors
@@ -213,3 +213,11 @@ def test_spare_tasks_cut_the_candidates_when_queries_are_few(spark):
         assert Grid.over(many, many, span=search._BLOCKS_PER_TILE) == Grid(2, 2)
         found = top_matches(few, many, 3, POSITIVE)
     assert_rows(found, brute_force.top_lists(queries, candidates, 3))
+
+
+@pytest.mark.parametrize("rows, pairs, parts", [(1 << 17, 0, 8), (1000, 1 << 22, 8)])
+def test_queries_and_their_exclusions_pass_a_tile_in_small_parts(spark, rows, pairs, parts):
+    queries, grid = Vectors(spark.range(rows), rows, 64), Grid(2, 1)
+    places = queries.frame.select(grid.row_start("id"), grid.part_of_left(queries, pairs))
+    sizes = places.toDF("tile", "part").groupBy("tile", "part").count().collect()
+    assert len(sizes) == parts and max(row["count"] for row in sizes) < 1.25 * rows / parts
