@@ -221,3 +221,18 @@ def test_queries_and_their_exclusions_pass_a_tile_in_small_parts(spark, rows, pa
     places = queries.frame.select(grid.row_start("id"), grid.part_of_left(queries, pairs))
     sizes = places.toDF("tile", "part").groupBy("tile", "part").count().collect()
     assert len(sizes) == parts and max(row["count"] for row in sizes) < 1.25 * rows / parts
+
+
+def test_a_tile_is_grouped_without_joining_its_batches_first(monkeypatch):
+    allocated, flattened, before = [], arrays.flattened, pa.total_allocated_bytes()
+
+    def recorded(lists):
+        elements = flattened(lists)
+        allocated.append(pa.total_allocated_bytes() - before)
+        return elements
+
+    monkeypatch.setattr(arrays, "flattened", recorded)
+    monkeypatch.setattr(similarity, "_ROWS_PER_COMPARISON", 500)
+    links, memory = twins_in_tile(similarity._forest_in_tile, [1, -1])
+    assert_rows(links, [(at + 1, at) for at in range(0, 8000, 2)])
+    assert memory < 1.65 and max(allocated) < 1.5 * 8000 * 256 * 8
