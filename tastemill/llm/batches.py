@@ -8,27 +8,50 @@ import pyarrow.compute as pc
 
 from tastemill.vectors.arrays import budgeted
 
+# So many numbers, and all their temporaries, fit the processor's cache. Large temporaries also
+# come from the system as fresh pages each time, which can cost more than the arithmetic on them.
+PIECE_LENGTH = 1 << 15
 
-def run_starts(*keys: np.ndarray) -> np.ndarray:
-    """The places at which any of the keys differs from the place before, and place 0."""
+
+def pieces(length: int) -> Iterator[slice]:
+    """Consecutive slices of ``PIECE_LENGTH`` at most that cover so many elements."""
+    for start in range(0, length, PIECE_LENGTH):
+        yield slice(start, min(start + PIECE_LENGTH, length))
+
+
+def _changes(keys: tuple[np.ndarray, ...]) -> np.ndarray:
     first = np.zeros(len(keys[0]), bool)
     first[:1] = True
     for key in keys:
         first[1:] |= key[1:] != key[:-1]
-    return np.flatnonzero(first)
+    return first
+
+
+def run_starts(*keys: np.ndarray) -> np.ndarray:
+    """The places at which any of the keys differs from the place before, and place 0."""
+    return np.flatnonzero(_changes(keys))
+
+
+def numbered_runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The :func:`run_starts`, and for each place the number of its run."""
+    first = _changes(keys)
+    numbers = first.astype(np.int64)
+    numbers[:1] = 0
+    return np.flatnonzero(first), numbers.cumsum()
 
 
 def sorting_order(keys: np.ndarray) -> np.ndarray:
-    """The stable ``argsort`` of non-negative 64-bit ``keys``.
+    """The stable ``argsort`` of non-negative integer ``keys``.
 
     NumPy sorts numbers several times faster than indices, so each place rides in the low bits of
     its key. Keys too wide for that take more than one pass, their lowest bits first.
     """
-    keys, bits, order = keys.view(np.uint64), len(keys).bit_length(), None
+    keys, bits, order = keys.view(f"u{keys.itemsize}"), len(keys).bit_length(), None
     for shift in range(0, int(keys.max(initial=1)).bit_length(), 64 - bits):
-        tagged = (keys if order is None else keys[order]) >> shift
-        tagged <<= bits
-        tagged |= np.arange(len(keys), dtype=np.uint64)
+        tagged = np.arange(len(keys), dtype=np.uint64)
+        for piece in pieces(len(keys)):
+            own = keys[piece if order is None else order[piece]]
+            tagged[piece] |= own.astype(np.uint64, copy=False) >> shift << bits
         tagged.sort()
         tagged &= (1 << bits) - 1
         order = tagged.view(np.int64) if order is None else order[tagged.view(np.int64)]

@@ -1,10 +1,14 @@
 """Elias-Fano coding: a sorted sequence of n numbers below u in about 2 + log2(u / n) bits each."""
 
+from functools import cached_property
+
 import numpy as np
 
-from tastemill.llm.batches import unaligned_words
+from tastemill.llm.batches import pieces, unaligned_words
 
 _HEADER_BYTES = 16
+_OCTETS_AT_ONCE = 1 << 13
+_VALUES_PER_SEARCH = 16
 
 
 def encode(values: np.ndarray) -> np.ndarray:
@@ -18,58 +22,97 @@ def encode(values: np.ndarray) -> np.ndarray:
     width = max((universe // max(len(values), 1)).bit_length() - 1, 0)
     if width > 56:
         raise ValueError("the values lie too far apart")
-    digits = np.unpackbits(values.view(np.uint8).reshape(-1, 8), 1, width, bitorder="little")
-    high = np.zeros(len(values) + (universe >> width) + 1, bool)
-    high[(values >> width) + np.arange(len(values))] = True
+    low, high = [], np.zeros(len(values) + (universe >> width) + 1, bool)
+    for piece in pieces(len(values)):
+        octets = values[piece].view(np.uint8).reshape(-1, 8)
+        digits = np.unpackbits(octets, 1, width, bitorder="little")
+        low.append(np.packbits(digits.ravel(), bitorder="little"))
+        high[(values[piece] >> width) + np.arange(piece.start, piece.stop)] = True
     return np.concatenate(
         [
             np.array([len(values), width], "<i8").view(np.uint8),
-            np.packbits(digits.ravel(), bitorder="little"),
+            *low,
             np.zeros(8, np.uint8),
             np.packbits(high, bitorder="little"),
         ]
     )
 
 
+def _directory(octets: np.ndarray) -> np.ndarray:
+    """A zero, and then for each set bit the number of clear bits before it."""
+    count = int(np.bitwise_count(octets).sum())
+    clear, done = np.zeros(1 + count, np.int32 if len(octets) < 1 << 28 else np.int64), 0
+    for start in range(0, len(octets), _OCTETS_AT_ONCE):
+        bits = np.unpackbits(octets[start : start + _OCTETS_AT_ONCE], bitorder="little")
+        places = np.flatnonzero(bits.view(bool))
+        places -= np.arange(done - 8 * start, done - 8 * start + len(places))
+        clear[1 + done : 1 + done + len(places)] = places
+        done += len(places)
+    return clear
+
+
 class EliasFano:
     """Random access and successor search on encoded bytes, for many queries at once.
 
-    The low bits are read in place. Opening builds a directory of the ones and zeros of the high
-    bits, which makes selecting either one a single lookup.
+    The low bits are read in place. The ones and the zeros of the high bits each get a directory
+    on first use, which makes selecting either one a single lookup.
     """
 
     def __init__(self, encoded: np.ndarray):
         self._count, self._width = encoded[:_HEADER_BYTES].view("<i8").tolist()
         split = _HEADER_BYTES + -(-self._count * self._width // 8) + 8
         self._low_words = unaligned_words(encoded[_HEADER_BYTES:split])
-        high = np.unpackbits(encoded[split:], bitorder="little").view(bool)
-        self._ones = np.flatnonzero(high)
-        self._zeros = np.append(-1, np.flatnonzero(~high))
+        self._high = encoded[split:]
 
     def __len__(self) -> int:
         return self._count
 
+    @cached_property
+    def _buckets(self) -> np.ndarray:
+        return _directory(self._high)[1:]
+
+    @cached_property
+    def _bucket_starts(self) -> np.ndarray:
+        return _directory(~self._high)
+
     def _low(self, positions: np.ndarray) -> np.ndarray:
         bits = positions * self._width
         return self._low_words[bits >> 3].view(np.int64) >> (bits & 7) & (1 << self._width) - 1
 
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
-        return (self._ones[positions] - positions) << self._width | self._low(positions)
+        buckets = self._buckets.take(positions).astype(np.int64)
+        return buckets << self._width | self._low(positions) if self._width else buckets
+
+    def _stretch(self, start: int, stop: int) -> np.ndarray:
+        """Consecutive values. The low bits of every eighth lie a whole number of bytes apart."""
+        values = self._buckets[start:stop].astype(np.int64) << self._width
+        for phase in range(8 if self._width else 0):
+            own, (octet, bit) = values[phase::8], divmod((start + phase) * self._width, 8)
+            words = self._low_words[octet :: self._width][: len(own)].view(np.int64)
+            own |= words >> bit & (1 << self._width) - 1
+        return values
 
     def successor(self, targets: np.ndarray) -> np.ndarray:
-        """The position of the first value that is no less than each target; the length if none."""
-        last = len(self._zeros) - 1
-        bucket = np.minimum(targets >> self._width, last)
-        after = np.minimum(bucket + 1, last)
-        found, stop = self._zeros[bucket] + 1 - bucket, self._zeros[after] + 1 - after
-        searching = np.flatnonzero(found < stop)
-        low, high = found[searching], stop[searching]
+        """The position of the first value that is no less than each target; the length if none.
+
+        Targets that crowd into a short stretch share one pass over it. Others bisect their bucket.
+        """
+        buckets = targets >> self._width
+        found = self._bucket_starts.take(buckets, mode="clip").astype(np.int64)
+        sizes = self._bucket_starts[1:].take(buckets, mode="clip") - found
+        searching = np.flatnonzero(sizes > 0)
+        low, sizes = found[searching], sizes[searching]
+        start, stop = int(low.min(initial=len(self))), int((low + sizes).max(initial=0))
+        if start < stop <= start + _VALUES_PER_SEARCH * len(searching):
+            found[searching] = start + self._stretch(start, stop).searchsorted(targets[searching])
+            return found
         wanted = targets[searching] & (1 << self._width) - 1
         while len(searching):
-            middle = (low + high) >> 1
-            below = self._low(middle) < wanted
-            low, high = np.where(below, middle + 1, low), np.where(below, high, middle)
+            halves = sizes >> 1
+            below = (self._low(low + halves) < wanted).astype(np.int64)
+            low += below * (halves + 1)
+            sizes = sizes - below >> 1
             found[searching] = low
-            left = np.flatnonzero(low < high)
-            searching, low, high, wanted = searching[left], low[left], high[left], wanted[left]
+            left = np.flatnonzero(sizes > 0)
+            searching, low, sizes, wanted = searching[left], low[left], sizes[left], wanted[left]
         return found

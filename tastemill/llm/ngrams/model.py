@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.llm import storage
-from tastemill.llm.batches import run_starts, sorting_order
+from tastemill.llm.batches import pieces, run_starts
 from tastemill.llm.ngrams import trie, varints
 from tastemill.llm.ngrams.smoothing import UNITS, Smoothing
 from tastemill.llm.ngrams.vocabulary import COMMON_WORDS, UNKNOWN, Unigrams, count_words, encode
@@ -28,7 +28,7 @@ from tastemill.llm.shipping import ship
 from tastemill.scratch import materialise, scratch_scope, shuffles_removed
 from tastemill.session import shuffle_partitions
 from tastemill.sources.files import Folder
-from tastemill.vectors.arrays import budgeted, mix, offsets_of, owners
+from tastemill.vectors.arrays import budgeted, mix, offsets_of
 
 # These bound what is collected and broadcast: a file name per shard, and a count per hot bigram.
 MAX_SHARDS = 1 << 20
@@ -89,47 +89,74 @@ class Sharding:
 
 
 def _trigrams(batches: Iterator[pa.RecordBatch], end: int) -> Iterator[tuple]:
-    """Per block: its number, and for each token its id w, the ids v and u before it, and its text.
+    """Per block: its number, a row per token of its id w and the ids v and u before it, and the
+    number of tokens of each text.
 
     The end token also stands before a text's first word, and nothing is known before that.
     """
     for row in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
-        w, lengths = varints.unpack(row["ids"])[0], row["n_tokens"].flatten().to_numpy()
-        v, u, firsts = np.roll(w, 1), np.roll(w, 2), offsets_of(lengths)[:-1]
-        v[firsts], u[firsts] = end, UNKNOWN
-        yield row["block"][0].as_py(), w, v, u, owners(lengths)
+        ids = varints.unpack(row["ids"], np.uint32)[0]
+        lengths = row["n_tokens"].flatten().to_numpy()
+        grams = np.empty((len(ids), 3), np.uint32)
+        grams[:, 0], grams[1:, 1], grams[2:, 2], grams[:2, 2] = ids, ids[:-1], ids[:-2], end
+        grams[offsets_of(lengths)[:-1], 1:] = end, UNKNOWN
+        yield row["block"][0].as_py(), grams, lengths
+
+
+def _by_shard(
+    grams: np.ndarray, sharding: Sharding, wave: range, grouped: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
+    """The shard and the place of each of the ``grams`` in this wave, ordered by both.
+
+    If ``grouped``, those of a shard are ordered by a hash first, which brings equal ones together.
+    """
+    keys, low, high = [], len(grams).bit_length(), 63 - sharding.shards.bit_length()
+    for piece in pieces(len(grams)):
+        w, v, u = np.ascontiguousarray(grams[piece].T, np.int64)
+        shards = sharding.shard_of(w, v, u)
+        at = np.flatnonzero((wave.start <= shards) & (shards < wave.stop))
+        keys.append(shards[at] << high | at + piece.start)
+        if grouped:
+            hashes = mix((w << 42 ^ v << 21 ^ u)[at]).view(np.int64)
+            keys[-1] |= hashes & (1 << high) - (1 << low)
+    keys = np.concatenate(keys)
+    keys.sort()
+    shards = (keys >> high).astype(np.int32)
+    keys &= (1 << low) - 1
+    return shards, keys
 
 
 def _pair_batches(
     batches: Iterator[pa.RecordBatch], end: int, last: int
 ) -> Iterator[pa.RecordBatch]:
-    for _, w, v, _, _ in _trigrams(batches, end):
-        keys, counts = np.unique((w << 32 | v)[np.maximum(w, v) <= last], return_counts=True)
+    for _, grams, _ in _trigrams(batches, end):
+        w, v, _ = grams.compress(np.maximum(grams[:, 0], grams[:, 1]) <= last, axis=0).T
+        keys, counts = np.unique(w.astype(np.int64) << 32 | v, return_counts=True)
         yield pa.record_batch({"w": keys >> 32, "v": keys & 0xFFFFFFFF, "count": counts})
 
 
 def _count_batches(
     batches: Iterator[pa.RecordBatch], end: int, sharding: Broadcast, wave: range
 ) -> Iterator[pa.RecordBatch]:
-    for _, w, v, u, _ in _trigrams(batches, end):
-        shards = sharding.value.shard_of(w, v, u)
-        at = np.flatnonzero((wave.start <= shards) & (shards < wave.stop))
-        w, v, u, shards = w[at], v[at], u[at], shards[at]
+    for _, grams, _ in _trigrams(batches, end):
         # Trigrams whose hashes collide may come in several rows, which their shard adds up.
-        hashes = (mix(w << 42 ^ v << 21 ^ u) >> np.uint64(34)).view(np.int64)
-        at = sorting_order(shards << 30 | hashes)
-        firsts = run_starts(w[at], v[at], u[at])
-        counts, at = np.diff(firsts, append=len(at)), at[firsts]
-        grams, cuts = np.column_stack([w[at], v[at], u[at], counts]), run_starts(shards[at])
-        packed = varints.pack(grams.ravel(), 4 * np.append(cuts, len(at)))
-        yield pa.record_batch({"shard": shards[at[cuts]].astype(np.int32), "grams": packed})
+        shards, at = _by_shard(grams, sharding.value, wave, grouped=True)
+        grams = grams.take(at, axis=0)
+        firsts = run_starts(*grams.T)
+        counted = np.empty((len(firsts), 4), np.uint32)
+        for column in range(3):
+            counted[:, column] = grams[:, column][firsts]
+        counted[:, 3] = np.diff(firsts, append=len(at))
+        cuts = run_starts(shards := shards[firsts])
+        packed = varints.pack(counted.ravel(), 4 * np.append(cuts, len(firsts)))
+        yield pa.record_batch({"shard": shards[cuts], "grams": packed})
 
 
 def _build_shard(
     counts: pa.Table, smoothing: Broadcast, sharding: Broadcast, folder: str
 ) -> pa.Table:
     shard = counts["shard"][0].as_py()
-    grams = varints.unpack(counts["grams"].combine_chunks())[0].reshape(-1, 4)
+    grams = varints.unpack(counts["grams"].combine_chunks(), np.uint32)[0].reshape(-1, 4)
     path, stream = storage.create(folder, f"{shard:07d}", ".trie")
     with stream:
         stream.write(smoothing.value.build(grams, sharding.value.shared_by(shard)))
@@ -140,18 +167,16 @@ def _query_batches(
     batches: Iterator[pa.RecordBatch], end: int, sharding: Broadcast, wave: range
 ) -> Iterator[pa.RecordBatch]:
     """Per block and shard: the trigrams, and ``runs`` of (text, how many of them are its own)."""
-    for block, w, v, u, texts in _trigrams(batches, end):
-        shards = sharding.value.shard_of(w, v, u)
-        at = np.flatnonzero((wave.start <= shards) & (shards < wave.stop))
-        at = np.sort(shards[at] << 32 | at) & 0xFFFFFFFF
-        shards, texts = shards[at], texts[at]
+    for block, grams, lengths in _trigrams(batches, end):
+        shards, at = _by_shard(grams, sharding.value, wave)
+        texts = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)[at]
         cuts, firsts = np.append(run_starts(shards), len(at)), run_starts(shards, texts)
         runs = np.column_stack([texts[firsts], np.diff(firsts, append=len(at))])
         yield pa.record_batch(
             {
-                "shard": shards[cuts[:-1]],
+                "shard": shards[cuts[:-1]].astype(np.int64),
                 "block": np.full(len(cuts) - 1, block),
-                "grams": varints.pack(np.column_stack([w[at], v[at], u[at]]).ravel(), 3 * cuts),
+                "grams": varints.pack(grams.take(at, axis=0).ravel(), 3 * cuts),
                 "runs": varints.pack(runs.ravel(), 2 * np.searchsorted(firsts, cuts)),
             }
         )
@@ -170,7 +195,7 @@ def _answer_batches(
                 levels = trie.open_levels(storage.mapped(f"{folder}/{file}")) if file else []
             own = batch[first:stop]
             for part in budgeted(pc.binary_length(own["grams"]).to_numpy(), _QUERY_BYTES):
-                grams = varints.unpack(own["grams"][part])[0].reshape(-1, 3)
+                grams = varints.unpack(own["grams"][part], np.uint32)[0].reshape(-1, 3)
                 runs, cuts = varints.unpack(own["runs"][part])
                 units = smoothing.value.score(levels, grams)
                 sums = np.add.reduceat(units, offsets_of(runs[1::2])[:-1])

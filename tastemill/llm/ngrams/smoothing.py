@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tastemill.llm.batches import sorting_order
+from tastemill.llm.batches import PIECE_LENGTH, pieces, sorting_order
 from tastemill.llm.ngrams import trie
 from tastemill.llm.ngrams.vocabulary import UNKNOWN, Unigrams
 
@@ -29,8 +29,6 @@ _ZERO_CODE = 170
 _ROOTS = np.arange(256) - _ZERO_CODE
 CODEBOOK = _ROOTS * np.abs(_ROOTS)
 
-_DESCENTS_AT_ONCE = 1 << 15
-
 
 def quantise(factors: np.ndarray) -> np.ndarray:
     """The codes of the logarithms of these positive numbers."""
@@ -60,11 +58,33 @@ class Smoothing:
         """The trie of ``grams``, rows of (w, v, u, count) that may repeat.
 
         A text's first token has an unknown u. ``shared`` lists (w, v, count) for the bigrams that
-        other shards hold a part of.
+        other shards hold a part of. The trie grows by the branches of a few words w at a time.
         """
-        w, v, u, counts = np.concatenate([grams, np.insert(shared, 2, UNKNOWN, axis=1)]).T
-        roots, last, nodes = trie.grow_level(np.zeros_like(w), w)
-        parts = trie.encode_level(roots, last, np.zeros(0, np.uint8))
+        order = sorting_order(grams[:, 0])
+        borders = np.unique(grams[order[::PIECE_LENGTH], 0])[1:]
+        own = np.split(order, grams[:, 0].searchsorted(borders, sorter=order))
+        second, third = trie.LevelWriter(), trie.LevelWriter()
+        last = np.concatenate(
+            [
+                self._grow(grams.take(rows, axis=0), hot, second, third)
+                for rows, hot in zip(own, np.split(shared, shared[:, 0].searchsorted(borders)))
+            ]
+        )
+        del order, own
+        first = trie.encode_level(np.zeros_like(last), last, np.zeros(0, np.uint8))
+        return trie.serialise(first + second.parts() + third.parts())
+
+    def _grow(
+        self,
+        grams: np.ndarray,
+        shared: np.ndarray,
+        second: trie.LevelWriter,
+        third: trie.LevelWriter,
+    ) -> np.ndarray:
+        """Add whole branches to the two lower levels, and return the words w at their tops."""
+        rows = [grams.T, np.insert(shared, 2, UNKNOWN, axis=1).T]
+        w, v, u, counts = (np.concatenate(column, dtype=np.int64) for column in zip(*rows))
+        _, last, nodes = trie.grow_level(np.zeros_like(w), w)
 
         parents, middle, nodes = trie.grow_level(nodes, v)
         pairs = np.bincount(nodes, counts)
@@ -72,13 +92,13 @@ class Smoothing:
         own, before = self.unigrams.count(last)[parents], self.unigrams.count(middle)
         bigrams, prior = self._bigram(pairs, before, own), self._prior(before, own)
         back_off = np.where(last[parents] == self.unigrams.end, 1, prior / (pairs + prior))
-        parts += trie.encode_level(parents, middle, quantise(np.column_stack([bigrams, back_off])))
+        second.add(parents, middle, quantise(np.column_stack([bigrams, back_off])))
 
         parents, first, nodes = trie.grow_level(nodes, u)
         triples = np.where(first == UNKNOWN, 0, np.bincount(nodes, counts))
         prior = self._prior(self.unigrams.count(first), before[parents])
-        parts += trie.encode_level(parents, first, quantise(triples / prior + bigrams[parents]))
-        return trie.serialise(parts)
+        third.add(parents, first, quantise(triples / prior + bigrams[parents]))
+        return last
 
     def score(self, levels: list[trie.Level], grams: np.ndarray) -> np.ndarray:
         """What each row of (w, v, u) adds to its text's log probability, in ``UNITS``.
@@ -86,22 +106,23 @@ class Smoothing:
         ``levels`` is empty for a shard in which training put nothing.
         """
         w, v, _ = grams.T
-        order, units = sorting_order(w * (v.max(initial=0) + 1) + v), np.zeros(len(w), np.int64)
-        for start in range(0, len(grams), _DESCENTS_AT_ONCE):
-            part = order[start : start + _DESCENTS_AT_ONCE]
+        order = sorting_order(w * np.int64(int(v.max(initial=0)) + 1) + v)
+        units = np.zeros(len(w), np.int64)
+        for part in (order[piece] for piece in pieces(len(order))):
             units[part] = self._descend(levels, grams.take(part, axis=0))
         return units
 
     def _descend(self, levels: list[trie.Level], grams: np.ndarray) -> np.ndarray:
-        w, v, u = grams.T
+        w, v, u = np.ascontiguousarray(grams.T, np.int64)
         units, unseen = np.zeros(len(grams), np.int64), np.ones(len(grams), bool)
         if levels:
             asking, nodes = levels[0].children(np.zeros_like(w), w)
             found, nodes = levels[1].children(nodes, v[asking])
-            asking, codes = asking[found], levels[1].codes[nodes]
+            asking, (codes, back_offs) = asking[found], levels[1].codes.take(nodes, axis=0).T
             found, nodes = levels[2].children(nodes, u[asking])
-            codes[found, 0] = levels[2].codes[nodes, 0]
-            units[asking], unseen[asking] = CODEBOOK[codes[:, 0]] + CODEBOOK[codes[:, 1]], False
+            codes[found] = levels[2].codes.take(nodes)
+            units[asking], unseen[asking] = CODEBOOK.take(codes) + CODEBOOK.take(back_offs), False
+        unseen = np.flatnonzero(unseen)
         before, own = self.unigrams.count(v[unseen]), self.unigrams.count(w[unseen])
         units[unseen] = CODEBOOK[quantise(self._bigram(0, before, own))]
         return units

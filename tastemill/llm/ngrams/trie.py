@@ -10,10 +10,10 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from tastemill.llm.batches import run_starts, sorting_order
+from tastemill.llm.batches import numbered_runs, sorting_order
 from tastemill.llm.ngrams import elias_fano
 from tastemill.llm.ngrams.elias_fano import EliasFano
-from tastemill.vectors.arrays import offsets_of, owners, runs
+from tastemill.vectors.arrays import offsets_of
 
 
 def grow_level(
@@ -23,9 +23,31 @@ def grow_level(
     universe = int(words.max(initial=0)) + 1
     keys = parents * universe + words
     order, nodes = sorting_order(keys), np.empty(len(keys), np.int64)
-    starts, lengths = runs(keys := keys[order])
-    nodes[order] = owners(lengths)
-    return *np.divmod(keys[starts], universe), nodes
+    starts, nodes[order] = numbered_runs(keys[order])
+    firsts = order[starts]
+    return parents[firsts], words[firsts], nodes
+
+
+class LevelWriter:
+    """A level that is put together from the children of a few parents at a time."""
+
+    def __init__(self):
+        self._pointers, self._words, self._codes = [np.zeros(1, np.int64)], [], []
+        self._nodes = self._base = 0
+
+    def add(self, parents: np.ndarray, words: np.ndarray, codes: np.ndarray) -> None:
+        """Append nodes as :func:`encode_level` takes them; the next parent has the number 0."""
+        stops = np.cumsum(np.bincount(parents))
+        bases = self._base + offsets_of(words[stops - 1] + 1)
+        self._pointers.append(self._nodes + stops)
+        self._words.append(bases[parents] + words)
+        self._codes.append(codes.ravel())
+        self._nodes, self._base = self._nodes + len(words), bases[-1]
+
+    def parts(self) -> list[np.ndarray]:
+        """The encoded pointers, the encoded words and the codes."""
+        sequences = map(np.concatenate, (self._pointers, self._words))
+        return [*map(elias_fano.encode, sequences), np.concatenate(self._codes)]
 
 
 def encode_level(parents: np.ndarray, words: np.ndarray, codes: np.ndarray) -> list[np.ndarray]:
@@ -33,9 +55,9 @@ def encode_level(parents: np.ndarray, words: np.ndarray, codes: np.ndarray) -> l
 
     Every node of the level above must have a child.
     """
-    pointers = offsets_of(np.bincount(parents))
-    bases = offsets_of(words[pointers[1:] - 1] + 1)
-    return [elias_fano.encode(pointers), elias_fano.encode(bases[parents] + words), codes.ravel()]
+    level = LevelWriter()
+    level.add(parents, words, codes)
+    return level.parts()
 
 
 def serialise(parts: Sequence[np.ndarray]) -> bytes:
@@ -57,16 +79,16 @@ class Level:
         Queries should be sorted: a run with one parent reads its context once, and a run of equal
         queries is searched once.
         """
-        distinct = run_starts(parents, words)
-        contexts, asking = runs(parents[distinct])
-        contexts = parents[distinct[contexts]]
-        first, stop = self._pointers[contexts], self._pointers[contexts + 1]
-        bases = np.where(first > 0, self._words[np.maximum(first - 1, 0)] + 1, 0)
-        targets = words[distinct] + np.repeat(bases, asking)
-        nodes = np.minimum(self._words.successor(targets), np.repeat(stop - 1, asking))
-        repeats = np.diff(distinct, append=len(words))
-        found = np.flatnonzero(np.repeat(self._words[nodes] == targets, repeats))
-        return found, np.repeat(nodes, repeats)[found]
+        distinct, searches = numbered_runs(parents, words)
+        contexts, own = numbered_runs(parents := parents[distinct])
+        contexts = parents[contexts]
+        first, last = self._pointers[contexts], self._pointers[contexts + 1] - 1
+        bases = (self._words[np.maximum(first - 1, 0)] + 1) * (first > 0)
+        targets, nodes = words[distinct] + bases[own], last[own]
+        several = np.flatnonzero((first < last)[own])
+        nodes[several] = np.minimum(self._words.successor(targets[several]), nodes[several])
+        found = np.flatnonzero((self._words[nodes] == targets)[searches])
+        return found, nodes[searches[found]]
 
 
 def open_levels(buffer) -> list[Level]:

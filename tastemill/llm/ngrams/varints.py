@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from tastemill.llm.batches import binary_array, flat_bytes, unaligned_words
+from tastemill.llm.batches import PIECE_LENGTH, binary_array, flat_bytes, pieces
 from tastemill.vectors.arrays import offsets_of
 
 # So many numbers, and all their temporaries, fit the processor's cache.
@@ -37,32 +37,39 @@ def _encoded(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def pack(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """A binary array with one value for each run of ``numbers`` between two ``offsets``."""
-    pieces, written, cuts = [], 0, np.empty(len(offsets), np.int64)
+    parts, written, cuts = [], 0, np.empty(len(offsets), np.int64)
     for start in range(0, len(numbers) + 1, _NUMBERS_AT_ONCE):
         content, sizes = _encoded(numbers[start : start + _NUMBERS_AT_ONCE])
         low, high = offsets.searchsorted([start, start + _NUMBERS_AT_ONCE])
         if low < high:
             cuts[low:high] = written + offsets_of(sizes)[offsets[low:high] - start]
-        pieces.append(content)
+        parts.append(content)
         written += len(content)
-    return binary_array(np.concatenate(pieces), cuts)
+    return binary_array(np.concatenate(parts), cuts)
 
 
-def unpack(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of all ``values`` end to end, and the offsets of the values among them."""
+def unpack(values: pa.Array, dtype: type = np.int64) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all ``values`` end to end, and the offsets of the values among them.
+
+    ``dtype`` must be wide enough for the numbers.
+    """
     content, offsets = flat_bytes(values)
-    lanes = unaligned_words(np.concatenate([content, np.zeros(8, np.uint8)]))
-    # The place of each number's last byte is overwritten with the number, a piece at a time.
-    numbers, before = np.flatnonzero(content < 128), -1
-    cuts = np.searchsorted(numbers, offsets)
-    for start in range(0, len(numbers), _NUMBERS_AT_ONCE):
-        lasts = numbers[start : start + _NUMBERS_AT_ONCE]
-        earlier, before = np.append(before, lasts[:-1]), lasts[-1]
-        sizes = lasts - earlier
+    count = sum(np.count_nonzero(content[piece] < 128) for piece in pieces(len(content)))
+    numbers, cuts = np.empty(count, dtype), np.zeros(len(offsets), np.int64)
+    # The zero before a piece ends a number, so every number starts behind a byte below 128.
+    padded, read, written = np.zeros(1 + PIECE_LENGTH + 8, np.uint8), 0, 0
+    while written < count:
+        piece = content[read : read + PIECE_LENGTH]
+        padded[1 : 1 + len(piece)] = piece
+        starts = np.flatnonzero(padded[: 1 + len(piece)] < 128)
+        sizes = starts[1:] - starts[:-1]
         steps = _steps_for(sizes.max())
-        words = lanes[earlier + 1].astype(steps.dtype, copy=False)
+        words = np.ndarray(len(piece), steps.dtype, padded, 1, (1,)).take(starts[:-1])
         words &= (_LOW_BYTES & ~_MORE).astype(steps.dtype).take(sizes)
         for shift, staying in reversed(steps):
             words = words & staying | (words & ~staying) >> shift
-        lasts[:] = words
+        numbers[written : written + len(words)] = words
+        low, high = offsets.searchsorted([read, read + starts[-1]], "right")
+        cuts[low:high] = written + starts.searchsorted(offsets[low:high] - read)
+        read, written = read + starts[-1], written + len(words)
     return numbers, cuts

@@ -17,15 +17,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.llm.batches import text_blocks
+from tastemill.llm.batches import PIECE_LENGTH, pieces, text_blocks
 from tastemill.llm.corpus import texts
 from tastemill.llm.ngrams import varints
-from tastemill.llm.ordering import running_total
 from tastemill.llm.shipping import ship
-from tastemill.llm.words import Words
+from tastemill.llm.words import word_hashes
+from tastemill.operators.ranking import number_rows
 from tastemill.operators.skew import hash_block
 from tastemill.scratch import materialise, scratch_path, scratch_scope, shuffles_removed
-from tastemill.vectors.arrays import list_lengths, locate, offsets_of, runs, to_lists
+from tastemill.session import shuffle_partitions
+from tastemill.vectors.arrays import budgeted, list_lengths, locate, offsets_of, runs, to_lists
 
 UNKNOWN = 0
 COMMON_WORDS = 1 << 20
@@ -35,6 +36,7 @@ END_HASH = 0
 
 _BLOCK_BYTES = 4 << 20
 _WORDS_PER_PART = 1 << 17
+_PARTS_PER_TASK = 16
 _HASHED_AT_ONCE = 1 << 18
 _LISTED_COUNTS = 1 << 17
 _PER_TEXT = "doc_ids array<long>, n_tokens array<long>"
@@ -88,24 +90,37 @@ def _token_hashes(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's words and of its end, and how many that makes per text."""
     hashes, lengths = [], []
     for part in text_blocks([block], _HASHED_AT_ONCE):
-        words = Words.of(part["text"])
-        hashes.append(np.insert(words.hashes(), words.offsets[1:], END_HASH))
-        lengths.append(np.diff(words.offsets) + 1)
+        words, offsets = word_hashes(part["text"])
+        hashes.append(np.insert(words, offsets[1:], END_HASH))
+        lengths.append(np.diff(offsets) + 1)
     return np.concatenate(hashes), np.concatenate(lengths)
 
 
-def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_batches(batches: Iterator[pa.RecordBatch], shift: int) -> Iterator[pa.RecordBatch]:
+    """Per block and ``part`` of the range of hashes: the ``words`` there and their ``counts``."""
     for block in text_blocks(batches, 8 * _BLOCK_BYTES):
-        counted = np.unique(_token_hashes(block)[0], return_counts=True)
-        yield pa.record_batch(list(counted), ["word", "count"])
+        words = _token_hashes(block)[0]
+        words.sort()
+        starts, counts = runs(words)
+        words = words[starts]
+        starts, lengths = runs(words >> shift)
+        lists = [words[starts] >> shift, to_lists(words, lengths), to_lists(counts, lengths)]
+        yield pa.record_batch(lists, ["part", "words", "counts"])
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """The vocabulary of ``docs``: the hash of each ``word``, its ``count`` and its ``id``."""
-    partial_counts = texts(docs).mapInArrow(_count_batches, "word long, count long")
-    counted = materialise(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
-    ranked = running_total(counted, [-F.col("count"), F.col("word")], F.lit(1))
-    return ranked.selectExpr("word", "count", "before + 1 AS id")
+    """The vocabulary of ``docs``: the hash of each ``word``, its ``count`` and its ``id``.
+
+    A block's counts are summed already, so they travel as lists and become rows after the shuffle.
+    """
+    parts = _PARTS_PER_TASK * shuffle_partitions(docs.sparkSession)
+    count = partial(_count_batches, shift=64 - parts.bit_length())
+    lists = texts(docs).mapInArrow(count, "part long, words array<long>, counts array<long>")
+    rows = lists.repartition("part").selectExpr("*", "posexplode(words) AS (at, word)")
+    summed = rows.groupBy("part", "word").agg(F.expr("sum(counts[at]) AS count"))
+    counted = materialise(summed.drop("part"))
+    ranked = number_rows(counted, [F.desc("count"), F.asc("word")])
+    return ranked.selectExpr("word", "count", "position AS id")
 
 
 def _draft_batches(
@@ -114,7 +129,9 @@ def _draft_batches(
     """Blocks in which the ids past the common ones point into a list of ``rare`` words."""
     for block in text_blocks(batches, _BLOCK_BYTES):
         hashes, lengths = _token_hashes(block)
-        ids = common.value.get_indexer(hashes) + 1
+        ids = np.empty(len(hashes), np.uint32)
+        for piece in pieces(len(ids)):
+            ids[piece] = common.value.get_indexer(hashes[piece]) + 1
         missing = np.flatnonzero(ids == UNKNOWN)
         rare, places = np.unique(hashes[missing], return_inverse=True)
         ids[missing] = len(common.value) + 1 + places
@@ -162,14 +179,17 @@ def _final_batches(
     batches: Iterator[pa.RecordBatch], n_common: int, unigrams: Broadcast
 ) -> Iterator[pa.RecordBatch]:
     for row in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
-        ids, whole = varints.unpack(row["ids"])
+        ids, whole = varints.unpack(row["ids"], np.uint32)
         rare = np.flatnonzero(ids > n_common)
         ids[rare] = row["found"].flatten().to_numpy()[ids[rare] - n_common - 1]
 
-        counts = unigrams.value.count(ids)
-        firsts = offsets_of(row["n_tokens"].flatten().to_numpy())[:-1]
-        known = np.add.reduceat(counts > 0, firsts, dtype=np.int64)
-        scores = np.add.reduceat(np.log10(unigrams.value.probability(counts)), firsts)
+        lengths = row["n_tokens"].flatten().to_numpy()
+        known, scores, offsets = np.empty_like(lengths), np.empty(len(lengths)), offsets_of(lengths)
+        for part in budgeted(lengths, PIECE_LENGTH):
+            counts = unigrams.value.count(ids[offsets[part.start] : offsets[part.stop]])
+            firsts = offsets[part] - offsets[part.start]
+            known[part] = np.add.reduceat(counts > 0, firsts, dtype=np.int64)
+            scores[part] = np.add.reduceat(np.log10(unigrams.value.probability(counts)), firsts)
         columns = {name: row[name] for name in ("block", "doc_ids", "n_tokens")} | {
             "n_known": to_lists(known, [len(known)]),
             "unigram_scores": to_lists(scores, [len(scores)]),

@@ -24,6 +24,17 @@ SEED = 42
 _STRIPE_BYTES = 32
 
 
+def _in_words(raw: np.ndarray) -> np.ndarray:
+    return (raw != ord(" ")) & (raw - np.uint8(ord("\t")) > ord("\r") - ord("\t"))
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ``hashes`` and ``offsets`` of :class:`Words`, for which no space has to be removed."""
+    raw, text_starts = flat_bytes(pc.ascii_lower(texts))
+    starts, lengths = runs_of(_in_words(raw), text_starts)
+    return xxh64(raw, starts, lengths), np.searchsorted(starts, text_starts)
+
+
 @dataclass(frozen=True)
 class Words:
     """Runs of bytes between ASCII white space, with A-Z in lower case.
@@ -41,7 +52,7 @@ class Words:
     def of(cls, texts: pa.Array) -> "Words":
         """Split texts that aren't null."""
         raw, text_starts = flat_bytes(pc.ascii_lower(texts))
-        inside = (raw != ord(" ")) & (raw - np.uint8(ord("\t")) > ord("\r") - ord("\t"))
+        inside = _in_words(raw)
         starts, lengths = runs_of(inside, text_starts)
         surplus = np.flatnonzero(~(inside[1:] | inside[:-1])) + 1
         content = np.delete(np.where(inside, raw, np.uint8(ord(" "))), surplus)

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tastemill.llm import batches
 from tastemill.llm.ngrams import elias_fano, trie, varints
 from tastemill.llm.ngrams.model import NgramModel, Settings, train
-from tastemill.llm.ngrams.smoothing import CODEBOOK, UNITS, quantise
+from tastemill.llm.ngrams.smoothing import CODEBOOK, UNITS, Smoothing, quantise
 from tastemill.llm.ngrams.vocabulary import Unigrams
 from tests.llm.helpers import documents, prose, split_words, with_odd_rows
 
@@ -79,6 +79,39 @@ def test_a_level_finds_the_children_of_each_context_and_no_others():
     assert level.codes[nodes, 0].tolist() == codes.tolist()
 
 
+@pytest.mark.parametrize("universe", [50_000, 1 << 27, 1 << 55])
+@pytest.mark.parametrize("n_targets", [50, 50_000])
+def test_long_sequences_are_searched_for_few_targets_and_for_many(universe, n_targets):
+    draw = np.random.default_rng(0)
+    values = np.sort((draw.random(100_003) ** 4 * universe).astype(np.int64))
+    targets = draw.choice(values[777:], n_targets) + draw.integers(0, 2, n_targets)
+    sequence = elias_fano.EliasFano(elias_fano.encode(values))
+    assert sequence[np.arange(len(values))].tolist() == values.tolist()
+    assert sequence.successor(targets).tolist() == np.searchsorted(values, targets).tolist()
+
+
+def test_a_full_shard_is_built_a_few_branches_at_a_time():
+    draw = np.random.default_rng(0)
+    grams = (50_000 ** draw.random((1 << 20, 4))).astype(np.int64)
+    shared = np.array([[1, 2, 10**9], [700, 60_000, 10**9], [60_000, 1, 10**9]])
+    unigrams = Unigrams(np.array([0, 1, 100]), np.array([0, 10**9, 10**6]), 10**11, 60_000, 3)
+    smoothing = Smoothing(unigrams, 8.0, 0.7)
+    tracemalloc.start()
+    try:
+        built = smoothing.build(grams, shared)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * grams.nbytes
+
+    asked = np.concatenate([grams[:, :3], shared])
+    units = smoothing.score(trie.open_levels(built), asked)
+    for word in (1, 2, 30, 700, 9000, 60_000):
+        branch = smoothing.build(grams[grams[:, 0] == word], shared[shared[:, 0] == word])
+        own = asked[:, 0] == word
+        assert units[own].tolist() == smoothing.score(trie.open_levels(branch), asked[own]).tolist()
+
+
 class BruteModel:
     """The same smoothing, straight from its formula and without quantising."""
 
